@@ -1,0 +1,20 @@
+"""Laying out training rows so that the same data always gives the same model."""
+
+import math
+
+from pyspark.sql import DataFrame
+
+SEED = 42
+ROWS_PER_PARTITION = 250_000
+MIN_PARTITIONS = 8
+
+
+def repeatable_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """The rows partitioned and ordered by their unique key alone.
+
+    MLlib seeds its random draws per partition and spends them in row order. With this layout the
+    draws depend on neither the input files nor the cluster, and a partition that is recomputed
+    after the loss of an executor gets the same ones again.
+    """
+    partitions = max(MIN_PARTITIONS, math.ceil(row_count / ROWS_PER_PARTITION))
+    return rows.repartition(partitions, key).sortWithinPartitions(key)

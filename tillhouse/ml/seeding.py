@@ -1,0 +1,41 @@
+"""Good starting centres for k-means, from a summary of about a hundred weighted points."""
+
+import numpy as np
+
+from tillhouse.ml.layout import SEED
+
+RESTARTS = 30
+MAX_STEPS = 100
+
+
+def starting_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """The best of several weighted k-means++ runs. ``points`` has at least k distinct rows."""
+    random = np.random.default_rng([SEED, k])
+    runs = [_settle(points, weights, _spread(points, weights, k, random)) for _ in range(RESTARTS)]
+    return min(runs, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+
+
+def _spread(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    chosen, odds = [], weights
+    for _ in range(k):
+        chosen.append(random.choice(len(points), p=odds / odds.sum()))
+        odds = weights * _distances(points, points[chosen]).min(axis=1)
+    return points[chosen]
+
+
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    for _ in range(MAX_STEPS):
+        nearest = _distances(points, centres).argmin(axis=1)
+        shares = (nearest == np.arange(len(centres))[:, None]) * weights
+        if not shares.any(axis=1).all():
+            break
+        previous, centres = centres, shares @ points / shares.sum(axis=1, keepdims=True)
+        if np.array_equal(previous, centres):
+            break
+    return centres
