@@ -25,6 +25,18 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in columns]))
 
 
+def records_of(frame: DataFrame) -> list[dict]:
+    return frame.toArrow().to_pylist()
+
+
+def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
+    """For each value of a unique column, its value in one other column or a tuple of several."""
+    rows = rows_of(frame.select(key, *columns))
+    keyed = {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
+    assert len(keyed) == len(rows), f"{key} is not unique"
+    return keyed
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -50,6 +62,17 @@ def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     with open_duckdb(data_dir) as connection:
-        expected = connection.sql(sql)
-        assert actual.columns == expected.columns
-        assert_same_rows(rows_of(actual), expected.fetchall())
+        _assert_matches(actual, connection.sql(sql))
+
+
+def assert_follows_from(actual: DataFrame, sql: str, **tables: DataFrame) -> None:
+    """Compare with DuckDB's answer over tables that only Spark can make, such as model scores."""
+    with duckdb.connect() as connection:
+        for name, table in tables.items():
+            connection.register(name, table.toArrow())
+        _assert_matches(actual, connection.sql(sql))
+
+
+def _assert_matches(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
+    assert actual.columns == expected.columns
+    assert_same_rows(rows_of(actual), expected.fetchall())

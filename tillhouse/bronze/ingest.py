@@ -15,6 +15,7 @@ from tillhouse.bronze.audit import validate_documents
 from tillhouse.bronze.drift import log_drift
 from tillhouse.bronze.files import describe_files, read_documents
 from tillhouse.functions.dates import moment
+from tillhouse.operators.ranking import newest_per_key
 from tillhouse.session import side_by_side
 from tillhouse.sources.feeds import FEEDS, LOAD_STAMPS, Feed
 from tillhouse.sources.store import Store
@@ -35,6 +36,21 @@ def stored_documents(store: Store) -> DataFrame:
     return store.read(BRONZE, _BRONZE_SCHEMA)
 
 
+def finished_files(store: Store) -> DataFrame | None:
+    """The path and time of each file that is loaded to its end; None before the first load."""
+    if not store.exists(LINEAGE_LOG):
+        return None
+    finished = store.read(LINEAGE_LOG).where(F.col("status") == "SUCCESS")
+    return finished.select("source_file", "file_timestamp")
+
+
+def file_status(store: Store) -> DataFrame:
+    """The latest lineage row of every file. One still IN_PROGRESS marks a load that stopped."""
+    log = store.read(LINEAGE_LOG).withColumn("has_ended", F.col("status") != IN_PROGRESS)
+    progress = ["started_at", "rows_total", "has_ended", "rows_loaded"]
+    return newest_per_key(log, ["source_file"], progress).drop("has_ended")
+
+
 def as_raw_table(documents: DataFrame, feed: Feed) -> DataFrame:
     """One feed's documents in the shape of its raw table. Fields that a file lacked are null."""
     own = documents.where(F.col("table_name") == feed.bronze_table)

@@ -1,7 +1,10 @@
-"""Ready-made Bronze jobs over a data folder. Those that store tables use a temporary store."""
+"""Ready-made Bronze jobs over a data folder.
+
+``settings`` are those of ``Warehouse``: the ``store`` to use, a temporary one unless it is
+given, and the time ``as_of``.
+"""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +14,19 @@ from tillhouse.bronze.batches import export_batches
 from tillhouse.bronze.drift import log_drift
 from tillhouse.bronze.files import describe_files
 from tillhouse.bronze.geolocation import project_geolocation
-from tillhouse.clock import DEFAULT_AS_OF
 from tillhouse.operators.frames import union_all
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import FEEDS, Feed
-from tillhouse.sources.inputs import read_input, read_raw_tables
 from tillhouse.sources.landing import landing_lines
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.store import Store
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Load all landed files into Bronze, and list every field of every stored record."""
-    store = Store.temporary(spark)
-    ingest.load_files(landing_lines(spark, data_dir), store, DEFAULT_AS_OF)
-    return ingest.stored_documents(store).select(
+    warehouse = Warehouse(spark, data_dir, **settings)
+    ingest.load_files(landing_lines(spark, data_dir), warehouse.store, warehouse.as_of)
+    return ingest.stored_documents(warehouse.store).select(
         "table_name",
         "source_file",
         "source_row",
@@ -35,12 +36,13 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest_resume(
-    spark: SparkSession, data_dir: str, portions: Sequence[int] = (5, 100, 1_000_000)
+    spark: SparkSession, data_dir: str, portions: Sequence[int] = (5, 100, 1_000_000), **settings
 ) -> DataFrame:
     """Load the landed files in one run per portion size, and return each run's lineage."""
-    store, lines = Store.temporary(spark), landing_lines(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, **settings)
+    store, lines = warehouse.store, landing_lines(spark, data_dir)
     return union_all(
-        ingest.load_files(lines, store, DEFAULT_AS_OF, records_per_file=portion).select(
+        ingest.load_files(lines, store, warehouse.as_of, records_per_file=portion).select(
             F.lit(run_number).alias("run_number"),
             "source_file",
             "target_table",
@@ -54,52 +56,56 @@ def bronze_ingest_resume(
     )
 
 
-def schema_drift_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift_log(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Log each feed's first header among the landed files, and every change after it."""
+    warehouse = Warehouse(spark, data_dir, **settings)
     files = describe_files(landing_lines(spark, data_dir))
-    logged = log_drift(files, Store.temporary(spark), DEFAULT_AS_OF)
+    logged = log_drift(files, warehouse.store, warehouse.as_of)
     return logged.drop("file_timestamp", "detected_at")
 
 
-def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_file_inventory(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Preview a load: each landed file's target, size and records, and why it would fail."""
-    return describe_files(landing_lines(spark, data_dir)).drop("file_checksum", "header")
+    finished = ingest.finished_files(Warehouse(spark, data_dir, **settings).store)
+    return describe_files(landing_lines(spark, data_dir, finished)).drop("file_checksum", "header")
 
 
-def bronze_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load_validation(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Check that every raw table has rows, and no row without its record or source file."""
-    return audit.validate_tables(read_raw_tables(spark, data_dir))
+    return audit.validate_tables(Warehouse(spark, data_dir, **settings).raw_tables())
 
 
-def source_freshness(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Grade every raw table by the age of its latest load."""
-    return audit.grade_freshness(read_raw_tables(spark, data_dir), as_of)
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return audit.grade_freshness(warehouse.raw_tables(), warehouse.as_of)
 
 
-def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_profile(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Nulls, distinct values and lengths of every raw field."""
-    return profile.profile_fields(read_raw_tables(spark, data_dir))
+    return profile.profile_fields(Warehouse(spark, data_dir, **settings).raw_tables())
 
 
-def bronze_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_cardinality_approx(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Estimated distinct values of every raw field, far cheaper than the exact profile."""
-    return profile.estimate_cardinality(read_raw_tables(spark, data_dir))
+    return profile.estimate_cardinality(Warehouse(spark, data_dir, **settings).raw_tables())
 
 
-def geolocation_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def geolocation_projection(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The geolocation documents as typed map points."""
-    return project_geolocation(read_input(spark, data_dir, "raw_geolocation"))
+    return project_geolocation(Warehouse(spark, data_dir, **settings).table("raw_geolocation"))
 
 
-def split_into_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def split_into_batches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings
+) -> DataFrame:
     """Export every feed that has numbered records as four CSV batches in load order."""
+    raw_tables = Warehouse(spark, data_dir, **settings).raw_tables()
     out_dir = out_dir or scratch_folder(spark)
 
     def export(feed: Feed) -> DataFrame:
-        raw_table = read_input(spark, data_dir, feed.raw_table)
-        placed = export_batches(raw_table, f"{out_dir}/{feed.name}/{feed.name}_export")
+        folder = f"{out_dir}/{feed.name}/{feed.name}_export"
+        placed = export_batches(raw_tables[feed.raw_table], folder)
         return placed.select(F.lit(feed.raw_table).alias("table_name"), "*")
 
     numbered_feeds = [feed for feed in FEEDS.values() if not feed.keeps_documents]

@@ -1,4 +1,8 @@
-"""Ready-made Gold jobs over a data folder. Each stores its tables in a temporary store."""
+"""Ready-made Gold jobs over a data folder.
+
+``settings`` are those of ``Warehouse``: the ``store`` to use, a temporary one unless it is
+given, and the time ``as_of``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,39 +13,39 @@ from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.store import Store
 
 
-def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customers(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Customers with state name, order history and spend."""
-    return Warehouse(spark, data_dir).publish("dim_customers")
+    return Warehouse(spark, data_dir, **settings).publish("dim_customers")
 
 
-def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Products with English category, sales and reviews."""
-    return Warehouse(spark, data_dir).publish("dim_products")
+    return Warehouse(spark, data_dir, **settings).publish("dim_products")
 
 
-def dim_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_sellers(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Sellers with state name and sales."""
-    return Warehouse(spark, data_dir).publish("dim_sellers")
+    return Warehouse(spark, data_dir, **settings).publish("dim_sellers")
 
 
-def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_time(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The calendar, with today taken from the latest order load."""
-    return Warehouse(spark, data_dir).publish("dim_time")
+    return Warehouse(spark, data_dir, **settings).publish("dim_time")
 
 
-def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orders(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """One row per order, stored in purchase date order."""
-    return Warehouse(spark, data_dir).publish("fact_orders")
+    return Warehouse(spark, data_dir, **settings).publish("fact_orders")
 
 
-def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_order_items(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """One row per unit sold, stored in purchase date order."""
-    return Warehouse(spark, data_dir).publish("fact_order_items")
+    return Warehouse(spark, data_dir, **settings).publish("fact_order_items")
 
 
-def gold_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_backup_restore(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """A recovery drill: back up Gold, restore it into a new store, and return its customers."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, **settings)
     warehouse.publish_all(SILVER_TABLES)
     warehouse.publish_all(GOLD_TABLES)
     backup_dir, recovered = scratch_folder(spark), Store.temporary(spark)

@@ -38,7 +38,8 @@ def evaluate(
     ``where`` maps attributes to a value, a list of values or a ``Between``. ``period`` moves
     every measure in time. ``selections`` are ``clv_threshold`` and ``selected_period``. A filter
     or grouping that says nothing about a measure's table, such as a product category for the
-    revenue of whole orders, leaves that measure as it is.
+    revenue of whole orders, leaves that measure as it is. As with ``groupBy``, a group is listed
+    only if rows fall into it, in its own period or in one that a measure looks at.
     """
     context = Context(warehouse, tuple(by), periods=(period,) if period else (), **selections)
     for attribute, wanted in (where or {}).items():

@@ -1,4 +1,8 @@
-"""Ready-made report pages over a data folder, each a set of measures in one context."""
+"""Ready-made report pages over a data folder, each a set of measures in one context.
+
+``settings`` are those of ``Warehouse``: the ``store`` to use, a temporary one unless it is
+given, and the time ``as_of``.
+"""
 
 from collections.abc import Iterable, Mapping
 
@@ -21,13 +25,7 @@ SEGMENT_TREND = (
     "segment_revenue_pct",
     "average_clv",
 )
-
-
-def _with_stored(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A page reads these tables many times, so they are built once."""
-    warehouse = Warehouse(spark, data_dir)
-    warehouse.publish_all(tables)
-    return warehouse
+DELIVERED_IN_2018 = {"order_status": "DELIVERED", "year_number": 2018}
 
 
 def measure_in_context(
@@ -35,16 +33,20 @@ def measure_in_context(
     data_dir: str,
     measures: Iterable[str] = SEGMENT_TREND,
     by: Iterable[str] = ("fiscal_period", "value_segment"),
-    where: Mapping[str, object] = {"order_status": "DELIVERED", "year_number": 2018},
+    where: Mapping[str, object] | None = DELIVERED_IN_2018,
     period: Period | None = None,
+    **settings,
 ) -> DataFrame:
     """Any measures in any context; by default, 2018's delivered sales by quarter and segment."""
-    return evaluate(_with_stored(spark, data_dir, "fact_orders"), measures, by, where, period)
+    warehouse = Warehouse(spark, data_dir, **settings)
+    warehouse.keep("fact_orders")
+    return evaluate(warehouse, measures, by, where, period)
 
 
-def monthly_time_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_time_measures(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """All to-date, prior-period, moving and seasonal measures for each month with orders."""
-    warehouse = _with_stored(spark, data_dir, "fact_orders", "dim_time")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    warehouse.keep("fact_orders", "dim_time")
     return evaluate(
         warehouse,
         ["total_orders", "total_revenue", *catalog.OVER_TIME],
@@ -54,13 +56,15 @@ def monthly_time_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("total_orders > 0")
 
 
-def state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_scorecard(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """All sales, delivery, payment and review measures for each customer state."""
-    warehouse = _with_stored(spark, data_dir, "fact_orders")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    warehouse.keep("fact_orders")
     return evaluate(warehouse, [*catalog.SALES, *catalog.OPERATIONS], by=["customer_state"])
 
 
-def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_scorecard(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """All product and seller measures for each product category."""
-    warehouse = _with_stored(spark, data_dir, "fact_order_items", "dim_products")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    warehouse.keep("fact_order_items", "dim_products")
     return evaluate(warehouse, catalog.PRODUCTS_AND_SELLERS, by=["category_name_english"])

@@ -1,27 +1,28 @@
 """k-means on standardized features, for several cluster counts at the price of one.
 
 Fitting MLlib's ``KMeans`` for every k, with the restarts that skewed spend data needs, takes
-hundreds of passes over the table. Here it runs once, to condense all rows into many small
+hundreds of passes over the table. Here one pass condenses all rows into a few hundred small
 clusters. Restarts on that summary give each k its starting centres, and then all candidates are
 refined and scored on the whole table together, in a handful of aggregations.
 """
 
-import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.ml.layout import SEED, repeatable_layout
-from tillhouse.ml.seeding import starting_centres
+from tillhouse.ml import geometry
 from tillhouse.sources.scratch import materialize
 
-SUMMARY_SIZE = 100
-SUMMARY_PASSES = 5
+# Tasks carry these few functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(geometry)
+
+SEED = 42
+SUMMARY_SIZE = 500
 MAX_PASSES = 50
 # A candidate has converged once moving its centres would lower its inertia by less than this part.
 TOLERANCE = 2e-4
@@ -39,6 +40,16 @@ class Clustering:
     variances: np.ndarray
     silhouette: float = 0.0
 
+    @classmethod
+    def of_members(cls, centres: np.ndarray, member_sums: np.ndarray) -> "Clustering":
+        """From ``geometry.member_sums`` over all rows. A centre without members is dropped."""
+        has_members = member_sums[:, 0] > 0
+        centres, sums = centres[has_members], member_sums[has_members]
+        sizes, shifts = sums[:, 0], sums[:, 2:] / sums[:, :1]
+        variances = np.maximum(sums[:, 1] / sizes - (shifts**2).sum(axis=1), 0)
+        means = centres + shifts.round(_STABLE_DIGITS)
+        return cls(centres, sizes, means, variances.round(_STABLE_DIGITS))
+
     @property
     def k(self) -> int:
         return len(self.centres)
@@ -67,51 +78,51 @@ class FeatureSpace:
         self.features = list(features)
         self._key = key
         self._axes = [f"z{index}" for index in range(len(features))]
-        self.row_count, *moments = self.rows.selectExpr(
-            "count(*)",
-            *[
-                f"array(avg(double({name})), if(min({name}) < max({name}), stddev_pop({name}), 0))"
-                for name in features
-            ],
-        ).first()
+        self.row_count, *moments = self.rows.agg(F.count("*"), *map(_moments, features)).first()
         coordinates = [
             (F.col(name) - _stable(mean)) / _stable(deviation) if deviation else F.lit(0.0)
             for name, (mean, deviation) in zip(features, moments)
         ]
         self._points = self.rows.withColumns(dict(zip(self._axes, coordinates)))
 
-    def distinct_points(self) -> np.ndarray:
-        """Distinct points, each followed by its row count: all, or one more than fit a summary."""
-        counted = self._points.groupBy(*self._axes).count().orderBy(*self._axes)
-        return np.array(counted.limit(SUMMARY_SIZE + 1).collect(), dtype=float)
+    def distinct_points(self, at_most: int) -> np.ndarray:
+        """The lowest few distinct points, which show how many clusters the table can support."""
+        points = self._points.select(*self._axes).distinct().orderBy(*self._axes)
+        return self._as_matrix(points.limit(at_most))
 
-    def cluster(self, cluster_counts: Iterable[int], distinct: np.ndarray) -> list[Clustering]:
-        """A converged, scored clustering for each count, given the ``distinct_points``.
+    def cluster(self, cluster_counts: Collection[int]) -> list[Clustering]:
+        """A converged, scored clustering of a non-empty table for each count.
 
         A count beyond the number of distinct points is lowered to it.
         """
-        summary = distinct if len(distinct) <= SUMMARY_SIZE else self._condense(distinct)
-        counts = sorted({min(k, len(summary)) for k in cluster_counts})
-        starts = [starting_centres(summary[:, :-1], summary[:, -1], k) for k in counts]
-        return self._with_silhouettes(self._refine(starts)) if starts else []
+        [summary] = self._describe([self._landmarks(at_least=max(cluster_counts))])
+        counts = sorted({min(k, summary.k) for k in cluster_counts})
+        starts = [geometry.starting_centres(summary.means, summary.sizes, k, SEED) for k in counts]
+        return self._with_silhouettes(self._refine(starts))
 
     def assign(self, clustering: Clustering, column: str) -> DataFrame:
         """The table with each row's cluster number, from 0, in ``column``."""
-        nearest = F.expr(self._nearest(self._constant(clustering.centres)))
+        choices = [
+            F.struct(self._distance_to(centre).alias("distance"), F.lit(number).alias("number"))
+            for number, centre in enumerate(clustering.centres)
+        ]
+        nearest = F.array_min(F.array(*choices))["number"]
         return self._points.withColumn(column, nearest).drop(*self._axes)
 
-    def _condense(self, spare_points: np.ndarray) -> np.ndarray:
-        """The centres of many small clusters over all rows, each followed by its size."""
-        vectors = repeatable_layout(
-            self._points.select(self._key, *self._axes), self._key, self.row_count
-        ).select(array_to_vector(F.array(*self._axes)).alias("features"))
-        model = KMeans(k=SUMMARY_SIZE, maxIter=SUMMARY_PASSES, seed=SEED).fit(vectors)
-        summary = np.column_stack([_stable(model.clusterCenters()), model.summary.clusterSizes])
-        summary = summary[summary[:, -1] > 0]
-        if len(summary) < SUMMARY_SIZE // 2:
-            # A few extreme rows can draw all of MLlib's initial centres to themselves.
-            summary = np.vstack([summary, spare_points])
-        return summary[np.unique(summary[:, :-1], axis=0, return_index=True)[1]]
+    def _landmarks(self, at_least: int) -> np.ndarray:
+        """About ``SUMMARY_SIZE`` distinct points, around which the summary gathers all rows.
+
+        Half of each row's chance is equal, and half grows with its squared distance from the mean,
+        so that rare extremes get landmarks of their own (Bachem et al., "Scalable k-Means
+        Clustering via Lightweight Coresets", 2018). The draw depends on the row's key alone.
+        """
+        remoteness = self._distance_to(np.zeros(len(self._axes))) / len(self._axes)
+        chance = (1 + remoteness) / 2 * SUMMARY_SIZE / self.row_count
+        draw = F.xxhash64(F.lit(SEED), self._key) / 2.0**64 + 0.5
+        points = np.unique(self._as_matrix(self._points.where(draw < chance)), axis=0)
+        if len(points) < at_least:
+            return np.unique(np.vstack([points, self.distinct_points(SUMMARY_SIZE)]), axis=0)
+        return points
 
     def _refine(self, starts: Sequence[np.ndarray]) -> list[Clustering]:
         """Lloyd's iteration for all candidates at once. Those that converge drop out."""
@@ -126,62 +137,54 @@ class FeatureSpace:
         return candidates
 
     def _describe(self, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
-        """One pass that finds the members of every centre. A centre without any is dropped."""
-        nearest = ", ".join(self._nearest(self._constant(centres)) for centres in centre_sets)
-        variance = " + ".join(f"var_pop({axis})" for axis in self._axes)
-        clusters = (
-            self._points.selectExpr(f"posexplode(array({nearest})) AS (candidate, cluster)", "*")
-            .groupBy("candidate", "cluster")
-            .agg(F.count("*"), F.expr(variance), *map(F.avg, self._axes))
+        """One pass that finds the members of every centre in every set."""
+        sums = self._sum_over_rows(
+            lambda points: np.vstack([geometry.member_sums(points, one) for one in centre_sets])
         )
-        figures = np.array(sorted(clusters.collect()))
-        described = []
-        for index, centres in enumerate(centre_sets):
-            _, cluster, sizes, variances, *means = figures[figures[:, 0] == index].T
-            kept = centres[cluster.astype(int)]
-            described.append(Clustering(kept, sizes, _stable(means).T, _stable(variances)))
-        return described
+        ends = np.cumsum([len(centres) for centres in centre_sets])
+        per_set = np.split(sums.reshape(ends[-1], -1), ends[:-1])
+        return list(map(Clustering.of_members, centre_sets, per_set))
 
     def _with_silhouettes(self, candidates: Sequence[Clustering]) -> list[Clustering]:
-        """One pass for the mean silhouette of every candidate, by squared Euclidean distance.
+        """One pass for the mean silhouette of every candidate."""
+        figures = [(one.centres, one.sizes, one.means, one.variances) for one in candidates]
+        sums = self._sum_over_rows(
+            lambda points: np.array([geometry.silhouette_sum(points, *one) for one in figures])
+        )
+        return [
+            replace(candidate, silhouette=_stable(total / self.row_count))
+            for candidate, total in zip(candidates, sums)
+        ]
 
-        A row's mean squared distance to the members of a cluster is its squared distance to
-        their mean plus their variance, so no pairs of rows are needed.
-        """
-        per_row, scores = [], []
-        for index, found in enumerate(candidates):
-            own, gaps = f"own{index}", f"gaps{index}"
-            clusters = self._constant(found.means, variance=found.variances)
-            per_row += [
-                f"{self._nearest(self._constant(found.centres))} AS {own}",
-                f"transform({clusters}, c -> {self._distance_to('c')} + c.variance) AS {gaps}",
-            ]
-            size = f"array({', '.join(f'{size:.0f}D' for size in found.sizes)})[{own}]"
-            within = f"try_divide({gaps}[{own}] * {size}, {size} - 1)"
-            between = f"array_min(filter({gaps}, (gap, cluster) -> cluster != {own}))"
-            score = f"try_divide({between} - {within}, greatest({between}, {within}))"
-            scores.append(f"avg(coalesce({score}, 0))")
-        means = self._points.selectExpr(*per_row).selectExpr(*scores).first()
-        return [replace(found, silhouette=_stable(mean)) for found, mean in zip(candidates, means)]
-
-    def _constant(self, points: np.ndarray, **extras: np.ndarray) -> str:
-        """SQL for an array of structs, one per point, with its coordinates and any extras."""
-        names = [*self._axes, *extras]
-        rows = np.column_stack([points, *extras.values()]).tolist()
-        text = json.dumps([dict(zip(names, row)) for row in rows])
-        fields = ", ".join(f"{name} double" for name in names)
-        return f"from_json('{text}', 'array<struct<{fields}>>')"
-
-    def _distance_to(self, point: str) -> str:
-        return " + ".join(f"pow({axis} - {point}.{axis}, 2)" for axis in self._axes)
-
-    def _nearest(self, centres: str) -> str:
-        ranked = f"(c, cluster) -> struct({self._distance_to('c')} AS distance, cluster AS cluster)"
-        return f"array_min(transform({centres}, {ranked})).cluster"
-
-
-def _stable(values):
-    """A number, or nested sequences of them as an array, rounded to significant digits."""
-    if np.ndim(values) == 0:
-        return float(f"{values:.{_STABLE_DIGITS}g}")
-    return np.array([_stable(value) for value in values])
+    def _sum_over_rows(self, figures: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The flattened sum of ``figures`` over all batches. Only each task's sums are shuffled."""
+
+        def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            per_batch = (figures(np.column_stack(batch.columns)) for batch in batches)
+            sums = np.ravel(sum(per_batch, start=0.0))
+            yield pa.record_batch({"slot": np.arange(len(sums)), "total": sums})
+
+        totals = (
+            self._points.select(*self._axes)
+            .mapInArrow(sum_in_task, "slot bigint, total double")
+            .groupBy("slot")
+            .sum("total")
+        )
+        return np.array([total for _, total in sorted(totals.collect())])
+
+    def _distance_to(self, point: np.ndarray) -> Column:
+        terms = [f"pow({axis} - {value}D, 2)" for axis, value in zip(self._axes, point)]
+        return F.expr(" + ".join(terms))
+
+    def _as_matrix(self, few_points: DataFrame) -> np.ndarray:
+        return np.array(few_points.select(*self._axes).collect()).reshape(-1, len(self._axes))
+
+
+def _moments(feature: str) -> Column:
+    """Aggregate: the mean and the standard deviation, which is null for a constant feature."""
+    value = F.col(feature).cast("double")
+    return F.array(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value)))
+
+
+def _stable(value: float) -> float:
+    return float(f"{value:.{_STABLE_DIGITS}g}")

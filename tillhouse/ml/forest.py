@@ -1,5 +1,6 @@
 """A class-balanced random forest that is trained on part of a table and scores all of it."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -8,8 +9,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.ml.layout import SEED, repeatable_layout
-
+SEED = 42
+ROWS_PER_PARTITION = 250_000
+MIN_PARTITIONS = 8
 # Weights are multiples of this, so their sums are exact and the same in any task order.
 _WEIGHT_STEP = 2**-10
 
@@ -41,7 +43,7 @@ class Forest:
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
         vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in self.features]))
         examples = rows.where(~F.col("is_test") & F.col(self.label).isNotNull())
-        training = repeatable_layout(examples, key, total).select(
+        training = _repeatable_layout(examples, key, total).select(
             vector.alias("features"),
             class_index.alias("label", metadata=nominal),
             F.lit(weights)[class_index].alias("weight"),
@@ -53,6 +55,21 @@ class Forest:
             minWeightFractionPerNode=self.min_leaf_share,
             seed=SEED,
         ).fit(training)
-        return model.transform(rows.withColumn("features", vector)).select(
-            *rows.columns, vector_to_array("probability").alias("probabilities")
-        )
+        # Scoring costs far more per byte than reading, so file splits would be too coarse for it.
+        spread = rows.repartition(_partitions(total), key).withColumn("features", vector)
+        scored = model.setRawPredictionCol("").setPredictionCol("").transform(spread)
+        return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
+
+
+def _partitions(row_count: int) -> int:
+    return max(MIN_PARTITIONS, math.ceil(row_count / ROWS_PER_PARTITION))
+
+
+def _repeatable_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """The rows partitioned and ordered by their unique key alone.
+
+    MLlib seeds its random draws per partition and spends them in row order. With this layout the
+    draws depend on neither the input files nor the cluster, and a partition that is recomputed
+    after the loss of an executor gets the same ones again.
+    """
+    return rows.repartition(_partitions(row_count), key).sortWithinPartitions(key)

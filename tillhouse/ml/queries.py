@@ -1,4 +1,8 @@
-"""Ready-made feature and model jobs over a data folder. Models store into a temporary store."""
+"""Ready-made feature and model jobs over a data folder.
+
+``settings`` are those of ``Warehouse``: the ``store`` to use, a temporary one unless it is
+given, and the time ``as_of``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,93 +12,94 @@ from tillhouse.operators.holdout import mark_holdout
 from tillhouse.plans.warehouse import Warehouse
 
 
-def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_features(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Recency, frequency, spend, regularity and lifetime value of each customer."""
-    return Warehouse(spark, data_dir).table("rfm_features")
+    return Warehouse(spark, data_dir, **settings).table("rfm_features")
 
 
-def behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def behavior_features(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Ticket size, instalments, freight share, reviews and delivery of each customer."""
-    return Warehouse(spark, data_dir).table("behavior_features")
+    return Warehouse(spark, data_dir, **settings).table("behavior_features")
 
 
-def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_features(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Completed orders, labelled late or not."""
-    return Warehouse(spark, data_dir).table("delay_features")
+    return Warehouse(spark, data_dir, **settings).table("delay_features")
 
 
-def seller_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_risk_features(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Reviews, delays, cancellations and the risk score of each seller."""
-    return Warehouse(spark, data_dir).table("seller_risk_features")
+    return Warehouse(spark, data_dir, **settings).table("seller_risk_features")
 
 
-def satisfaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def satisfaction_features(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Delivered orders, labelled by their reviews."""
-    return Warehouse(spark, data_dir).table("satisfaction_features")
+    return Warehouse(spark, data_dir, **settings).table("satisfaction_features")
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Which fifth of the late and of the punctual orders the delay models hold out."""
-    orders = delay_features(spark, data_dir).select("order_id", "is_late")
+    orders = delay_features(spark, data_dir, **settings).select("order_id", "is_late")
     return mark_holdout(orders, "order_id", "is_late")
 
 
-def _published_scores(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    warehouse = Warehouse(spark, data_dir)
+def _published_scores(warehouse: Warehouse, table: str) -> DataFrame:
     warehouse.publish_models([table])
     return warehouse.table(table).drop("model_version", "scored_at")
 
 
-def clv_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+def clv_segmentation(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Customers in four value segments, from Champions to At Risk."""
-    return _published_scores(spark, data_dir, "customer_clv")
+    return _published_scores(Warehouse(spark, data_dir, **settings), "customer_clv")
 
 
-def behavior_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+def behavior_segmentation(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Customers in segments by how they buy."""
-    return _published_scores(spark, data_dir, "customer_segments")
+    return _published_scores(Warehouse(spark, data_dir, **settings), "customer_segments")
 
 
-def seller_risk_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_risk_clustering(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Sellers in segments by size and reliability."""
-    return _published_scores(spark, data_dir, "seller_segments")
+    return _published_scores(Warehouse(spark, data_dir, **settings), "seller_segments")
 
 
-def delivery_delay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_delay_prediction(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Every completed order with its delay probability and risk tier."""
-    return _published_scores(spark, data_dir, "delivery_risk")
+    return _published_scores(Warehouse(spark, data_dir, **settings), "delivery_risk")
 
 
-def satisfaction_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def satisfaction_prediction(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Every delivered order with the review that it is likeliest to get."""
-    return _published_scores(spark, data_dir, "predicted_satisfaction")
+    return _published_scores(Warehouse(spark, data_dir, **settings), "predicted_satisfaction")
 
 
-def delivery_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_delay_forecast(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Delay probabilities from only what is known when the order is placed."""
-    orders = delay_features(spark, data_dir)
+    orders = delay_features(spark, data_dir, **settings)
     return classifiers.predict_delays(orders, classifiers.DELAY_AT_PURCHASE).scores
 
 
-def delay_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_model_evaluation(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """How well the delay classifier does on held-out orders and on all."""
-    return classifiers.evaluate_delays(Warehouse(spark, data_dir).table("delivery_risk"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return classifiers.evaluate_delays(warehouse.table("delivery_risk"))
 
 
-def satisfaction_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def satisfaction_confusion_matrix(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Which review categories the satisfaction model mixes up, on held-out orders."""
-    held_out = Warehouse(spark, data_dir).table("predicted_satisfaction").where("is_test")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    held_out = warehouse.table("predicted_satisfaction").where("is_test")
     return confusion_matrix(held_out, "review_category", "predicted_category")
 
 
-def clv_cluster_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def clv_cluster_count_search(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Inertia and silhouette for two to ten value segments, with the best marked."""
-    return segments.compare_cluster_counts(rfm_features(spark, data_dir))
+    return segments.compare_cluster_counts(rfm_features(spark, data_dir, **settings))
 
 
-def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_registry(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Run the four registered models, and record whether each meets its quality threshold."""
-    warehouse = Warehouse(spark, data_dir)
-    warehouse.publish("fact_orders")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    warehouse.keep("fact_orders")
     warehouse.publish_models(registry.REGISTERED_MODELS)
     return registry.run_history(warehouse.store).drop("model_version", "run_timestamp", "notes")

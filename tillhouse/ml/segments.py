@@ -1,7 +1,7 @@
 """Customer and seller segments: k-means clusters with names that the business can act on."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,7 +59,7 @@ SELLER_LABELS = {
 }
 
 
-def segment_by_value(rfm: DataFrame, cluster_counts: Iterable[int] = (4,)) -> ModelOutcome:
+def segment_by_value(rfm: DataFrame, cluster_counts: Collection[int] = (4,)) -> ModelOutcome:
     """Cluster customers on recency, frequency and spend, and name the clusters by their value."""
     customers = rfm.select("customer_key", *VALUE_FEATURES, "predicted_clv")
     space = FeatureSpace(customers, "customer_key", VALUE_FEATURES)
@@ -82,11 +82,13 @@ def segment_sellers(seller_risk: DataFrame) -> ModelOutcome:
     return _segment(space, range(2, 7), "cluster_id", _first_match(SELLER_LABELS), min_rows=5)
 
 
-def compare_cluster_counts(rfm: DataFrame, counts: Iterable[int] = range(2, 11)) -> DataFrame:
+def compare_cluster_counts(rfm: DataFrame, counts: Collection[int] = range(2, 11)) -> DataFrame:
     """Inertia and silhouette of the value clustering for each count that the data can support."""
-    space = FeatureSpace(rfm.select("customer_key", *VALUE_FEATURES), "customer_key", VALUE_FEATURES)
-    distinct = space.distinct_points()
-    candidates = space.cluster([k for k in counts if k < len(distinct)], distinct)
+    customers = rfm.select("customer_key", *VALUE_FEATURES)
+    space = FeatureSpace(customers, "customer_key", VALUE_FEATURES)
+    distinct = len(space.distinct_points(at_most=max(counts) + 1))
+    supported = [k for k in counts if k < distinct]
+    candidates = space.cluster(supported) if supported else []
     best = best_by_silhouette(candidates) if candidates else None
     return literal_rows(
         rfm.sparkSession,
@@ -100,12 +102,12 @@ def _first_match(rules: Mapping[str, str]) -> Column:
 
 
 def _segment(
-    space: FeatureSpace, cluster_counts: Iterable[int], cluster: str, label: Column, min_rows: int
+    space: FeatureSpace, cluster_counts: Collection[int], cluster: str, label: Column, min_rows: int
 ) -> ModelOutcome:
     """Assign rows to the best clustering. ``label`` is evaluated on each cluster's column means."""
     if space.row_count < min_rows:
         return ModelOutcome.skipped(space.rows, **{cluster: "int", "segment_label": "string"})
-    best = best_by_silhouette(space.cluster(cluster_counts, space.distinct_points()))
+    best = best_by_silhouette(space.cluster(cluster_counts))
     members = space.assign(best, cluster)
     figures = [name for name, data_type in space.rows.dtypes if data_type != "string"]
     labels = (

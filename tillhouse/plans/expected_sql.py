@@ -1,13 +1,16 @@
 """The ``sql`` folders state, in DuckDB's dialect, what each table and report must contain.
 
 They are written apart from the Spark code, for clarity rather than speed, and the tests compare
-the two. A file may read the input tables and any other such file by its name.
+the two. A file may read the input tables and any other such file by its name. SQL cannot train a
+model, so the files in ``sql/over_scores`` start from the stored Gold and model tables instead.
 """
 
 import re
 from pathlib import Path
 
-SQL_FILES = {path.stem: path for path in sorted(Path(__file__).parents[1].glob("*/sql/*.sql"))}
+_PACKAGE = Path(__file__).parents[1]
+SQL_FILES = {path.stem: path for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+SQL_OVER_SCORES = {path.stem: path for path in sorted(_PACKAGE.glob("*/sql/over_scores/*.sql"))}
 
 
 def with_dependencies(sql: str) -> str:

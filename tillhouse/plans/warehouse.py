@@ -21,6 +21,7 @@ from tillhouse.plans.catalog import DERIVED_TABLES
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.inputs import INPUT_SCHEMAS, read_input
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store
 
 _FEED_OF_RAW_TABLE = {feed.raw_table: feed for feed in FEEDS.values()}
@@ -64,6 +65,10 @@ class Warehouse:
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
 
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """The raw table of every feed, by table name."""
+        return {name: self.table(name) for name in _FEED_OF_RAW_TABLE}
+
     def publish(self, name: str) -> DataFrame:
         """Rebuild a table from its inputs, overwrite it in the store, and return it."""
         cluster_by = DERIVED_TABLES[name].cluster_by if name in DERIVED_TABLES else ()
@@ -74,6 +79,12 @@ class Warehouse:
         """Publish tables that do not depend on each other, side by side."""
         concurrently(self.store.spark, self.publish, names)
 
+    def keep(self, *names: str) -> None:
+        """Compute derived tables once without publishing them, for a job that reads them often."""
+        derived = [name for name in names if not self._is_stored(name)]
+        copies = concurrently(self.spark, materialize, self.tables(*derived))
+        self._tables.update(zip(derived, copies))
+
     def publish_models(self, names: Collection[str] = tuple(MODELS)) -> None:
         """Train the models of these tables anew, overwrite the tables, and log the runs."""
         self._outcomes.clear()

@@ -28,12 +28,13 @@ class RowTest:
 
 @dataclass(frozen=True)
 class TableTest:
-    """A test that compares rows with other rows."""
+    """A test that compares rows. Each row that it returns stands for ``weight`` failing ones."""
 
     table: str
     column: str
     name: str
     failing_rows: Callable[[Warehouse], DataFrame]
+    weight: str = "1"
 
 
 ColumnTest = RowTest | TableTest
@@ -57,12 +58,12 @@ def between(table: str, column: str, low: float, high: float | None = None) -> C
 
 
 def unique(table: str, column: str) -> ColumnTest:
-    """Fails once for each value that occurs in several rows."""
+    """All rows of a repeated value fail. They are kept as that value with its ``row_count``."""
 
     def failing_rows(warehouse: Warehouse) -> DataFrame:
         return repeated_combinations(warehouse.table(table).dropna(subset=column), [column])
 
-    return TableTest(table, column, "unique", failing_rows)
+    return TableTest(table, column, "unique", failing_rows, weight="row_count")
 
 
 def unique_key(table: str, *columns: str) -> list[ColumnTest]:
@@ -91,7 +92,8 @@ def run_suite(warehouse: Warehouse, suite: str, tests: Sequence[ColumnTest]) ->
         if isinstance(test, RowTest):
             row_tests.setdefault(test.table, []).append(test)
         else:
-            found.append(_as_failures(test.failing_rows(warehouse), F.array(_identity(test))))
+            rows = test.failing_rows(warehouse)
+            found.append(_as_failures(rows, F.array(_identity(test)), test.weight))
     found += [_scan(warehouse.table(table), own) for table, own in row_tests.items()]
     failures = warehouse.store.overwrite(f"{suite}_test_failures", union_all(found))
 
@@ -100,10 +102,11 @@ def run_suite(warehouse: Warehouse, suite: str, tests: Sequence[ColumnTest]) ->
         [(test.table, test.column, test.name) for test in tests],
         ", ".join(f"{name} string" for name in _TEST_ID),
     )
-    verdicts = declared.join(failures.groupBy(*_TEST_ID).count(), list(_TEST_ID), "left").select(
+    counts = failures.groupBy(*_TEST_ID).agg(F.sum("failures").alias("failures"))
+    verdicts = declared.join(counts, list(_TEST_ID), "left").select(
         *_TEST_ID,
-        F.zeroifnull("count").alias("failures"),
-        F.when(F.col("count") > 0, "warn").otherwise("pass").alias("status"),
+        F.zeroifnull("failures").alias("failures"),
+        F.when(F.col("failures") > 0, "warn").otherwise("pass").alias("status"),
     )
     return warehouse.store.overwrite(f"{suite}_test_results", verdicts)
 
@@ -120,6 +123,7 @@ def _scan(rows: DataFrame, tests: Sequence[RowTest]) -> DataFrame:
     return _as_failures(offenders, F.array_compact(F.array(*failed)))
 
 
-def _as_failures(rows: DataFrame, failed_tests: Column) -> DataFrame:
+def _as_failures(rows: DataFrame, failed_tests: Column, weight: str = "1") -> DataFrame:
     row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return rows.select(F.inline(failed_tests), row.alias("failing_row"))
+    failures = F.expr(weight).cast("bigint")
+    return rows.select(F.inline(failed_tests), row.alias("failing_row"), failures.alias("failures"))

@@ -1,12 +1,14 @@
-"""Ready-made checks and repairs over a data folder. Repairs work on a stored copy."""
+"""Ready-made checks and repairs over a data folder. Repairs work on a stored copy.
+
+``settings`` are those of ``Warehouse``: the ``store`` to use, a temporary one unless it is
+given, and the time ``as_of``.
+"""
 
 import logging
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.clock import DEFAULT_AS_OF
 from tillhouse.operators.periods import in_month_and_overall
 from tillhouse.plans.catalog import GOLD_TABLES, SILVER_TABLES
 from tillhouse.plans.warehouse import Warehouse
@@ -15,8 +17,6 @@ from tillhouse.quality.column_tests import run_suite
 from tillhouse.quality.health import failed_checks, run_health_checks
 from tillhouse.quality.suites import GOLD_SUITE, SILVER_SUITE
 from tillhouse.sources.feeds import LOAD_ORDER
-from tillhouse.sources.inputs import read_input, read_raw_tables
-from tillhouse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -24,53 +24,56 @@ log = logging.getLogger(__name__)
 BASELINE_ORDER_VALUE = (120.65, 153.42)
 
 
-def silver_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_test_suite(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Build the tested Silver tables, run their column tests, and keep the failing rows."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, **settings)
     warehouse.publish_all({test.table for test in SILVER_SUITE})
     return run_suite(warehouse, "silver", SILVER_SUITE)
 
 
-def gold_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_test_suite(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Build the Gold tables, run their key, range and foreign key tests, and keep the failures."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, **settings)
     warehouse.publish_all(SILVER_TABLES)
     warehouse.publish_all(GOLD_TABLES)
     return run_suite(warehouse, "gold", GOLD_SUITE)
 
 
-def gold_health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_health_checks(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The six verdicts of the health gate. An error is logged if any of them fails the run."""
-    verdicts = run_health_checks(Warehouse(spark, data_dir))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    verdicts = run_health_checks(warehouse)
     if failed := failed_checks(verdicts):
         log.error("The run FAILED its health checks: %s", ", ".join(failed))
     return verdicts
 
 
-def dq_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_amount_outliers(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Payments more than three standard deviations from the mean amount."""
-    payments = Warehouse(spark, data_dir).table("silver_payments")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    payments = warehouse.table("silver_payments")
     amounts = payments.select("payment_key", "order_id", "payment_value")
     return anomalies.outliers(amounts, "payment_value")
 
 
-def dq_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_distribution_shift(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Whether order values have drifted from the baseline, by month and overall."""
-    orders = in_month_and_overall(Warehouse(spark, data_dir).table("fact_orders"), "order_date_key")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    orders = in_month_and_overall(warehouse.table("fact_orders"), "order_date_key")
     return anomalies.distribution_shift(orders, "total_value", *BASELINE_ORDER_VALUE, by=["period"])
 
 
-def dq_freshness_anomaly(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
+def dq_freshness_anomaly(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Whether each raw table is stale, or was lately loaded at night."""
-    tables = read_raw_tables(spark, data_dir)
-    return anomalies.freshness_anomalies(tables, "ingestion_timestamp", as_of)
+    warehouse = Warehouse(spark, data_dir, **settings)
+    tables = warehouse.raw_tables()
+    return anomalies.freshness_anomalies(tables, "ingestion_timestamp", warehouse.as_of)
 
 
-def dq_filtered_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_filtered_relationship(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Positive reviews of orders that were never delivered."""
-    reviews, orders = Warehouse(spark, data_dir).tables("silver_reviews", "silver_orders")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    reviews, orders = warehouse.tables("silver_reviews", "silver_orders")
     return anomalies.orphans(
         reviews.where("sentiment_category = 'POSITIVE'"),
         "order_id",
@@ -79,29 +82,33 @@ def dq_filtered_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("review_id", "review_score", F.col("order_id").alias("failing_value"))
 
 
-def dq_shipping_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_shipping_before_order(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Orders that were handed to the carrier before they were bought."""
     times = ("order_purchase_timestamp", "order_delivered_carrier_date")
-    orders = Warehouse(spark, data_dir).table("silver_orders")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    orders = warehouse.table("silver_orders")
     return anomalies.out_of_order(orders, *times).select("order_id", "order_status", *times)
 
 
-def dq_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_unique_combination(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Products that are on more than one line of the same order."""
-    items = Warehouse(spark, data_dir).table("silver_order_items")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    items = warehouse.table("silver_order_items")
     return anomalies.repeated_combinations(items, ["order_id", "product_id"])
 
 
-def _stored_copy(spark: SparkSession, data_dir: str, table: str) -> Store:
-    store = Store.temporary(spark)
-    store.overwrite(table, read_input(spark, data_dir, table))
-    return store
+def _store_copy(warehouse: Warehouse, table: str) -> str:
+    """Store a copy of the table, and return the copy's name."""
+    copy = f"{table}_repaired"
+    warehouse.store.overwrite(copy, warehouse.table(table))
+    return copy
 
 
-def repair_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_duplicate_orders(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The raw orders after deleting all but the newest row of each order."""
-    store = _stored_copy(spark, data_dir, "raw_orders")
-    return repair.delete_duplicates(store, "raw_orders", "order_id").select(
+    warehouse = Warehouse(spark, data_dir, **settings)
+    copy = _store_copy(warehouse, "raw_orders")
+    return repair.delete_duplicates(warehouse.store, copy, "order_id").select(
         "order_id",
         "customer_id",
         "order_status",
@@ -111,8 +118,9 @@ def repair_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repair_short_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_short_zips(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The raw customers after padding the zips that lost their leading zeros."""
-    store = _stored_copy(spark, data_dir, "raw_customers")
-    repaired = repair.pad_short_zips(store, "raw_customers", "customer_zip_code_prefix")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    copy = _store_copy(warehouse, "raw_customers")
+    repaired = repair.pad_short_zips(warehouse.store, copy, "customer_zip_code_prefix")
     return repaired.drop("ingestion_timestamp", "file_timestamp")

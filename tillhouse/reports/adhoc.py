@@ -1,47 +1,45 @@
-"""Analysts' own SQL over the Gold tables.
+"""Analysts' own SQL over the Gold and model tables.
 
 The guard is against mistakes. Who may read or change which files is for storage permissions.
 """
 
 import re
-from collections.abc import Iterable
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame
 
+from tillhouse.ml.registry import MODELS, REGISTRY
 from tillhouse.plans.catalog import GOLD_TABLES
 from tillhouse.plans.warehouse import Warehouse
 
 DEFAULT_ROW_CAP = 1000
+QUERYABLE_TABLES = (*GOLD_TABLES, *MODELS, REGISTRY)
 
-# The parts of a plan through which even a query could run a program or call into Java.
-_SIDE_EFFECTS = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection)"')
+# The parts of a parsed query through which it could still run a program or call into Java.
+_SIDE_EFFECTS = re.compile(
+    r'\.ScriptTransformation"|"nameParts":"\[[^"]*\b(reflect|try_reflect|java_method)\]"', re.I
+)
 
 
 class RefusedStatement(ValueError):
     """The statement is not one read-only query."""
 
 
-def run_query(
-    warehouse: Warehouse,
-    sql: str,
-    row_cap: int = DEFAULT_ROW_CAP,
-    tables: Iterable[str] = tuple(GOLD_TABLES),
-) -> DataFrame:
-    """Run one query over the named tables. Without a LIMIT of its own it gets ``row_cap``.
+def run_query(warehouse: Warehouse, sql: str, row_cap: int = DEFAULT_ROW_CAP) -> DataFrame:
+    """Run one query over the tables that it names. Without a LIMIT of its own it gets ``row_cap``.
 
     The text is handed to Spark in parentheses, where the grammar admits nothing but a query. So
     no statement that changes anything even parses, and words like ``update`` are fine in a string.
     """
-    for name in tables:
+    for name in set(QUERYABLE_TABLES).intersection(re.findall(r"\w+", sql.lower())):
         warehouse.table(name).createOrReplaceTempView(name)
     try:
         result = warehouse.spark.sql(f"(\n{sql.strip().rstrip(';')}\n)")
     except ParseException as error:
         raise RefusedStatement(f"Only a single read-only query is allowed: {error}") from error
-    plan = result._jdf.queryExecution().analyzed()
-    if _SIDE_EFFECTS.search(plan.toJSON()):
+    parsed = result._jdf.queryExecution().logical()
+    if _SIDE_EFFECTS.search(parsed.toJSON()):
         raise RefusedStatement("A query may not run scripts or call Java methods.")
-    while plan.nodeName() == "WithCTE":
-        plan = plan.plan()
-    return result if plan.nodeName() == "GlobalLimit" else result.limit(row_cap)
+    while parsed.nodeName() == "UnresolvedWith":
+        parsed = parsed.child()
+    return result if parsed.nodeName() == "GlobalLimit" else result.limit(row_cap)

@@ -111,7 +111,10 @@ def billed_trend(orders: DataFrame) -> DataFrame:
 
 
 def top_categories(
-    selected_orders: DataFrame, fact_order_items: DataFrame, dim_products: DataFrame, count: int = 10
+    selected_orders: DataFrame,
+    fact_order_items: DataFrame,
+    dim_products: DataFrame,
+    count: int = 10,
 ) -> DataFrame:
     """The categories with the most item revenue in the selected orders."""
     items = join_lookup(fact_order_items, selected_orders.select("order_id"), "order_id", "semi")

@@ -1,4 +1,8 @@
-"""Ready-made reports over a data folder. Each derives just what it needs from the raw tables."""
+"""Ready-made reports. Each reads stored tables, or derives just what it needs from raw ones.
+
+``settings`` are those of ``Warehouse``: the ``store`` to use, a temporary one unless it is
+given, and the time ``as_of``.
+"""
 
 from datetime import date
 
@@ -27,222 +31,262 @@ LARGEST_DELIVERED_ORDERS = """
 """
 
 
-def revenue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_kpis(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Revenue, order, customer and basket measures by month and overall."""
-    return revenue.order_kpis(Warehouse(spark, data_dir).table("fact_orders"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return revenue.order_kpis(warehouse.table("fact_orders"))
 
 
-def item_seller_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_seller_kpis(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Product, seller and basket measures by month and overall."""
-    return revenue.item_kpis(Warehouse(spark, data_dir).table("fact_order_items"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return revenue.item_kpis(warehouse.table("fact_order_items"))
 
 
-def payment_method_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_method_revenue(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Revenue by payment method, by month and overall."""
-    return revenue.by_payment_method(Warehouse(spark, data_dir).table("fact_orders"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return revenue.by_payment_method(warehouse.table("fact_orders"))
 
 
-def delivered_revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivered_revenue_by_period(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Delivered orders and revenue by month and by quarter."""
-    orders, calendar = Warehouse(spark, data_dir).tables("fact_orders", "dim_time")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    orders, calendar = warehouse.tables("fact_orders", "dim_time")
     return revenue.delivered_by_period(orders, calendar)
 
 
-def order_amounts_converted(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_amounts_converted(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each order's amounts in cents, in dollars and as report text."""
-    return revenue.converted_amounts(Warehouse(spark, data_dir).table("fact_orders"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return revenue.converted_amounts(warehouse.table("fact_orders"))
 
 
-def revenue_period_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_period_to_date(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Revenue and orders month, quarter and year to date, for every day."""
-    return trends.period_to_date(*Warehouse(spark, data_dir).tables("fact_orders", "dim_time"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return trends.period_to_date(*warehouse.tables("fact_orders", "dim_time"))
 
 
-def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_growth(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each month against the month, quarter and year before."""
-    return trends.growth(*Warehouse(spark, data_dir).tables("fact_orders", "dim_time"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return trends.growth(*warehouse.tables("fact_orders", "dim_time"))
 
 
-def revenue_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_moving_averages(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Daily revenue with its trailing 7-day and 30-day means."""
-    return trends.moving_averages(*Warehouse(spark, data_dir).tables("fact_orders", "dim_time"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return trends.moving_averages(*warehouse.tables("fact_orders", "dim_time"))
 
 
 def revenue_selected_periods(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, **settings
 ) -> DataFrame:
     """Revenue and orders for each choice of the period selector."""
-    return trends.selected_periods(Warehouse(spark, data_dir).table("fact_orders"), report_date)
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return trends.selected_periods(warehouse.table("fact_orders"), report_date)
 
 
-def revenue_seasonality_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_seasonality_anomalies(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each month's seasonal index and z-score, with abnormal months flagged."""
-    return trends.seasonality(*Warehouse(spark, data_dir).tables("fact_orders", "dim_time"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return trends.seasonality(*warehouse.tables("fact_orders", "dim_time"))
 
 
-def delivery_sla_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_sla_by_state(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Punctuality and delivery time against the promise in each customer state."""
-    orders, buyers = Warehouse(spark, data_dir).tables("fact_orders", "dim_customers")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    orders, buyers = warehouse.tables("fact_orders", "dim_customers")
     return operations.delivery_sla(orders, buyers)
 
 
-def order_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_totals(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Orders and revenue for each order status."""
-    return operations.status_totals(Warehouse(spark, data_dir).table("fact_orders"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return operations.status_totals(warehouse.table("fact_orders"))
 
 
-def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_funnel(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Share, revenue, reviews and delivery time for each order status."""
-    return operations.status_funnel(Warehouse(spark, data_dir).table("fact_orders"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return operations.status_funnel(warehouse.table("fact_orders"))
 
 
-def order_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_distributions(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Delivered orders by payment mix, instalments and review score."""
-    orders = Warehouse(spark, data_dir).table("fact_orders")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    orders = warehouse.table("fact_orders")
     return operations.distributions(orders.where("order_status = 'DELIVERED'"))
 
 
-def state_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_revenue_rank(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """All customer states ranked by revenue, with the share of the top five."""
-    return rankings.rank_states(*Warehouse(spark, data_dir).tables("fact_orders", "dim_customers"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return rankings.rank_states(*warehouse.tables("fact_orders", "dim_customers"))
 
 
-def top_states_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_states_by_revenue(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The ten customer states that paid the most."""
-    return rankings.top_states(*Warehouse(spark, data_dir).tables("fact_orders", "dim_customers"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return rankings.top_states(*warehouse.tables("fact_orders", "dim_customers"))
 
 
-def top_states_by_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_states_by_order_value(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The ten sizeable states with the highest mean delivered order."""
-    orders, buyers = Warehouse(spark, data_dir).tables("fact_orders", "dim_customers")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    orders, buyers = warehouse.tables("fact_orders", "dim_customers")
     return rankings.top_states_by_order_value(orders, buyers)
 
 
-def category_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_revenue_rank(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """All product categories ranked by item revenue."""
-    items, products = Warehouse(spark, data_dir).tables("fact_order_items", "dim_products")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    items, products = warehouse.tables("fact_order_items", "dim_products")
     return rankings.rank_categories(items, products)
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The eight products with the highest sold quantity."""
-    return rankings.top_products(Warehouse(spark, data_dir).table("dim_products"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return rankings.top_products(warehouse.table("dim_products"))
 
 
-def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sellers(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The ten sellers with the highest revenue."""
-    return rankings.top_sellers(Warehouse(spark, data_dir).table("dim_sellers"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return rankings.top_sellers(warehouse.table("dim_sellers"))
 
 
 def month_state_category_revenue(
-    spark: SparkSession, data_dir: str, year: int = REPORT_DATE.year
+    spark: SparkSession, data_dir: str, year: int = REPORT_DATE.year, **settings
 ) -> DataFrame:
     """The year's 50 best combinations of month, state and category by items sold."""
     star = ("fact_order_items", "fact_orders", "dim_customers", "dim_products")
-    return rankings.best_sold_combinations(*Warehouse(spark, data_dir).tables(*star), year)
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return rankings.best_sold_combinations(*warehouse.tables(*star), year)
 
 
 def month_state_category_cross(
-    spark: SparkSession, data_dir: str, year: int = REPORT_DATE.year
+    spark: SparkSession, data_dir: str, year: int = REPORT_DATE.year, **settings
 ) -> DataFrame:
     """The year's 50 best combinations when each order counts for every catalogue product."""
     star = ("fact_orders", "dim_customers", "dim_products")
-    return rankings.best_catalogue_combinations(*Warehouse(spark, data_dir).tables(*star), year)
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return rankings.best_catalogue_combinations(*warehouse.tables(*star), year)
 
 
-def clv_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def clv_statistics(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Lifetime value and what drives it, by state and overall."""
-    return customers.value_statistics(materialize(Warehouse(spark, data_dir).table("rfm_features")))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return customers.value_statistics(materialize(warehouse.table("rfm_features")))
 
 
-def clv_threshold_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+def clv_threshold_what_if(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The customers and revenue that reach each lifetime value threshold."""
-    rfm, buyers = Warehouse(spark, data_dir).tables("rfm_features", "dim_customers")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    rfm, buyers = warehouse.tables("rfm_features", "dim_customers")
     return customers.threshold_what_if(rfm, buyers)
 
 
-def clv_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def clv_quantiles_approx(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Estimated quartiles and upper tail of lifetime value."""
-    return customers.estimate_value_quantiles(Warehouse(spark, data_dir).table("rfm_features"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return customers.estimate_value_quantiles(warehouse.table("rfm_features"))
 
 
-def customer_pareto_abc(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_pareto_abc(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Every customer's revenue rank, cumulative share and ABC class."""
-    return customers.pareto(Warehouse(spark, data_dir).table("dim_customers"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return customers.pareto(warehouse.table("dim_customers"))
 
 
-def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohorts(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Monthly first-purchase cohorts and their repeat rates."""
-    return customers.cohorts(Warehouse(spark, data_dir).table("dim_customers"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return customers.cohorts(warehouse.table("dim_customers"))
 
 
-def active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_customers_approx(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Estimated distinct buyers per month, quarter, year and overall."""
-    return customers.estimate_active_customers(Warehouse(spark, data_dir).table("fact_orders"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return customers.estimate_active_customers(warehouse.table("fact_orders"))
 
 
-def clv_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def clv_segment_summary(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Size, value distribution and revenue of each value segment."""
-    scores, orders = Warehouse(spark, data_dir).tables("customer_clv", "fact_orders")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    scores, orders = warehouse.tables("customer_clv", "fact_orders")
     return segments.value_segments(scores, orders)
 
 
-def top_clv_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_clv_customers_by_state(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The five most valuable customers of each state."""
-    scores, buyers = Warehouse(spark, data_dir).tables("customer_clv", "dim_customers")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    scores, buyers = warehouse.tables("customer_clv", "dim_customers")
     return segments.top_customers_by_state(scores, buyers)
 
 
-def at_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def at_risk_customers(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The 50 most valuable customers of the At Risk segment."""
-    return segments.customers_at_risk(Warehouse(spark, data_dir).table("customer_clv"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return segments.customers_at_risk(warehouse.table("customer_clv"))
 
 
-def behavior_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def behavior_segment_summary(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Size, value and revenue of each behavioural segment."""
-    scores, orders = Warehouse(spark, data_dir).tables("customer_segments", "fact_orders")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    scores, orders = warehouse.tables("customer_segments", "fact_orders")
     return segments.behavior_segments(scores, orders)
 
 
-def behavior_segment_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def behavior_segment_examples(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Three example customers of each behavioural segment."""
-    return segments.segment_examples(Warehouse(spark, data_dir).table("customer_segments"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return segments.segment_examples(warehouse.table("customer_segments"))
 
 
-def delivery_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_risk_summary(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Predicted against actual lateness in each risk tier."""
-    return segments.risk_tiers(Warehouse(spark, data_dir).table("delivery_risk"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return segments.risk_tiers(warehouse.table("delivery_risk"))
 
 
-def delivery_risk_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_risk_overview(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The headline figures of the delivery risk model."""
-    return segments.risk_overview(Warehouse(spark, data_dir).table("delivery_risk"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return segments.risk_overview(warehouse.table("delivery_risk"))
 
 
-def delay_probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_probability_histogram(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Predicted delay probabilities in 40 bins."""
-    return segments.probability_histogram(Warehouse(spark, data_dir).table("delivery_risk"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return segments.probability_histogram(warehouse.table("delivery_risk"))
 
 
-def seller_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_segment_summary(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Size, revenue and risk of each seller segment."""
-    return segments.seller_segments(Warehouse(spark, data_dir).table("seller_segments"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return segments.seller_segments(warehouse.table("seller_segments"))
 
 
-def seller_risk_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_risk_overview(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The headline figures of the seller model."""
-    return segments.seller_overview(Warehouse(spark, data_dir).table("seller_segments"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return segments.seller_overview(warehouse.table("seller_segments"))
 
 
-def top_risky_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_risky_sellers(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The five high-risk sellers with the most revenue at stake."""
-    scores, sellers = Warehouse(spark, data_dir).tables("seller_segments", "dim_sellers")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    scores, sellers = warehouse.tables("seller_segments", "dim_sellers")
     return segments.riskiest_sellers(scores, sellers)
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The dashboard's headline figures for every choice of state and status."""
-    orders, buyers = Warehouse(spark, data_dir).tables("fact_orders", "dim_customers")
+    warehouse = Warehouse(spark, data_dir, **settings)
+    orders, buyers = warehouse.tables("fact_orders", "dim_customers")
     return dashboard.kpis_for_every_filter(orders, buyers)
 
 
@@ -251,38 +295,42 @@ def _selected(warehouse: Warehouse, chosen: OrderFilter) -> DataFrame:
 
 
 def dashboard_cards(
-    spark: SparkSession, data_dir: str, chosen: OrderFilter = DASHBOARD_FILTER
+    spark: SparkSession, data_dir: str, chosen: OrderFilter = DASHBOARD_FILTER, **settings
 ) -> DataFrame:
     """Orders, revenue, people and review score under the dashboard's filters."""
-    return dashboard.cards(_selected(Warehouse(spark, data_dir), chosen))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return dashboard.cards(_selected(warehouse, chosen))
 
 
 def dashboard_monthly_trend(
-    spark: SparkSession, data_dir: str, chosen: OrderFilter = DASHBOARD_FILTER
+    spark: SparkSession, data_dir: str, chosen: OrderFilter = DASHBOARD_FILTER, **settings
 ) -> DataFrame:
     """The same figures month by month, without gaps."""
-    return dashboard.monthly_trend(_selected(Warehouse(spark, data_dir), chosen))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return dashboard.monthly_trend(_selected(warehouse, chosen))
 
 
 def dashboard_billed_trend(
-    spark: SparkSession, data_dir: str, year: int = REPORT_DATE.year
+    spark: SparkSession, data_dir: str, year: int = REPORT_DATE.year, **settings
 ) -> DataFrame:
     """The value billed in each month of one year."""
     whole_year = OrderFilter(date(year, 1, 1), date(year, 12, 31))
-    return dashboard.billed_trend(_selected(Warehouse(spark, data_dir), whole_year))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return dashboard.billed_trend(_selected(warehouse, whole_year))
 
 
 def dashboard_top_categories(
-    spark: SparkSession, data_dir: str, chosen: OrderFilter = DASHBOARD_FILTER
+    spark: SparkSession, data_dir: str, chosen: OrderFilter = DASHBOARD_FILTER, **settings
 ) -> DataFrame:
     """The ten best-selling categories under the dashboard's filters."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, **settings)
     items, products = warehouse.tables("fact_order_items", "dim_products")
     return dashboard.top_categories(_selected(warehouse, chosen), items, products)
 
 
 def adhoc_gold_query(
-    spark: SparkSession, data_dir: str, sql: str = LARGEST_DELIVERED_ORDERS
+    spark: SparkSession, data_dir: str, sql: str = LARGEST_DELIVERED_ORDERS, **settings
 ) -> DataFrame:
     """An analyst's read-only query over Gold, capped at 1000 rows unless it sets a limit."""
-    return run_query(Warehouse(spark, data_dir), sql)
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return run_query(warehouse, sql)

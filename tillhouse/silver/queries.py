@@ -1,4 +1,8 @@
-"""Ready-made Silver jobs over a data folder. Each stores its tables in a temporary store."""
+"""Ready-made Silver jobs over a data folder.
+
+``settings`` are those of ``Warehouse``: the ``store`` to use, a temporary one unless it is
+given, and the time ``as_of``.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -11,8 +15,6 @@ from tillhouse.operators.frames import union_all
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.silver.history import customer_history, snapshot_customers
 from tillhouse.silver.incremental import merge_new_loads
-from tillhouse.sources.inputs import read_input, read_raw_tables
-from tillhouse.sources.store import Store
 
 # The half-year steps in which the backfills below work through the raw history.
 BACKFILL_STEPS = (datetime(2017, 12, 1), datetime(2018, 6, 1))
@@ -24,46 +26,54 @@ def business_columns(silver_table: DataFrame) -> DataFrame:
     return silver_table.drop("ingestion_timestamp", "source_row", "merge_action")
 
 
-def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_orders(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The latest state of every order, with delivery rated against the promise."""
-    return business_columns(Warehouse(spark, data_dir).publish("silver_orders"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return business_columns(warehouse.publish("silver_orders"))
 
 
-def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_customers(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The latest address of every customer account, standardized and flagged."""
-    return business_columns(Warehouse(spark, data_dir).publish("silver_customers"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return business_columns(warehouse.publish("silver_customers"))
 
 
-def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_products(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The latest catalogue entry of every product, with volume and weight class."""
-    return business_columns(Warehouse(spark, data_dir).publish("silver_products"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return business_columns(warehouse.publish("silver_products"))
 
 
-def silver_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_sellers(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The latest address of every seller, standardized."""
-    return business_columns(Warehouse(spark, data_dir).publish("silver_sellers"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return business_columns(warehouse.publish("silver_sellers"))
 
 
-def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_order_items(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The latest version of every order line, with its total and freight share."""
-    return business_columns(Warehouse(spark, data_dir).publish("silver_order_items"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return business_columns(warehouse.publish("silver_order_items"))
 
 
-def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_payments(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The latest version of every payment, with the amount per instalment."""
-    return business_columns(Warehouse(spark, data_dir).publish("silver_payments"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return business_columns(warehouse.publish("silver_payments"))
 
 
-def silver_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_reviews(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The latest version of every review, with sentiment and response time."""
-    return business_columns(Warehouse(spark, data_dir).publish("silver_reviews"))
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return business_columns(warehouse.publish("silver_reviews"))
 
 
 def silver_incremental_merge(
-    spark: SparkSession, data_dir: str, steps: Sequence[datetime] = BACKFILL_STEPS
+    spark: SparkSession, data_dir: str, steps: Sequence[datetime] = BACKFILL_STEPS, **settings
 ) -> DataFrame:
     """Backfill Silver with one merge up to each step and one for the rest; report on each."""
-    store, raw_tables = Store.temporary(spark), read_raw_tables(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, **settings)
+    store, raw_tables = warehouse.store, warehouse.raw_tables()
     return union_all(
         merge_new_loads(store, raw_tables, up_to).select(F.lit(number).alias("run_number"), "*")
         for number, up_to in enumerate([*steps, None], start=1)
@@ -71,10 +81,10 @@ def silver_incremental_merge(
 
 
 def customer_history_snapshot(
-    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = SNAPSHOT_TIMES
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = SNAPSHOT_TIMES, **settings
 ) -> DataFrame:
     """Backfill the customer history with one snapshot at each time, and return every version."""
-    store, raw_customers = Store.temporary(spark), read_input(spark, data_dir, "raw_customers")
+    warehouse = Warehouse(spark, data_dir, **settings)
     for run_time in run_times:
-        snapshot_customers(store, raw_customers, run_time)
-    return customer_history(store)
+        snapshot_customers(warehouse.store, warehouse.table("raw_customers"), run_time)
+    return customer_history(warehouse.store)

@@ -39,11 +39,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The raw table of every feed, by table name."""
-    return {feed.raw_table: read_input(spark, data_dir, feed.raw_table) for feed in FEEDS.values()}
-
-
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The rows of input table ``name`` as a stream of Parquet files arriving in ``folder``."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])

@@ -1,5 +1,8 @@
 """Paths on whichever file system Spark can reach: local disk, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -49,3 +52,13 @@ class SharedPath:
         self._file_system.mkdirs(child)
         self._file_system.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def temporary_child(self, name: str) -> Iterator[str]:
+        """Create a new folder in this one, which is removed at the end of the ``with`` block."""
+        child = self._hadoop_path(self.make_temporary_child(name))
+        try:
+            yield child.toString()
+        finally:
+            self._file_system.delete(child, True)
+            self._file_system.cancelDeleteOnExit(child)

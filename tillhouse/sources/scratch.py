@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,19 +12,9 @@ from tillhouse.sources.paths import SharedPath
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
-def _shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.gettempdir()
-    raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    root = SharedPath(spark, _shared_root(spark))
-    return root.make_temporary_child(f"tillhouse-{uuid.uuid4().hex}")
+    return _shared_root(spark).make_temporary_child(_new_name())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,7 +23,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     The rows go to Parquet on shared storage. That cuts the lineage, survives the loss of
     executors, lets each reader prune columns, and tells the optimizer the true size.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written_copy(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for one ``with`` block, so that a stream's batches do not pile up copies."""
+    with _shared_root(rows.sparkSession).temporary_child(_new_name()) as folder:
+        yield _written_copy(rows, folder)
+
+
+def _shared_root(spark: SparkSession) -> SharedPath:
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
+    return SharedPath(spark, root or tempfile.gettempdir())
+
+
+def _new_name() -> str:
+    return f"tillhouse-{uuid.uuid4().hex}"
+
+
+def _written_copy(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -10,34 +10,45 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.bronze.ingest import BRONZE, load_files
+from tillhouse.bronze.ingest import load_files
 from tillhouse.clock import utc_now
-from tillhouse.sources.landing import assemble_records, physical_lines
+from tillhouse.operators.joins import join_lookup
+from tillhouse.sources.landing import TEXT_OPTIONS, assemble_records, physical_lines
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.store import Store
 from tillhouse.streaming.runner import start_stream
 
 
-def ingest_arrivals(
-    arrivals: DataFrame,
-    lines_of: Callable[[DataFrame], DataFrame],
+def ingest_folder(
     store: Store,
-    clock: Callable[[], datetime] = utc_now,
+    folder: str,
+    files_per_batch: int = 1000,
     every: str | None = None,
+    clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
-    """Load a stream of arriving files. ``lines_of`` gives all the lines of one batch's files."""
+    """Load each file that appears under a landing folder. Files must appear whole, by a move."""
+    reader = store.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **TEXT_OPTIONS)
+    # A moved file keeps its time, and by default Spark passes over those a week behind the newest.
+    text = reader.option("maxFileAge", "36500d").text(folder)
 
     def load(batch: DataFrame, _: int) -> None:
-        load_files(lines_of(batch), store, clock())
+        with materialized(assemble_records(batch, folder)) as lines:
+            load_files(lines, store, clock())
 
-    return start_stream(arrivals, store, BRONZE, load, every)
+    return start_stream(physical_lines(text), store, "landing_folder", load, every)
 
 
-def ingest_folder(
-    store: Store, folder: str, files_per_batch: int = 1000, every: str | None = None
+def ingest_announced(
+    notices: DataFrame,
+    lines: DataFrame,
+    store: Store,
+    every: str | None = None,
+    clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
-    """Load each file that appears under a landing folder. Files must appear whole, by a move."""
-    reader = store.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return ingest_arrivals(
-        physical_lines(text), lambda batch: assemble_records(batch, folder), store, every=every
-    )
+    """Load files from a table of their ``lines``, as a stream announces each ``source_file``."""
+
+    def load(files: DataFrame, _: int) -> None:
+        with materialized(files.select("source_file")) as paths:
+            load_files(join_lookup(lines, paths, "source_file", "semi"), store, clock())
+
+    return start_stream(notices, store, "landing_notices", load, every)

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.numbers import money, money_sum
 from tillhouse.operators.changes import newer_rows
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.ranking import newest_per_key
 from tillhouse.silver.tables import order_items
 from tillhouse.sources.feeds import LOAD_ORDER
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.store import Store
 from tillhouse.streaming.runner import start_stream
 
@@ -31,20 +31,20 @@ def track_seller_totals(
     """Update the stored totals after each batch, by the difference that the batch makes.
 
     A correction may change a line's price or seller however late it comes, so the current version
-    of every line is stored too. Totals are written before lines and carry their batch number: a
-    batch repeated after a stop between the two finds the same difference, and skips the totals.
+    of every line is stored too. All three totals add up across orders. So only the orders that a
+    batch touches are compared before and after, never all the lines of a seller.
+
+    Totals are written before lines and carry their batch number: a batch repeated after a stop
+    between the two finds the same difference, and skips the totals.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        offered = order_items(batch).select(*_LINE_COLUMNS)
-        current = store.read(CURRENT_LINES) if store.exists(CURRENT_LINES) else offered.limit(0)
-        changed = materialize(
-            newer_rows(offered, current, _LINE_KEY, LOAD_ORDER).select(*_LINE_COLUMNS)
-        )
-        totals = store.read(SELLER_TOTALS, _TOTALS_SCHEMA)
-        updated = _add_once(totals, _differences(current, changed), batch_id)
-        store.upsert(SELLER_TOTALS, updated, ["seller_id"])
-        store.upsert(CURRENT_LINES, changed, _LINE_KEY)
+        with materialized(order_items(batch).select(*_LINE_COLUMNS)) as offered:
+            if store.exists(CURRENT_LINES):
+                _revise(store, offered, batch_id)
+            else:
+                _add_once(store, _contributions(offered), batch_id)
+                store.overwrite(CURRENT_LINES, offered)
 
     return start_stream(raw_order_items, store, SELLER_TOTALS, apply, every)
 
@@ -54,36 +54,33 @@ def seller_totals(store: Store) -> DataFrame:
     return store.read(SELLER_TOTALS, _TOTALS_SCHEMA).where("total_items_sold > 0").drop("batch_id")
 
 
-def _differences(current: DataFrame, changed: DataFrame) -> DataFrame:
-    """How the changed lines move each seller's totals.
+def _revise(store: Store, offered: DataFrame, batch_id: int) -> None:
+    orders = offered.select("order_id").distinct()
+    with materialized(join_lookup(store.read(CURRENT_LINES), orders, "order_id", "semi")) as before:
+        after = newest_per_key(before.unionByName(offered), _LINE_KEY, LOAD_ORDER)
+        _add_once(store, _contributions(after).union(_contributions(before, sign=-1)), batch_id)
+        changed = newer_rows(offered, before, _LINE_KEY, LOAD_ORDER).select(*_LINE_COLUMNS)
+        store.upsert(CURRENT_LINES, changed, _LINE_KEY)
 
-    Distinct orders add up across orders, so only the touched orders need to be compared before
-    and after, never all the lines of a seller.
-    """
-    before = join_lookup(current, changed.select("order_id").distinct(), "order_id", "semi")
-    is_replaced = changed.select(*_LINE_KEY, F.lit(False).alias("stays"))
-    lines = union_all(
-        [
-            before.join(is_replaced, _LINE_KEY, "left").withColumn("was_there", F.lit(True)),
-            changed.withColumn("was_there", F.lit(False)),
-        ]
-    ).dropna(subset="seller_id")
-    was_there, is_there = F.col("was_there").cast("int"), F.col("stays").isNull().cast("int")
+
+def _contributions(lines: DataFrame, sign: int = 1) -> DataFrame:
+    """What each order adds to each of its sellers, or with a negative ``sign`` takes away."""
     return (
-        lines.groupBy("seller_id", "order_id")
+        lines.dropna(subset="seller_id")
+        .groupBy("seller_id", "order_id")
         .agg(
-            (F.max(is_there) - F.max(was_there)).alias("orders"),
-            F.sum(is_there - was_there).alias("items"),
-            money_sum((is_there - was_there) * F.col("price")).alias("revenue"),
+            F.lit(sign).alias("orders"),
+            (sign * F.count("*")).alias("items"),
+            money_sum(sign * F.col("price")).alias("revenue"),
         )
-        .groupBy("seller_id")
-        .agg(*[F.sum(name).alias(name) for name in ("orders", "items", "revenue")])
     )
 
 
-def _add_once(totals: DataFrame, differences: DataFrame, batch_id: int) -> DataFrame:
-    return (
-        differences.join(totals, "seller_id", "left")
+def _add_once(store: Store, contributions: DataFrame, batch_id: int) -> None:
+    updated = (
+        contributions.groupBy("seller_id")
+        .agg(*[F.sum(name).alias(name) for name in ("orders", "items", "revenue")])
+        .join(store.read(SELLER_TOTALS, _TOTALS_SCHEMA), "seller_id", "left")
         .where(~F.col("batch_id").eqNullSafe(batch_id))
         .select(
             "seller_id",
@@ -93,3 +90,4 @@ def _add_once(totals: DataFrame, differences: DataFrame, batch_id: int) -> DataF
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
     )
+    store.upsert(SELLER_TOTALS, updated, ["seller_id"])

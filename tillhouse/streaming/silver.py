@@ -22,12 +22,13 @@ def upsert_silver(
     no record is too late, and neither arrival order nor a repeated batch changes the result.
     """
     spec = SILVER_TABLES[name]
-    records = union_all(
-        raw_streams[raw].select(F.struct("*").alias(raw)) for raw in spec.inputs
-    )
+    records, *other_feeds = (raw_streams[raw] for raw in spec.inputs)
+    # Other feeds only mention keys. In the union they are the rows without a load time.
+    arrivals = union_all([records, *(feed.select(*spec.key) for feed in other_feeds)])
+    is_mention = F.col("ingestion_timestamp").isNull()
 
     def merge(batch: DataFrame, _: int) -> None:
-        inputs = [batch.where(F.col(raw).isNotNull()).select(f"{raw}.*") for raw in spec.inputs]
-        merge_batch(store, name, spec.build(*inputs))
+        mentions = [batch.where(is_mention) for _ in other_feeds]
+        merge_batch(store, name, spec.build(batch.where(~is_mention), *mentions))
 
-    return start_stream(records, store, name, merge, every)
+    return start_stream(arrivals, store, name, merge, every)

@@ -48,7 +48,8 @@ def cost_summary(store: Store) -> DataFrame:
         "alert_severity",
     )
     newest_first = F.desc("usage_date")
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("query_count", "credits", "cost_usd")]
+    figures = ("query_count", "credits", "cost_usd")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in figures]
     sections = {
         "usage": top_rows(usage, 7, [newest_first, F.asc_nulls_last("warehouse_name")]),
         "alert": top_rows(alerts, 5, [newest_first]),

@@ -1,50 +1,49 @@
-"""Ready-made usage reports over a data folder. Their logs go to a temporary store."""
+"""Ready-made usage reports over a data folder.
 
-from datetime import datetime
+``settings`` are those of ``Warehouse``: the ``store`` to use, a temporary one unless it is
+given, and the time ``as_of``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.clock import DEFAULT_AS_OF
-from tillhouse.sources.inputs import read_input
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import Store
 from tillhouse.usage import costs, ledger
 
 
-def usage_daily_cost(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
+def usage_daily_cost(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Credits and cost per day and compute warehouse over the last 30 days."""
-    statements = read_input(spark, data_dir, "query_history")
-    return ledger.track_daily_usage(Store.temporary(spark), statements, as_of)
+    warehouse = Warehouse(spark, data_dir, **settings)
+    statements = warehouse.table("query_history")
+    return ledger.track_daily_usage(warehouse.store, statements, warehouse.as_of)
 
 
-def usage_budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_budget_status(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each day's trailing 30-day use against the budget. Days near or over it are logged."""
-    status = materialize(costs.budget_status(read_input(spark, data_dir, "query_history")))
-    ledger.raise_alerts(Store.temporary(spark), status)
+    warehouse = Warehouse(spark, data_dir, **settings)
+    status = materialize(costs.budget_status(warehouse.table("query_history")))
+    ledger.raise_alerts(warehouse.store, status)
     return status
 
 
-def warehouse_sizing_advice(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
+def warehouse_sizing_advice(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Whether each compute warehouse should grow, shrink or stay."""
-    return costs.sizing_advice(read_input(spark, data_dir, "query_history"), as_of)
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return costs.sizing_advice(warehouse.table("query_history"), warehouse.as_of)
 
 
-def run_cost_log(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def run_cost_log(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """What the warehouse build used in the last 30 minutes, as logged."""
-    statements = read_input(spark, data_dir, "query_history")
-    logged = ledger.log_run_cost(Store.temporary(spark), statements, costs.BUILD_TAG, as_of)
+    warehouse = Warehouse(spark, data_dir, **settings)
+    statements = warehouse.table("query_history")
+    logged = ledger.log_run_cost(warehouse.store, statements, costs.BUILD_TAG, warehouse.as_of)
     return logged.drop("job_name", "run_time")
 
 
-def usage_cost_summary(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
+def usage_cost_summary(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Update the usage ledger, then show its total, latest usage and latest alerts."""
-    store, statements = Store.temporary(spark), read_input(spark, data_dir, "query_history")
-    ledger.track_daily_usage(store, statements, as_of)
+    warehouse = Warehouse(spark, data_dir, **settings)
+    store, statements = warehouse.store, warehouse.table("query_history")
+    ledger.track_daily_usage(store, statements, warehouse.as_of)
     ledger.raise_alerts(store, costs.budget_status(statements))
     return ledger.cost_summary(store)
