@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import FEBRUARY, JANUARY
 from tests.compare import assert_same_rows, by_key, records_of, rows_of
 from tillhouse.ml import classifiers, queries
+from tillhouse.ml.binning import bin_edges
 from tillhouse.ml.registry import MODELS, REGISTERED_MODELS, REGISTRY, run_history
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.holdout import mark_holdout
@@ -95,6 +96,18 @@ def test_too_few_orders_give_no_scores_and_one_class_no_error(sample_warehouse):
     assert rows_of(scores.select("delay_probability", "risk_tier")) == [(0, "LOW RISK")] * 50
 
 
+def test_bins_are_even_and_none_is_wasted_on_a_frequent_value(spark):
+    rows = spark.range(120).selectExpr(
+        "id - 60 AS even", "greatest(id, 100) AS mostly_100", "int(id = 7) AS rare", "5 AS constant"
+    )
+    assert bin_edges(rows, rows.columns, bins=4) == {
+        "even": [-60, -30, 0, 30],
+        "mostly_100": [100, 101, 102, 103],
+        "rare": [0, 1],
+        "constant": [5],
+    }
+
+
 def test_risk_tiers_include_their_upper_limit(spark):
     tiers = {"0": "LOW", "0.35": "LOW", "0.3501": "MEDIUM", "0.65": "MEDIUM", "1": "HIGH"}
     rows = literal_rows(spark, [(limit,) for limit in tiers], "p decimal(5,4)")

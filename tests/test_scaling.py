@@ -38,6 +38,11 @@ def test_a_report_on_raw_tables_reads_only_what_it_needs(spark, odd_dir, plan_of
     assert not re.search("raw_reviews|freight_value|order_approved_at|md5", plan)
 
 
+@pytest.mark.parametrize("name", ["top_sellers", "category_revenue_rank"])
+def test_orders_are_not_joined_to_items_in_vain(spark, odd_dir, plan_of, name):
+    assert "raw_orders" not in plan_of(JOBS[name](spark, odd_dir))
+
+
 def test_repeats_of_a_key_are_dropped_before_the_one_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(Warehouse(spark, odd_dir).table("silver_orders"))
     _, before_shuffle = plan.split("Exchange")

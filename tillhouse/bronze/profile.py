@@ -5,13 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.bronze.audit import record_columns, summarize_each
+from tillhouse.bronze.audit import record_columns
 from tillhouse.functions.numbers import money_per
 from tillhouse.functions.parsing import read_document
-from tillhouse.operators.frames import literal_rows, union_all
-
-# A sketch with 2 ** 14 buckets has a standard error of 0.8% and takes about 16 kB.
-SKETCH_BITS = 14
+from tillhouse.functions.sketches import distinct_sketch
+from tillhouse.operators.frames import literal_rows, summarize_each, union_all
 
 
 def field_values(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -69,14 +67,11 @@ def profile_fields(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def estimate_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct values of every field to within 5%, shuffling only one sketch per field and task."""
-    value = F.col("value")
-    # The sketch skips empty strings, so it is fed hashes.
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
     return (
         field_values(tables)
         .groupBy("table_name", "column_name")
         .agg(
-            F.count(value).alias("non_null_count"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+            F.count("value").alias("non_null_count"),
+            F.hll_sketch_estimate(distinct_sketch("value")).alias("approx_distinct"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.numbers import money_mean, money_or_zero, money_per, money_sum
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_if_used, join_lookup
 from tillhouse.silver.tables import PRODUCT_SIDES
 
 
@@ -120,7 +120,7 @@ def dim_sellers(
     """Each seller with their sales, over orders of any status."""
     purchases = orders.select("order_id", "order_purchase_timestamp")
     sales = (
-        join_lookup(order_items, purchases, "order_id", "left")
+        join_if_used(order_items, purchases, "order_id")
         .groupBy("seller_id")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.numbers import money, money_mean, money_or_zero, money_sum
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_if_used
 from tillhouse.silver.tables import ORDER_TIMES
 
 
@@ -80,7 +80,7 @@ def fact_order_items(order_items: DataFrame, orders: DataFrame) -> DataFrame:
         surrogate_key("customer_id").alias("customer_key"),
         F.col("order_purchase_date").alias("order_date_key"),
     )
-    return join_lookup(order_items, order_keys, "order_id").select(
+    return join_if_used(order_items, order_keys, "order_id").select(
         "order_item_key",
         "order_id",
         surrogate_key("order_id").alias("order_key"),

@@ -1,0 +1,54 @@
+"""Cutting numeric features into bins of about equally many rows, the same way in every run.
+
+``QuantileDiscretizer`` merges sketches in the order that tasks finish, so its bins can vary. Here
+rows are counted exactly on a logarithmic scale, which has a few thousand levels for any amounts.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# One level spans half a percent of its values, which keeps whole numbers apart up to 200.
+_LEVEL_WIDTH = 0.005
+
+
+def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """For each feature, the least value of each of its at most ``bins`` bins."""
+    value = F.col("value")
+    levels = (
+        rows.select(*[F.col(name).cast("double") for name in features])
+        .unpivot([], None, "feature", "value")
+        .groupBy("feature", F.floor(F.signum(value) * F.log1p(F.abs(value)) / _LEVEL_WIDTH))
+        .agg(F.min(value), F.count("*"))
+        .collect()
+    )
+    return {
+        name: _cut(sorted((least, size) for own, _, least, size in levels if own == name), bins)
+        for name in features
+    }
+
+
+def with_cell(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Add ``cell``, an array with the number of each feature's bin."""
+    bins = [f"{feature}_bin" for feature in edges]
+    splits = [[-math.inf, *own, math.inf] for own in edges.values()]
+    binned = Bucketizer(splitsArray=splits, inputCols=list(edges), outputCols=bins).transform(rows)
+    return binned.select(*rows.columns, F.array(*bins).cast("array<smallint>").alias("cell"))
+
+
+def _cut(levels: Sequence[tuple[float, int]], bins: int) -> list[float]:
+    """Open a bin whenever fewer are open than the rows so far deserve, or levels run short.
+
+    A frequent value deserves several bins but takes one, so the values after it get the others.
+    """
+    total = sum(size for _, size in levels)
+    edges, rows_so_far = [], 0
+    for index, (least, size) in enumerate(levels):
+        is_due = (rows_so_far + size / 2) * bins >= len(edges) * total
+        if is_due or len(levels) - index <= bins - len(edges):
+            edges.append(least)
+        rows_so_far += size
+    return edges

@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import is_weekend
-from tillhouse.functions.numbers import clamp, mean, money, money_per, money_sum, ratio
+from tillhouse.functions.numbers import (
+    clamp,
+    mean,
+    money,
+    money_or_zero,
+    money_per,
+    money_sum,
+    ratio,
+)
 from tillhouse.operators.joins import join_lookup
 
 NEUTRAL_SCORE = 3.0
@@ -110,7 +118,10 @@ def delay(fact_orders: DataFrame) -> DataFrame:
 def seller_risk(
     dim_sellers: DataFrame, fact_order_items: DataFrame, fact_orders: DataFrame
 ) -> DataFrame:
-    """Each seller's reviews, delays and cancellations, weighted by items, and one risk score."""
+    """Each seller's reviews, delays and cancellations, weighted by items, and one risk score.
+
+    Revenue and orders equal the dimension's. Taking them from the same pass reads the items once.
+    """
     outcomes = fact_orders.select(
         "order_id",
         "avg_review_score",
@@ -121,6 +132,8 @@ def seller_risk(
         join_lookup(fact_order_items, outcomes, "order_id")
         .groupBy("seller_id")
         .agg(
+            F.sum("price").alias("revenue"),
+            F.count_distinct("order_id").alias("orders"),
             mean("avg_review_score").alias("score"),
             mean("days_late").alias("delay"),
             (100 * F.count_if("fell_through") / F.count("*")).alias("cancelled"),
@@ -135,8 +148,8 @@ def seller_risk(
     )
     return dim_sellers.join(record, "seller_id", "left").select(
         "seller_id",
-        "total_revenue",
-        "total_orders",
+        money_or_zero("revenue").alias("total_revenue"),
+        F.zeroifnull("orders").alias("total_orders"),
         score.alias("avg_review_score"),
         delay_days.alias("avg_delivery_delay"),
         cancelled_pct.alias("cancellation_rate"),

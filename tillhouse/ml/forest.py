@@ -1,16 +1,26 @@
-"""A class-balanced random forest that is trained on part of a table and scores all of it."""
+"""A class-balanced random forest that is trained on part of a table and scores all of it.
+
+MLlib's trees only ever see which of 32 bins each feature falls in. So rows that agree in all bins
+form one cell, and the forest learns from and scores cells, weighted by their rows. Every row
+counts, but the cost of the trees is bounded by the bins however large the table grows.
+"""
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.ml.binning import bin_edges, with_cell
+from tillhouse.operators.joins import join_lookup
+from tillhouse.sources.scratch import materialize
+
 SEED = 42
-ROWS_PER_PARTITION = 250_000
+BINS = 32
+CELLS_PER_PARTITION = 100_000
 MIN_PARTITIONS = 8
 # Weights are multiples of this, so their sums are exact and the same in any task order.
 _WEIGHT_STEP = 2**-10
@@ -27,49 +37,55 @@ class Forest:
     depth: int
     min_leaf_share: float = 0.0
 
-    def train_and_score(self, rows: DataFrame, key: str, class_sizes: Mapping) -> DataFrame:
+    def train_and_score(self, rows: DataFrame, class_sizes: Mapping) -> DataFrame:
         """Learn from the labelled rows that are not ``is_test``, and add ``probabilities`` to all.
 
         ``class_sizes`` counts those training rows. Probabilities are in the order of ``classes``.
         """
-        total = sum(class_sizes.values())
-        weights = [
-            round(total / len(class_sizes) / class_sizes.get(name, total) / _WEIGHT_STEP)
-            * _WEIGHT_STEP
+        taught = F.when(~F.col("is_test"), F.col(self.label))
+        edges = bin_edges(rows.where(taught.isNotNull()), self.features, BINS)
+        binned = with_cell(rows, edges)
+        examples = F.array(*[F.count_if(taught == name) for name in self.classes])
+        cells = _repeatable_layout(
+            materialize(binned.groupBy("cell").agg(examples.alias("examples"))),
+            most_cells=min(sum(class_sizes.values()), math.prod(map(len, edges.values()))),
+        ).withColumn("features", array_to_vector(F.col("cell")))
+
+        scored = self._fit(cells, class_sizes).transform(cells)
+        scores = scored.select("cell", vector_to_array("probability").alias("probabilities"))
+        return join_lookup(binned, materialize(scores), "cell").drop("cell")
+
+    def _fit(self, cells: DataFrame, class_sizes: Mapping) -> RandomForestClassificationModel:
+        equal_size = sum(class_sizes.values()) / len(class_sizes)
+        class_weights = [
+            round(equal_size / class_sizes.get(name, equal_size) / _WEIGHT_STEP) * _WEIGHT_STEP
             for name in self.classes
         ]
-        class_index = F.array_position(F.lit(list(self.classes)), F.col(self.label)) - 1
         # Declaring the classes keeps one that is absent from training in the probability vector.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
-        vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in self.features]))
-        examples = rows.where(~F.col("is_test") & F.col(self.label).isNotNull())
-        training = _repeatable_layout(examples, key, total).select(
-            vector.alias("features"),
-            class_index.alias("label", metadata=nominal),
-            F.lit(weights)[class_index].alias("weight"),
+        training = (
+            cells.select("features", F.posexplode("examples").alias("label", "rows"))
+            .where("rows > 0")
+            .withColumn("weight", F.col("rows") * F.lit(class_weights)[F.col("label")])
+            .withMetadata("label", nominal)
         )
         model = RandomForestClassifier(
             weightCol="weight",
             numTrees=self.trees,
             maxDepth=self.depth,
+            maxBins=BINS,
             minWeightFractionPerNode=self.min_leaf_share,
             seed=SEED,
         ).fit(training)
-        # Scoring costs far more per byte than reading, so file splits would be too coarse for it.
-        spread = rows.repartition(_partitions(total), key).withColumn("features", vector)
-        scored = model.setRawPredictionCol("").setPredictionCol("").transform(spread)
-        return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
-
-
-def _partitions(row_count: int) -> int:
-    return max(MIN_PARTITIONS, math.ceil(row_count / ROWS_PER_PARTITION))
+        return model.setRawPredictionCol("").setPredictionCol("")
 
 
-def _repeatable_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
-    """The rows partitioned and ordered by their unique key alone.
+def _repeatable_layout(cells: DataFrame, most_cells: int) -> DataFrame:
+    """The cells partitioned and ordered by their bins alone.
 
     MLlib seeds its random draws per partition and spends them in row order. With this layout the
     draws depend on neither the input files nor the cluster, and a partition that is recomputed
     after the loss of an executor gets the same ones again.
     """
-    return rows.repartition(_partitions(row_count), key).sortWithinPartitions(key)
+    partitions = max(MIN_PARTITIONS, math.ceil(most_cells / CELLS_PER_PARTITION))
+    return cells.repartition(partitions, "cell").sortWithinPartitions("cell")

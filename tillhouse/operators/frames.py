@@ -1,10 +1,10 @@
 """Small conveniences for putting DataFrames together."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def summarize_each(
+    tables: Mapping[str, DataFrame], figures: Callable[[DataFrame], Sequence[Column]]
+) -> DataFrame:
+    """One row per table, even an empty one, with its ``table_name`` and aggregate figures."""
+    return union_all(
+        table.agg(F.lit(name).alias("table_name"), *figures(table))
+        for name, table in tables.items()
+    )
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few constant rows, or none, held in the plan itself.
 

@@ -23,6 +23,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     )
 
 
+def join_if_used(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left ``join_lookup`` that costs nothing to a query that uses no column of the lookup.
+
+    Spark drops such a join, and the lookup's scans with it, only if it can prove the key unique.
+    """
+    return join_lookup(rows, lookup.dropDuplicates([key]), key, "left")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -6,9 +6,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.bronze.audit import STALE_AFTER_HOURS, summarize_each
+from tillhouse.bronze.audit import STALE_AFTER_HOURS
 from tillhouse.functions.dates import hours_crossed, moment
 from tillhouse.functions.numbers import mean, ratio
+from tillhouse.operators.frames import summarize_each
 from tillhouse.operators.joins import join_lookup
 
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.bronze.profile import SKETCH_BITS
 from tillhouse.functions.dates import month_label, quarter_name
 from tillhouse.functions.numbers import money_or_zero, ratio
+from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.measures.api import summarize
 from tillhouse.measures.catalog import ABC_CLASS
 from tillhouse.operators.distribution import exact_quantiles, rank_by_amount
@@ -108,7 +108,7 @@ def cohorts(dim_customers: DataFrame) -> DataFrame:
 def estimate_active_customers(fact_orders: DataFrame) -> DataFrame:
     """Distinct buyers per month, quarter, year and overall, from one sketch per month."""
     months = fact_orders.groupBy(F.trunc("order_date_key", "month").alias("month")).agg(
-        F.count("*").alias("orders"), F.hll_sketch_agg("customer_key", SKETCH_BITS).alias("buyers")
+        F.count("*").alias("orders"), distinct_sketch("customer_key").alias("buyers")
     )
     year = F.substring(month_label("month"), 1, 4)
     quarter = F.concat(year, F.lit("-"), quarter_name("month"))

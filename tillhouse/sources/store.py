@@ -10,6 +10,8 @@ put its ``_SUCCESS`` marker there::
 A table is its latest overwrite plus the writes after it. Each table takes one writer at a time.
 """
 
+import logging
+import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -22,6 +24,8 @@ from tillhouse.operators.ranking import newest_per_key
 from tillhouse.sources.paths import SharedPath
 from tillhouse.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 # An upsert writes only the changed rows. After this many, the table is rewritten in one piece.
 MAX_PENDING_UPSERTS = 16
 
@@ -98,10 +102,10 @@ class Store:
         writes = self._live_writes(name)
         if not writes:
             return self.overwrite(name, rows, cluster_by)
-        stored = self.read(name)
         if len(writes) > MAX_PENDING_UPSERTS:
-            self.overwrite(name, stored, cluster_by)
-        return self._write(name, union_all([stored.limit(0), rows]), "upsert", key, cluster_by)
+            self.overwrite(name, self.read(name), cluster_by)
+        known_columns = literal_rows(self.spark, [], self._schema(name, writes[-1]).toDDL())
+        return self._write(name, union_all([known_columns, rows]), "upsert", key, cluster_by)
 
     def superseded_folders(self, name: str) -> list[str]:
         """Folders of replaced or abandoned writes, which a retention job may remove."""
@@ -122,8 +126,10 @@ class Store:
         path = self._path(name, _Write(number, mode, tuple(key)))
         if cluster_by:
             rows = rows.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        started = time.monotonic()
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
+        log.info("Stored %s (%s) in %.1f s", name, mode, time.monotonic() - started)
         self._schemas[path] = rows.schema
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -7,7 +7,7 @@ a batch that Spark repeats after a restart adds nothing, and a failed file is lo
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.bronze.ingest import load_files
@@ -38,6 +38,12 @@ def ingest_folder(
     return start_stream(physical_lines(text), store, "landing_folder", load, every)
 
 
+def stream_notices(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The paths of landed files, from Parquet notices that arrive in ``folder``."""
+    reader = spark.readStream.schema("source_file string")
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
 def ingest_announced(
     notices: DataFrame,
     lines: DataFrame,
@@ -48,7 +54,7 @@ def ingest_announced(
     """Load files from a table of their ``lines``, as a stream announces each ``source_file``."""
 
     def load(files: DataFrame, _: int) -> None:
-        with materialized(files.select("source_file")) as paths:
-            load_files(join_lookup(lines, paths, "source_file", "semi"), store, clock())
+        with materialized(join_lookup(lines, files, "source_file", "semi")) as arrived:
+            load_files(arrived, store, clock())
 
     return start_stream(notices, store, "landing_notices", load, every)

@@ -1,13 +1,11 @@
 """Running sales totals per seller, from a stream of order lines and their corrections."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.numbers import money, money_sum
-from tillhouse.operators.changes import newer_rows
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.ranking import newest_per_key
 from tillhouse.silver.tables import order_items
 from tillhouse.sources.feeds import LOAD_ORDER
 from tillhouse.sources.scratch import materialized
@@ -39,12 +37,13 @@ def track_seller_totals(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with materialized(order_items(batch).select(*_LINE_COLUMNS)) as offered:
+        lines = order_items(batch).select(*_LINE_COLUMNS, F.lit(0).alias("was_current"))
+        with materialized(lines) as offered:
             if store.exists(CURRENT_LINES):
-                _revise(store, offered, batch_id)
+                with materialized(_contest(store.read(CURRENT_LINES), offered)) as versions:
+                    _record(store, versions, batch_id)
             else:
-                _add_once(store, _contributions(offered), batch_id)
-                store.overwrite(CURRENT_LINES, offered)
+                _record(store, offered.withColumn("is_current", F.lit(1)), batch_id)
 
     return start_stream(raw_order_items, store, SELLER_TOTALS, apply, every)
 
@@ -54,31 +53,25 @@ def seller_totals(store: Store) -> DataFrame:
     return store.read(SELLER_TOTALS, _TOTALS_SCHEMA).where("total_items_sold > 0").drop("batch_id")
 
 
-def _revise(store: Store, offered: DataFrame, batch_id: int) -> None:
-    orders = offered.select("order_id").distinct()
-    with materialized(join_lookup(store.read(CURRENT_LINES), orders, "order_id", "semi")) as before:
-        after = newest_per_key(before.unionByName(offered), _LINE_KEY, LOAD_ORDER)
-        _add_once(store, _contributions(after).union(_contributions(before, sign=-1)), batch_id)
-        changed = newer_rows(offered, before, _LINE_KEY, LOAD_ORDER).select(*_LINE_COLUMNS)
-        store.upsert(CURRENT_LINES, changed, _LINE_KEY)
+def _contest(current: DataFrame, offered: DataFrame) -> DataFrame:
+    """Stored and offered lines of the touched orders, with ``was_current`` and ``is_current``."""
+    touched = join_lookup(current, offered.select("order_id").distinct(), "order_id", "semi")
+    versions = touched.withColumn("was_current", F.lit(1)).unionByName(offered)
+    newest_first = Window.partitionBy(_LINE_KEY).orderBy(*map(F.desc, [*LOAD_ORDER, "was_current"]))
+    return versions.withColumn("is_current", (F.row_number().over(newest_first) == 1).cast("int"))
 
 
-def _contributions(lines: DataFrame, sign: int = 1) -> DataFrame:
-    """What each order adds to each of its sellers, or with a negative ``sign`` takes away."""
-    return (
-        lines.dropna(subset="seller_id")
+def _record(store: Store, versions: DataFrame, batch_id: int) -> None:
+    change = F.col("is_current") - F.col("was_current")
+    totals = (
+        versions.dropna(subset="seller_id")
         .groupBy("seller_id", "order_id")
         .agg(
-            F.lit(sign).alias("orders"),
-            (sign * F.count("*")).alias("items"),
-            money_sum(sign * F.col("price")).alias("revenue"),
+            (F.max("is_current") - F.max("was_current")).alias("orders"),
+            F.sum(change).alias("items"),
+            money_sum(change * F.col("price")).alias("revenue"),
         )
-    )
-
-
-def _add_once(store: Store, contributions: DataFrame, batch_id: int) -> None:
-    updated = (
-        contributions.groupBy("seller_id")
+        .groupBy("seller_id")
         .agg(*[F.sum(name).alias(name) for name in ("orders", "items", "revenue")])
         .join(store.read(SELLER_TOTALS, _TOTALS_SCHEMA), "seller_id", "left")
         .where(~F.col("batch_id").eqNullSafe(batch_id))
@@ -90,4 +83,5 @@ def _add_once(store: Store, contributions: DataFrame, batch_id: int) -> None:
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
     )
-    store.upsert(SELLER_TOTALS, updated, ["seller_id"])
+    store.upsert(SELLER_TOTALS, totals, ["seller_id"])
+    store.upsert(CURRENT_LINES, versions.where(change > 0).select(*_LINE_COLUMNS), _LINE_KEY)
