@@ -5,6 +5,7 @@ import pytest
 from tests.builders import write_inputs
 from tests.odd_rows import odd_tables
 from tillhouse.plans.catalog import GOLD_TABLES, SILVER_TABLES
+from tillhouse.plans.full_run import warehouse_full_run
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
 from tillhouse.sources.store import Store
@@ -84,3 +85,17 @@ def modelled(sample_warehouse):
     """The sample warehouse with the tables of all five models."""
     sample_warehouse.publish_models()
     return sample_warehouse
+
+
+@pytest.fixture(scope="session")
+def odd_run(spark, odd_dir):
+    """All that the nightly job stores for the odd rows and their landed files."""
+    store = Store.temporary(spark)
+    warehouse_full_run(spark, odd_dir, store)
+    return Warehouse(spark, odd_dir, store)
+
+
+@pytest.fixture(params=["modelled", "odd_run"])
+def any_modelled(request):
+    """Each warehouse that has the model tables in turn."""
+    return request.getfixturevalue(request.param)

@@ -2,12 +2,12 @@ import csv
 import io
 import re
 from collections import Counter, defaultdict
-from itertools import zip_longest
 
 import pytest
 
 from tests.builders import FEBRUARY, JANUARY, MARCH, Stopped, StoppingStore, landed, raw
 from tests.compare import assert_same_rows, by_key, records_of, rows_of
+from tests.plain_load import documents_by_plain_python
 from tillhouse.bronze import ingest, queries
 from tillhouse.bronze.batches import assign_batches
 from tillhouse.bronze.drift import DRIFT_LOG, log_drift
@@ -33,22 +33,6 @@ def stored_rows(store) -> list[tuple]:
     return sorted(rows_of(ingest.stored_documents(store).select("source_file", "source_row")))
 
 
-def documents_by_plain_python(lines: list[dict]) -> dict[tuple, dict]:
-    files = defaultdict(list)
-    for line in sorted(lines, key=lambda line: line["line_number"]):
-        if line["line_text"]:
-            fields = next(csv.reader(io.StringIO(line["line_text"], newline="")))
-            files[line["source_file"]].append(fields)
-    return {
-        (feed.bronze_table, path, row): dict(zip_longest(header, fields[: len(header)]))
-        for path, (header, *records) in files.items()
-        for feed in FEEDS.values()
-        if path.startswith(f"{feed.name}/") and f"{feed.name}_export" in path
-        if set(feed.required) <= set(header)
-        for row, fields in enumerate(records, start=1)
-    }
-
-
 @pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
 def test_documents_are_what_a_csv_reader_finds(spark, request, data):
     data_dir = request.getfixturevalue(data)

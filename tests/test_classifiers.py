@@ -115,12 +115,12 @@ def test_risk_tiers_include_their_upper_limit(spark):
     assert found == {Decimal(limit): f"{tier} RISK" for limit, tier in tiers.items()}
 
 
-def test_a_model_is_retained_when_it_reaches_its_threshold(modelled):
-    runs = {run["model_name"]: run for run in records_of(run_history(modelled.store))}
+def test_a_model_is_retained_when_it_reaches_its_threshold(any_modelled):
+    runs = {run["model_name"]: run for run in records_of(run_history(any_modelled.store))}
     assert len(runs) == len(REGISTERED_MODELS) == 4
     for table in REGISTERED_MODELS:
         run = runs[MODELS[table].name]
-        assert run["records_scored"] == modelled.table(table).count()
+        assert run["records_scored"] == any_modelled.table(MODELS[table].features).count()
         assert (run["status"] == "RETAINED") == (run["metric_value"] >= run["threshold"])
 
 

@@ -61,9 +61,9 @@ def customers_with(spark, spends: list[int]):
 
 
 @pytest.mark.parametrize("table", CLUSTERED)
-def test_members_lie_nearest_their_own_mean_and_the_logged_silhouette_is_true(modelled, table):
+def test_members_lie_nearest_their_own_mean_and_the_logged_silhouette_is_true(any_modelled, table):
     features, cluster = CLUSTERED[table]
-    scores, inputs = modelled.tables(table, MODELS[table].features)
+    scores, inputs = any_modelled.tables(table, MODELS[table].features)
     kept = [name for name in inputs.columns if name in scores.columns]
     assert_same_frames(scores.select(*kept), inputs.select(*kept))
 
@@ -71,7 +71,7 @@ def test_members_lie_nearest_their_own_mean_and_the_logged_silhouette_is_true(mo
     points, labels = standardized(records, features), np.array([one[cluster] for one in records])
     assert (distances_to_means(points, labels).argmin(axis=1) == labels).mean() >= 0.95
 
-    log = modelled.store.read(REGISTRY).unionByName(modelled.store.read(CLV_VERSIONS))
+    log = any_modelled.table(REGISTRY).unionByName(any_modelled.table(CLV_VERSIONS))
     metric, notes = by_key(log, "model_name", "metric_value", "notes")[MODELS[table].name]
     assert float(metric) == pytest.approx(silhouette(points, labels), abs=6e-5)
     assert json.loads(notes) == {"k": labels.max() + 1, "features": list(features)}

@@ -6,13 +6,18 @@ from decimal import Decimal
 import pytest
 
 from tests.builders import Stopped, StoppingStore, stamped, write_files, write_inputs
-from tests.compare import assert_same_frames, by_key, rows_of
+from tests.compare import assert_matches_sql, assert_same_frames, by_key, rows_of
+from tests.odd_rows import odd_tables
+from tests.plain_load import documents_by_plain_python
 from tillhouse.bronze.ingest import LINEAGE_LOG
 from tillhouse.cli import main
 from tillhouse.ml.registry import MODELS
+from tillhouse.plans.catalog import GOLD_TABLES, SILVER_TABLES
+from tillhouse.plans.expected_sql import expected_sql
 from tillhouse.plans.full_run import RUN_LOG, describe_tables, run_warehouse
 from tillhouse.reports.rankings import top_sellers
 from tillhouse.silver.history import customer_history
+from tillhouse.silver.queries import business_columns
 from tillhouse.usage.ledger import COST_LOG
 
 ITEMS = "order_items/order_items_export.csv"
@@ -38,6 +43,16 @@ def data_dir(tmp_path):
     return write_inputs(tmp_path / "data", history)
 
 
+def test_a_run_builds_every_table_from_history_and_landed_records(odd_run, tmp_path):
+    tables = odd_tables()
+    for (table, path, row), document in documents_by_plain_python(tables["landing_lines"]).items():
+        record = {**document, "source_file": path, "source_row": row}
+        tables[table.replace("bronze", "raw")] += stamped(record, loaded_at=odd_run.as_of)
+    all_loaded = write_inputs(tmp_path, tables)
+    for name in [*SILVER_TABLES, *GOLD_TABLES]:
+        assert_matches_sql(business_columns(odd_run.table(name)), all_loaded, expected_sql(name))
+
+
 def test_a_restarted_run_builds_everything_once_and_reports_failed_checks(store, data_dir):
     with pytest.raises(Stopped):
         run_warehouse(StoppingStore(store, LINEAGE_LOG, 1), data_dir, datetime(2018, 11, 1))

@@ -29,6 +29,9 @@ _BRONZE_SCHEMA = (
     "table_name string, raw_data map<string,string>, ingestion_timestamp timestamp_ntz, "
     "source_file string, source_row bigint, file_timestamp timestamp_ntz, checksum string"
 )
+_ATTEMPT_SCHEMA = (
+    "source_file string, status string, error_message string, started_at timestamp_ntz"
+)
 
 
 def stored_documents(store: Store) -> DataFrame:
@@ -94,12 +97,13 @@ def _attempts(
     lines: DataFrame, feeds: Iterable[str], store: Store, loaded_at: datetime
 ) -> DataFrame:
     """The IN_PROGRESS lineage rows, with what Bronze holds of each file in ``rows_total``."""
-    earlier = store.read(LINEAGE_LOG, "source_file string, status string, started_at timestamp_ntz")
+    earlier = store.read(LINEAGE_LOG, _ATTEMPT_SCHEMA)
     held = stored_documents(store)
     if store.exists(LINEAGE_LOG):
-        # No record predates the first attempt at its file, so older loads need not be read.
+        # No record predates the first sound attempt at its file, so older loads need not be read.
         paths = lines.select("source_file").distinct()
-        since = earlier.join(paths, "source_file", "semi").agg(F.min("started_at")).first()[0]
+        sound = earlier.where(F.col("error_message").isNull()).join(paths, "source_file", "semi")
+        since = sound.agg(F.min("started_at")).first()[0]
         held = held.where(F.col("ingestion_timestamp") >= moment(since)) if since else held.limit(0)
     progress = held.groupBy("source_file").agg(F.max("source_row").alias("rows_total"))
     finished = (

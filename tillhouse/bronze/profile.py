@@ -1,8 +1,11 @@
-"""Field profiles of raw tables. All fields of a table are profiled in one scan of it."""
+"""Field profiles of raw tables. All fields of a table are profiled in one scan of it.
+
+The fields of a document table are the keys found in its documents.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.bronze.audit import record_columns
@@ -12,36 +15,12 @@ from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.operators.frames import literal_rows, summarize_each, union_all
 
 
-def field_values(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name``, ``column_name`` and ``value`` for every field of every row.
-
-    The fields of a document table are the keys found in its documents. The fields of the others
-    also get one null value each, which counts for nothing but lists them if the table is empty.
-    """
-    parts, declared = [], []
-    for name, table in tables.items():
-        fields = record_columns(table)
-        if fields == ["raw_data"]:
-            keys = F.explode(F.array_distinct(F.map_keys("document"))).alias("column_name")
-            values = (
-                table.select(read_document("raw_data").alias("document"))
-                .select("document", keys)
-                .select("column_name", F.col("document")[F.col("column_name")].alias("value"))
-            )
-        else:
-            values = table.unpivot([], fields, "column_name", "value")
-            declared += [(name, field) for field in fields]
-        parts.append(values.withColumn("table_name", F.lit(name)))
-    listed = literal_rows(parts[0].sparkSession, declared, "table_name string, column_name string")
-    return union_all([listed, *parts])
-
-
 def profile_fields(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, exact distinct values and text lengths of every field, values taken as they are."""
     sizes = summarize_each(tables, lambda _: [F.count("*").alias("total_rows")])
     nulls = F.col("total_rows") - F.col("filled")
     return (
-        field_values(tables)
+        union_all(_named(name, _field_values(table)) for name, table in tables.items())
         .groupBy("table_name", "column_name", "value")
         .agg(F.count("value").alias("occurrences"))
         .groupBy("table_name", "column_name")
@@ -67,11 +46,40 @@ def profile_fields(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def estimate_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct values of every field to within 5%, shuffling only one sketch per field and task."""
-    return (
-        field_values(tables)
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.count("value").alias("non_null_count"),
-            F.hll_sketch_estimate(distinct_sketch("value")).alias("approx_distinct"),
+    return union_all(_named(name, _estimate_fields(table)) for name, table in tables.items())
+
+
+def _named(table_name: str, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(table_name).alias("table_name"), "*")
+
+
+def _field_values(table: DataFrame) -> DataFrame:
+    """``column_name`` and ``value`` for every field of every row."""
+    if "raw_data" in table.columns:
+        keys = F.explode(F.array_distinct(F.map_keys("document"))).alias("column_name")
+        return (
+            table.select(read_document("raw_data").alias("document"))
+            .select("document", keys)
+            .select("column_name", F.col("document")[F.col("column_name")].alias("value"))
         )
-    )
+    fields = record_columns(table)
+    # One null value per field counts for nothing, but lists the field even if the table is empty.
+    listed = literal_rows(table.sparkSession, [[field] for field in fields], "column_name string")
+    return union_all([table.unpivot([], fields, "column_name", "value"), listed])
+
+
+def _estimate_fields(table: DataFrame) -> DataFrame:
+    if "raw_data" in table.columns:
+        return _field_values(table).groupBy("column_name").agg(*_estimates("value"))
+    per_field = [
+        F.struct(F.lit(field).alias("column_name"), *_estimates(field))
+        for field in record_columns(table)
+    ]
+    return table.agg(F.array(*per_field).alias("fields")).select(F.inline("fields"))
+
+
+def _estimates(column: str) -> list[Column]:
+    return [
+        F.count(column).alias("non_null_count"),
+        F.hll_sketch_estimate(distinct_sketch(column)).alias("approx_distinct"),
+    ]

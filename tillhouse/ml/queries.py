@@ -102,4 +102,6 @@ def model_registry(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     warehouse = Warehouse(spark, data_dir, **settings)
     warehouse.keep("fact_orders")
     warehouse.publish_models(registry.REGISTERED_MODELS)
-    return registry.run_history(warehouse.store).drop("model_version", "run_timestamp", "notes")
+    runs = registry.run_history(warehouse.store)
+    latest = runs.where(runs["model_version"] == registry.model_version(warehouse.as_of))
+    return latest.drop("model_version", "run_timestamp", "notes")

@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.quality.anomalies import orphans, repeated_combinations
+from tillhouse.quality.anomalies import repeated_combinations
+from tillhouse.session import concurrently
+from tillhouse.sources.scratch import materialize
 
 _TEST_ID = ("table_name", "column_name", "test_name")
 
@@ -72,11 +75,17 @@ def unique_key(table: str, *columns: str) -> list[ColumnTest]:
 
 
 def relationship(table: str, column: str, parent: str, parent_key: str | None = None) -> ColumnTest:
-    """Every value occurs in the parent table, under the same name unless ``parent_key`` is set."""
+    """Every value occurs in the parent table, under the same name unless ``parent_key`` is set.
+
+    Only distinct values are shuffled. Once written, the missing ones are usually known to be few
+    enough to broadcast, so finding their rows takes a scan at most.
+    """
 
     def failing_rows(warehouse: Warehouse) -> DataFrame:
         rows, parents = warehouse.tables(table, parent)
-        return orphans(rows, column, parents, parent_key or column)
+        keys = parents.select(F.col(parent_key or column).alias(column))
+        missing = materialize(rows.select(column).dropna().distinct().join(keys, column, "anti"))
+        return join_lookup(rows, missing, column, "semi").select(*rows.columns)
 
     return TableTest(table, column, "relationships", failing_rows)
 
@@ -86,15 +95,16 @@ def run_suite(warehouse: Warehouse, suite: str, tests: Sequence[ColumnTest]) ->
 
     The failing rows are stored as JSON in ``<suite>_test_failures``, once per test they fail.
     """
-    row_tests: dict[str, list[RowTest]] = {}
-    found = []
-    for test in tests:
-        if isinstance(test, RowTest):
-            row_tests.setdefault(test.table, []).append(test)
-        else:
-            rows = test.failing_rows(warehouse)
-            found.append(_as_failures(rows, F.array(_identity(test)), test.weight))
-    found += [_scan(warehouse.table(table), own) for table, own in row_tests.items()]
+
+    def compare(test: TableTest) -> DataFrame:
+        return _as_failures(test.failing_rows(warehouse), F.array(_identity(test)), test.weight)
+
+    row_tests = [test for test in tests if isinstance(test, RowTest)]
+    table_tests = [test for test in tests if isinstance(test, TableTest)]
+    found = concurrently(warehouse.spark, compare, table_tests)
+    for table in dict.fromkeys(test.table for test in row_tests):
+        own = [test for test in row_tests if test.table == table]
+        found.append(_scan(warehouse.table(table), own))
     failures = warehouse.store.overwrite(f"{suite}_test_failures", union_all(found))
 
     declared = literal_rows(

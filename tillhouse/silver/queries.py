@@ -22,8 +22,9 @@ SNAPSHOT_TIMES = (datetime(2017, 6, 1), *BACKFILL_STEPS, DEFAULT_AS_OF)
 
 
 def business_columns(silver_table: DataFrame) -> DataFrame:
-    """A stored Silver table without the stamps that only merges need."""
-    return silver_table.drop("ingestion_timestamp", "source_row", "merge_action")
+    """A stored Silver table without the notes that merges and repairs keep in it."""
+    notes = ("ingestion_timestamp", "source_row", "merge_action", "removed_rows", "was_repaired")
+    return silver_table.drop(*notes)
 
 
 def silver_orders(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
