@@ -37,7 +37,7 @@ def shop(spark, tmp_path_factory):
     tables = dict.fromkeys(("raw_orders", "raw_customers", "raw_payments"), stamped(*records))
     data_dir = write_inputs(tmp_path_factory.mktemp("shop"), tables)
     warehouse = Warehouse(spark, data_dir, as_of=datetime(2018, 3, 2))
-    warehouse.keep("fact_orders", "dim_customers", "dim_time")
+    warehouse.publish_all(["fact_orders", "dim_customers", "dim_time"])
     return warehouse
 
 

@@ -46,7 +46,8 @@ def measure_in_context(
 def monthly_time_measures(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """All to-date, prior-period, moving and seasonal measures for each month with orders."""
     warehouse = Warehouse(spark, data_dir, **settings)
-    warehouse.keep("fact_orders", "dim_time")
+    warehouse.keep("fact_orders", ["order_date_key", "payment_value"])
+    warehouse.keep("dim_time")
     return evaluate(
         warehouse,
         ["total_orders", "total_revenue", *catalog.OVER_TIME],
@@ -66,5 +67,8 @@ def state_scorecard(spark: SparkSession, data_dir: str, **settings) -> DataFrame
 def category_scorecard(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """All product and seller measures for each product category."""
     warehouse = Warehouse(spark, data_dir, **settings)
-    warehouse.keep("fact_order_items", "dim_products")
+    keys = ["order_key", "product_key", "seller_key"]
+    warehouse.keep("fact_order_items", [*keys, "price", "freight_value", "total_item_value"])
+    reviews = ["positive_reviews", "total_reviews"]
+    warehouse.keep("dim_products", ["product_key", "category_name_english", *reviews])
     return evaluate(warehouse, catalog.PRODUCTS_AND_SELLERS, by=["category_name_english"])

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
 
-_BLOCK_BITS = 18
+_BLOCK_BITS = 14
 # monotonically_increasing_id keeps a row's index within its partition in this many low bits.
 _INDEX_BITS = 33
 
 
 def block_of(whole_number: Column) -> Column:
-    """A block for ``running_totals`` that spans 262,144 consecutive whole numbers."""
+    """A block for ``running_totals`` that spans 16,384 consecutive whole numbers."""
     return F.shiftright(whole_number, _BLOCK_BITS)
 
 

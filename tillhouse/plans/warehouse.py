@@ -1,6 +1,6 @@
 """Any table of the warehouse by name."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,11 +79,13 @@ class Warehouse:
         """Publish tables that do not depend on each other, side by side."""
         concurrently(self.store.spark, self.publish, names)
 
-    def keep(self, *names: str) -> None:
-        """Compute derived tables once without publishing them, for a job that reads them often."""
-        derived = [name for name in names if not self._is_stored(name)]
-        copies = concurrently(self.spark, materialize, self.tables(*derived))
-        self._tables.update(zip(derived, copies))
+    def keep(self, name: str, columns: Sequence[str] = ("*",)) -> None:
+        """Compute a derived table once without publishing it, for a job that reads it often.
+
+        Naming the only ``columns`` that the job needs saves computing the others.
+        """
+        if not self._is_stored(name):
+            self._tables[name] = materialize(self.table(name).select(*columns))
 
     def publish_models(self, names: Collection[str] = tuple(MODELS)) -> None:
         """Train the models of these tables anew, overwrite the tables, and log the runs."""

@@ -12,7 +12,6 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.reports import customers, dashboard, operations, rankings, revenue, segments, trends
 from tillhouse.reports.adhoc import run_query
 from tillhouse.reports.dashboard import OrderFilter
-from tillhouse.sources.scratch import materialize
 
 # What the reports show unless they are asked for something else.
 REPORT_DATE = date(2018, 8, 15)
@@ -179,7 +178,8 @@ def month_state_category_cross(
 def clv_statistics(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Lifetime value and what drives it, by state and overall."""
     warehouse = Warehouse(spark, data_dir, **settings)
-    return customers.value_statistics(materialize(warehouse.table("rfm_features")))
+    warehouse.keep("rfm_features")
+    return customers.value_statistics(warehouse.table("rfm_features"))
 
 
 def clv_threshold_what_if(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -7,13 +7,14 @@ a batch that Spark repeats after a restart adds nothing, and a failed file is lo
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.bronze.ingest import load_files
 from tillhouse.clock import utc_now
 from tillhouse.operators.joins import join_lookup
-from tillhouse.sources.landing import TEXT_OPTIONS, assemble_records, physical_lines
+from tillhouse.sources.landing import stream_landing_folder
+from tillhouse.sources.records import whole_records
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.store import Store
 from tillhouse.streaming.runner import start_stream
@@ -27,21 +28,13 @@ def ingest_folder(
     clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
     """Load each file that appears under a landing folder. Files must appear whole, by a move."""
-    reader = store.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **TEXT_OPTIONS)
-    # A moved file keeps its time, and by default Spark passes over those a week behind the newest.
-    text = reader.option("maxFileAge", "36500d").text(folder)
 
     def load(batch: DataFrame, _: int) -> None:
-        with materialized(assemble_records(batch, folder)) as lines:
+        with whole_records(batch) as records, materialized(records) as lines:
             load_files(lines, store, clock())
 
-    return start_stream(physical_lines(text), store, "landing_folder", load, every)
-
-
-def stream_notices(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The paths of landed files, from Parquet notices that arrive in ``folder``."""
-    reader = spark.readStream.schema("source_file string")
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    arrivals = stream_landing_folder(store.spark, folder, files_per_batch)
+    return start_stream(arrivals, store, "landing_folder", load, every)
 
 
 def ingest_announced(
