@@ -81,6 +81,13 @@ def test_customers_are_classed_by_cumulative_revenue(shop):
     }
 
 
+def test_a_measure_that_looks_beyond_its_cell_is_shown_in_every_cell(shop):
+    months = evaluate(shop, ["monthly_revenue_average"], ["month_name"], {"year_number": 2018})
+    assert by_key(months, *months.columns) == dict.fromkeys(["Jan", "Feb", "Apr"], 940 / 3)
+    classes = evaluate(shop, ["abc_class"], ["customer_state", "customer_id"])
+    assert ("QR", "bia", "B - Medium Value") in rows_of(classes)
+
+
 @pytest.mark.parametrize(
     "measure, by",
     [

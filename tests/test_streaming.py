@@ -14,7 +14,7 @@ from tillhouse.sources.inputs import stream_input
 from tillhouse.streaming.bronze import ingest_announced, ingest_folder
 from tillhouse.streaming.sellers import CURRENT_LINES, seller_totals, track_seller_totals
 from tillhouse.streaming.silver import upsert_silver
-from tillhouse.streaming.usage import HOURLY_USAGE, meter_hourly_usage
+from tillhouse.streaming.usage import HOURLY_USAGE, STATE_PARTITIONS, meter_hourly_usage
 
 HEADER = "order_id,payment_type,payment_value"
 
@@ -84,6 +84,14 @@ def test_late_statements_are_metered_once(store, odd_stream, odd_warehouse):
     assert sorted(metered.credits) == pytest.approx(sorted(hours.credits_used.sum()))
 
 
+def test_the_meters_state_does_not_grow_with_the_cluster(spark, store, odd_stream, configure):
+    configure({"spark.sql.shuffle.partitions": 500})
+    meter = meter_hourly_usage(odd_stream("query_history"), store)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    meter.awaitTermination()
+    assert meter.lastProgress.stateOperators[0].numShufflePartitions == STATE_PARTITIONS
+
+
 def test_files_load_once_as_they_appear_however_old(store, tmp_path):
     first, refused, late = (f"payments/payments_export_{number}.csv" for number in (1, 2, 3))
     inbox = tmp_path / "inbox"

@@ -51,10 +51,10 @@ def per_member(function: str, measure: Aggregate, column: str) -> Measure:
         members = context.aggregate(measure.table, {"own": measure.sql}, measure.additive, [column])
         return _summarize(context, members, function.format("own"))
 
-    return Computed(frame)
+    return Computed(measure.table, frame)
 
 
-def across_months(function: str, measure: Measure) -> Measure:
+def across_months(function: str, measure: Aggregate) -> Measure:
     """An aggregate of the measure over the months that have it, whichever month the cell is in."""
 
     def frame(context: Context) -> DataFrame:
@@ -63,14 +63,14 @@ def across_months(function: str, measure: Measure) -> Measure:
         months = compute(wider.split_by(month), own=measure).dropna(subset=month)
         return _summarize(wider, months, function.format("own"))
 
-    return Computed(frame)
+    return Computed(measure.table, frame)
 
 
 def median(table: str, amount: str) -> Measure:
     def frame(context: Context) -> DataFrame:
         return exact_quantiles(context.rows(table), amount, {"value": 0.5}, context.keys(table))
 
-    return Computed(frame)
+    return Computed(table, frame)
 
 
 def _require_grouping(context: Context, attribute: str) -> None:
@@ -78,7 +78,7 @@ def _require_grouping(context: Context, attribute: str) -> None:
         raise ValueError(f"This measure needs the report to be grouped by {attribute}.")
 
 
-def rank_among(attribute: str, measure: Measure) -> Measure:
+def rank_among(attribute: str, measure: Aggregate) -> Measure:
     """The dense rank of the cell among all values of a coarse attribute, such as the state."""
 
     def frame(context: Context) -> DataFrame:
@@ -88,10 +88,10 @@ def rank_among(attribute: str, measure: Measure) -> Measure:
         best_first = Window.partitionBy(*wider.keys_in(members)).orderBy(F.desc("value"))
         return members.withColumn("value", F.dense_rank().over(best_first)).drop("listed")
 
-    return Computed(frame)
+    return Computed(measure.table, frame)
 
 
-def of_top(size: int, attribute: str, ranked_by: Measure, measure: Measure) -> Measure:
+def of_top(size: int, attribute: str, ranked_by: Measure, measure: Aggregate) -> Measure:
     """An additive measure over the best values of a coarse attribute, ties at the edge included."""
 
     def frame(context: Context) -> DataFrame:
@@ -101,7 +101,7 @@ def of_top(size: int, attribute: str, ranked_by: Measure, measure: Measure) -> M
         ranked = members.withColumn("place", F.rank().over(best_first))
         return _summarize(wider, ranked.where(F.col("place") <= size), "sum(own)")
 
-    return Computed(frame)
+    return Computed(measure.table, frame)
 
 
 def _customer_standings(wider: Context, amount: Measure) -> DataFrame:
@@ -115,7 +115,7 @@ def _customer_standings(wider: Context, amount: Measure) -> DataFrame:
     return rank_by_amount(members, "amount", wider.keys_in(members))
 
 
-def cumulative_customer_share(amount: Measure, among_selected: bool) -> Measure:
+def cumulative_customer_share(amount: Aggregate, among_selected: bool) -> Measure:
     """The part of the total that comes from customers with at least this customer's amount."""
 
     def frame(context: Context) -> DataFrame:
@@ -124,10 +124,10 @@ def cumulative_customer_share(amount: Measure, among_selected: bool) -> Measure:
         standings = _customer_standings(widen(*CUSTOMER_ATTRIBUTES), amount)
         return standings.selectExpr(*context.keys_in(standings), "cumulative_share AS value")
 
-    return Computed(frame)
+    return Computed(amount.table, frame)
 
 
-def of_top_customers(fraction: float, amount: Measure) -> Measure:
+def of_top_customers(fraction: float, amount: Aggregate) -> Measure:
     """The amount of the best ``fraction`` of all customers, ties at the edge included."""
 
     def frame(context: Context) -> DataFrame:
@@ -135,4 +135,4 @@ def of_top_customers(fraction: float, amount: Measure) -> Measure:
         is_top = F.col("amount_rank") <= F.round(F.col("all_customers") * fraction)
         return _summarize(wider, _customer_standings(wider, amount).where(is_top), "sum(amount)")
 
-    return Computed(frame)
+    return Computed(amount.table, frame)

@@ -40,25 +40,26 @@ class InContext:
 
 @dataclass(frozen=True)
 class Computed:
-    """A measure that takes several steps. ``frame`` returns its groups with column ``value``."""
+    """Several steps over a table. ``frame`` returns the measure's groups with column ``value``."""
 
+    table: str
     frame: Callable[[Context], DataFrame]
 
 
 Measure = Aggregate | Formula | InContext | Computed
 
 
-def total(table: str, value: str, where: str | None = None) -> Measure:
+def total(table: str, value: str, where: str | None = None) -> Aggregate:
     sql = f"sum(if({where}, {value}, 0))" if where else f"sum({value})"
     return Aggregate(table, sql, additive=True, if_empty="0")
 
 
-def count(table: str, where: str | None = None) -> Measure:
+def count(table: str, where: str | None = None) -> Aggregate:
     sql = f"count_if({where})" if where else "count(*)"
     return Aggregate(table, sql, additive=True, if_empty="0")
 
 
-def distinct_count(table: str, column: str) -> Measure:
+def distinct_count(table: str, column: str) -> Aggregate:
     return Aggregate(table, f"count(DISTINCT {column})", if_empty="0")
 
 
@@ -110,6 +111,10 @@ def compute(context: Context, **measures: Measure) -> DataFrame:
             scans[within, measure.table, measure.additive][column] = measure.sql
     for (within, table, additive), values in scans.items():
         frames.append(within.aggregate(table, values, additive))
+    for table in dict.fromkeys(measure.table for measure, _ in columns):
+        # A measure that looks beyond its cell does not list the cells, so its table has to.
+        if not any(set(context.keys(table)) <= set(frame.columns) for frame in frames):
+            frames.append(context.aggregate(table, {f"_rows_{table}": "count(*)"}, additive=True))
     cells = context.apply_filters(_side_by_side(context, frames))
     return cells.selectExpr(*context.keys_in(cells), *outputs)
 

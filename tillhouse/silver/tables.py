@@ -126,7 +126,7 @@ def orders(raw_orders: DataFrame, raw_order_items: DataFrame) -> DataFrame:
 
 
 def customer_records(raw_customers: DataFrame) -> DataFrame:
-    """Every customer record with a standardized address. The flags judge the text as it came."""
+    """Every customer record with a standardized address. The flags rate the text as it came."""
     return raw_customers.select(
         "customer_id",
         "customer_unique_id",

@@ -1,12 +1,15 @@
 """Starting a stream that writes its batches to a store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.store import Store
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start_stream(
     rows: DataFrame,
@@ -28,3 +31,17 @@ def start_stream(
         .foreachBatch(write_batch)
         .start()
     )
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream first started in this block keeps its state in ``count`` partitions for good.
+
+    Otherwise it takes the session's shuffle partitions, each of which writes files in every batch.
+    """
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.store import Store
-from tillhouse.streaming.runner import start_stream
+from tillhouse.streaming.runner import start_stream, state_partitions
 from tillhouse.usage.costs import hourly_usage
 
 HOURLY_USAGE = "hourly_usage"
+STATE_PARTITIONS = 8
 
 
 def meter_hourly_usage(
@@ -22,4 +23,5 @@ def meter_hourly_usage(
     def upsert(totals: DataFrame, _: int) -> None:
         store.upsert(HOURLY_USAGE, totals, ["hour_start", "warehouse_name"])
 
-    return start_stream(hourly_usage(statements), store, HOURLY_USAGE, upsert, every)
+    with state_partitions(statements.sparkSession, STATE_PARTITIONS):
+        return start_stream(hourly_usage(statements), store, HOURLY_USAGE, upsert, every)
