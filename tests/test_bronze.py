@@ -9,11 +9,12 @@ from tests.builders import FEBRUARY, JANUARY, MARCH, Stopped, StoppingStore, lan
 from tests.compare import assert_same_rows, by_key, records_of, rows_of
 from tests.plain_load import documents_by_plain_python
 from tillhouse.bronze import ingest, queries
-from tillhouse.bronze.batches import assign_batches
+from tillhouse.bronze.batches import assign_batches, export_batches
 from tillhouse.bronze.drift import DRIFT_LOG, log_drift
 from tillhouse.bronze.files import describe_files
 from tillhouse.sources.feeds import FEEDS, LOAD_ORDER
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.landing import read_landing_folder
 
 PAYMENTS, BROKEN, SELLERS = (
     "payments/payments_export_1.csv",
@@ -113,6 +114,15 @@ def test_batches_are_contiguous_and_their_files_hold_their_records(spark, odd_di
     assert_same_rows(placed, expected)
 
 
+def test_exported_batches_load_into_another_warehouse(spark, odd_dir, store, tmp_path):
+    feed, landing = FEEDS["reviews"], str(tmp_path / "landing")
+    sent = read_input(spark, odd_dir, feed.raw_table)
+    export_batches(sent, f"{landing}/reviews/reviews_export")
+    ingest.load_files(read_landing_folder(spark, landing), store, JANUARY)
+    loaded = ingest.as_raw_table(ingest.stored_documents(store), feed).select(*feed.fields)
+    assert_same_rows(rows_of(loaded), rows_of(sent.select(*feed.fields).fillna("")))
+
+
 def test_fewer_rows_than_batches_all_go_into_the_last(spark):
     assigned = assign_batches(raw(spark, "sellers", {}, {}, {}))
     assert by_key(assigned, "row_position", "batch_number") == {1: 4, 2: 4, 3: 4}

@@ -75,7 +75,8 @@ def test_a_restarted_run_builds_everything_once_and_reports_failed_checks(store,
         "fact_order_items": (2, 0, prices),
     }
     assert all(map(store.exists, [*MODELS, COST_LOG, "silver_test_results", "gold_test_results"]))
-    assert rows_of(store.read(RUN_LOG).select("status")) == [("FAILED",)]
+    statuses = [status for (status,) in rows_of(store.read(RUN_LOG).select("status"))]
+    assert sorted(statuses) == ["FAILED", "STARTED", "STARTED"]
     assert "removed_rows" in store.read("silver_orders").columns
 
 

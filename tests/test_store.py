@@ -45,7 +45,7 @@ def test_a_table_can_be_overwritten_from_itself(store, rows):
 
 
 def test_the_latest_upsert_wins_also_across_a_rewrite(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(store_module, "MAX_PENDING_WRITES", 2)
     expected = {}
     for change in [{"a": 1, None: 1, "": 1}, {None: 2, "b": 2}, {None: 3}, {"a": 4}]:
         store.upsert("t", rows(change), ["id"])
@@ -54,6 +54,14 @@ def test_the_latest_upsert_wins_also_across_a_rewrite(store, rows, monkeypatch):
     assert len(store.superseded_folders("t")) == 3
 
 
+def test_a_log_keeps_every_entry_in_few_folders(store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_WRITES", 2)
+    for number in range(4):
+        assert rows_of(store.add_to_log("t", rows({"a": number}))) == [("a", number)]
+    assert sorted(rows_of(store.read("t"))) == [("a", number) for number in range(4)]
+    assert len({Path(file).parent for file in store.read("t").inputFiles()}) == 2
+
+
 def test_an_upsert_appends_new_columns_and_keeps_old_ones(store, rows):
     store.upsert("t", rows({"a": 1, "b": 1}), ["id"])
     store.upsert("t", rows({"b": 2}).withColumn("note", F.lit("new")), ["id"])

@@ -76,7 +76,7 @@ def load_files(
     before anything is stored, and again with its outcome; header changes and a validation of the
     stored rows go to logs of their own.
     """
-    attempts = store.append(LINEAGE_LOG, _attempts(lines, feeds, store, loaded_at))
+    attempts = store.add_to_log(LINEAGE_LOG, _attempts(lines, feeds, store, loaded_at))
     documents = read_documents(lines, _portions(attempts, records_per_file)).withColumn(
         "ingestion_timestamp", moment(loaded_at)
     )
@@ -87,8 +87,8 @@ def load_files(
     )
     lineage, _ = side_by_side(
         store.spark,
-        lambda: store.append(LINEAGE_LOG, _outcomes(attempts, stored)),
-        lambda: store.append(VALIDATION_LOG, validate_documents(stored)),
+        lambda: store.add_to_log(LINEAGE_LOG, _outcomes(attempts, stored)),
+        lambda: store.add_to_log(VALIDATION_LOG, validate_documents(stored)),
     )
     return lineage
 

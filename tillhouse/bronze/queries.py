@@ -23,7 +23,10 @@ from tillhouse.sources.scratch import scratch_folder
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Load all landed files into Bronze, and list every field of every stored record."""
+    """Load all landed files into Bronze, and list every field of every stored record.
+
+    Records are kept as untyped documents, so that no change in a feed can break its load.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     ingest.load_files(landing_lines(spark, data_dir), warehouse.store, warehouse.as_of)
     return ingest.stored_documents(warehouse.store).select(
@@ -38,7 +41,10 @@ def bronze_ingest(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def bronze_ingest_resume(
     spark: SparkSession, data_dir: str, portions: Sequence[int] = (5, 100, 1_000_000), **settings
 ) -> DataFrame:
-    """Load the landed files in one run per portion size, and return each run's lineage."""
+    """Load the landed files in one run per portion size, and return each run's lineage.
+
+    Portions spread a large backlog over several runs. Each goes on where the last one stopped.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     store, lines = warehouse.store, landing_lines(spark, data_dir)
     return union_all(
@@ -57,7 +63,10 @@ def bronze_ingest_resume(
 
 
 def schema_drift_log(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Log each feed's first header among the landed files, and every change after it."""
+    """Log each feed's first header among the landed files, and every change after it.
+
+    A renamed column loads without error and becomes null in Silver. This log is the warning.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     files = describe_files(landing_lines(spark, data_dir))
     logged = log_drift(files, warehouse.store, warehouse.as_of)
@@ -76,13 +85,19 @@ def bronze_load_validation(spark: SparkSession, data_dir: str, **settings) -> Da
 
 
 def source_freshness(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Grade every raw table by the age of its latest load."""
+    """Grade every raw table by the age of its latest load.
+
+    A feed that stops sending fails no job, so its silence has to be looked for.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return audit.grade_freshness(warehouse.raw_tables(), warehouse.as_of)
 
 
 def bronze_profile(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Nulls, distinct values and lengths of every raw field."""
+    """Nulls, distinct values and lengths of every raw field.
+
+    This is the first look at a feed, and the evidence for Silver's cleaning rules.
+    """
     return profile.profile_fields(Warehouse(spark, data_dir, **settings).raw_tables())
 
 
@@ -99,7 +114,10 @@ def geolocation_projection(spark: SparkSession, data_dir: str, **settings) -> Da
 def split_into_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings
 ) -> DataFrame:
-    """Export every feed that has numbered records as four CSV batches in load order."""
+    """Export every feed that has numbered records as four CSV batches in load order.
+
+    The folders are laid out as a landing folder, so another warehouse can load them in stages.
+    """
     raw_tables = Warehouse(spark, data_dir, **settings).raw_tables()
     out_dir = out_dir or scratch_folder(spark)
 

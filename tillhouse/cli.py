@@ -149,6 +149,7 @@ def jobs(_: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, and return its exit status."""
     parser = argparse.ArgumentParser(prog="tillhouse")
     commands = parser.add_subparsers(title="commands", required=True)
     for function, arguments in _COMMANDS.items():

@@ -34,12 +34,18 @@ def dim_time(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """One row per order, stored in purchase date order."""
+    """One row per order, stored in purchase date order.
+
+    Nearly every report and model starts here, and most of them for a range of dates.
+    """
     return Warehouse(spark, data_dir, **settings).publish("fact_orders")
 
 
 def fact_order_items(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """One row per unit sold, stored in purchase date order."""
+    """One row per unit sold, stored in purchase date order.
+
+    An order can span products and sellers, so figures on those start here.
+    """
     return Warehouse(spark, data_dir, **settings).publish("fact_order_items")
 
 

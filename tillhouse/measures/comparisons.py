@@ -15,6 +15,7 @@ _CUSTOMERS = count("dim_customers")
 
 
 def during(measure: Measure, period: Period) -> Measure:
+    """The measure over other days than the cell's own, such as the year to date."""
     return InContext(measure, lambda context: context.during(period))
 
 
@@ -32,6 +33,7 @@ def in_selected_period(measure: Measure) -> Measure:
 
 
 def only(measure: Measure, attribute: str, wanted: object) -> Measure:
+    """The measure under one more filter."""
     return InContext(measure, lambda context: context.where(attribute, wanted))
 
 
@@ -67,6 +69,8 @@ def across_months(function: str, measure: Aggregate) -> Measure:
 
 
 def median(table: str, amount: str) -> Measure:
+    """The exact median of an amount, without gathering a group's values in one task."""
+
     def frame(context: Context) -> DataFrame:
         return exact_quantiles(context.rows(table), amount, {"value": 0.5}, context.keys(table))
 

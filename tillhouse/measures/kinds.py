@@ -50,11 +50,13 @@ Measure = Aggregate | Formula | InContext | Computed
 
 
 def total(table: str, value: str, where: str | None = None) -> Aggregate:
+    """The sum of a column, over only the rows that meet the SQL condition ``where``."""
     sql = f"sum(if({where}, {value}, 0))" if where else f"sum({value})"
     return Aggregate(table, sql, additive=True, if_empty="0")
 
 
 def count(table: str, where: str | None = None) -> Aggregate:
+    """The number of rows, or of those that meet the SQL condition ``where``."""
     sql = f"count_if({where})" if where else "count(*)"
     return Aggregate(table, sql, additive=True, if_empty="0")
 
@@ -68,6 +70,7 @@ def formula(sql: str, *inputs: Measure) -> Measure:
 
 
 def divide(dividend: Measure, divisor: Measure, default: str = "0") -> Measure:
+    """The unrounded quotient, or the SQL value ``default`` where there is none."""
     quotient = "try_divide(double({0}), double({1}))"
     return formula(f"coalesce({quotient}, {default})", dividend, divisor)
 

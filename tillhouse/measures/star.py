@@ -60,6 +60,7 @@ LINKS = {
 
 
 def owner(attribute: str) -> str:
+    """The table that an attribute comes from."""
     if attribute not in ATTRIBUTES:
         raise ValueError(f"Unknown attribute {attribute}. Choose from {', '.join(ATTRIBUTES)}.")
     return ATTRIBUTES[attribute][0]

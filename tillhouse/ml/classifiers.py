@@ -49,6 +49,7 @@ SATISFACTION = Forest(
 
 
 def risk_tier(probability: Column) -> Column:
+    """The lowest tier whose limit the probability does not exceed."""
     return F.coalesce(*[F.when(probability <= limit, tier) for tier, limit in RISK_TIERS.items()])
 
 

@@ -75,6 +75,7 @@ class Forest:
             maxDepth=self.depth,
             maxBins=BINS,
             minWeightFractionPerNode=self.min_leaf_share,
+            cacheNodeIds=True,
             seed=SEED,
         ).fit(training)
         return model.setRawPredictionCol("").setPredictionCol("")

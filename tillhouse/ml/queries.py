@@ -38,7 +38,10 @@ def satisfaction_features(spark: SparkSession, data_dir: str, **settings) -> Dat
 
 
 def stratified_split(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Which fifth of the late and of the punctual orders the delay models hold out."""
+    """Which fifth of the late and of the punctual orders the delay models hold out.
+
+    Late orders are rare, so a plain random split could leave too few of them to test on.
+    """
     orders = delay_features(spark, data_dir, **settings).select("order_id", "is_late")
     return mark_holdout(orders, "order_id", "is_late")
 
@@ -49,32 +52,50 @@ def _published_scores(warehouse: Warehouse, table: str) -> DataFrame:
 
 
 def clv_segmentation(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Customers in four value segments, from Champions to At Risk."""
+    """Customers in four value segments, from Champions to At Risk.
+
+    The segments tell marketing whom to reward and whom to win back.
+    """
     return _published_scores(Warehouse(spark, data_dir, **settings), "customer_clv")
 
 
 def behavior_segmentation(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Customers in segments by how they buy."""
+    """Customers in segments by how they buy.
+
+    The number of segments is the one from two to eight that separates customers best.
+    """
     return _published_scores(Warehouse(spark, data_dir, **settings), "customer_segments")
 
 
 def seller_risk_clustering(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Sellers in segments by size and reliability."""
+    """Sellers in segments by size and reliability.
+
+    The segments show which sellers deserve promotion and which need attention.
+    """
     return _published_scores(Warehouse(spark, data_dir, **settings), "seller_segments")
 
 
 def delivery_delay_prediction(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Every completed order with its delay probability and risk tier."""
+    """Every completed order with its delay probability and risk tier.
+
+    The model knows how long delivery took, so it explains lateness and cannot foresee it.
+    """
     return _published_scores(Warehouse(spark, data_dir, **settings), "delivery_risk")
 
 
 def satisfaction_prediction(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Every delivered order with the review that it is likeliest to get."""
+    """Every delivered order with the review that it is likeliest to get.
+
+    Orders without a review are scored too, so unhappy customers can be found before they write.
+    """
     return _published_scores(Warehouse(spark, data_dir, **settings), "predicted_satisfaction")
 
 
 def delivery_delay_forecast(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Delay probabilities from only what is known when the order is placed."""
+    """Delay probabilities from only what is known when the order is placed.
+
+    It is far less accurate than hindsight, but it is the model that could warn in time.
+    """
     orders = delay_features(spark, data_dir, **settings)
     return classifiers.predict_delays(orders, classifiers.DELAY_AT_PURCHASE).scores
 
@@ -93,12 +114,18 @@ def satisfaction_confusion_matrix(spark: SparkSession, data_dir: str, **settings
 
 
 def clv_cluster_count_search(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Inertia and silhouette for two to ten value segments, with the best marked."""
+    """Inertia and silhouette for two to ten value segments, with the best marked.
+
+    This shows whether four segments still suit the customers.
+    """
     return segments.compare_cluster_counts(rfm_features(spark, data_dir, **settings))
 
 
 def model_registry(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Run the four registered models, and record whether each meets its quality threshold."""
+    """Run the four registered models, and record whether each meets its quality threshold.
+
+    A dropped model still scores its rows. The status tells readers whether to trust them.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     warehouse.keep("fact_orders")
     warehouse.publish_models(registry.REGISTERED_MODELS)

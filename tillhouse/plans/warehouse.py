@@ -95,7 +95,7 @@ class Warehouse:
         versioned = [name for name in names if name not in REGISTERED_MODELS]
         for log, models in ((REGISTRY, registered), (CLV_VERSIONS, versioned)):
             if models:
-                self.store.append(log, self._log_entries(models))
+                self.store.add_to_log(log, self._log_entries(models))
                 self._tables.pop(log, None)
 
     def _is_stored(self, name: str) -> bool:

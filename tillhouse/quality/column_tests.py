@@ -44,10 +44,12 @@ ColumnTest = RowTest | TableTest
 
 
 def not_null(table: str, *columns: str) -> list[ColumnTest]:
+    """One test for each column. The empty string is not null."""
     return [RowTest(table, column, "not_null", F.isnull) for column in columns]
 
 
 def accepted_values(table: str, column: str, values: Sequence) -> ColumnTest:
+    """Every value is one of these. Case matters."""
     return RowTest(table, column, "accepted_values", lambda value: ~value.isin(*values))
 
 

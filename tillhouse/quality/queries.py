@@ -49,7 +49,10 @@ def gold_health_checks(spark: SparkSession, data_dir: str, **settings) -> DataFr
 
 
 def dq_amount_outliers(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Payments more than three standard deviations from the mean amount."""
+    """Payments more than three standard deviations from the mean amount.
+
+    They are the first to check for typing errors, wrong units and fraud.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     payments = warehouse.table("silver_payments")
     amounts = payments.select("payment_key", "order_id", "payment_value")
@@ -57,21 +60,30 @@ def dq_amount_outliers(spark: SparkSession, data_dir: str, **settings) -> DataFr
 
 
 def dq_distribution_shift(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Whether order values have drifted from the baseline, by month and overall."""
+    """Whether order values have drifted from the baseline, by month and overall.
+
+    A change of unit or a lost feed can leave every single row looking valid.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     orders = in_month_and_overall(warehouse.table("fact_orders"), "order_date_key")
     return anomalies.distribution_shift(orders, "total_value", *BASELINE_ORDER_VALUE, by=["period"])
 
 
 def dq_freshness_anomaly(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Whether each raw table is stale, or was lately loaded at night."""
+    """Whether each raw table is stale, or was lately loaded at night.
+
+    Loads run in business hours, so night rows point to a stuck schedule or a manual load.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     tables = warehouse.raw_tables()
     return anomalies.freshness_anomalies(tables, "ingestion_timestamp", warehouse.as_of)
 
 
 def dq_filtered_relationship(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Positive reviews of orders that were never delivered."""
+    """Positive reviews of orders that were never delivered.
+
+    Either the order's status is out of date or the review is not genuine.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     reviews, orders = warehouse.tables("silver_reviews", "silver_orders")
     return anomalies.orphans(
@@ -83,7 +95,10 @@ def dq_filtered_relationship(spark: SparkSession, data_dir: str, **settings) ->
 
 
 def dq_shipping_before_order(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Orders that were handed to the carrier before they were bought."""
+    """Orders that were handed to the carrier before they were bought.
+
+    That cannot happen, so it exposes wrong clocks or swapped fields in the feed.
+    """
     times = ("order_purchase_timestamp", "order_delivered_carrier_date")
     warehouse = Warehouse(spark, data_dir, **settings)
     orders = warehouse.table("silver_orders")
@@ -91,7 +106,10 @@ def dq_shipping_before_order(spark: SparkSession, data_dir: str, **settings) ->
 
 
 def dq_unique_combination(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Products that are on more than one line of the same order."""
+    """Products that are on more than one line of the same order.
+
+    Such pairs would multiply rows in a join that takes order and product for a key.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     items = warehouse.table("silver_order_items")
     return anomalies.repeated_combinations(items, ["order_id", "product_id"])

@@ -8,10 +8,12 @@ from tillhouse.operators.joins import join_lookup
 def with_customer(
     facts: DataFrame, dim_customers: DataFrame, *attributes: str, how: str = "inner"
 ) -> DataFrame:
+    """Add attributes of each row's customer. Rows without one go, unless ``how`` is left."""
     lookup = dim_customers.select("customer_key", *attributes)
     return join_lookup(facts, lookup, "customer_key", how)
 
 
 def with_category(facts: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Add the English category of each item's product. Items without a product go."""
     lookup = dim_products.select("product_key", "category_name_english")
     return join_lookup(facts, lookup, "product_key")

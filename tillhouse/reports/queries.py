@@ -31,7 +31,10 @@ LARGEST_DELIVERED_ORDERS = """
 
 
 def revenue_kpis(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Revenue, order, customer and basket measures by month and overall."""
+    """Revenue, order, customer and basket measures by month and overall.
+
+    These are the headline figures of the business, over orders of any status.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return revenue.order_kpis(warehouse.table("fact_orders"))
 
@@ -43,13 +46,19 @@ def item_seller_kpis(spark: SparkSession, data_dir: str, **settings) -> DataFram
 
 
 def payment_method_revenue(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Revenue by payment method, by month and overall."""
+    """Revenue by payment method, by month and overall.
+
+    An order paid in two ways counts fully under both, so the methods need not add up.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return revenue.by_payment_method(warehouse.table("fact_orders"))
 
 
 def delivered_revenue_by_period(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Delivered orders and revenue by month and by quarter."""
+    """Delivered orders and revenue by month and by quarter.
+
+    Unlike the headline figures, this leaves out sales that were cancelled or are still under way.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     orders, calendar = warehouse.tables("fact_orders", "dim_time")
     return revenue.delivered_by_period(orders, calendar)
@@ -62,7 +71,10 @@ def order_amounts_converted(spark: SparkSession, data_dir: str, **settings) -> D
 
 
 def revenue_period_to_date(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Revenue and orders month, quarter and year to date, for every day."""
+    """Revenue and orders month, quarter and year to date, for every day.
+
+    These are the figures to hold against a period's target while it is still running.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return trends.period_to_date(*warehouse.tables("fact_orders", "dim_time"))
 
@@ -74,7 +86,10 @@ def revenue_growth(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 
 
 def revenue_moving_averages(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Daily revenue with its trailing 7-day and 30-day means."""
+    """Daily revenue with its trailing 7-day and 30-day means.
+
+    They show the trend through the weekly rhythm and single peaks.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return trends.moving_averages(*warehouse.tables("fact_orders", "dim_time"))
 
@@ -88,13 +103,19 @@ def revenue_selected_periods(
 
 
 def revenue_seasonality_anomalies(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Each month's seasonal index and z-score, with abnormal months flagged."""
+    """Each month's seasonal index and z-score, with abnormal months flagged.
+
+    Together they tell a recurring peak from a month that needs explaining.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return trends.seasonality(*warehouse.tables("fact_orders", "dim_time"))
 
 
 def delivery_sla_by_state(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Punctuality and delivery time against the promise in each customer state."""
+    """Punctuality and delivery time against the promise in each customer state.
+
+    This shows where the promised dates or the carriers need to change.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     orders, buyers = warehouse.tables("fact_orders", "dim_customers")
     return operations.delivery_sla(orders, buyers)
@@ -107,7 +128,10 @@ def order_status_totals(spark: SparkSession, data_dir: str, **settings) -> DataF
 
 
 def order_status_funnel(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Share, revenue, reviews and delivery time for each order status."""
+    """Share, revenue, reviews and delivery time for each order status.
+
+    The shares of DELIVERED and CANCELED are the fulfilment and cancellation rates.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return operations.status_funnel(warehouse.table("fact_orders"))
 
@@ -120,7 +144,10 @@ def order_distributions(spark: SparkSession, data_dir: str, **settings) -> DataF
 
 
 def state_revenue_rank(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """All customer states ranked by revenue, with the share of the top five."""
+    """All customer states ranked by revenue, with the share of the top five.
+
+    That share measures how much the business depends on a few regions.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return rankings.rank_states(*warehouse.tables("fact_orders", "dim_customers"))
 
@@ -169,7 +196,10 @@ def month_state_category_revenue(
 def month_state_category_cross(
     spark: SparkSession, data_dir: str, year: int = REPORT_DATE.year, **settings
 ) -> DataFrame:
-    """The year's 50 best combinations when each order counts for every catalogue product."""
+    """The year's 50 best combinations when each order counts for every catalogue product.
+
+    It weighs each market by the breadth of a category's range, and serves as a load test.
+    """
     star = ("fact_orders", "dim_customers", "dim_products")
     warehouse = Warehouse(spark, data_dir, **settings)
     return rankings.best_catalogue_combinations(*warehouse.tables(*star), year)
@@ -183,32 +213,47 @@ def clv_statistics(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 
 
 def clv_threshold_what_if(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """The customers and revenue that reach each lifetime value threshold."""
+    """The customers and revenue that reach each lifetime value threshold.
+
+    This sizes a loyalty programme before its entry level is chosen.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     rfm, buyers = warehouse.tables("rfm_features", "dim_customers")
     return customers.threshold_what_if(rfm, buyers)
 
 
 def clv_quantiles_approx(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Estimated quartiles and upper tail of lifetime value."""
+    """Estimated quartiles and upper tail of lifetime value.
+
+    One small sketch per task replaces the sort that exact quantiles need.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return customers.estimate_value_quantiles(warehouse.table("rfm_features"))
 
 
 def customer_pareto_abc(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Every customer's revenue rank, cumulative share and ABC class."""
+    """Every customer's revenue rank, cumulative share and ABC class.
+
+    Class A brings the first 80% of revenue, and class B the next 15%.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return customers.pareto(warehouse.table("dim_customers"))
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Monthly first-purchase cohorts and their repeat rates."""
+    """Monthly first-purchase cohorts and their repeat rates.
+
+    They show whether newer customers come back as often as earlier ones did.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return customers.cohorts(warehouse.table("dim_customers"))
 
 
 def active_customers_approx(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Estimated distinct buyers per month, quarter, year and overall."""
+    """Estimated distinct buyers per month, quarter, year and overall.
+
+    Exact counts cannot be added up across months; these sketches can be merged.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return customers.estimate_active_customers(warehouse.table("fact_orders"))
 
@@ -228,7 +273,10 @@ def top_clv_customers_by_state(spark: SparkSession, data_dir: str, **settings) -
 
 
 def at_risk_customers(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """The 50 most valuable customers of the At Risk segment."""
+    """The 50 most valuable customers of the At Risk segment.
+
+    This is the call list for retention work.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return segments.customers_at_risk(warehouse.table("customer_clv"))
 
@@ -247,7 +295,10 @@ def behavior_segment_examples(spark: SparkSession, data_dir: str, **settings) ->
 
 
 def delivery_risk_summary(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Predicted against actual lateness in each risk tier."""
+    """Predicted against actual lateness in each risk tier.
+
+    The tiers are useful only as far as real lateness rises with them.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return segments.risk_tiers(warehouse.table("delivery_risk"))
 
@@ -259,7 +310,10 @@ def delivery_risk_overview(spark: SparkSession, data_dir: str, **settings) -> Da
 
 
 def delay_probability_histogram(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Predicted delay probabilities in 40 bins."""
+    """Predicted delay probabilities in 40 bins.
+
+    Many orders near the middle mean that the model is often unsure.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return segments.probability_histogram(warehouse.table("delivery_risk"))
 
@@ -284,7 +338,10 @@ def top_risky_sellers(spark: SparkSession, data_dir: str, **settings) -> DataFra
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """The dashboard's headline figures for every choice of state and status."""
+    """The dashboard's headline figures for every choice of state and status.
+
+    Distinct customers cannot be added up, so every choice is computed ahead, in one pass.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     orders, buyers = warehouse.tables("fact_orders", "dim_customers")
     return dashboard.kpis_for_every_filter(orders, buyers)

@@ -90,11 +90,13 @@ def rank_categories(fact_order_items: DataFrame, dim_products: DataFrame) -> Dat
 
 
 def top_products(dim_products: DataFrame, count: int = 8) -> DataFrame:
+    """The products with the highest sold quantity. Products of one category are not pooled."""
     products = dim_products.select("product_id", CATEGORY, "total_sold_quantity", "units_sold")
     return top_rows(products, count, [F.desc("total_sold_quantity"), F.asc("product_id")])
 
 
 def top_sellers(dim_sellers: DataFrame, count: int = 10) -> DataFrame:
+    """The sellers with the highest item revenue."""
     sellers = dim_sellers.select(
         "seller_id",
         "seller_city",

@@ -28,13 +28,19 @@ def business_columns(silver_table: DataFrame) -> DataFrame:
 
 
 def silver_orders(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """The latest state of every order, with delivery rated against the promise."""
+    """The latest state of every order, with delivery rated against the promise.
+
+    Orders known only from their items are inferred, so that their sales are not lost.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return business_columns(warehouse.publish("silver_orders"))
 
 
 def silver_customers(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """The latest address of every customer account, standardized and flagged."""
+    """The latest address of every customer account, standardized and flagged.
+
+    Customers known only from their orders are inferred, so that those orders find an owner.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return business_columns(warehouse.publish("silver_customers"))
 
@@ -72,7 +78,10 @@ def silver_reviews(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def silver_incremental_merge(
     spark: SparkSession, data_dir: str, steps: Sequence[datetime] = BACKFILL_STEPS, **settings
 ) -> DataFrame:
-    """Backfill Silver with one merge up to each step and one for the rest; report on each."""
+    """Backfill Silver with one merge up to each step and one for the rest; report on each.
+
+    Each merge reads only newly loaded records, yet leaves the tables that a rebuild would give.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     store, raw_tables = warehouse.store, warehouse.raw_tables()
     return union_all(
@@ -84,7 +93,10 @@ def silver_incremental_merge(
 def customer_history_snapshot(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = SNAPSHOT_TIMES, **settings
 ) -> DataFrame:
-    """Backfill the customer history with one snapshot at each time, and return every version."""
+    """Backfill the customer history with one snapshot at each time, and return every version.
+
+    Silver keeps only the latest address. The history says where a customer lived at any time.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     for run_time in run_times:
         snapshot_customers(warehouse.store, warehouse.table("raw_customers"), run_time)

@@ -26,8 +26,8 @@ from tillhouse.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
-# An upsert writes only the changed rows. After this many, the table is rewritten in one piece.
-MAX_PENDING_UPSERTS = 16
+# Upserts and log entries write only their own rows. After this many, a table is rewritten whole.
+MAX_PENDING_WRITES = 16
 
 
 class _Write(NamedTuple):
@@ -92,6 +92,11 @@ class Store:
         """Add rows to the table, and return the stored copy of just those rows."""
         return self._write(name, rows, "append", partition_by=partition_by)
 
+    def add_to_log(self, name: str, rows: DataFrame) -> DataFrame:
+        """``append`` for a small table that is written often, and so is tidied up now and then."""
+        self._rewrite_if_scattered(name)
+        return self.append(name, rows)
+
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], cluster_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -102,8 +107,7 @@ class Store:
         writes = self._live_writes(name)
         if not writes:
             return self.overwrite(name, rows, cluster_by)
-        if len(writes) > MAX_PENDING_UPSERTS:
-            self.overwrite(name, self.read(name), cluster_by)
+        self._rewrite_if_scattered(name, cluster_by)
         known_columns = literal_rows(self.spark, [], self._schema(name, writes[-1]).toDDL())
         return self._write(name, union_all([known_columns, rows]), "upsert", key, cluster_by)
 
@@ -113,6 +117,10 @@ class Store:
         earlier = [write for write in self._all_writes(name) if live and write < live[-1]]
         return [self._path(name, write) for write in earlier if write not in live]
 
+    def _rewrite_if_scattered(self, name: str, cluster_by: Sequence[str] = ()) -> None:
+        if len(self._live_writes(name)) > MAX_PENDING_WRITES:
+            self.overwrite(name, self.read(name), cluster_by)
+
     def _write(
         self,
         name: str,

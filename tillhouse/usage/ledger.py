@@ -27,7 +27,7 @@ def raise_alerts(store: Store, budget_status: DataFrame) -> DataFrame:
     alerts = budget_status.where(F.col("alert_severity").isNotNull())
     if store.exists(ALERT_LOG):
         alerts = alerts.join(store.read(ALERT_LOG), ["usage_date", "alert_severity"], "anti")
-    return store.append(ALERT_LOG, alerts.select(*budget_status.columns))
+    return store.add_to_log(ALERT_LOG, alerts.select(*budget_status.columns))
 
 
 def log_run_cost(
@@ -35,7 +35,7 @@ def log_run_cost(
 ) -> DataFrame:
     """Append what the build that just ended has used to the cost log, and return that row."""
     stamps = {"job_name": F.lit(job_name), "run_time": moment(run_time)}
-    return store.append(COST_LOG, costs.run_cost(statements, run_time).withColumns(stamps))
+    return store.add_to_log(COST_LOG, costs.run_cost(statements, run_time).withColumns(stamps))
 
 
 def cost_summary(store: Store) -> DataFrame:

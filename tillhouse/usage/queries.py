@@ -12,7 +12,10 @@ from tillhouse.usage import costs, ledger
 
 
 def usage_daily_cost(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Credits and cost per day and compute warehouse over the last 30 days."""
+    """Credits and cost per day and compute warehouse over the last 30 days.
+
+    The rows are upserted into a ledger, which outlasts the statement history.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     statements = warehouse.table("query_history")
     return ledger.track_daily_usage(warehouse.store, statements, warehouse.as_of)
@@ -27,7 +30,10 @@ def usage_budget_status(spark: SparkSession, data_dir: str, **settings) -> DataF
 
 
 def warehouse_sizing_advice(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Whether each compute warehouse should grow, shrink or stay."""
+    """Whether each compute warehouse should grow, shrink or stay.
+
+    Queueing costs analysts time, and idle capacity costs credits.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
     return costs.sizing_advice(warehouse.table("query_history"), warehouse.as_of)
 
