@@ -1,7 +1,7 @@
 """k-means on standardized features, for several cluster counts at the price of one.
 
 Fitting MLlib's ``KMeans`` for every k, with the restarts that skewed spend data needs, takes
-hundreds of passes over the table. Here one pass condenses all rows into a few hundred small
+hundreds of passes over the table. Here one pass condenses all rows into about a thousand small
 clusters. Restarts on that summary give each k its starting centres, and then all candidates are
 refined and scored on the whole table together, in a handful of aggregations.
 """
@@ -22,12 +22,14 @@ from tillhouse.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(geometry)
 
 SEED = 42
-SUMMARY_SIZE = 500
+SUMMARY_SIZE = 1000
 MAX_PASSES = 50
 # A candidate has converged once moving its centres would lower its inertia by less than this part.
 TOLERANCE = 2e-4
 # Sums of doubles vary in their last digits with task order. Rounding keeps that out of the model.
 _STABLE_DIGITS = 10
+# A task holds the distances of this many rows to all centres at a time.
+_ROWS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -160,8 +162,12 @@ class FeatureSpace:
         """The flattened sum of ``figures`` over all batches. Only each task's sums are shuffled."""
 
         def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            per_batch = (figures(np.column_stack(batch.columns)) for batch in batches)
-            sums = np.ravel(sum(per_batch, start=0.0))
+            parts = (
+                figures(np.column_stack(batch.slice(first, _ROWS_AT_ONCE).columns))
+                for batch in batches
+                for first in range(0, len(batch), _ROWS_AT_ONCE)
+            )
+            sums = np.ravel(sum(parts, start=0.0))
             yield pa.record_batch({"slot": np.arange(len(sums)), "total": sums})
 
         totals = (
