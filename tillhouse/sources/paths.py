@@ -37,10 +37,13 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a small text file. Fails if the file exists."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. Fails if the file exists."""
         stream = self._file_system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
