@@ -21,7 +21,6 @@ from tillhouse.llm.tasks import (
     BATCH_BYTES,
     Columns,
     map_partitions,
-    ship_library,
     text_batches,
     text_function,
     workspace,
@@ -118,7 +117,6 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     repeated one. Other columns are kept, unless they have one of the two new names.
     """
     spark = docs.sparkSession
-    ship_library(spark)
     shared = spark.sparkContext.broadcast(profiles)
     predict = text_function(
         spark, lambda texts: shared.value.predict(texts), "lang_pred string, score double"

@@ -12,6 +12,7 @@ from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.quality import grade_quality, learn_trusted_text
 from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.search import quantize, top_inner_products
+from tillhouse.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,6 +74,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learnt from three quarters of the labels to test on the rest."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = learn_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model, threshold=0.3)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word quotes of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
