@@ -43,8 +43,9 @@ class Network:
         cuts = np.searchsorted(mass, mass[-1] * np.arange(1, classes) / classes) + 1
         network = cls(np.unique([0, *cuts, len(counts)]), width)
         random = np.random.default_rng(seed)
-        for weights in (network.embedding, network.inward, network.recurrent):
-            weights[:] = random.normal(0, 0.5 / np.sqrt(width), weights.shape)
+        network.embedding[:] = random.normal(0, 0.5, network.embedding.shape)
+        network.inward[:] = random.normal(0, 2 / np.sqrt(width), network.inward.shape)
+        network.recurrent[:] = random.normal(0, 0.5 / np.sqrt(width), network.recurrent.shape)
         # Update gates start mostly shut, each to another degree, so that the state has a memory.
         network.bias[:width, 0] = np.linspace(0, -4, width)
         class_counts = row_sums(counts, network.class_bounds)
