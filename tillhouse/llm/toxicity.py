@@ -120,7 +120,8 @@ def _fit(bags: _Bags, toxic: np.ndarray, dimensions: int, epochs: int) -> Toxici
 
     A few words in a hundred make a text toxic, so plain descent would memorize the others. Each
     epoch moves only the vectors whose slope stands out most from chance (Friedman and Popescu,
-    "Gradient Directed Regularization", 2004). Short texts, whose means are noisy, weigh less.
+    "Gradient Directed Regularization", 2004). Short texts, whose means are noisy, weigh less. No
+    vector is pushed further towards clean than neutral, so that unfamiliar text counts as clean.
     """
     bags.buckets, used = pd.factorize(bags.buckets)
     weights = np.minimum(bags.sizes / np.median(bags.sizes), 1)
@@ -137,7 +138,7 @@ def _fit(bags: _Bags, toxic: np.ndarray, dimensions: int, epochs: int) -> Toxici
         margins = bags.means(vectors @ direction)
         bias = _best_bias(margins, bias, toxic, weights)
         slopes = bags.spread(weights * (_toxic_share(margins + bias) - toxic), len(used))
-        evidence = slopes / chance
+        evidence = np.where((slopes < 0) | (vectors @ direction > 0), slopes / chance, 0)
         evidence /= np.abs(evidence).max(initial=1e-3)
         moving = np.abs(evidence) >= _MOVING_SHARE
         output_slope = np.outer(slopes @ vectors, _TOXIC_LESS_CLEAN)
