@@ -2,9 +2,9 @@
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scores AS (
     SELECT query.vec_id AS query_id, other.vec_id,
            list_inner_product(query.vector, other.vector)::BIGINT AS score
@@ -27,11 +27,11 @@ WITH texts AS (
           UNION ALL SELECT true, item_id, text FROM benchmark)
 ), windows AS (
     SELECT id AS item_id, least(len(words), 10) AS size, unnest(list_transform(
-        range(1, greatest(len(words) - 8, 2)), i -> words[i:i + 9])) AS phrase
+        range(1, greatest(len(words) - 8, 2)), lambda i: words[i:i + 9])) AS phrase
     FROM texts WHERE is_item AND len(words) > 0
 ), places AS (
     SELECT id AS doc_id, unnest(range(1, len(words) - size + 2)) AS start, unnest(list_transform(
-        range(1, len(words) - size + 2), i -> words[i:i + size - 1])) AS phrase
+        range(1, len(words) - size + 2), lambda i: words[i:i + size - 1])) AS phrase
     FROM texts, (SELECT DISTINCT size FROM windows) WHERE NOT is_item
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
@@ -55,7 +55,7 @@ WITH RECURSIVE texts AS (
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 2, 2)), i -> array_to_string(words[i:i + 3], ' '))) AS shingle
+        range(1, greatest(len(words) - 2, 2)), lambda i: array_to_string(words[i:i + 3], ' '))) AS shingle
     FROM texts WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id
