@@ -110,7 +110,7 @@ def _score_orders(orders: DataFrame, forest: Forest) -> tuple[DataFrame, int]:
     if sum(size for label, _, size in groups if label is not None) < MIN_LABELLED_ORDERS:
         return split.limit(0).withColumn("probabilities", F.lit([0.0] * len(forest.classes))), 0
     sizes = {label: size for label, is_test, size in groups if label is not None and not is_test}
-    return forest.train_and_score(split, sizes), sum(size for _, _, size in groups)
+    return forest.train_and_score(split, "order_id", sizes), sum(size for _, _, size in groups)
 
 
 def _quality(metrics: DataFrame, primary: str, records: int, others: list[str]) -> DataFrame:

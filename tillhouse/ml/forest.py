@@ -1,26 +1,17 @@
-"""A class-balanced random forest that is trained on part of a table and scores all of it.
-
-MLlib's trees only ever see which of 32 bins each feature falls in. So rows that agree in all bins
-form one cell, and the forest learns from and scores cells, weighted by their rows. Every row
-counts, but the cost of the trees is bounded by the bins however large the table grows.
-"""
+"""A class-balanced random forest that is trained on part of a table and scores all of it."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.ml.binning import bin_edges, with_cell
-from tillhouse.operators.joins import join_lookup
-from tillhouse.sources.scratch import materialize
-
 SEED = 42
-BINS = 32
-CELLS_PER_PARTITION = 100_000
+ROWS_PER_PARTITION = 100_000
 MIN_PARTITIONS = 8
 # Weights are multiples of this, so their sums are exact and the same in any task order.
 _WEIGHT_STEP = 2**-10
@@ -28,7 +19,11 @@ _WEIGHT_STEP = 2**-10
 
 @dataclass(frozen=True)
 class Forest:
-    """``min_leaf_share`` of the total weight keeps leaves from memorizing a noisy label."""
+    """What a forest predicts from which columns, and how large it may grow.
+
+    ``min_leaf_share`` of the total weight keeps leaves from memorizing a noisy label. Of more than
+    ``max_training_rows`` labelled rows, a uniform draw of about that many is trained on.
+    """
 
     features: tuple[str, ...]
     label: str
@@ -36,57 +31,61 @@ class Forest:
     trees: int
     depth: int
     min_leaf_share: float = 0.0
+    max_training_rows: int = 5_000_000
 
-    def train_and_score(self, rows: DataFrame, class_sizes: Mapping) -> DataFrame:
+    def train_and_score(self, rows: DataFrame, key: str, class_sizes: Mapping) -> DataFrame:
         """Learn from the labelled rows that are not ``is_test``, and add ``probabilities`` to all.
 
         ``class_sizes`` counts those training rows. Probabilities are in the order of ``classes``.
+        Scoring shuffles nothing.
         """
-        taught = F.when(~F.col("is_test"), F.col(self.label))
-        edges = bin_edges(rows.where(taught.isNotNull()), self.features, BINS)
-        binned = with_cell(rows, edges)
-        examples = F.array(*[F.count_if(taught == name) for name in self.classes])
-        cells = _repeatable_layout(
-            materialize(binned.groupBy("cell").agg(examples.alias("examples"))),
-            most_cells=min(sum(class_sizes.values()), math.prod(map(len, edges.values()))),
-        ).withColumn("features", array_to_vector(F.col("cell")))
-
-        scored = self._fit(cells, class_sizes).transform(cells)
-        scores = scored.select("cell", vector_to_array("probability").alias("probabilities"))
-        return join_lookup(binned, materialize(scores), "cell").drop("cell")
-
-    def _fit(self, cells: DataFrame, class_sizes: Mapping) -> RandomForestClassificationModel:
-        equal_size = sum(class_sizes.values()) / len(class_sizes)
-        class_weights = [
-            round(equal_size / class_sizes.get(name, equal_size) / _WEIGHT_STEP) * _WEIGHT_STEP
-            for name in self.classes
-        ]
-        # Declaring the classes keeps one that is absent from training in the probability vector.
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
-        training = (
-            cells.select("features", F.posexplode("examples").alias("label", "rows"))
-            .where("rows > 0")
-            .withColumn("weight", F.col("rows") * F.lit(class_weights)[F.col("label")])
-            .withMetadata("label", nominal)
-        )
+        values = F.array(*[F.col(name).cast("double") for name in self._varying_features(rows)])
+        featured = rows.withColumn("features", array_to_vector(values))
         model = RandomForestClassifier(
             weightCol="weight",
             numTrees=self.trees,
             maxDepth=self.depth,
-            maxBins=BINS,
             minWeightFractionPerNode=self.min_leaf_share,
             cacheNodeIds=True,
             seed=SEED,
-        ).fit(training)
-        return model.setRawPredictionCol("").setPredictionCol("")
+        ).fit(self._training_rows(featured, key, class_sizes))
+        scored = model.setRawPredictionCol("").setPredictionCol("").transform(featured)
+        return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
 
+    def _is_taught(self) -> Column:
+        return ~F.col("is_test") & F.col(self.label).isNotNull()
 
-def _repeatable_layout(cells: DataFrame, most_cells: int) -> DataFrame:
-    """The cells partitioned and ordered by their bins alone.
+    def _varying_features(self, rows: DataFrame) -> Sequence[str]:
+        """MLlib ends a branch when it draws only constant features, which would blur the scores."""
+        spans = [F.min(name) < F.max(name) for name in self.features]
+        varies = rows.where(self._is_taught()).agg(*spans).first()
+        return list(compress(self.features, varies)) or self.features
 
-    MLlib seeds its random draws per partition and spends them in row order. With this layout the
-    draws depend on neither the input files nor the cluster, and a partition that is recomputed
-    after the loss of an executor gets the same ones again.
-    """
-    partitions = max(MIN_PARTITIONS, math.ceil(most_cells / CELLS_PER_PARTITION))
-    return cells.repartition(partitions, "cell").sortWithinPartitions("cell")
+    def _training_rows(self, featured: DataFrame, key: str, class_sizes: Mapping) -> DataFrame:
+        """The weighted training rows, partitioned and ordered by their unique key alone.
+
+        MLlib seeds its random draws per partition and spends them in row order. With this layout
+        the draws depend on neither the input files nor the cluster, and a partition that is
+        recomputed after the loss of an executor gets the same ones again.
+        """
+        total = sum(class_sizes.values())
+        drawn = min(total, self.max_training_rows)
+        equal_size = total / len(class_sizes)
+        class_weights = [
+            round(equal_size / class_sizes.get(name, equal_size) / _WEIGHT_STEP) * _WEIGHT_STEP
+            for name in self.classes
+        ]
+        label = F.array_position(F.lit(list(self.classes)), F.col(self.label)) - 1
+        # Declaring the classes keeps one that is absent from training in the probability vector.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
+        return (
+            featured.where(self._is_taught())
+            .where(F.pmod(F.xxhash64(key), total) < drawn)
+            .repartition(max(MIN_PARTITIONS, math.ceil(drawn / ROWS_PER_PARTITION)), key)
+            .sortWithinPartitions(key)
+            .select(
+                "features",
+                label.alias("label", metadata=nominal),
+                F.lit(class_weights)[label].alias("weight"),
+            )
+        )
