@@ -23,7 +23,6 @@ cloudpickle.register_pickle_by_value(geometry)
 
 SEED = 42
 SUMMARY_SIZE = 1000
-MAX_PASSES = 50
 # A candidate has converged once moving its centres would lower its inertia by less than this part.
 TOLERANCE = 2e-4
 # Sums of doubles vary in their last digits with task order. Rounding keeps that out of the model.
@@ -97,10 +96,16 @@ class FeatureSpace:
 
         A count beyond the number of distinct points is lowered to it.
         """
-        [summary] = self._describe([self._landmarks(at_least=max(cluster_counts))])
-        counts = sorted({min(k, summary.k) for k in cluster_counts})
-        starts = [geometry.starting_centres(summary.means, summary.sizes, k, SEED) for k in counts]
-        return self._with_silhouettes(self._refine(starts))
+        coordinates = self._points.select(*self._axes).persist()
+        try:
+            [summary] = self._describe([self._landmarks()])
+            starts = [
+                geometry.starting_centres(summary.means, summary.sizes, k, SEED)
+                for k in sorted({min(k, summary.k) for k in cluster_counts})
+            ]
+            return self._with_silhouettes(self._refine(starts))
+        finally:
+            coordinates.unpersist()
 
     def assign(self, clustering: Clustering, column: str) -> DataFrame:
         """The table with each row's cluster number, from 0, in ``column``."""
@@ -111,28 +116,27 @@ class FeatureSpace:
         nearest = F.array_min(F.array(*choices))["number"]
         return self._points.withColumn(column, nearest).drop(*self._axes)
 
-    def _landmarks(self, at_least: int) -> np.ndarray:
-        """About ``SUMMARY_SIZE`` distinct points, around which the summary gathers all rows.
+    def _landmarks(self) -> np.ndarray:
+        """``SUMMARY_SIZE`` distinct points, or all if there are fewer, to gather the rows around.
 
-        Half of each row's chance is equal, and half grows with its squared distance from the mean,
+        Half of each row's weight is equal, and half grows with its squared distance from the mean,
         so that rare extremes get landmarks of their own (Bachem et al., "Scalable k-Means
-        Clustering via Lightweight Coresets", 2018). The draw depends on the row's key alone.
+        Clustering via Lightweight Coresets", 2018). The points with the lowest draw for their
+        weight are taken. A row's draw depends on its key alone.
         """
         remoteness = self._distance_to(np.zeros(len(self._axes))) / len(self._axes)
-        chance = (1 + remoteness) / 2 * SUMMARY_SIZE / self.row_count
         draw = F.xxhash64(F.lit(SEED), self._key) / 2.0**64 + 0.5
-        points = np.unique(self._as_matrix(self._points.where(draw < chance)), axis=0)
-        if len(points) < at_least:
-            return np.unique(np.vstack([points, self.distinct_points(SUMMARY_SIZE)]), axis=0)
-        return points
+        points = self._points.groupBy(*self._axes).agg(F.min(draw).alias("draw"))
+        first = points.orderBy(F.col("draw") / (1 + remoteness), *self._axes).limit(SUMMARY_SIZE)
+        return np.unique(self._as_matrix(first), axis=0)
 
     def _refine(self, starts: Sequence[np.ndarray]) -> list[Clustering]:
-        """Lloyd's iteration for all candidates at once. Those that converge drop out."""
+        """Lloyd's iteration for all candidates at once, until each has converged.
+
+        That always ends, as a pass lowers a moving candidate's inertia by a fixed part or more.
+        """
         candidates = self._describe(starts)
-        for _ in range(MAX_PASSES):
-            moving = [index for index, found in enumerate(candidates) if not found.has_converged]
-            if not moving:
-                break
+        while moving := [index for index, one in enumerate(candidates) if not one.has_converged]:
             moved = self._describe([candidates[index].means for index in moving])
             for index, candidate in zip(moving, moved):
                 candidates[index] = candidate
