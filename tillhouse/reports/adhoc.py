@@ -15,9 +15,9 @@ from tillhouse.plans.warehouse import Warehouse
 DEFAULT_ROW_CAP = 1000
 QUERYABLE_TABLES = (*GOLD_TABLES, *MODELS, REGISTRY)
 
-# The parts of a parsed query through which it could still run a program or call into Java.
+# The nodes of a resolved plan through which a query could still run a program or call into Java.
 _SIDE_EFFECTS = re.compile(
-    r'\.ScriptTransformation"|"nameParts":"\[[^"]*\b(reflect|try_reflect|java_method)\]"', re.I
+    r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"'
 )
 
 
@@ -30,6 +30,7 @@ def run_query(warehouse: Warehouse, sql: str, row_cap: int = DEFAULT_ROW_CAP) ->
 
     The text is handed to Spark in parentheses, where the grammar admits nothing but a query. So
     no statement that changes anything even parses, and words like ``update`` are fine in a string.
+    Functions are judged once they are resolved, so it does not matter how a query names them.
     """
     for name in set(QUERYABLE_TABLES).intersection(re.findall(r"\w+", sql.lower())):
         warehouse.table(name).createOrReplaceTempView(name)
@@ -37,9 +38,10 @@ def run_query(warehouse: Warehouse, sql: str, row_cap: int = DEFAULT_ROW_CAP) ->
         result = warehouse.spark.sql(f"(\n{sql.strip().rstrip(';')}\n)")
     except ParseException as error:
         raise RefusedStatement(f"Only a single read-only query is allowed: {error}") from error
-    parsed = result._jdf.queryExecution().logical()
-    if _SIDE_EFFECTS.search(parsed.toJSON()):
+    plans = result._jdf.queryExecution()
+    if _SIDE_EFFECTS.search(plans.analyzed().toJSON()):
         raise RefusedStatement("A query may not run scripts or call Java methods.")
+    parsed = plans.logical()
     while parsed.nodeName() == "UnresolvedWith":
         parsed = parsed.child()
     return result if parsed.nodeName() == "GlobalLimit" else result.limit(row_cap)
