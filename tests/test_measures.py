@@ -1,4 +1,5 @@
-from datetime import date, datetime
+from collections import Counter
+from datetime import date, datetime, timedelta
 from statistics import fmean, median, pstdev
 
 import pytest
@@ -8,7 +9,8 @@ from tests.compare import assert_follows_from, by_key, records_of, rows_of
 from tillhouse.measures import catalog, queries
 from tillhouse.measures.api import evaluate
 from tillhouse.measures.context import Between
-from tillhouse.measures.periods import PRIOR_MONTH, YTD
+from tillhouse.measures.periods import PRIOR_MONTH, PRIOR_YEAR, YTD, Trailing
+from tillhouse.operators.frames import literal_rows
 from tillhouse.plans.warehouse import Warehouse
 
 # Customer, state, purchase date and amount of each order.
@@ -20,6 +22,23 @@ SALES = [
     ("cai", None, "2018-04-05", 30),
     ("cai", None, None, 20),
 ]
+# Delay probability, risk tier and real lateness of the same orders.
+RISKS = [
+    (0.9, "HIGH RISK", 1),
+    (0.1, "LOW RISK", 0),
+    (0.7, "HIGH RISK", 0),
+    (0.5, "MEDIUM RISK", 1),
+    (0.2, "LOW RISK", 0),
+    (0.8, "HIGH RISK", 1),
+]
+RISK_MEASURES = [
+    "orders_scored_for_risk",
+    "high_risk_orders",
+    "medium_risk_orders",
+    "low_risk_orders",
+    "actual_late_in_scored_set",
+    "avg_delay_probability",
+]
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +57,9 @@ def shop(spark, tmp_path_factory):
     data_dir = write_inputs(tmp_path_factory.mktemp("shop"), tables)
     warehouse = Warehouse(spark, data_dir, as_of=datetime(2018, 3, 2))
     warehouse.publish_all(["fact_orders", "dim_customers", "dim_time"])
+    scores = [(str(number), *risk) for number, risk in enumerate(RISKS)]
+    schema = "order_id string, delay_probability decimal(5,4), risk_tier string, is_late_actual int"
+    warehouse.store.overwrite("delivery_risk", literal_rows(spark, scores, schema))
     return warehouse
 
 
@@ -58,6 +80,83 @@ def test_a_period_moves_any_measure_and_counts_a_customer_once(shop):
     assert rows_of(evaluate(shop, names, where=february, period=PRIOR_MONTH)) == [(1, 1)]
 
 
+@pytest.mark.parametrize(
+    "by, where, period, expected",
+    [
+        (
+            "month_name",
+            {},
+            None,
+            {
+                "Jan": (1, 0, 0, 1, 0, 0.1),
+                "Feb": (3, 2, 1, 0, 2, 0.7),
+                "Apr": (1, 0, 0, 1, 0, 0.2),
+                None: (1, 1, 0, 0, 1, 0.8),
+            },
+        ),
+        (
+            "customer_state",
+            {"year_number": 2018},
+            None,
+            {"VL": (2, 1, 0, 1, 0, 0.4), "QR": (1, 0, 1, 0, 1, 0.5), None: (1, 0, 0, 1, 0, 0.2)},
+        ),
+        (
+            "year_number",
+            {"customer_state": "VL"},
+            PRIOR_YEAR,
+            {2018: (1, 1, 0, 0, 1, 0.9), 2019: (2, 1, 0, 1, 0, 0.4)},
+        ),
+    ],
+)
+def test_delivery_risk_follows_dates_states_and_periods(shop, by, where, period, expected):
+    found = by_key(evaluate(shop, RISK_MEASURES, [by], where, period), by, *RISK_MEASURES)
+    assert found == {cell: pytest.approx(figures) for cell, figures in expected.items()}
+
+
+def test_the_parts_of_delivery_risk_add_up_to_the_total(shop):
+    counts = RISK_MEASURES[:-1]
+    parts = evaluate(shop, counts, ["month_start_date", "customer_state"])
+    assert rows_of(parts.groupBy().sum(*counts)) == rows_of(evaluate(shop, counts))
+    assert rows_of(evaluate(shop, counts)) == [(6, 3, 1, 2, 3)]
+
+
+@pytest.mark.parametrize(
+    "period, first_day",
+    [(YTD, lambda day: date(day.year, 1, 1)), (Trailing(45), lambda day: day - timedelta(44))],
+)
+def test_daily_distinct_counts_over_ranges_equal_brute_force(sample_warehouse, period, first_day):
+    facts = sample_warehouse.table("fact_orders").dropna(subset="order_date_key")
+    orders = rows_of(facts.select("order_date_key", "delivery_performance", "customer_key"))
+    days = [date(2017, 11, 1) + timedelta(number) for number in range(150)]
+    expected = Counter(
+        (day, performance)
+        for day in days
+        for performance, _ in {own[1:] for own in orders if first_day(day) <= own[0] <= day}
+    )
+    by, where = ["date_key", "delivery_performance"], {"date_key": Between(days[0], days[-1])}
+    found = rows_of(evaluate(sample_warehouse, ["active_customers"], by, where, period))
+    assert {(day, performance): count for day, performance, count in found} == expected
+
+
+def test_any_measure_has_a_growth_and_none_after_an_empty_month(shop):
+    names, spring = ["active_customers", "total_revenue"], {"fiscal_period": "FY2018-Q1"}
+    cells = evaluate(shop, names, ["month_name"], spring, growth_over=PRIOR_MONTH)
+    assert by_key(cells, "month_name", *names) == {"Jan": (0, 0), "Feb": (1, 7.1), "Mar": (-1, -1)}
+
+
+def test_a_filter_on_one_member_gives_its_standing_among_all(shop):
+    assert rows_of(evaluate(shop, ["state_revenue_rank"], where={"customer_state": "QR"})) == [(2,)]
+    standing = evaluate(shop, ["abc_class", "total_revenue"], where={"customer_id": "bia"})
+    assert rows_of(standing) == [("B - Medium Value", 150)]
+
+
+def test_a_filter_or_period_that_would_change_nothing_is_refused(shop):
+    with pytest.raises(ValueError, match="filtered by category_name_english"):
+        evaluate(shop, ["total_revenue"], where={"category_name_english": "toys"})
+    with pytest.raises(ValueError, match="changes with time"):
+        evaluate(shop, ["total_customer_base"], period=PRIOR_YEAR)
+
+
 def test_undated_orders_count_until_dates_are_selected(shop):
     years = evaluate(shop, ["total_revenue"], ["year_number"])
     assert by_key(years, "year_number", "total_revenue") == {2017: 40, 2018: 940, None: 20}

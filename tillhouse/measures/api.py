@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY
 from tillhouse.measures.catalog import MEASURES
+from tillhouse.measures.comparisons import growth
 from tillhouse.measures.context import Context
-from tillhouse.measures.kinds import Measure, as_sql, compute
+from tillhouse.measures.kinds import Measure, as_sql, compute, tables_of
 from tillhouse.measures.periods import Period
+from tillhouse.measures.star import DATED_TABLES, reaches
 from tillhouse.plans.warehouse import Warehouse
 
 
@@ -31,20 +33,32 @@ def evaluate(
     by: Iterable[str] = (),
     where: Mapping[str, object] | None = None,
     period: Period | None = None,
+    growth_over: Period | None = None,
     **selections: object,
 ) -> DataFrame:
     """One row per group of the attributes ``by``, with a column for each named measure.
 
     ``where`` maps attributes to a value, a list of values or a ``Between``. ``period`` moves
-    every measure in time. ``selections`` are ``clv_threshold`` and ``selected_period``. A filter
-    or grouping that says nothing about a measure's table, such as a product category for the
-    revenue of whole orders, leaves that measure as it is. As with ``groupBy``, a group is listed
-    only if rows fall into it, in its own period or in one that a measure looks at.
+    every measure in time, and ``growth_over`` turns each into its relative change since an earlier
+    period. ``selections`` are ``clv_threshold`` and ``selected_period``.
+
+    A filter, grouping or period that says nothing about a measure's table, such as a product
+    category for the revenue of whole orders, leaves that measure as it is. If that holds for all
+    the measures, it is refused. As with ``groupBy``, a group is listed only if rows fall into it,
+    in its own period or in one that a measure looks at.
     """
     context = Context(warehouse, tuple(by), periods=(period,) if period else (), **selections)
+    chosen = {name: _named(name) for name in measures}
+    tables = set().union(*map(tables_of, chosen.values()))
+    if (period or growth_over) and tables.isdisjoint(DATED_TABLES):
+        raise ValueError("None of these measures changes with time.")
     for attribute, wanted in (where or {}).items():
+        if not any(reaches(table, attribute) for table in tables):
+            raise ValueError(f"None of these measures can be filtered by {attribute}.")
         context = context.where(attribute, wanted)
-    cells = compute(context, **{name: _named(name) for name in measures})
+    if growth_over:
+        chosen = {name: growth(measure, growth_over) for name, measure in chosen.items()}
+    cells = compute(context, **chosen)
     if unused := [attribute for attribute in context.by if attribute not in cells.columns]:
         raise ValueError(f"None of these measures can be grouped by {', '.join(unused)}.")
     return _amounts_as_money(cells)

@@ -9,6 +9,7 @@ from tillhouse.measures.comparisons import (
     across_months,
     cumulative_customer_share,
     during,
+    growth,
     in_selected_period,
     median,
     of_top,
@@ -37,7 +38,6 @@ from tillhouse.measures.periods import (
     PRIOR_YEAR,
     QTD,
     YTD,
-    Period,
     Trailing,
 )
 from tillhouse.measures.star import FACT_DATE, attributes_of
@@ -55,11 +55,6 @@ ANOMALY_Z_SCORE = 2
 _COLOR = "CASE sign({0}) WHEN 1 THEN '#2ca02c' WHEN -1 THEN '#d62728' ELSE '#7f7f7f' END"
 
 
-def _growth(measure: Measure, period: Period) -> Measure:
-    earlier = during(measure, period)
-    return divide(formula("{0} - {1}", measure, earlier), earlier)
-
-
 def _orders_with(column: str, value: str) -> Measure:
     return count(ORDERS, f"{column} = '{value}'")
 
@@ -106,13 +101,14 @@ SALES = {
 _item_revenue = total(ITEMS, "price")
 _items = count(ITEMS)
 _sellers = distinct_count(ITEMS, "seller_key")
+_priced_orders = distinct_count(ITEMS, "if(price IS NULL, NULL, order_key)")
 
 PRODUCTS_AND_SELLERS = {
     "total_products_sold": distinct_count(ITEMS, "product_key"),
     "item_revenue": _item_revenue,
     "item_freight": total(ITEMS, "freight_value"),
     "average_item_price": average(ITEMS, "price"),
-    "average_basket_size": per_member(_MEAN, _item_revenue, "order_key"),
+    "average_basket_size": divide(_item_revenue, _priced_orders, default="NULL"),
     "top_category_revenue": of_top(
         1, "category_name_english", _item_revenue, total(ITEMS, "total_item_value")
     ),
@@ -147,10 +143,10 @@ OVER_TIME = {
     "revenue_previous_quarter": during(_revenue, PRIOR_QUARTER),
     "revenue_previous_year": _last_year,
     "orders_previous_month": during(_orders, PRIOR_MONTH),
-    "revenue_mom_growth_pct": _growth(_revenue, PRIOR_MONTH),
-    "revenue_yoy_growth_pct": _growth(_revenue, PRIOR_YEAR),
-    "orders_mom_growth_pct": _growth(_orders, PRIOR_MONTH),
-    "revenue_growth_color": formula(_COLOR, _growth(_revenue, PRIOR_YEAR)),
+    "revenue_mom_growth_pct": growth(_revenue, PRIOR_MONTH),
+    "revenue_yoy_growth_pct": growth(_revenue, PRIOR_YEAR),
+    "orders_mom_growth_pct": growth(_orders, PRIOR_MONTH),
+    "revenue_growth_color": formula(_COLOR, growth(_revenue, PRIOR_YEAR)),
     "revenue_7_day_ma": during(_daily_mean, Trailing(7)),
     "revenue_30_day_ma": during(_daily_mean, Trailing(30)),
     "selected_period_revenue": in_selected_period(_revenue),

@@ -3,8 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.measures.context import Context
-from tillhouse.measures.kinds import Aggregate, Computed, InContext, Measure, compute, count
+from tillhouse.measures.context import Context, OneOf
+from tillhouse.measures.kinds import (
+    Aggregate,
+    Computed,
+    InContext,
+    Measure,
+    compute,
+    count,
+    divide,
+    formula,
+)
 from tillhouse.measures.periods import NAMED_PERIODS, Period, Trailing
 from tillhouse.measures.star import attributes_of, owner
 from tillhouse.operators.distribution import exact_quantiles, rank_by_amount
@@ -19,6 +28,12 @@ def during(measure: Measure, period: Period) -> Measure:
     return InContext(measure, lambda context: context.during(period))
 
 
+def growth(measure: Measure, period: Period) -> Measure:
+    """The change since an earlier period, as a share of the value then; 0 if there was none."""
+    earlier = during(measure, period)
+    return divide(formula("{0} - {1}", measure, earlier), earlier)
+
+
 def in_selected_period(measure: Measure) -> Measure:
     """The measure in the period that the report's selector names."""
 
@@ -77,20 +92,29 @@ def median(table: str, amount: str) -> Measure:
     return Computed(table, frame)
 
 
-def _require_grouping(context: Context, attribute: str) -> None:
-    if attribute not in context.by:
-        raise ValueError(f"This measure needs the report to be grouped by {attribute}.")
+def _require_one_per_cell(context: Context, attribute: str) -> None:
+    is_single = any(
+        name == attribute and isinstance(wanted, OneOf) and len(set(wanted.values)) == 1
+        for name, wanted in context.filters
+    )
+    if attribute not in context.by and not is_single:
+        raise ValueError(f"This measure needs a grouping by {attribute}, or a filter on one value.")
+
+
+def _own_cells(context: Context, members: DataFrame) -> DataFrame:
+    """The ``value`` of those members that the context shows, under its own grouping."""
+    return context.apply_filters(members).select(*context.keys_in(members), "value")
 
 
 def rank_among(attribute: str, measure: Aggregate) -> Measure:
     """The dense rank of the cell among all values of a coarse attribute, such as the state."""
 
     def frame(context: Context) -> DataFrame:
-        _require_grouping(context, attribute)
+        _require_one_per_cell(context, attribute)
         wider = context.ignoring(attribute)
         members = compute(wider.split_by(attribute), value=measure, listed=count(owner(attribute)))
         best_first = Window.partitionBy(*wider.keys_in(members)).orderBy(F.desc("value"))
-        return members.withColumn("value", F.dense_rank().over(best_first)).drop("listed")
+        return _own_cells(context, members.withColumn("value", F.dense_rank().over(best_first)))
 
     return Computed(measure.table, frame)
 
@@ -123,10 +147,10 @@ def cumulative_customer_share(amount: Aggregate, among_selected: bool) -> Measur
     """The part of the total that comes from customers with at least this customer's amount."""
 
     def frame(context: Context) -> DataFrame:
-        _require_grouping(context, "customer_id")
+        _require_one_per_cell(context, "customer_id")
         widen = context.ungrouped if among_selected else context.ignoring
         standings = _customer_standings(widen(*CUSTOMER_ATTRIBUTES), amount)
-        return standings.selectExpr(*context.keys_in(standings), "cumulative_share AS value")
+        return _own_cells(context, standings.withColumnRenamed("cumulative_share", "value"))
 
     return Computed(amount.table, frame)
 

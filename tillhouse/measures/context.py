@@ -3,15 +3,16 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.measures.periods import Period
+from tillhouse.measures.periods import Period, ToDate, Trailing
 from tillhouse.measures.star import (
     ATTRIBUTES,
     CALENDAR,
     DATED_TABLES,
     FACT_DATE,
+    KEYS_FROM,
     LINKS,
     owner,
     reaches,
@@ -89,7 +90,7 @@ class Context:
 
     def rows(self, table: str) -> DataFrame:
         """A table with the attributes in use joined on and filtered, all but the calendar's."""
-        rows = self.warehouse.table(table)
+        rows = self._with_keys(table)
         for lookup, key in LINKS.get(table, {}).items():
             wanted = [name for name in self._in_use(lookup) if name not in rows.columns]
             if wanted and lookup != table:
@@ -116,22 +117,67 @@ class Context:
             rows = self._on_calendar(rows)
         return rows.groupBy(*keys).agg(*aggregates)
 
+    @property
+    def counts_days_often(self) -> bool:
+        """Whether a day can count in many cells. Each cell is then an unbroken range of days."""
+        return any(isinstance(period, ToDate | Trailing) for period in self.periods)
+
+    def count_distinct_in_ranges(self, table: str, member: str, name: str) -> DataFrame:
+        """The distinct values of ``member`` in cells that are ranges of days, as column ``name``.
+
+        A member counts on its first day in a range, which is the one whose previous day lies
+        before the range. So only counts per pair of days meet the calendar, never the facts.
+        """
+        rows, keys = self.rows(table), self.keys(table)
+        groups = [key for key in keys if key in rows.columns]
+        previous = F.lag(FACT_DATE).over(Window.partitionBy(*groups, "member").orderBy(FACT_DATE))
+        returns = (
+            rows.select(*groups, FACT_DATE, F.expr(member).alias("member"))
+            .dropna(subset=[FACT_DATE, "member"])
+            .distinct()
+            .withColumn("previous", previous)
+            .groupBy(*groups, FACT_DATE, "previous")
+            .count()
+        )
+        days = self._days()
+        cell = Window.partitionBy(*self.keys_in(days))
+        ranges = F.broadcast(days.withColumn("first", F.min(FACT_DATE).over(cell)))
+        firsts = returns.join(ranges, FACT_DATE).where("previous IS NULL OR previous < first")
+        return firsts.groupBy(*keys).agg(F.sum("count").alias(name))
+
+    def _with_keys(self, table: str) -> DataFrame:
+        """A table with the keys that this context needs and that it has only through a partner."""
+        rows = self.warehouse.table(table)
+        if table not in KEYS_FROM:
+            return rows
+        needed = {key for lookup, key in LINKS[table].items() if self._in_use(lookup)}
+        if self.periods or self._in_use(CALENDAR):
+            needed.add(FACT_DATE)
+        if missing := sorted(needed.difference(rows.columns)):
+            key = LINKS[table][KEYS_FROM[table]]
+            partner = self.warehouse.table(KEYS_FROM[table]).select(key, *missing)
+            return join_lookup(rows, partner, key, "left")
+        return rows
+
     def _in_use(self, table: str) -> list[str]:
         """The table's attributes that this context groups or filters by."""
         used = dict.fromkeys([*self.by, *(attribute for attribute, _ in self.filters)])
         return [attribute for attribute in used if owner(attribute) == table]
 
-    def _on_calendar(self, rows: DataFrame) -> DataFrame:
-        """Put rows into their calendar cells. Undated rows stay only if no dates are selected."""
+    def _days(self) -> DataFrame:
+        """The days of each cell. Their number depends on the calendar and period, not the facts."""
         calendar = self.warehouse.table(CALENDAR)
         days = self.apply_filters(calendar).select(
             *self.keys_in(calendar), F.col("date_key").alias(FACT_DATE)
         )
         for period in self.periods:
             days = period.apply(days)
+        return days
+
+    def _on_calendar(self, rows: DataFrame) -> DataFrame:
+        """Put rows into their calendar cells. Undated rows stay only if no dates are selected."""
         selects_dates = self.periods or any(owner(name) == CALENDAR for name, _ in self.filters)
-        # The size of ``days`` depends on the calendar and the period only, not on the facts.
-        return rows.join(F.broadcast(days), FACT_DATE, "inner" if selects_dates else "left")
+        return rows.join(F.broadcast(self._days()), FACT_DATE, "inner" if selects_dates else "left")
 
 
 def _attribute(name: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.measures.context import Context
+from tillhouse.measures.star import DATED_TABLES
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_null_safe
 
@@ -20,6 +21,7 @@ class Aggregate:
     sql: str
     additive: bool = False
     if_empty: str = "NULL"
+    counts_distinct: str | None = None
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ def count(table: str, where: str | None = None) -> Aggregate:
 
 
 def distinct_count(table: str, column: str) -> Aggregate:
-    return Aggregate(table, f"count(DISTINCT {column})", if_empty="0")
+    return Aggregate(table, f"count(DISTINCT {column})", if_empty="0", counts_distinct=column)
 
 
 def formula(sql: str, *inputs: Measure) -> Measure:
@@ -90,6 +92,16 @@ def as_sql(measure: Measure) -> str:
     raise ValueError("This measure takes more than one aggregation; use evaluate for it.")
 
 
+def tables_of(measure: Measure) -> set[str]:
+    """The tables whose rows the measure is computed from."""
+    match measure:
+        case Formula(inputs=inputs):
+            return set().union(*map(tables_of, inputs))
+        case InContext(inner):
+            return tables_of(inner)
+    return {measure.table}
+
+
 def compute(context: Context, **measures: Measure) -> DataFrame:
     """The measures for each group of the context. Those on the same rows share one scan."""
     columns: dict[tuple[Measure, Context], str] = {}
@@ -110,6 +122,9 @@ def compute(context: Context, **measures: Measure) -> DataFrame:
     for (measure, within), column in columns.items():
         if isinstance(measure, Computed):
             frames.append(measure.frame(within).withColumnRenamed("value", column))
+        elif measure.counts_distinct and within.counts_days_often and measure.table in DATED_TABLES:
+            member = measure.counts_distinct
+            frames.append(within.count_distinct_in_ranges(measure.table, member, column))
         else:
             scans[within, measure.table, measure.additive][column] = measure.sql
     for (within, table, additive), values in scans.items():

@@ -56,8 +56,8 @@ class MonthsEarlier:
 
     def apply(self, days: DataFrame) -> DataFrame:
         day = F.col(FACT_DATE)
-        day_before = F.lag(day).over(Window.partitionBy(*_cell(days)).orderBy(day))
-        ends_month = (day == F.last_day(day)) & (F.datediff(day, day_before) == 1)
+        neighbours = Window.partitionBy(*_cell(days)).orderBy(F.unix_date(day)).rangeBetween(-1, 1)
+        ends_month = (day == F.last_day(day)) & (F.count("*").over(neighbours) > 1)
         earlier = F.add_months(day, -self.months)
         last = F.when(ends_month, F.last_day(earlier)).otherwise(earlier)
         return _span(days, earlier, last).distinct()

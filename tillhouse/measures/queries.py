@@ -35,12 +35,13 @@ def measure_in_context(
     by: Iterable[str] = ("fiscal_period", "value_segment"),
     where: Mapping[str, object] | None = DELIVERED_IN_2018,
     period: Period | None = None,
+    growth_over: Period | None = None,
     **settings,
 ) -> DataFrame:
     """Any measures in any context; by default, 2018's delivered sales by quarter and segment."""
     warehouse = Warehouse(spark, data_dir, **settings)
     warehouse.keep("fact_orders")
-    return evaluate(warehouse, measures, by, where, period)
+    return evaluate(warehouse, measures, by, where, period, growth_over)
 
 
 def monthly_time_measures(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -2,7 +2,7 @@
 
 CALENDAR = "dim_time"
 # The tables whose rows have a date, and the column that holds it.
-DATED_TABLES = ("fact_orders", "fact_order_items")
+DATED_TABLES = ("fact_orders", "fact_order_items", "delivery_risk")
 FACT_DATE = "order_date_key"
 
 
@@ -53,10 +53,11 @@ _OF_SELLER = dict.fromkeys(("dim_sellers", "seller_segments"), "seller_id")
 LINKS = {
     **dict.fromkeys(_OF_CUSTOMER, _OF_CUSTOMER),
     **dict.fromkeys(_OF_SELLER, _OF_SELLER),
-    "delivery_risk": _OF_ORDER,
-    "fact_orders": {**_OF_CUSTOMER, **_OF_ORDER},
+    **dict.fromkeys(_OF_ORDER, {**_OF_CUSTOMER, **_OF_ORDER}),
     "fact_order_items": {**_OF_CUSTOMER, **_OF_ORDER, **_OF_SELLER, "dim_products": "product_key"},
 }
+# For a table that lacks the keys to its date or to some of those partners, the partner with them.
+KEYS_FROM = {"delivery_risk": "fact_orders"}
 
 
 def owner(attribute: str) -> str:
