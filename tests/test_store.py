@@ -46,14 +46,46 @@ def test_a_table_can_be_overwritten_from_itself(store, rows):
 
 def test_the_latest_upsert_wins_also_across_a_rewrite(store, rows, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PENDING_WRITES", 2)
+    monkeypatch.setattr(store_module, "MAX_PENDING_SHARE", 100)
     expected = {}
     for change in [{"a": 1, None: 1, "": 1}, {None: 2, "b": 2}, {None: 3}, {"a": 4}]:
         store.upsert("t", rows(change), ["id"])
         expected |= change
         assert reopened(store) == expected
+        store.compact("t")
+        matching = store.read_matching("t", rows({None: 0, "z": 0}), ["id"])
+        assert reopened(store) == expected and rows_of(matching) == [(None, expected[None])]
     assert len(store.superseded_folders("t")) == 3
 
 
+def test_only_compaction_rewrites_a_table_and_only_once_enough_has_changed(spark, store, monkeypatch):
+    def numbers(count: int):
+        return spark.range(0, count, 1, 1).selectExpr("md5(string(id)) AS id", f"{count} AS value")
+
+    store.upsert("t", numbers(2000), ["id"])
+    store.upsert("t", numbers(1), ["id"])
+    assert not store.compact("t")
+    with monkeypatch.context() as patch:
+        patch.setattr(store_module, "MAX_PENDING_WRITES", 1)
+        store.upsert("t", numbers(1500), ["id"])
+    assert store.superseded_folders("t") == []
+    assert store.compact("t") and len(store.superseded_folders("t")) == 3
+
+
+def test_an_upsert_made_during_a_compaction_survives_it(store, rows, monkeypatch):
+    for change in ({"a": 1, "b": 1}, {"a": 2}):
+        store.upsert("t", rows(change), ["id"])
+    save = store._save
+
+    def save_after_another_writer(*arguments):
+        Store(store.spark, store.root).upsert("t", rows({"b": 3}), ["id"])
+        return save(*arguments)
+
+    monkeypatch.setattr(store, "_save", save_after_another_writer)
+    assert store.compact("t")
+    assert reopened(store) == {"a": 2, "b": 3}
+
+
 def test_a_log_keeps_every_entry_in_few_folders(store, rows, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PENDING_WRITES", 2)
     for number in range(4):

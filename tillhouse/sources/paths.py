@@ -25,6 +25,10 @@ class SharedPath:
         children = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(child.getPath().getName() for child in children)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def absolute(self) -> str:
         """The path from the root of its file system, without scheme and host."""
         return self._file_system.makeQualified(self._path).toUri().getPath()

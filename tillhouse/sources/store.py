@@ -6,8 +6,11 @@ put its ``_SUCCESS`` marker there::
 
     silver_orders/write=00000001-overwrite/
     silver_orders/write=00000002-upsert-order_id/
+    silver_orders/write=00000002-whole-1/
 
-A table is its latest overwrite plus the writes after it. Each table takes one writer at a time.
+A table is its latest overwrite or whole copy, plus the writes after it. Each table takes one
+writer at a time. A whole copy bears the number of the last write in it, so it can be made beside
+that writer.
 """
 
 import logging
@@ -26,8 +29,10 @@ from tillhouse.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
-# Upserts and log entries write only their own rows. After this many, a table is rewritten whole.
+# Upserts and log entries write only their own rows. Compacting a table pays after this many of
+# them, or once they come to this share of its bytes.
 MAX_PENDING_WRITES = 16
+MAX_PENDING_SHARE = 0.5
 
 
 class _Write(NamedTuple):
@@ -72,13 +77,20 @@ class Store:
                 raise FileNotFoundError(f"There is no table {name} in {self.root}")
             return literal_rows(self.spark, [], schema)
         columns = StructType.fromDDL(schema) if schema else self._schema(name, writes[-1])
-        first_upsert = next((write for write in writes if write.mode == "upsert"), None)
-        if first_upsert is None:
-            return self._scan(name, writes, columns).select(*columns.names)
-        cut, key = writes.index(first_upsert), first_upsert.key
-        changed = self._scan(name, writes[cut:], columns)
-        kept = join_null_safe(self._scan(name, writes[:cut], columns), changed, key, "anti")
-        return kept.unionByName(newest_per_key(changed, key, ["write"])).select(*columns.names)
+        return self._resolve(name, writes, columns)
+
+    def read_matching(self, name: str, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in these columns of the table's key.
+
+        Every write is filtered before versions are resolved. So if Spark knows ``wanted`` to be
+        small, only the matching rows are shuffled, however large the table and its upserts are.
+        """
+        writes = self._live_writes(name)
+        columns = self._schema(name, writes[-1])
+        rows = join_null_safe(self._scan(name, writes, columns), wanted.select(*on), on, "semi")
+        if upserts := [write for write in writes if write.mode == "upsert"]:
+            rows = newest_per_key(rows, upserts[0].key, ["write"])
+        return rows.select(*columns.names)
 
     def overwrite(self, name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table, and return the stored rows.
@@ -94,7 +106,8 @@ class Store:
 
     def add_to_log(self, name: str, rows: DataFrame) -> DataFrame:
         """``append`` for a small table that is written often, and so is tidied up now and then."""
-        self._rewrite_if_scattered(name)
+        if len(self._live_writes(name)) > MAX_PENDING_WRITES:
+            self.compact(name)
         return self.append(name, rows)
 
     def upsert(
@@ -102,24 +115,50 @@ class Store:
     ) -> DataFrame:
         """Insert or replace rows by their unique key, and return the stored copy of those rows.
 
-        Columns that the table lacks are appended to its schema; older rows have null there.
+        Columns that the table lacks are appended to its schema; older rows have null there. No
+        stored row is read or rewritten: that is left to ``compact``.
         """
         writes = self._live_writes(name)
         if not writes:
             return self.overwrite(name, rows, cluster_by)
-        self._rewrite_if_scattered(name, cluster_by)
         known_columns = literal_rows(self.spark, [], self._schema(name, writes[-1]).toDDL())
         return self._write(name, union_all([known_columns, rows]), "upsert", key, cluster_by)
 
+    def compact(self, name: str, cluster_by: Sequence[str] = ()) -> bool:
+        """Write a whole copy of the table if its later writes are many or large, and say if so.
+
+        This may run while another job, such as a stream, goes on writing to the table.
+        """
+        writes = self._live_writes(name)
+        if len(writes) < 2:
+            return False
+        folders = [SharedPath(self.spark, self._path(name, write)) for write in writes]
+        base, *pending = (folder.size() for folder in folders)
+        if len(writes) <= MAX_PENDING_WRITES and sum(pending) < MAX_PENDING_SHARE * base:
+            return False
+        last = writes[-1].number
+        attempt = sum(write.number == last for write in self._all_writes(name))
+        children = (child for folder in folders for child in folder.child_names())
+        partition_by = sorted({child.split("=")[0] for child in children if "=" in child})
+        rows = self._resolve(name, writes, self._schema(name, writes[-1]))
+        self._save(name, _Write(last, "whole", (str(attempt),)), rows, cluster_by, partition_by)
+        return True
+
     def superseded_folders(self, name: str) -> list[str]:
         """Folders of replaced or abandoned writes, which a retention job may remove."""
         live = self._live_writes(name)
         earlier = [write for write in self._all_writes(name) if live and write < live[-1]]
         return [self._path(name, write) for write in earlier if write not in live]
 
-    def _rewrite_if_scattered(self, name: str, cluster_by: Sequence[str] = ()) -> None:
-        if len(self._live_writes(name)) > MAX_PENDING_WRITES:
-            self.overwrite(name, self.read(name), cluster_by)
+    def _resolve(self, name: str, writes: Sequence[_Write], columns: StructType) -> DataFrame:
+        """The rows of these writes, with only the latest version of each upserted key."""
+        first_upsert = next((write for write in writes if write.mode == "upsert"), None)
+        if first_upsert is None:
+            return self._scan(name, writes, columns).select(*columns.names)
+        cut, key = writes.index(first_upsert), first_upsert.key
+        changed = self._scan(name, writes[cut:], columns)
+        kept = join_null_safe(self._scan(name, writes[:cut], columns), changed, key, "anti")
+        return kept.unionByName(newest_per_key(changed, key, ["write"])).select(*columns.names)
 
     def _write(
         self,
@@ -131,13 +170,23 @@ class Store:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         number = 1 + max((write.number for write in self._all_writes(name)), default=0)
-        path = self._path(name, _Write(number, mode, tuple(key)))
+        return self._save(name, _Write(number, mode, tuple(key)), rows, cluster_by, partition_by)
+
+    def _save(
+        self,
+        name: str,
+        write: _Write,
+        rows: DataFrame,
+        cluster_by: Sequence[str],
+        partition_by: Sequence[str],
+    ) -> DataFrame:
+        path = self._path(name, write)
         if cluster_by:
             rows = rows.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         started = time.monotonic()
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
-        log.info("Stored %s (%s) in %.1f s", name, mode, time.monotonic() - started)
+        log.info("Stored %s (%s) in %.1f s", name, write.mode, time.monotonic() - started)
         self._schemas[path] = rows.schema
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
@@ -149,13 +198,13 @@ class Store:
         return [_Write.of_folder(folder) for folder in folders if folder.startswith("write=")]
 
     def _live_writes(self, name: str) -> list[_Write]:
-        """The finished writes from the latest overwrite on, oldest first."""
+        """The finished writes from the latest overwrite or whole copy on, oldest first."""
         table = SharedPath(self.spark, f"{self.root}/{name}")
         live = []
         for write in reversed(self._all_writes(name)):
             if table.holds(f"{write.folder}/_SUCCESS"):
                 live.insert(0, write)
-                if write.mode == "overwrite":
+                if write.mode in ("overwrite", "whole"):
                     break
         return live
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.numbers import money, money_sum
-from tillhouse.operators.joins import join_lookup
 from tillhouse.silver.tables import order_items
 from tillhouse.sources.feeds import LOAD_ORDER
 from tillhouse.sources.scratch import materialized
@@ -40,7 +39,8 @@ def track_seller_totals(
         lines = order_items(batch).select(*_LINE_COLUMNS, F.lit(0).alias("was_current"))
         with materialized(lines) as offered:
             if store.exists(CURRENT_LINES):
-                with materialized(_contest(store.read(CURRENT_LINES), offered)) as versions:
+                touched = store.read_matching(CURRENT_LINES, offered, ["order_id"])
+                with materialized(_contest(touched, offered)) as versions:
                     _record(store, versions, batch_id)
             else:
                 _record(store, offered.withColumn("is_current", F.lit(1)), batch_id)
@@ -53,9 +53,8 @@ def seller_totals(store: Store) -> DataFrame:
     return store.read(SELLER_TOTALS, _TOTALS_SCHEMA).where("total_items_sold > 0").drop("batch_id")
 
 
-def _contest(current: DataFrame, offered: DataFrame) -> DataFrame:
+def _contest(touched: DataFrame, offered: DataFrame) -> DataFrame:
     """Stored and offered lines of the touched orders, with ``was_current`` and ``is_current``."""
-    touched = join_lookup(current, offered.select("order_id").distinct(), "order_id", "semi")
     versions = touched.withColumn("was_current", F.lit(1)).unionByName(offered)
     newest_first = Window.partitionBy(_LINE_KEY).orderBy(*map(F.desc, [*LOAD_ORDER, "was_current"]))
     return versions.withColumn("is_current", (F.row_number().over(newest_first) == 1).cast("int"))
@@ -63,6 +62,10 @@ def _contest(current: DataFrame, offered: DataFrame) -> DataFrame:
 
 def _record(store: Store, versions: DataFrame, batch_id: int) -> None:
     change = F.col("is_current") - F.col("was_current")
+    if store.exists(SELLER_TOTALS):
+        before = store.read_matching(SELLER_TOTALS, versions, ["seller_id"])
+    else:
+        before = store.read(SELLER_TOTALS, _TOTALS_SCHEMA)
     totals = (
         versions.dropna(subset="seller_id")
         .groupBy("seller_id", "order_id")
@@ -73,7 +76,7 @@ def _record(store: Store, versions: DataFrame, batch_id: int) -> None:
         )
         .groupBy("seller_id")
         .agg(*[F.sum(name).alias(name) for name in ("orders", "items", "revenue")])
-        .join(store.read(SELLER_TOTALS, _TOTALS_SCHEMA), "seller_id", "left")
+        .join(before, "seller_id", "left")
         .where(~F.col("batch_id").eqNullSafe(batch_id))
         .select(
             "seller_id",
