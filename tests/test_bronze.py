@@ -5,13 +5,23 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.builders import FEBRUARY, JANUARY, MARCH, Stopped, StoppingStore, landed, raw
+from tests.builders import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    Stopped,
+    StoppingStore,
+    landed,
+    raw,
+    write_files,
+)
 from tests.compare import assert_same_rows, by_key, records_of, rows_of
 from tests.plain_load import documents_by_plain_python
 from tillhouse.bronze import ingest, queries
 from tillhouse.bronze.batches import assign_batches, export_batches
 from tillhouse.bronze.drift import DRIFT_LOG, log_drift
 from tillhouse.bronze.files import describe_files
+from tillhouse.sources import records as records_module
 from tillhouse.sources.feeds import FEEDS, LOAD_ORDER
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.landing import read_landing_folder
@@ -83,6 +93,61 @@ def test_a_stopped_load_resumes_from_what_bronze_holds(spark, store, table, afte
     assert by_key(store.read(DRIFT_LOG), "source_file", "drift_type") == {PAYMENTS: "BASELINE"}
 
 
+def test_the_report_shows_what_a_stopped_load_stored_without_logging(spark, store):
+    lines = landed(spark, FILES)
+    ingest.load_files(lines, store, JANUARY, records_per_file=1)
+    with pytest.raises(Stopped):
+        stopping = StoppingStore(store, ingest.LINEAGE_LOG, 1)
+        ingest.load_files(lines, stopping, JANUARY, ["payments"], records_per_file=1)
+    report = ingest.load_report(store)
+    assert by_key(report, *report.columns) == {
+        PAYMENTS: ("bronze_payments", 2, "IN_PROGRESS", None, None, 1, 2, 1),
+        BROKEN: ("bronze_payments", 2, "IN_PROGRESS", None, None, 0, 0, 1),
+        SELLERS: ("bronze_sellers", 1, "SUCCESS", 1, None, 1, 1, 0),
+    }
+
+
+def test_a_file_that_grew_resumes_and_one_that_was_rewritten_fails(spark, store):
+    versions = {
+        "grown": ["o1,a,1", "o2,a,1", "o3,a,1", "o4,a,1"],
+        "mended_ahead": ["o1,a,1", "o2,a,1", "o3,a,9"],
+        "replaced": ["o4,a,1", "o5,a,1", "o6,a,1"],
+        "shrunk": ["o1,a,1"],
+    }
+    later = {f"payments/payments_export_{name}": [HEADER, *own] for name, own in versions.items()}
+    first = dict.fromkeys(later, [HEADER, "o1,a,1", "o2,a,1", "o3,a,1"])
+    ingest.load_files(landed(spark, first), store, JANUARY, records_per_file=2)
+    lineage = ingest.load_files(landed(spark, later, FEBRUARY), store, FEBRUARY)
+    outcomes = by_key(lineage, "source_file", "status", "rows_total", "error_message")
+    assert [outcomes[path] for path in later] == [
+        ("SUCCESS", 4, None),
+        ("SUCCESS", 3, None),
+        *[("FAILED", 2, ingest.REWRITTEN)] * 2,
+    ]
+
+
+def test_portions_of_a_long_file_meet_exactly_across_its_blocks(spark, store):
+    lines = landed(spark, {PAYMENTS: [HEADER, *[f"o{row},a,1" for row in range(1, 5001)]]})
+    for portion in (1638, 1, None):
+        ingest.load_files(lines, store, JANUARY, records_per_file=portion)
+    loaded = ingest.as_raw_table(ingest.stored_documents(store), FEEDS["payments"])
+    assert by_key(loaded, "source_row", "order_id") == {row: f"o{row}" for row in range(1, 5001)}
+
+
+def test_a_huge_record_loads_whole_or_fails_its_file(spark, store, tmp_path, monkeypatch):
+    field = "\n".join(["x" * 2**20] * 17)
+    text = f'{HEADER}\no1,"{field}",1\no2,boleto,2\n'
+    folder = write_files(tmp_path / "first", {PAYMENTS: text})
+    ingest.load_files(read_landing_folder(spark, folder), store, JANUARY)
+
+    monkeypatch.setattr(records_module, "MAX_RECORD_BYTES", 2**20)
+    folder = write_files(tmp_path / "second", {BROKEN: text})
+    [refused] = records_of(ingest.load_files(read_landing_folder(spark, folder), store, FEBRUARY))
+    assert refused["status"] == "FAILED" and "record at line 2" in refused["error_message"]
+    loaded = ingest.as_raw_table(ingest.stored_documents(store), FEEDS["payments"])
+    assert by_key(loaded, "order_id", "payment_type") == {"o1": field, "o2": "boleto"}
+
+
 def test_drift_is_measured_against_the_last_load(spark, store):
     for number, (header, time) in enumerate([("a,b", JANUARY), ("b,a", FEBRUARY), ("a,c", MARCH)]):
         files = {f"orders/orders_export_{number}": [header, "1,2"]}

@@ -1,17 +1,18 @@
 """Streams give the result of one batch job, whatever the arrival order and wherever they stop."""
 
 import os
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import FEBRUARY, StoppingStore, arrow_table, landed, stamped, write_files
-from tests.compare import assert_same_frames, by_key, rows_of
+from tests.builders import FEBRUARY, StoppingStore, arrow_table, file_lines, stamped, write_files
+from tests.compare import assert_same_frames, assert_same_rows, by_key, records_of, rows_of
 from tillhouse.bronze.audit import summarize_files
 from tillhouse.bronze.ingest import LINEAGE_LOG, file_status, stored_documents
 from tillhouse.sources.inputs import stream_input
-from tillhouse.streaming.bronze import ingest_announced, ingest_folder
+from tillhouse.streaming.bronze import ingest_folder, ingest_line_files
 from tillhouse.streaming.sellers import CURRENT_LINES, seller_totals, track_seller_totals
 from tillhouse.streaming.silver import upsert_silver
 from tillhouse.streaming.usage import HOURLY_USAGE, STATE_PARTITIONS, meter_hourly_usage
@@ -77,11 +78,12 @@ def test_a_correction_moves_a_line_to_another_seller(spark, store, tmp_path):
 def test_late_statements_are_metered_once(store, odd_stream, odd_warehouse):
     statements = odd_stream("query_history")
     run_with_a_stop(lambda target: meter_hourly_usage(statements, target), store, HOURLY_USAGE, 1)
-    expected = odd_warehouse.table("query_history").toPandas()
-    hours = expected.groupby([expected.start_time.dt.floor("h"), "warehouse_name"], dropna=False)
-    metered = store.read(HOURLY_USAGE).toPandas()
-    assert sorted(metered.query_count) == sorted(hours.size())
-    assert sorted(metered.credits) == pytest.approx(sorted(hours.credits_used.sum()))
+    credits = defaultdict(list)
+    for one in records_of(odd_warehouse.table("query_history")):
+        hour = one["start_time"].replace(minute=0, second=0, microsecond=0)
+        credits[hour, one["warehouse_name"]].append(one["credits_used"] or 0.0)
+    metered = store.read(HOURLY_USAGE)[["hour_start", "warehouse_name", "query_count", "credits"]]
+    assert_same_rows(rows_of(metered), [(*key, len(own), sum(own)) for key, own in credits.items()])
 
 
 def test_the_meters_state_does_not_grow_with_the_cluster(spark, store, odd_stream, configure):
@@ -108,10 +110,16 @@ def test_files_load_once_as_they_appear_however_old(store, tmp_path):
     assert by_key(file_status(store), "source_file", "status")[refused] == "FAILED"
 
 
-def test_only_announced_files_load_and_each_once(spark, store, tmp_path):
-    announced, silent = "payments/payments_export_1.csv", "payments/payments_export_2.csv"
-    lines = landed(spark, dict.fromkeys((announced, silent), [HEADER, "o1,boleto,1"]))
-    inbox = write_files(tmp_path / "inbox", {"a.txt": announced, "b.txt": announced})
-    notices = spark.readStream.option("maxFilesPerTrigger", 1).text(inbox).toDF("source_file")
-    ingest_announced(notices, lines, store).awaitTermination()
-    assert rows_of(stored_documents(store).select("source_file", "source_row")) == [(announced, 1)]
+def test_files_of_lines_load_once_and_a_fixed_number_per_batch(store, tmp_path):
+    paths = [f"payments/payments_export_{number}.csv" for number in range(3)]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number, path in enumerate(paths):
+        lines = file_lines({path: [HEADER, "o1,boleto,1"]})
+        pq.write_table(arrow_table("landing_lines", lines), inbox / f"{number}.parquet")
+    run_with_a_stop(lambda target: ingest_line_files(target, str(inbox), 2), store, LINEAGE_LOG, 1)
+
+    loaded = stored_documents(store)
+    assert by_key(loaded, "source_file", "source_row") == dict.fromkeys(paths, 1)
+    per_batch = loaded.groupBy("ingestion_timestamp").count()
+    assert [files for _, files in sorted(rows_of(per_batch))] == [2, 1]

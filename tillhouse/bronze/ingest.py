@@ -5,8 +5,9 @@ lands in all of them or none. A load continues every file after the records that
 holds from it. Running it again, or after a stop at any point, therefore repeats nothing.
 """
 
+import time
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +19,22 @@ from tillhouse.functions.dates import moment
 from tillhouse.operators.ranking import newest_per_key
 from tillhouse.session import side_by_side
 from tillhouse.sources.feeds import FEEDS, LOAD_STAMPS, Feed
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store
 
 BRONZE = "bronze"
 LINEAGE_LOG = "file_lineage"
 VALIDATION_LOG = "load_validation"
 IN_PROGRESS = "IN_PROGRESS"
+REWRITTEN = "Records that were loaded from this file have changed; land it under a new name"
 
 _BRONZE_SCHEMA = (
     "table_name string, raw_data map<string,string>, ingestion_timestamp timestamp_ntz, "
     "source_file string, source_row bigint, file_timestamp timestamp_ntz, checksum string"
 )
 _ATTEMPT_SCHEMA = (
-    "source_file string, status string, error_message string, started_at timestamp_ntz"
+    "source_file string, file_checksum string, status string, error_message string, "
+    "started_at timestamp_ntz"
 )
 
 
@@ -50,8 +54,33 @@ def finished_files(store: Store) -> DataFrame | None:
 def file_status(store: Store) -> DataFrame:
     """The latest lineage row of every file. One still IN_PROGRESS marks a load that stopped."""
     log = store.read(LINEAGE_LOG).withColumn("has_ended", F.col("status") != IN_PROGRESS)
-    progress = ["started_at", "rows_total", "has_ended", "rows_loaded"]
-    return newest_per_key(log, ["source_file"], progress).drop("has_ended")
+    latest = newest_per_key(log, ["source_file"], ["attempt", "started_at", "has_ended"])
+    return latest.drop("has_ended")
+
+
+def load_report(store: Store) -> DataFrame:
+    """Each file's latest attempt, with what the log and what Bronze itself say has been loaded.
+
+    ``rows_logged`` falls short of ``rows_total`` where a load stopped after storing its records.
+    """
+    logged = store.read(LINEAGE_LOG).groupBy("source_file").agg(F.sum("rows_loaded").alias("sum"))
+    held = F.zeroifnull("count")
+    return (
+        file_status(store)
+        .join(logged, "source_file")
+        .join(stored_documents(store).groupBy("source_file").count(), "source_file", "left")
+        .select(
+            "source_file",
+            "target_table",
+            F.col("attempt").alias("attempts"),
+            "status",
+            "rows_loaded",
+            F.when(F.col("status") == "FAILED", F.col("error_message")).alias("error_message"),
+            F.zeroifnull("sum").alias("rows_logged"),
+            held.alias("rows_total"),
+            F.greatest(F.col("file_records") - held, F.lit(0)).alias("rows_remaining"),
+        )
+    )
 
 
 def as_raw_table(documents: DataFrame, feed: Feed) -> DataFrame:
@@ -71,65 +100,110 @@ def load_files(
 ) -> DataFrame:
     """Load the files of the given feeds, and return this load's lineage, one row per file.
 
-    With ``records_per_file``, a longer file is left PARTIAL for later loads. A file whose header
-    lacks a required column is FAILED and stops no other. Each attempt is logged as IN_PROGRESS
-    before anything is stored, and again with its outcome; header changes and a validation of the
-    stored rows go to logs of their own.
+    With ``records_per_file``, a longer file is left PARTIAL for later loads. A file is FAILED, and
+    stops no other, if its header lacks a required column, a record is too large, or it no longer
+    holds the records that were loaded from it. Each attempt is logged as IN_PROGRESS before
+    anything is stored, and again with its outcome; header changes and a validation of the stored
+    rows go to logs of their own.
     """
-    attempts = store.add_to_log(LINEAGE_LOG, _attempts(lines, feeds, store, loaded_at))
-    documents = read_documents(lines, _portions(attempts, records_per_file)).withColumn(
-        "ingestion_timestamp", moment(loaded_at)
-    )
-    stored, _ = side_by_side(
-        store.spark,
-        lambda: store.append(BRONZE, documents, partition_by=["table_name"]),
-        lambda: log_drift(attempts.where("is_new_file"), store, loaded_at),
-    )
+    started = time.monotonic()
+    attempts, stored = store_records(lines, store, loaded_at, feeds, records_per_file)
+    ended_at = loaded_at + timedelta(seconds=time.monotonic() - started)
     lineage, _ = side_by_side(
         store.spark,
-        lambda: store.add_to_log(LINEAGE_LOG, _outcomes(attempts, stored)),
+        lambda: store.add_to_log(LINEAGE_LOG, _outcomes(attempts, stored, ended_at)),
         lambda: store.add_to_log(VALIDATION_LOG, validate_documents(stored)),
     )
     return lineage
 
 
+def store_records(
+    lines: DataFrame,
+    store: Store,
+    loaded_at: datetime,
+    feeds: Iterable[str],
+    records_per_file: int | None,
+) -> tuple[DataFrame, DataFrame]:
+    """The first half of ``load_files``: log the attempts, store their records, and return both."""
+    attempts = store.add_to_log(LINEAGE_LOG, _attempts(lines, feeds, store, loaded_at))
+
+    def append() -> DataFrame:
+        with read_documents(lines, _portions(attempts, records_per_file)) as documents:
+            stamped = documents.withColumn("ingestion_timestamp", moment(loaded_at))
+            return store.append(BRONZE, stamped, partition_by=["table_name"])
+
+    stored, _ = side_by_side(
+        store.spark, append, lambda: log_drift(attempts.where("is_new_file"), store, loaded_at)
+    )
+    return attempts, stored
+
+
 def _attempts(
     lines: DataFrame, feeds: Iterable[str], store: Store, loaded_at: datetime
 ) -> DataFrame:
     """The IN_PROGRESS lineage rows, with what Bronze holds of each file in ``rows_total``."""
-    earlier = store.read(LINEAGE_LOG, _ATTEMPT_SCHEMA)
-    held = stored_documents(store)
-    if store.exists(LINEAGE_LOG):
-        # No record predates the first sound attempt at its file, so older loads need not be read.
-        paths = lines.select("source_file").distinct()
-        sound = earlier.where(F.col("error_message").isNull()).join(paths, "source_file", "semi")
-        since = sound.agg(F.min("started_at")).first()[0]
-        held = held.where(F.col("ingestion_timestamp") >= moment(since)) if since else held.limit(0)
-    progress = held.groupBy("source_file").agg(F.max("source_row").alias("rows_total"))
-    finished = (
-        earlier.where(F.col("status") != IN_PROGRESS)
-        .select("source_file", F.lit(False).alias("is_new_file"))
-        .distinct()
+    is_sound = F.col("error_message").isNull()
+    earlier = (
+        store.read(LINEAGE_LOG, _ATTEMPT_SCHEMA)
+        .groupBy("source_file")
+        .agg(
+            F.count_if(F.col("status") == IN_PROGRESS).alias("begun"),
+            F.count_if(F.col("status") != IN_PROGRESS).alias("ended"),
+            F.min(F.when(is_sound, F.col("started_at"))).alias("since"),
+            F.collect_set(F.when(is_sound, F.col("file_checksum"))).alias("versions"),
+        )
     )
+    files = describe_files(lines, feeds).join(earlier, "source_file", "left")
     no_row = F.lit(None).cast("bigint")
+    if store.exists(LINEAGE_LOG):
+        files = _with_progress(materialize(files), lines, stored_documents(store))
+    else:
+        files = files.withColumn("rows_total", no_row)
+    return files.withColumns(
+        {
+            "attempt": F.zeroifnull("begun") + 1,
+            "is_new_file": F.zeroifnull("ended") == 0,
+            "rows_total": F.zeroifnull("rows_total"),
+            "rows_loaded": no_row,
+            "first_row": no_row,
+            "last_row": no_row,
+            "status": F.lit(IN_PROGRESS),
+            "started_at": moment(loaded_at),
+            "ended_at": F.lit(None).cast("timestamp_ntz"),
+        }
+    ).drop(*earlier.columns[1:])
+
+
+def _with_progress(files: DataFrame, lines: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Add the ``rows_total`` that Bronze holds of each file, and fail those that were rewritten."""
+    has_changed = F.size(F.array_remove("versions", F.col("file_checksum"))) > 0
+    since, any_changed = files.agg(F.min("since"), F.bool_or(has_changed)).first()
+    # No record predates the first sound attempt at its file, so older loads need not be read.
+    held = bronze.where(F.col("ingestion_timestamp") >= moment(since)) if since else bronze.limit(0)
+    progress = held.groupBy("source_file").agg(F.max("source_row").alias("rows_total"))
+    files = files.join(progress, "source_file", "left")
+    if not any_changed:
+        return files
+    rewritten = _rewritten(files.where(has_changed & (F.col("rows_total") > 0)), lines, held)
     return (
-        describe_files(lines, feeds)
-        .join(progress, "source_file", "left")
-        .join(finished, "source_file", "left")
-        .withColumns(
-            {
-                "is_new_file": F.col("is_new_file").isNull(),
-                "rows_total": F.zeroifnull("rows_total"),
-                "rows_loaded": F.lit(0).cast("bigint"),
-                "first_row": no_row,
-                "last_row": no_row,
-                "status": F.lit(IN_PROGRESS),
-                "started_at": moment(loaded_at),
-            }
-        )
+        files.join(rewritten.withColumn("reason", F.lit(REWRITTEN)), "source_file", "left")
+        .withColumn("error_message", F.coalesce("error_message", "reason"))
+        .drop("reason")
     )
 
 
+def _rewritten(changed: DataFrame, lines: DataFrame, held: DataFrame) -> DataFrame:
+    """Those changed files that did not merely grow: a loaded record is no longer in its place."""
+    loaded_part = materialize(
+        changed.withColumns({"first_row": F.lit(1), "last_row": F.col("rows_total")})
+    )
+    with read_documents(lines, loaded_part) as present:
+        lost = held.join(loaded_part, "source_file", "semi").join(
+            present, ["source_file", "source_row", "checksum"], "anti"
+        )
+        return materialize(lost.select("source_file").distinct())
+
+
 def _portions(attempts: DataFrame, records_per_file: int | None) -> DataFrame:
     """The sound files with records left, and the range of them that this load takes."""
     held, records = F.col("rows_total"), F.col("file_records")
@@ -139,7 +213,7 @@ def _portions(attempts: DataFrame, records_per_file: int | None) -> DataFrame:
     )
 
 
-def _outcomes(attempts: DataFrame, stored: DataFrame) -> DataFrame:
+def _outcomes(attempts: DataFrame, stored: DataFrame, ended_at: datetime) -> DataFrame:
     """The attempts, completed with what was really stored."""
     loaded = stored.groupBy("source_file").agg(
         F.count("*").alias("rows_loaded"),
@@ -158,5 +232,6 @@ def _outcomes(attempts: DataFrame, stored: DataFrame) -> DataFrame:
         .withColumns(
             {"rows_loaded": F.zeroifnull("rows_loaded"), "rows_total": rows_total, "status": status}
         )
+        .withColumn("ended_at", moment(ended_at))
         .select(*attempts.columns)
     )

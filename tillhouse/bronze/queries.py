@@ -28,7 +28,8 @@ def bronze_ingest(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     Records are kept as untyped documents, so that no change in a feed can break its load.
     """
     warehouse = Warehouse(spark, data_dir, **settings)
-    ingest.load_files(landing_lines(spark, data_dir), warehouse.store, warehouse.as_of)
+    pending = landing_lines(spark, data_dir, skip=ingest.finished_files(warehouse.store))
+    ingest.load_files(pending, warehouse.store, warehouse.as_of)
     return ingest.stored_documents(warehouse.store).select(
         "table_name",
         "source_file",

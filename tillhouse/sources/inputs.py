@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.feeds import FEEDS, Feed
 
 LOOKUP_TABLES = ("state_names", "category_translation")
+# A moved file keeps its time, and by default a stream passes over those a week behind the newest.
+ARRIVAL_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
 def _raw_schema(feed: Feed) -> str:
@@ -41,5 +43,5 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The rows of input table ``name`` as a stream of Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(**ARRIVAL_OPTIONS)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)

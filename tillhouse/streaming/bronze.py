@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.bronze.ingest import load_files
 from tillhouse.clock import utc_now
-from tillhouse.operators.joins import join_lookup
+from tillhouse.sources.inputs import stream_input
 from tillhouse.sources.landing import stream_landing_folder
 from tillhouse.sources.records import whole_records
 from tillhouse.sources.scratch import materialized
@@ -37,17 +37,18 @@ def ingest_folder(
     return start_stream(arrivals, store, "landing_folder", load, every)
 
 
-def ingest_announced(
-    notices: DataFrame,
-    lines: DataFrame,
+def ingest_line_files(
     store: Store,
+    folder: str,
+    files_per_batch: int = 1000,
     every: str | None = None,
     clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
-    """Load files from a table of their ``lines``, as a stream announces each ``source_file``."""
+    """Load exports that arrive as Parquet files shaped like ``landing_lines``, each one whole."""
 
-    def load(files: DataFrame, _: int) -> None:
-        with materialized(join_lookup(lines, files, "source_file", "semi")) as arrived:
-            load_files(arrived, store, clock())
+    def load(batch: DataFrame, _: int) -> None:
+        with materialized(batch) as lines:
+            load_files(lines, store, clock())
 
-    return start_stream(notices, store, "landing_notices", load, every)
+    arrivals = stream_input(store.spark, folder, "landing_lines", files_per_batch)
+    return start_stream(arrivals, store, "landing_lines", load, every)
