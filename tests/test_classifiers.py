@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import FEBRUARY, JANUARY
 from tests.compare import assert_same_rows, by_key, records_of, rows_of
 from tillhouse.ml import classifiers, queries
-from tillhouse.ml.binning import bin_edges
+from tillhouse.ml.outcome import ModelOutcome
 from tillhouse.ml.registry import MODELS, REGISTERED_MODELS, REGISTRY, run_history
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.holdout import mark_holdout
@@ -96,16 +96,22 @@ def test_too_few_orders_give_no_scores_and_one_class_no_error(sample_warehouse):
     assert rows_of(scores.select("delay_probability", "risk_tier")) == [(0, "LOW RISK")] * 50
 
 
-def test_bins_are_even_and_none_is_wasted_on_a_frequent_value(spark):
-    rows = spark.range(120).selectExpr(
-        "id - 60 AS even", "greatest(id, 100) AS mostly_100", "int(id = 7) AS rare", "5 AS constant"
+@pytest.mark.parametrize("max_training_rows", [1_000_000, 8000])
+def test_orders_that_look_alike_score_their_real_late_rate(spark, max_training_rows):
+    forest = replace(classifiers.DELAY_AT_PURCHASE, max_training_rows=max_training_rows)
+    constants = [f"1 AS {name}" for name in forest.features if name != "total_freight"]
+    orders = spark.range(40_000).selectExpr(
+        "string(id) AS order_id",
+        "id % 2 AS total_freight",
+        "int((id % 2 = 0) = (id div 2 % 5 = 0)) AS is_late",
+        *constants,
     )
-    assert bin_edges(rows, rows.columns, bins=4) == {
-        "even": [-60, -30, 0, 30],
-        "mostly_100": [100, 101, 102, 103],
-        "rare": [0, 1],
-        "constant": [5],
-    }
+    scores = classifiers.predict_delays(orders, forest).scores
+    groups = scores.groupBy(F.expr("order_id % 2"), F.expr("double(delay_probability)")).count()
+    assert sorted(rows_of(groups)) == [
+        (0, pytest.approx(0.2, abs=0.03), 20_000),
+        (1, pytest.approx(0.8, abs=0.03), 20_000),
+    ]
 
 
 def test_risk_tiers_include_their_upper_limit(spark):
@@ -130,3 +136,14 @@ def test_the_registry_keeps_earlier_runs_newest_first(spark, store, odd_warehous
         Warehouse(spark, odd_warehouse.data_dir, store, time).publish_models(["customer_segments"])
     assert rows_of(run_history(store).select("run_timestamp")) == [(FEBRUARY,), (JANUARY,)]
     assert set(rows_of(store.read("customer_segments").select("scored_at"))) == {(FEBRUARY,)}
+
+
+def test_a_second_registry_run_returns_only_its_own_rows(spark, store, odd_warehouse, monkeypatch):
+    for table in REGISTERED_MODELS:
+        instant = replace(MODELS[table], run=lambda rows: ModelOutcome.measured(rows, 0.5, 1, "{}"))
+        monkeypatch.setitem(MODELS, table, instant)
+        store.overwrite(instant.features, odd_warehouse.table(instant.features))
+    store.overwrite("fact_orders", odd_warehouse.table("fact_orders"))
+    for _ in range(2):
+        assert queries.model_registry(spark, odd_warehouse.data_dir, store=store).count() == 4
+    assert run_history(store).count() == 8

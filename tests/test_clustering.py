@@ -6,8 +6,9 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from tests.builders import APRIL, FEBRUARY, JANUARY, MARCH, stamped, write_inputs
 from tests.compare import assert_same_frames, by_key, records_of, rows_of
-from tillhouse.ml import segments
+from tillhouse.ml import queries, segments
 from tillhouse.ml.clustering import FeatureSpace, best_by_silhouette
 from tillhouse.ml.registry import CLV_VERSIONS, MODELS, REGISTRY
 from tillhouse.operators.frames import literal_rows
@@ -136,3 +137,79 @@ def test_a_cluster_takes_the_first_label_whose_rule_it_meets(spark, means, label
     sellers = literal_rows(spark, rows, f"seller_id string, {columns}")
     scores = segments.segment_sellers(sellers).scores
     assert by_key(scores, "seller_id", "segment_label") == dict.fromkeys("abcde", label)
+
+
+# Mean order value, instalments, freight share, review score and days late, at each rule's limits.
+BEHAVIOR_LIMITS = {
+    (200, 2, 0.1, 4, 99): "Premium Cash Buyer",
+    (200, 2, 0.1, 3.99, 0): "Average Buyer",
+    (200, 3, 0.1, 4, 0): "Average Buyer",
+    (999, 3.01, 0.9, 4, 99): "Satisfied Credit Shopper",
+    (999, 9, 0.9, 2.49, 0): "Detractor / Poor Experience",
+    (200, 3, 0.1, 5, 10.01): "Detractor / Poor Experience",
+    (200, 1, 0.1, 2.5, 10): "Average Buyer",
+    (300.01, 4.01, 0.9, 3, 0): "High-Value Installment Buyer",
+    (300, 5, 0.1, 3, 0): "Average Buyer",
+    (400, 4, 0.25, 3, 0): "Average Buyer",
+    (50, 1, 0.251, 3.5, 0): "Remote / High-Freight Buyer",
+    (99.99, 1, 0.25, 3.5, 0): "Convenience Budget Buyer",
+    (100, 1, 0.1, 3.5, 0): "Average Buyer",
+    (50, 1, 0.1, 3.49, 0): "Average Buyer",
+}
+# Revenue, review score, days late, orders and cancellation rate, at each rule's limits.
+SELLER_LIMITS = {
+    (99_000, 4, 2, 5, 2.99): "Top-Tier Reliable Seller",
+    (900, 3.99, 2, 50, 0): "Average Seller",
+    (900, 4, 2.01, 50, 0): "Average Seller",
+    (900, 4, 2, 50, 3): "Average Seller",
+    (900, 1, 7.01, 100.1, 50): "High-Volume / Chronically Delayed",
+    (900, 3, 7, 101, 0): "Average Seller",
+    (900, 3, 8, 100, 0): "Average Seller",
+    (900, 2.49, 0, 5, 0): "High-Risk / Poor Quality",
+    (99_000, 5, 0, 5, 10.01): "High-Risk / Poor Quality",
+    (900, 2.5, 0, 10, 10): "Average Seller",
+    (50_000.01, 3.5, 0, 5, 0): "Established High-Revenue Seller",
+    (50_000, 3.5, 0, 9.9, 0): "Low-Activity Seller",
+    (99_000, 3.49, 0, 10, 0): "Average Seller",
+}
+
+
+@pytest.mark.parametrize(
+    "features, rules, limits",
+    [
+        (segments.BEHAVIOR_FEATURES, segments.BEHAVIOR_LABELS, BEHAVIOR_LIMITS),
+        (segments.SELLER_FEATURES, segments.SELLER_LABELS, SELLER_LIMITS),
+    ],
+)
+def test_every_label_rule_holds_up_to_its_limits_and_no_further(spark, features, rules, limits):
+    means = literal_rows(spark, limits, ", ".join(f"{name} double" for name in features))
+    labelled = rows_of(means.withColumn("label", segments.first_match(rules)))
+    assert {row[:-1]: row[-1] for row in labelled} == limits
+    assert set(limits.values()) == set(rules)
+
+
+def test_each_model_version_sees_only_what_had_been_loaded(spark, store, tmp_path):
+    def orders(*days: int, loaded_at) -> list[dict]:
+        records = [
+            {
+                "order_id": f"o{day}",
+                "customer_id": f"c{day}",
+                "order_status": "delivered",
+                "order_purchase_timestamp": f"2017-12-{day}",
+            }
+            for day in days
+        ]
+        return stamped(*records, loaded_at=loaded_at)
+
+    loads = orders(10, loaded_at=JANUARY) + orders(11, loaded_at=FEBRUARY)
+    loads += orders(12, 20, 30, loaded_at=APRIL)
+    data_dir = write_inputs(tmp_path / "data", {"raw_orders": loads})
+    history = queries.clv_model_versions(
+        spark, data_dir, [JANUARY, FEBRUARY], store=store, as_of=MARCH
+    )
+    shown = ("created_at", "k", "n_customers", "feature_columns", "is_current")
+    assert by_key(history, "model_version", *shown) == {
+        "v20180201_000000": (FEBRUARY, 2, 2, list(segments.VALUE_FEATURES), False),
+        "v20180301_000000": (MARCH, 4, 5, list(segments.VALUE_FEATURES), True),
+    }
+    assert rows_of(store.read("customer_clv").select("model_version")) == [("v20180301_000000",)] * 5

@@ -4,12 +4,16 @@
 given, and the time ``as_of``.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.ml import classifiers, registry, segments
 from tillhouse.ml.metrics import confusion_matrix
 from tillhouse.operators.holdout import mark_holdout
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.silver.queries import BACKFILL_STEPS
 
 
 def rfm_features(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -128,7 +132,21 @@ def model_registry(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """
     warehouse = Warehouse(spark, data_dir, **settings)
     warehouse.keep("fact_orders")
-    warehouse.publish_models(registry.REGISTERED_MODELS)
-    runs = registry.run_history(warehouse.store)
-    latest = runs.where(runs["model_version"] == registry.model_version(warehouse.as_of))
-    return latest.drop("model_version", "run_timestamp", "notes")
+    runs = warehouse.publish_models(registry.REGISTERED_MODELS)
+    return runs.drop("model_version", "run_timestamp", "notes")
+
+
+def clv_model_versions(
+    spark: SparkSession, data_dir: str, earlier_runs: Sequence[datetime] = BACKFILL_STEPS, **settings
+) -> DataFrame:
+    """Train the value model as of each earlier time and as of now, and return all its versions.
+
+    An earlier run sees only what had been loaded by then. The history shows whether the segments
+    stay distinct as the customers grow in number.
+    """
+    now = Warehouse(spark, data_dir, **settings)
+    for time in earlier_runs:
+        then = Warehouse(spark, data_dir, now.store, time, loaded_through=time)
+        then.publish_models(["customer_clv"])
+    now.publish_models(["customer_clv"])
+    return registry.clv_versions(now.store)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import moment
 from tillhouse.ml import classifiers, segments
 from tillhouse.ml.outcome import ModelOutcome
+from tillhouse.operators.ranking import newest_per_key
 from tillhouse.sources.store import Store
 
 REGISTRY = "model_registry"
@@ -97,3 +98,19 @@ def log_entry(table: str, outcome: ModelOutcome, run_time: datetime) -> DataFram
 def run_history(store: Store) -> DataFrame:
     """Every registered run so far, newest first."""
     return store.read(REGISTRY).orderBy(F.desc("run_timestamp"), "model_name")
+
+
+def clv_versions(store: Store) -> DataFrame:
+    """Every stored version of the value model. One that was trained twice shows its larger run."""
+    runs = store.read(CLV_VERSIONS)
+    notes = F.from_json("notes", "k int, features array<string>")
+    newest = runs.agg(F.max("run_timestamp")).scalar()
+    return newest_per_key(runs, ["model_version"], ["run_timestamp", "records_scored"]).select(
+        "model_version",
+        F.col("run_timestamp").alias("created_at"),
+        notes["k"].alias("k"),
+        F.col("records_scored").alias("n_customers"),
+        notes["features"].alias("feature_columns"),
+        F.col("metric_value").alias("silhouette_score"),
+        (F.col("run_timestamp") == newest).alias("is_current"),
+    )

@@ -73,13 +73,13 @@ def segment_by_value(rfm: DataFrame, cluster_counts: Collection[int] = (4,)) ->
 def segment_by_behavior(behavior: DataFrame) -> ModelOutcome:
     """Cluster customers on ticket size, instalments, freight, reviews and delivery."""
     space = FeatureSpace(behavior, "customer_key", BEHAVIOR_FEATURES)
-    return _segment(space, range(2, 9), "cluster_id", _first_match(BEHAVIOR_LABELS), min_rows=10)
+    return _segment(space, range(2, 9), "cluster_id", first_match(BEHAVIOR_LABELS), min_rows=10)
 
 
 def segment_sellers(seller_risk: DataFrame) -> ModelOutcome:
     """Cluster sellers on revenue, reviews, delay, volume and cancellations."""
     space = FeatureSpace(seller_risk, "seller_id", SELLER_FEATURES)
-    return _segment(space, range(2, 7), "cluster_id", _first_match(SELLER_LABELS), min_rows=5)
+    return _segment(space, range(2, 7), "cluster_id", first_match(SELLER_LABELS), min_rows=5)
 
 
 def compare_cluster_counts(rfm: DataFrame, counts: Collection[int] = range(2, 11)) -> DataFrame:
@@ -97,7 +97,8 @@ def compare_cluster_counts(rfm: DataFrame, counts: Collection[int] = range(2, 11
     )
 
 
-def _first_match(rules: Mapping[str, str]) -> Column:
+def first_match(rules: Mapping[str, str]) -> Column:
+    """The first label whose SQL condition holds."""
     return F.coalesce(*[F.when(F.expr(condition), label) for label, condition in rules.items()])
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.bronze.ingest import BRONZE, as_raw_table, stored_documents
 from tillhouse.clock import DEFAULT_AS_OF
+from tillhouse.functions.dates import moment
 from tillhouse.ml.outcome import ModelOutcome
 from tillhouse.ml.registry import (
     CLV_VERSIONS,
@@ -19,7 +20,7 @@ from tillhouse.ml.registry import (
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.catalog import DERIVED_TABLES
 from tillhouse.session import concurrently
-from tillhouse.sources.feeds import FEEDS
+from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.inputs import INPUT_SCHEMAS, read_input
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store
@@ -33,6 +34,9 @@ class Warehouse:
     A derived table is only a plan, so Spark prunes whatever columns and joins a report does not
     need, all the way down to the raw scans. Model tables are the exception: asking for one trains
     the model. A raw table is the one in ``data_dir`` plus what has since been loaded into Bronze.
+
+    Without ``with_history``, raw tables hold only the latter. With ``loaded_through``, they end at
+    that load time, and everything is derived from them instead of being read from the store.
     """
 
     def __init__(
@@ -41,11 +45,15 @@ class Warehouse:
         data_dir: str,
         store: Store | None = None,
         as_of: datetime = DEFAULT_AS_OF,
+        with_history: bool = True,
+        loaded_through: datetime | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
         self._store = store
+        self._with_history = with_history
+        self._loaded_through = loaded_through
         self._tables: dict[str, DataFrame] = {}
         self._outcomes: dict[str, ModelOutcome] = {}
 
@@ -87,18 +95,22 @@ class Warehouse:
         if not self._is_stored(name):
             self._tables[name] = materialize(self.table(name).select(*columns))
 
-    def publish_models(self, names: Collection[str] = tuple(MODELS)) -> None:
-        """Train the models of these tables anew, overwrite the tables, and log the runs."""
+    def publish_models(self, names: Collection[str] = tuple(MODELS)) -> DataFrame:
+        """Train these tables' models anew, overwrite the tables, and log and return the runs."""
         self._outcomes.clear()
         self.publish_all(names)
         registered = [name for name in names if name in REGISTERED_MODELS]
         versioned = [name for name in names if name not in REGISTERED_MODELS]
+        entries = []
         for log, models in ((REGISTRY, registered), (CLV_VERSIONS, versioned)):
             if models:
-                self.store.add_to_log(log, self._log_entries(models))
+                entries.append(self.store.add_to_log(log, self._log_entries(models)))
                 self._tables.pop(log, None)
+        return union_all(entries)
 
     def _is_stored(self, name: str) -> bool:
+        if self._loaded_through and name != BRONZE:
+            return False
         return self._store is not None and self._store.exists(name)
 
     def _build(self, name: str) -> DataFrame:
@@ -113,9 +125,14 @@ class Warehouse:
         if name not in INPUT_SCHEMAS:
             raise KeyError(f"The warehouse has no table named {name}")
         rows = read_input(self.spark, self.data_dir, name)
-        if name in _FEED_OF_RAW_TABLE and self._is_stored(BRONZE):
-            loaded_since = as_raw_table(stored_documents(self.store), _FEED_OF_RAW_TABLE[name])
-            return rows.unionByName(loaded_since)
+        return self._raw(_FEED_OF_RAW_TABLE[name], rows) if name in _FEED_OF_RAW_TABLE else rows
+
+    def _raw(self, feed: Feed, history: DataFrame) -> DataFrame:
+        rows = history if self._with_history else history.limit(0)
+        if self._is_stored(BRONZE):
+            rows = rows.unionByName(as_raw_table(stored_documents(self.store), feed))
+        if self._loaded_through:
+            rows = rows.where(rows["ingestion_timestamp"] <= moment(self._loaded_through))
         return rows
 
     def _outcome(self, name: str) -> ModelOutcome:
