@@ -6,12 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import raw
+from tillhouse.bronze.files import describe_files, read_documents
+from tillhouse.measures.api import evaluate
+from tillhouse.measures.periods import YTD
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.jobs import JOBS
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.reports import queries as reports
 from tillhouse.silver import tables
 from tillhouse.silver.incremental import merge_batch
+from tillhouse.sources.inputs import read_input
 
 
 @pytest.fixture
@@ -70,12 +74,35 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, configure
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("large_upserts", [0, 2])
 def test_a_small_merge_filters_the_stored_table_before_any_shuffle(
-    spark, store, sample_warehouse, configure, plan_of, monkeypatch
+    spark, store, sample_warehouse, configure, plan_of, monkeypatch, large_upserts
 ):
-    store.overwrite("silver_order_items", sample_warehouse.table("silver_order_items"))
+    items = sample_warehouse.table("silver_order_items")
+    store.overwrite("silver_order_items", items)
+    for _ in range(large_upserts):
+        store.upsert("silver_order_items", items, ["order_id", "order_item_id"])
     configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     monkeypatch.setattr(store, "upsert", lambda _, changes, *__: plan_of(changes))
     batch = tables.order_items(raw(spark, "order_items", {"order_id": "o", "order_item_id": "1"}))
     plan = merge_batch(store, "silver_order_items", batch)
-    assert re.search(r"BroadcastHashJoin.*Semi.*\n.*Project.*\n.*Scan.*silver_order_items", plan)
+    assert re.search(r"BroadcastHashJoin.*Semi.*\n(.*Project.*\n)?.*Scan.*silver_order_items", plan)
+    assert len(re.findall("Scan.*silver_order_items", plan)) == 1
+
+
+def test_a_load_drops_the_lines_it_does_not_need_before_any_shuffle(spark, sample_dir, plan_of):
+    lines = read_input(spark, sample_dir, "landing_lines")
+    portions = describe_files(lines).withColumns({"first_row": F.lit(1), "last_row": F.lit(5)})
+    with read_documents(lines, portions) as documents:
+        _, before_shuffle = plan_of(documents).split("Exchange hashpartitioning")
+    assert re.search("BroadcastHashJoin.*Scan.*landing_lines", before_shuffle, re.DOTALL)
+
+
+def test_an_unfiltered_trend_reads_no_customers(spark, odd_dir, plan_of):
+    assert "raw_customers" not in plan_of(reports.dashboard_billed_trend(spark, odd_dir))
+
+
+def test_customers_are_counted_before_they_meet_the_days_of_a_year(odd_warehouse, plan_of):
+    plan = plan_of(evaluate(odd_warehouse, ["active_customers"], ["date_key"], period=YTD))
+    after_join, _ = plan.split("BroadcastHashJoin")
+    assert "customer_key" not in after_join and "member" not in after_join

@@ -1,12 +1,13 @@
 """The figures behind the sales dashboard, under its optional filters."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_label
 from tillhouse.functions.numbers import ratio
 from tillhouse.measures.api import summarize
 from tillhouse.operators.joins import join_lookup
@@ -15,6 +16,10 @@ from tillhouse.operators.ranking import top_rows
 from tillhouse.reports.lookups import with_category, with_customer
 
 NO_FILTER = "all"
+# The columns by which a page breaks orders down, and how many states and instalments it shows.
+PANELS = ("customer_state", "order_status", "payment_type", "avg_review_score", "max_installments")
+STATES_SHOWN = 10
+INSTALLMENTS_SHOWN = 12
 
 
 @dataclass(frozen=True)
@@ -26,19 +31,42 @@ class OrderFilter:
     statuses: Sequence[str] = ()
     states: Sequence[str] = ()
 
-    def select(self, fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
-        """The matching orders, with their customer's state and personal id."""
-        orders = with_customer(
-            fact_orders, dim_customers, "customer_state", "customer_unique_id", how="left"
-        )
+    def in_year(self, year: int) -> "OrderFilter":
+        """The same statuses and states, over the whole of one year."""
+        return replace(self, first_day=date(year, 1, 1), last_day=date(year, 12, 31))
+
+    def covers_day(self) -> Column:
+        day, covered = F.col("order_date_key"), F.lit(True)
         if self.first_day:
-            orders = orders.where(F.col("order_date_key") >= self.first_day)
+            covered &= day >= self.first_day
         if self.last_day:
-            orders = orders.where(F.col("order_date_key") <= self.last_day)
-        for column, wanted in (("order_status", self.statuses), ("customer_state", self.states)):
-            if wanted and NO_FILTER not in wanted:
-                orders = orders.where(F.col(column).isin(*wanted))
-        return orders
+            covered &= day <= self.last_day
+        return covered
+
+    def orders(self, fact_orders: DataFrame) -> DataFrame:
+        """The orders of the chosen days and statuses, wherever their customers live."""
+        return _among(fact_orders, "order_status", self.statuses).where(self.covers_day())
+
+    def customers(self, dim_customers: DataFrame) -> DataFrame:
+        return _among(dim_customers, "customer_state", self.states)
+
+    def select(
+        self, fact_orders: DataFrame, dim_customers: DataFrame, *attributes: str
+    ) -> DataFrame:
+        """The matching orders with these attributes of their customer, who is read only if need be."""
+        orders, by_state = self.orders(fact_orders), _narrows(self.states)
+        if not attributes and not by_state:
+            return orders
+        how = "inner" if by_state else "left"
+        return with_customer(orders, self.customers(dim_customers), *attributes, how=how)
+
+
+def _narrows(wanted: Sequence[str]) -> bool:
+    return bool(wanted) and NO_FILTER not in wanted
+
+
+def _among(rows: DataFrame, column: str, wanted: Sequence[str]) -> DataFrame:
+    return rows.where(F.col(column).isin(*wanted)) if _narrows(wanted) else rows
 
 
 def _filters_matching(column: str) -> Column:
@@ -110,6 +138,42 @@ def billed_trend(orders: DataFrame) -> DataFrame:
     )
 
 
+def page(
+    fact_orders: DataFrame, dim_customers: DataFrame, chosen: OrderFilter, trend_year: int
+) -> DataFrame:
+    """Orders and their value for each ``panel`` and ``bucket`` of the page, from one scan.
+
+    The panel ``month`` covers all of ``trend_year`` instead of the chosen days. Only the states
+    with the most revenue and the lowest numbers of instalments are shown.
+    """
+    in_range, in_year = chosen.covers_day(), chosen.in_year(trend_year).covers_day()
+    any_day = replace(chosen, first_day=None, last_day=None)
+    orders = any_day.select(fact_orders.where(in_range | in_year), dim_customers, "customer_state")
+    amounts = ["payment_value", "total_value"]
+    buckets = orders.select(
+        *amounts,
+        F.when(in_year, month_label("order_date_key")).alias("month"),
+        *[F.when(in_range, F.col(name).cast("string")).alias(name) for name in PANELS],
+    ).unpivot(amounts, None, "panel", "bucket")
+    totals = summarize(
+        buckets.dropna(subset="bucket"),
+        ["panel", "bucket"],
+        order_count="total_orders",
+        revenue="total_revenue",
+        item_value=F.sum("total_value"),
+        avg_order_value="average_order_value",
+    )
+    is_state = F.col("panel") == "customer_state"
+    merit = F.when(is_state, -F.col("revenue")).otherwise(F.col("bucket").try_cast("int"))
+    place = F.row_number().over(Window.partitionBy("panel").orderBy(merit, "bucket"))
+    is_shown = (
+        F.when(is_state, place <= STATES_SHOWN)
+        .when(F.col("panel") == "max_installments", place <= INSTALLMENTS_SHOWN)
+        .otherwise(True)
+    )
+    return totals.withColumn("is_shown", is_shown).where("is_shown").drop("is_shown")
+
+
 def top_categories(
     selected_orders: DataFrame,
     fact_order_items: DataFrame,

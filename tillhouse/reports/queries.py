@@ -4,12 +4,24 @@
 given, and the time ``as_of``.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import union_all
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.reports import customers, dashboard, operations, rankings, revenue, segments, trends
+from tillhouse.reports import (
+    customers,
+    dashboard,
+    operations,
+    rankings,
+    revenue,
+    risk,
+    segments,
+    trends,
+)
 from tillhouse.reports.adhoc import run_query
 from tillhouse.reports.dashboard import OrderFilter
 
@@ -21,6 +33,12 @@ DASHBOARD_FILTER = OrderFilter(
     statuses=("DELIVERED", "SHIPPED"),
     states=("VL", "QR", "TB"),
 )
+DASHBOARD_SELECTIONS = {
+    "closed": OrderFilter(date(2017, 7, 1), date(2018, 6, 30), statuses=("DELIVERED", "CANCELED")),
+    "regional": OrderFilter(date(2016, 10, 15), date(2018, 8, 31), states=("QR", "TB")),
+}
+ALL_ORDERS = OrderFilter()
+DELIVERED_ORDERS = OrderFilter(statuses=("DELIVERED",))
 LARGEST_DELIVERED_ORDERS = """
     SELECT order_id, order_date_key, payment_value, delivery_performance,
            customer_city, customer_state_name
@@ -136,11 +154,12 @@ def order_status_funnel(spark: SparkSession, data_dir: str, **settings) -> DataF
     return operations.status_funnel(warehouse.table("fact_orders"))
 
 
-def order_distributions(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Delivered orders by payment mix, instalments and review score."""
+def order_distributions(
+    spark: SparkSession, data_dir: str, chosen: OrderFilter = DELIVERED_ORDERS, **settings
+) -> DataFrame:
+    """Orders, by default the delivered ones, by payment mix, instalments and review score."""
     warehouse = Warehouse(spark, data_dir, **settings)
-    orders = warehouse.table("fact_orders")
-    return operations.distributions(orders.where("order_status = 'DELIVERED'"))
+    return operations.distributions(_selected(warehouse, chosen))
 
 
 def state_revenue_rank(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -152,10 +171,13 @@ def state_revenue_rank(spark: SparkSession, data_dir: str, **settings) -> DataFr
     return rankings.rank_states(*warehouse.tables("fact_orders", "dim_customers"))
 
 
-def top_states_by_revenue(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+def top_states_by_revenue(
+    spark: SparkSession, data_dir: str, chosen: OrderFilter = ALL_ORDERS, **settings
+) -> DataFrame:
     """The ten customer states that paid the most."""
     warehouse = Warehouse(spark, data_dir, **settings)
-    return rankings.top_states(*warehouse.tables("fact_orders", "dim_customers"))
+    orders, buyers = warehouse.tables("fact_orders", "dim_customers")
+    return rankings.top_states(chosen.orders(orders), chosen.customers(buyers))
 
 
 def top_states_by_order_value(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -309,6 +331,15 @@ def delivery_risk_overview(spark: SparkSession, data_dir: str, **settings) -> Da
     return segments.risk_overview(warehouse.table("delivery_risk"))
 
 
+def delivery_risk_breakdown(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Predicted and actual lateness by purchase month and state, with totals and the prior year.
+
+    This shows where risk is building up, and whether it did so in the same season before.
+    """
+    star = ("delivery_risk", "fact_orders", "dim_customers", "dim_time")
+    return risk.by_month_and_state(*Warehouse(spark, data_dir, **settings).tables(*star))
+
+
 def delay_probability_histogram(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Predicted delay probabilities in 40 bins.
 
@@ -347,8 +378,8 @@ def dashboard_kpis(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     return dashboard.kpis_for_every_filter(orders, buyers)
 
 
-def _selected(warehouse: Warehouse, chosen: OrderFilter) -> DataFrame:
-    return chosen.select(*warehouse.tables("fact_orders", "dim_customers"))
+def _selected(warehouse: Warehouse, chosen: OrderFilter, *attributes: str) -> DataFrame:
+    return chosen.select(*warehouse.tables("fact_orders", "dim_customers"), *attributes)
 
 
 def dashboard_cards(
@@ -356,7 +387,7 @@ def dashboard_cards(
 ) -> DataFrame:
     """Orders, revenue, people and review score under the dashboard's filters."""
     warehouse = Warehouse(spark, data_dir, **settings)
-    return dashboard.cards(_selected(warehouse, chosen))
+    return dashboard.cards(_selected(warehouse, chosen, "customer_unique_id"))
 
 
 def dashboard_monthly_trend(
@@ -364,16 +395,41 @@ def dashboard_monthly_trend(
 ) -> DataFrame:
     """The same figures month by month, without gaps."""
     warehouse = Warehouse(spark, data_dir, **settings)
-    return dashboard.monthly_trend(_selected(warehouse, chosen))
+    return dashboard.monthly_trend(_selected(warehouse, chosen, "customer_unique_id"))
 
 
 def dashboard_billed_trend(
-    spark: SparkSession, data_dir: str, year: int = REPORT_DATE.year, **settings
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_DATE.year,
+    chosen: OrderFilter = ALL_ORDERS,
+    **settings,
+) -> DataFrame:
+    """The value billed in each month of one year, which takes the place of any chosen days."""
+    warehouse = Warehouse(spark, data_dir, **settings)
+    return dashboard.billed_trend(_selected(warehouse, chosen.in_year(year)))
+
+
+def dashboard_page(
+    spark: SparkSession,
+    data_dir: str,
+    selections: Mapping[str, OrderFilter] = DASHBOARD_SELECTIONS,
+    year: int = REPORT_DATE.year,
+    **settings,
 ) -> DataFrame:
-    """The value billed in each month of one year."""
-    whole_year = OrderFilter(date(year, 1, 1), date(year, 12, 31))
+    """The year's trend, the state ranking and four distributions, for each named selection.
+
+    All panels of a selection come from the same scan, so they always agree with each other.
+    """
     warehouse = Warehouse(spark, data_dir, **settings)
-    return dashboard.billed_trend(_selected(warehouse, whole_year))
+    own_panels = [name for name in dashboard.PANELS if name != "customer_state"]
+    figures = ["order_date_key", "customer_key", "payment_value", "total_value"]
+    warehouse.keep("fact_orders", [*figures, *own_panels])
+    orders, buyers = warehouse.tables("fact_orders", "dim_customers")
+    return union_all(
+        dashboard.page(orders, buyers, chosen, year).select(F.lit(name).alias("selection"), "*")
+        for name, chosen in selections.items()
+    )
 
 
 def dashboard_top_categories(
