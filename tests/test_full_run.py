@@ -1,7 +1,9 @@
 """The whole job and the other commands, driven through the command line."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -9,12 +11,13 @@ from tests.builders import Stopped, StoppingStore, stamped, write_files, write_i
 from tests.compare import assert_matches_sql, assert_same_frames, by_key, rows_of
 from tests.odd_rows import odd_tables
 from tests.plain_load import documents_by_plain_python
-from tillhouse.bronze.ingest import LINEAGE_LOG
+from tillhouse.bronze.ingest import LINEAGE_LOG, load_report, stored_documents
 from tillhouse.cli import main
 from tillhouse.ml.registry import MODELS
 from tillhouse.plans.catalog import GOLD_TABLES, SILVER_TABLES
 from tillhouse.plans.expected_sql import expected_sql
 from tillhouse.plans.full_run import RUN_LOG, describe_tables, run_warehouse
+from tillhouse.plans.incremental_run import run_increment
 from tillhouse.reports.rankings import top_sellers
 from tillhouse.silver.history import customer_history
 from tillhouse.silver.queries import business_columns
@@ -99,6 +102,26 @@ def test_loading_in_portions_then_merging_and_snapshotting(store, data_dir, caps
     assert by_key(customer_history(store), "customer_id", "is_current") == {"c": True}
 
 
+def test_updates_take_only_what_is_new_and_survive_a_stop(store, data_dir, capsys):
+    landing, now = f"{data_dir}/landing", datetime(2018, 11, 1)
+    with pytest.raises(Stopped):
+        run_increment(StoppingStore(store, "fact_orders"), data_dir, landing, now)
+
+    correction = "order_id,order_item_id,product_id,seller_id,price,freight_value\nold,1,p,s,20,1\n"
+    write_files(Path(landing), {"order_items/order_items_export_0.csv": correction})
+    place = ["--landing", landing, "--data", data_dir, "--store", store.root]
+    assert main(["update", *place, "--as-of", now.isoformat()]) == 0
+
+    figures = by_key(describe_tables(store), "table_name", "row_count", "amount")
+    assert figures["silver_order_items"] == figures["fact_order_items"] == (2, 27)
+    assert re.search(r"bronze_order_items *\|3 ", capsys.readouterr().out)
+    assert by_key(load_report(store), "source_file", "attempts")[ITEMS] == 1
+
+    main(["compact", "bronze", "dim_time", "--store", store.root])
+    assert capsys.readouterr().out == "bronze compacted\ndim_time left as it is\n"
+    assert stored_documents(store).where("table_name = 'bronze_order_items'").count() == 3
+
+
 def test_reports_queries_and_measures_read_the_store(spark, odd_warehouse, empty_dir, tmp_path):
     def answer(*arguments: str):
         output = str(tmp_path / arguments[0])

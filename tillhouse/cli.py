@@ -9,12 +9,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse.bronze.ingest import file_status, finished_files, load_files
+from tillhouse.bronze.ingest import finished_files, load_files, load_report
 from tillhouse.clock import utc_now
 from tillhouse.gold.backup import export_gold, restore_gold
 from tillhouse.measures.api import evaluate
 from tillhouse.measures.periods import NAMED_PERIODS
+from tillhouse.ml.registry import clv_versions
+from tillhouse.plans.catalog import DERIVED_TABLES
 from tillhouse.plans.full_run import run_warehouse
+from tillhouse.plans.incremental_run import run_increment
 from tillhouse.plans.jobs import JOBS
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.reports.adhoc import run_query
@@ -28,6 +31,7 @@ from tillhouse.streaming.bronze import ingest_folder
 
 ROWS_SHOWN = 50
 _LINEAGE_SHOWN = ("source_file", "status", "rows_loaded", "rows_total", "error_message")
+_CONTEXT = ("--by", "--where", "--period", "--growth-over")
 
 _ARGUMENTS = {
     "--data": {"required": True, "help": "the folder of the input tables"},
@@ -42,6 +46,8 @@ _ARGUMENTS = {
     "--by": {"nargs": "+", "default": [], "metavar": "ATTRIBUTE"},
     "--where": {"nargs": "+", "default": [], "metavar": "ATTRIBUTE=VALUE"},
     "--period": {"choices": list(NAMED_PERIODS)},
+    "--growth-over": {"choices": list(NAMED_PERIODS), "help": "show the change since this period"},
+    "tables": {"nargs": "+"},
     "name": {"choices": list(JOBS), "metavar": "name"},
     "measures": {"nargs": "+"},
     "query": {},
@@ -67,6 +73,12 @@ def run(args: argparse.Namespace) -> int:
     return 1 if result.failed_checks else 0
 
 
+@_command("--landing", "--data", "--store", "--as-of")
+def update(args: argparse.Namespace) -> None:
+    """Load the newly landed files, merge them into Silver and refresh Gold."""
+    _deliver(run_increment(_store(args), args.data, args.landing, args.as_of))
+
+
 @_command("--landing", "--store", "--feed", "--records-per-file", "--as-of")
 def load(args: argparse.Namespace) -> None:
     """Load the unfinished files of some feeds, or of all, into Bronze."""
@@ -85,8 +97,22 @@ def watch(args: argparse.Namespace) -> None:
 @_command("--store", "--output")
 def files(args: argparse.Namespace) -> None:
     """Show how far each landed file has been loaded, failures first."""
-    latest = file_status(_store(args)).select(*_LINEAGE_SHOWN)
-    _deliver(latest.orderBy("status", "source_file"), args.output)
+    _deliver(load_report(_store(args)).orderBy("status", "source_file"), args.output)
+
+
+@_command("--store", "--output")
+def versions(args: argparse.Namespace) -> None:
+    """Show the stored versions of the lifetime value model."""
+    _deliver(clv_versions(_store(args)).orderBy("created_at"), args.output)
+
+
+@_command("tables", "--store")
+def compact(args: argparse.Namespace) -> None:
+    """Rewrite those of the tables that upserts have scattered. Their streams may keep running."""
+    store = _store(args)
+    for name in args.tables:
+        cluster_by = DERIVED_TABLES[name].cluster_by if name in DERIVED_TABLES else ()
+        print(name, "compacted" if store.compact(name, cluster_by) else "left as it is")
 
 
 @_command("--data", "--store")
@@ -121,15 +147,15 @@ def sql(args: argparse.Namespace) -> None:
     _deliver(run_query(_warehouse(args), args.query), args.output)
 
 
-@_command("measures", "--by", "--where", "--period", "--data", "--store", "--as-of", "--output")
+@_command("measures", *_CONTEXT, "--data", "--store", "--as-of", "--output")
 def measure(args: argparse.Namespace) -> None:
     """Evaluate named measures under a grouping, filters and a period."""
     wanted = defaultdict(list)
     for condition in args.where:
         attribute, _, value = condition.partition("=")
         wanted[attribute].append(value)
-    period = NAMED_PERIODS.get(args.period)
-    cells = evaluate(_warehouse(args), args.measures, args.by, wanted, period)
+    periods = NAMED_PERIODS.get(args.period), NAMED_PERIODS.get(args.growth_over)
+    cells = evaluate(_warehouse(args), args.measures, args.by, wanted, *periods)
     _deliver(cells.orderBy(*args.by) if args.by else cells, args.output)
 
 
