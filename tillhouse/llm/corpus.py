@@ -8,6 +8,8 @@ from tillhouse.operators.ranking import newest_per_key
 
 # The least that a row counts for in a sample, so that a bound on bytes also bounds the rows.
 _SAMPLED_ROW_BYTES = 64
+# A set of ids is broadcast as a bitmap of at most this many 64-bit cells, however large it is.
+_BITMAP_CELLS = 1 << 20
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> DataFrame:
@@ -22,6 +24,28 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") ->
     return newest_per_key(packed, [key], [value]).select("whole_row.*")
 
 
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be among ``ids``, and those whose surely is not.
+
+    Only the first need to take part in a join, which spares most texts a shuffle. A table of very
+    many ids fills the bitmap, and then all documents are of the first kind.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), 64 * _BITMAP_CELLS)
+    cell = F.shiftright(slot, 6).alias("cell")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    bitmap = ids.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
+    rows = docs.select(cell, bit.alias("bit"), F.struct("*").alias("doc"))
+    marked = rows.join(F.broadcast(bitmap), "cell", "left")
+    is_set = F.zeroifnull("bits").bitwiseAND(F.col("bit")) != 0
+    return marked.where(is_set).select("doc.*"), marked.where(~is_set).select("doc.*")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among ``ids``, with their columns in order."""
+    suspects, others = split_by_ids(docs, ids)
+    return others.union(suspects.join(ids, suspects["doc_id"] == ids["doc_id"], "anti"))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a document belongs to one of ``folds`` parts, by the CRC-32 of its id as text."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold

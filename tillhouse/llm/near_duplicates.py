@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from tillhouse.llm.arrays import binary_rows, bounds_of, flat_bytes, starts_run
 from tillhouse.llm.components import smallest_connected
-from tillhouse.llm.corpus import one_row_per_id
+from tillhouse.llm.corpus import one_row_per_id, split_by_ids, without_ids
 from tillhouse.llm.shingles import FREQUENT_CLASSES, PrefixScheme, TokenClass, shingle_sets
 from tillhouse.llm.tasks import (
     BATCH_BYTES,
@@ -99,7 +99,7 @@ def drop_near_duplicates(
     docs = one_row_per_id(docs)
     groups = group_near_duplicates(docs, shingle_words, threshold)
     copies = materialize(groups.where("doc_id != component_id").select("doc_id"))
-    return docs.join(copies, "doc_id", "anti").select(docs["*"])
+    return without_ids(docs, copies)
 
 
 def _classify(
@@ -230,9 +230,10 @@ def _candidate_pairs(pivots: DataFrame, members: DataFrame, threshold: Fraction)
 def _verified(
     pairs: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction
 ) -> DataFrame:
-    sides = pairs.withColumn("doc_id", F.explode(F.array("low", "high"))).join(texts, "doc_id")
+    sides = pairs.withColumn("doc_id", F.explode(F.array("low", "high")))
+    needed, _ = split_by_ids(texts, sides)
     compared = map_partitions(
-        sides.repartition("low", "high").sortWithinPartitions("low", "high"),
+        sides.join(needed, "doc_id").repartition("low", "high").sortWithinPartitions("low", "high"),
         partial(_compare, shingle_words),
         "low long, high long, overlap long, sizes long",
     )
