@@ -8,6 +8,7 @@ table passes through every stage. Rows without ``doc_id``, and repeats of one, g
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.corpus import without_ids
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.language import UNDETERMINED, identify_languages, learn_languages
 from tillhouse.llm.near_duplicates import drop_near_duplicates
@@ -55,7 +56,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that quote ten consecutive words of a benchmark item. Null texts stay."""
     report = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), window=10)
     leaks = materialize(report.where("contaminated").select("doc_id"))
-    return docs.join(leaks, "doc_id", "anti").select(docs["*"])
+    return without_ids(docs, leaks)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
