@@ -23,7 +23,8 @@ def earliest_stop(words: list[str], phrase: list[str], start: int, slop: int) ->
 
 
 def test_the_sample_documents_match_sql(spark, sample_dir):
-    tables = {name: queries.read_table(spark, sample_dir, name) for name in ("documents", "benchmark")}
+    names = ("documents", "benchmark")
+    tables = {name: queries.read_table(spark, sample_dir, name) for name in names}
     found = queries.benchmark_contamination(spark, sample_dir)
     assert found.where("contaminated").count() > 10
     assert_follows_from(found, BENCHMARK_CONTAMINATION_SQL, **tables)
@@ -48,9 +49,10 @@ def test_matches_in_many_segments_equal_a_scan_of_every_text(spark, slop):
 
 
 def test_overlapping_windows_hit_each_word_once_and_short_items_whole(spark):
-    items = [(10, "a b c d"), (9, "B, C d"), (9, "b c d"), (3, "twin"), (None, "x"), (4, None), (5, "")]
+    items = [(10, "a b c d"), (9, "B, C d"), (9, "b c d"), (3, "twin")]
+    benchmark = benchmark_of(spark, [*items, (None, "x"), (4, None), (5, "")])
     texts = [*odd_texts(), "z A-b c d z a b c", "a b z c d"]
-    report = find_contamination(with_odd_ids(documents(spark, texts)), benchmark_of(spark, items), 3)
+    report = find_contamination(with_odd_ids(documents(spark, texts)), benchmark, window=3)
     assert by_key(report.where("contaminated"), "doc_id", "n_words", "n_hit", "item_ids") == {
         4: (1, 1, []),
         6: (2, 1, [3]),
@@ -69,5 +71,6 @@ def test_slop_catches_a_quote_with_a_word_put_in(spark):
 def test_either_table_may_be_empty_or_without_words(spark):
     docs, benchmark = documents(spark, ["a"]), benchmark_of(spark, [(1, "a")])
     assert rows_of(find_contamination(docs, benchmark.limit(0))) == [(0, 1, 0, [], False)]
-    assert rows_of(find_contamination(documents(spark, [None]), benchmark)) == [(0, 0, 0, [], False)]
+    blank = documents(spark, [None])
+    assert rows_of(find_contamination(blank, benchmark)) == [(0, 0, 0, [], False)]
     assert rows_of(find_contamination(docs.limit(0), benchmark)) == []

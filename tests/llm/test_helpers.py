@@ -4,9 +4,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.compare import by_key, rows_of
+from tests.compare import assert_same_frames, by_key, rows_of
 from tests.llm.corpora import documents, labelled, table, words_of
-from tillhouse.llm.corpus import cutoff_for, labelled_sample, one_row_per_id
+from tillhouse.llm.corpus import (
+    cutoff_for,
+    labelled_sample,
+    one_row_per_id,
+    split_by_ids,
+    without_ids,
+)
 from tillhouse.llm.tasks import text_batches, workspace
 from tillhouse.llm.words import NOT_ALPHANUMERIC, WHITESPACE, split_words
 
@@ -14,7 +20,7 @@ PATTERNS = {WHITESPACE: r"[^ \t-\r]+", NOT_ALPHANUMERIC: r"[^\x00-\x2F\x3A-\x60\
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.none() | st.text("aZÉ1_ \t\x0b\x1c\0 ")), st.sampled_from(list(PATTERNS)))
+@given(st.lists(st.none() | st.text("aZÉ1_ \t\x0b\x1c\0\xa0")), st.sampled_from(list(PATTERNS)))
 def test_words_are_those_of_the_pattern_also_in_a_sliced_batch(texts, separators):
     words = split_words(pa.array(["cut off", *texts], pa.string())[1:], separators)
     spelt = words.vocabulary.take(words.ids).to_pylist()
@@ -23,7 +29,8 @@ def test_words_are_those_of_the_pattern_also_in_a_sliced_batch(texts, separators
 
 
 def test_batches_do_not_depend_on_how_rows_arrive():
-    rows = pa.table({"text": ["x" * size for size in np.random.default_rng(0).integers(0, 400, 99)]})
+    sizes = np.random.default_rng(0).integers(0, 400, 99)
+    rows = pa.table({"text": ["x" * size for size in sizes]})
     small, large = (
         [batch.num_rows for batch in text_batches(rows.to_batches(size), 1000)] for size in (3, 99)
     )
@@ -31,10 +38,18 @@ def test_batches_do_not_depend_on_how_rows_arrive():
 
 
 def test_a_repeated_id_keeps_its_greatest_text_and_a_null_id_goes(spark):
-    rows = table(spark, doc_id=pa.array([1, 1, 1, 2, None]), text=pa.array(["a", "b", None] + ["c"] * 2))
+    ids, texts = pa.array([1, 1, 1, 2, None]), pa.array(["a", "b", None, "c", "c"])
+    rows = table(spark, doc_id=ids, text=texts)
     assert by_key(one_row_per_id(rows), "doc_id", "text") == {1: "b", 2: "c"}
 
 
+def test_documents_are_dropped_exactly_also_when_the_bitmap_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.corpus._BITMAP_CELLS", 2)
+    docs, ids = documents(spark, ["text"] * 300), table(spark, doc_id=pa.array(range(100)))
+    assert 100 < split_by_ids(docs, ids)[0].count() < 300
+    assert_same_frames(without_ids(docs, ids), docs.where("doc_id >= 100"))
+
+
 def test_a_sample_fills_its_bound_with_whole_labelled_texts(spark):
     docs = documents(spark, ["x" * 100] * 400)
     labels = labelled(spark, "mark", dict.fromkeys(range(0, 400, 2), 1))

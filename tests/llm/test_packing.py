@@ -17,7 +17,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.packing import DEFAULT_TOKENIZER, SequenceLayout, pack_documents
 from tillhouse.llm.tokenizer import BatchTokenizer, batch_tokenizer
 
-TRICKY = [*" \n\t\x1c\x85  　aZ7é×ж漢😀.́", "  ", "'s", "'LL", "<|endoftext|>"]
+TRICKY = [*" \n\t\x1c\x85\xa0\u2003\u3000aZ7é×ж漢😀.\u0301", "  ", "'s", "'LL", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

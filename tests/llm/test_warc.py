@@ -53,7 +53,7 @@ def test_each_version_converts_with_ids_dates_types_and_digests(convert, tmp_pat
         arc_record(version, "http://example.org/empty", b"", kind="no-type"),
     ]
     info, page, lookup, empty = convert({"a.arc": b"".join(map(pack, parts))})
-    kinds = [(record["warc-type"], record["content-type"]) for record in (info, page, lookup, empty)]
+    kinds = [(one["warc-type"], one["content-type"]) for one in (info, page, lookup, empty)]
     assert kinds == [
         ("warcinfo", "text/plain"),
         ("response", "application/http; msgtype=response"),
@@ -107,7 +107,8 @@ def test_damage_is_recorded_and_loses_no_sound_record(spark, convert, tmp_path):
         "empty.arc": b"",
     }
     records = convert(files)
-    assert sorted((one["warc-type"], one["payload"], "warc-truncated" in one) for one in records) == [
+    found = [(one["warc-type"], one["payload"], "warc-truncated" in one) for one in records]
+    assert sorted(found) == [
         ("metadata", b"problem: broken compression", False),
         ("metadata", b"problem: unreadable header", False),
         ("response", b"wh", True),

@@ -55,7 +55,8 @@ WITH RECURSIVE texts AS (
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 2, 2)), lambda i: array_to_string(words[i:i + 3], ' '))) AS shingle
+        range(1, greatest(len(words) - 2, 2)),
+        lambda i: array_to_string(words[i:i + 3], ' '))) AS shingle
     FROM texts WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id

@@ -38,7 +38,7 @@ _FILTER_SHIFTS = (32, 38, 44)
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``weights`` has ``key``, ``weight`` and ``count``. ``unknown`` is a new word's log10 share."""
+    """``weights`` has ``key``, ``weight`` and ``count``. ``unknown`` is a new word's weight."""
 
     order: int
     weights: DataFrame

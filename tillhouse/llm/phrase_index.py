@@ -33,7 +33,7 @@ _NOWHERE = np.iinfo(np.int32).max
 
 
 def index_terms(text: Column | str) -> Column:
-    """A text's words as the index knows them: A to Z lowered, split at other ASCII than a-z, 0-9."""
+    """A text's words as the index knows them: A to Z lowered, split at all ASCII but a-z, 0-9."""
     lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
 
@@ -101,7 +101,7 @@ class _Segment:
         self._postings = np.append(postings, np.iinfo(np.int64).max)
 
     def matches(self, phrases: Words, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Phrase numbers with first and last positions, a bounded number of candidates at a time."""
+        """Phrase numbers with first and last positions, for a bounded group of candidates each."""
         terms = pc.index_in(phrases.vocabulary, self.terms).fill_null(-1).to_numpy()[phrases.ids]
         owners = owners_of(phrases.per_text)
         complete = phrases.per_text > 0

@@ -83,7 +83,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word quotes of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word quotes of benchmark items, and of which."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return find_contamination(docs, benchmark, window=10).select(

@@ -4,7 +4,6 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from functools import cache
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -12,7 +11,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,6 +28,7 @@ BATCH_BYTES = 4 << 20
 # What a row counts for besides its text, so that empty texts fill a batch too.
 _ROW_BYTES = 32
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_shipped_to: set[str] = set()
 
 
 @contextmanager
@@ -101,22 +100,19 @@ def text_function(
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in tasks, on executors where it is not installed."""
-    _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    # A package that runs from a zip file was handed to the executors by whoever submitted it.
+    if context.applicationId in _shipped_to or not package.is_dir():
         return
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as files:
         for module in package.rglob("*.py"):
             files.write(module, module.relative_to(package.parent))
-    spark = SparkSession.builder.getOrCreate()
-    path = f"{scratch_folder(spark)}/{package.name}-tasks.zip"
+    folder = scratch_folder(spark)
+    path = f"{folder}/{Path(folder).name}.zip"
     SharedPath(spark, path).write_bytes(archive.getvalue())
     context.addPyFile(path)
+    _shipped_to.add(context.applicationId)
 
 
 def _row_bytes(texts: pa.Array) -> np.ndarray:

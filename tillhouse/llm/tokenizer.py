@@ -74,7 +74,8 @@ class BatchTokenizer:
             plain = pc.and_not(plain, pc.match_substring(words, token))
         joined, byte_bounds = flat_bytes(words.filter(plain))
         plain_ids = self._fast.encode_to_numpy(joined.decode(), disallowed_special=())
-        plain_counts = np.diff(np.searchsorted(bounds_of(self._token_bytes[plain_ids]), byte_bounds))
+        token_bounds = bounds_of(self._token_bytes[plain_ids])
+        plain_counts = np.diff(np.searchsorted(token_bounds, byte_bounds))
         other_ids = [
             np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
             for word in words.filter(pc.invert(plain)).to_pylist()

@@ -46,7 +46,7 @@ class _Bags:
         return self._sums(per_bucket[self.buckets]) / self.sizes
 
     def spread(self, per_text: np.ndarray, buckets: int) -> np.ndarray:
-        """The transpose of ``means``: for each bucket, the texts' values times its share of each."""
+        """The transpose of ``means``: per bucket, the texts' values times its share of each."""
         per_use = np.repeat(per_text / self.sizes, self.words.per_text)
         per_word = np.bincount(self.words.ids, per_use, len(self.words.vocabulary))
         return np.bincount(self.buckets, per_word[self.owners], buckets)
