@@ -74,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each reads what the one before wrote as Parquet."""
+    """Apply all stages to the folder's documents. Each reads the Parquet of the one before."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, last = (stage for _, stage in STAGES)
     with workspace(spark) as keep:
