@@ -34,7 +34,7 @@ def test_only_a_query_without_its_own_limit_is_capped(odd_warehouse, sql, rows):
         "SELECT (SELECT REFLECT('java.util.UUID', 'randomUUID'))",
         "WITH ids AS (SELECT java_method('java.util.UUID', 'randomUUID')) SELECT * FROM ids",
         "SELECT IDENTIFIER('java_method')('java.lang.Math', 'abs', -1)",
-        "SELECT 1 WHERE '1' IN (SELECT IDENTIFIER('try_' || 'reflect')('java.lang.Math', 'abs', 1))",
+        "SELECT 1 WHERE 1 IN (SELECT IDENTIFIER('try_' || 'reflect')('java.lang.Math', 'abs', 1))",
         "SELECT (SELECT IDENTIFIER('reflect')('java.lang.Math', 'abs', 1)) FROM dim_time",
     ],
 )

@@ -212,4 +212,4 @@ def test_each_model_version_sees_only_what_had_been_loaded(spark, store, tmp_pat
         "v20180201_000000": (FEBRUARY, 2, 2, list(segments.VALUE_FEATURES), False),
         "v20180301_000000": (MARCH, 4, 5, list(segments.VALUE_FEATURES), True),
     }
-    assert rows_of(store.read("customer_clv").select("model_version")) == [("v20180301_000000",)] * 5
+    assert rows_of(store.read("customer_clv")[["model_version"]]) == [("v20180301_000000",)] * 5

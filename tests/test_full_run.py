@@ -102,7 +102,7 @@ def test_loading_in_portions_then_merging_and_snapshotting(store, data_dir, caps
     assert by_key(customer_history(store), "customer_id", "is_current") == {"c": True}
 
 
-def test_updates_take_only_what_is_new_and_survive_a_stop(store, data_dir, capsys):
+def test_updates_take_only_what_is_new_and_survive_a_stop(store, data_dir, capsys, monkeypatch):
     landing, now = f"{data_dir}/landing", datetime(2018, 11, 1)
     with pytest.raises(Stopped):
         run_increment(StoppingStore(store, "fact_orders"), data_dir, landing, now)
@@ -117,6 +117,7 @@ def test_updates_take_only_what_is_new_and_survive_a_stop(store, data_dir, capsy
     assert re.search(r"bronze_order_items *\|3 ", capsys.readouterr().out)
     assert by_key(load_report(store), "source_file", "attempts")[ITEMS] == 1
 
+    monkeypatch.setattr("tillhouse.sources.store.MAX_PENDING_WRITES", 1)
     main(["compact", "bronze", "dim_time", "--store", store.root])
     assert capsys.readouterr().out == "bronze compacted\ndim_time left as it is\n"
     assert stored_documents(store).where("table_name = 'bronze_order_items'").count() == 3

@@ -79,7 +79,8 @@ def test_every_panel_follows_the_filters(report):
     assert by_key(trend, "month_name", "item_value") == {"Mar": 200}
     states = report(queries.top_states_by_revenue, chosen=chosen)
     assert by_key(states, "customer_state", "revenue") == {"AA": 400}
-    payments = report(queries.order_distributions, chosen=chosen).where("dimension = 'payment_type'")
+    distributions = report(queries.order_distributions, chosen=chosen)
+    payments = distributions.where("dimension = 'payment_type'")
     assert by_key(payments, "bucket", "order_count") == {"boleto": 1}
 
     page = report(queries.dashboard_page, selections={"own": chosen, "all": OrderFilter()})

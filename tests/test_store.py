@@ -58,7 +58,7 @@ def test_the_latest_upsert_wins_also_across_a_rewrite(store, rows, monkeypatch):
     assert len(store.superseded_folders("t")) == 3
 
 
-def test_only_compaction_rewrites_a_table_and_only_once_enough_has_changed(spark, store, monkeypatch):
+def test_only_compaction_rewrites_a_table_once_enough_has_changed(spark, store, monkeypatch):
     def numbers(count: int):
         return spark.range(0, count, 1, 1).selectExpr("md5(string(id)) AS id", f"{count} AS value")
 

@@ -137,7 +137,10 @@ def model_registry(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 
 
 def clv_model_versions(
-    spark: SparkSession, data_dir: str, earlier_runs: Sequence[datetime] = BACKFILL_STEPS, **settings
+    spark: SparkSession,
+    data_dir: str,
+    earlier_runs: Sequence[datetime] = BACKFILL_STEPS,
+    **settings,
 ) -> DataFrame:
     """Train the value model as of each earlier time and as of now, and return all its versions.
 

@@ -53,7 +53,7 @@ class OrderFilter:
     def select(
         self, fact_orders: DataFrame, dim_customers: DataFrame, *attributes: str
     ) -> DataFrame:
-        """The matching orders with these attributes of their customer, who is read only if need be."""
+        """The matching orders with these customer attributes. Customers are read only if used."""
         orders, by_state = self.orders(fact_orders), _narrows(self.states)
         if not attributes and not by_state:
             return orders

@@ -2,7 +2,8 @@ WITH located AS (
     SELECT fact_orders.*, customer_state
     FROM fact_orders LEFT JOIN dim_customers USING (customer_key)
 ), selected AS (
-    SELECT 'closed' AS selection, order_date_key BETWEEN '2017-07-01' AND '2018-06-30' AS in_range, *
+    SELECT 'closed' AS selection,
+        order_date_key BETWEEN '2017-07-01' AND '2018-06-30' AS in_range, *
     FROM located WHERE order_status IN ('DELIVERED', 'CANCELED')
     UNION ALL
     SELECT 'regional', order_date_key BETWEEN '2016-10-15' AND '2018-08-31', *
