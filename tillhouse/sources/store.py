@@ -86,8 +86,8 @@ class Store:
         small, only the matching rows are shuffled, however large the table and its upserts are.
         """
         writes = self._live_writes(name)
-        columns = self._schema(name, writes[-1])
-        rows = join_null_safe(self._scan(name, writes, columns), wanted.select(*on), on, "semi")
+        columns, keys = self._schema(name, writes[-1]), wanted.select(*on).distinct()
+        rows = join_null_safe(self._scan(name, writes, columns), keys, on, "semi")
         if upserts := [write for write in writes if write.mode == "upsert"]:
             rows = newest_per_key(rows, upserts[0].key, ["write"])
         return rows.select(*columns.names)
