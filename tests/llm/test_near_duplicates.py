@@ -8,10 +8,11 @@ import pytest
 
 from tests.compare import assert_follows_from, by_key, rows_of
 from tests.llm.corpora import documents, odd_texts, prose, table, with_odd_ids, words_of
-from tillhouse.llm import near_duplicates, queries
+from tillhouse.llm import queries
 from tillhouse.llm.components import smallest_connected
 from tillhouse.llm.expected_sql import NEAR_DUPLICATE_GROUPS_SQL
-from tillhouse.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from tillhouse.llm.jaccard import JaccardJoin
+from tillhouse.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, similar_pairs
 from tillhouse.llm.shingles import PrefixScheme, TokenClass
 from tillhouse.llm.tasks import workspace
 
@@ -65,7 +66,8 @@ def test_groups_equal_brute_force_on_chains_crowds_and_odd_rows(spark, length, t
     for size in (12, 45, 70, 140):
         texts.append(prose(random, size))
         for _ in range(25):
-            texts.append(edited(random, random.choice(texts[-3:]), random.randrange(2 + size // 50)))
+            edits = random.randrange(2 + size // 50)
+            texts.append(edited(random, random.choice(texts[-3:]), edits))
     random.shuffle(texts)
     docs = with_odd_ids(documents(spark, texts))
     found = group_near_duplicates(docs, length, float(threshold), EAGER_CLASSES)
@@ -79,19 +81,27 @@ def test_the_sample_documents_match_sql(spark, sample_dir):
 
 
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    random, verified, compared = Random(3), near_duplicates._verified, []
+    random, verified, compared = Random(3), JaccardJoin._verified, []
 
-    def counting(pairs, *others):
+    def counting(join, pairs):
         compared.append(pairs.count())
-        return verified(pairs, *others)
+        return verified(join, pairs)
 
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
     original = prose(random, 150)
     docs = documents(spark, [edited(random, original, 1) for _ in range(2000)] + [original] * 1000)
     assert rows_of(drop_near_duplicates(docs).select("doc_id")) == [(0,)]
     assert sum(compared) < 10 * 2000
 
 
+def test_pairs_are_between_distinct_sets_and_links_count_every_copy(spark):
+    texts = ["a b c d e", "a b c d", "d c b a", "a b c d e f", "a b c d e f", "z", None, None]
+    members, links = similar_pairs(documents(spark, texts), shingle_words=1)
+    assert sorted(rows_of(links)) == [(0, 1, 4 / 5), (0, 3, 5 / 6)]
+    expected = [(0, 4), (1, 2), (1, 2), (3, 2), (3, 2), (5, 0), (6, 0), (7, 0)]
+    assert by_key(members, "doc_id", "copy_of", "n_links") == dict(enumerate(expected))
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     docs = documents(spark, ["a b c d e", "a b c d", "v w x y z u", "v w x y"])
     kept = drop_near_duplicates(docs, shingle_words=1)
@@ -99,6 +109,13 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
     assert sorted(rows_of(kept.select("doc_id"))) == [(0,), (2,), (3,)]
 
 
+def test_sets_with_sketches_of_different_sizes_link(spark):
+    words = [f"w{number}" for number in range(300)]
+    docs = documents(spark, [" ".join(words), " ".join(words[:120]), " ".join(words[181:])])
+    found = group_near_duplicates(docs, shingle_words=1, threshold=0.4)
+    assert by_key(found, "doc_id", "component_id") == {0: 0, 1: 0, 2: 2}
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_table_without_words_has_no_links(spark, texts):
     found = group_near_duplicates(documents(spark, texts))
@@ -107,7 +124,8 @@ def test_a_table_without_words_has_no_links(spark, texts):
 
 def test_a_long_shuffled_path_is_one_component(spark):
     path = Random(4).sample(range(-5, 95), 100)
-    links = table(spark, one=pa.array([*path[1:], 200, 300]), other=pa.array([*path[:-1], 201, 300]))
+    one, other = pa.array([*path[1:], 200, 300]), pa.array([*path[:-1], 201, 300])
+    links = table(spark, one=one, other=other)
     with workspace(spark) as keep:
         roots = by_key(smallest_connected(links, keep), "node", "root")
     assert roots == {**dict.fromkeys(range(-4, 95), -5), 201: 200}

@@ -1,52 +1,35 @@
-"""Grouping near-duplicate documents by an exact Jaccard join of their word shingles.
+"""Near-duplicate documents: their links, their groups, and a corpus without them.
 
-1. Count in how many documents each shingle occurs, and class the shingles by that.
-2. Give each distinct set its prefix signatures. Exact copies are represented by one document.
-3. In each bucket of documents with one signature, verify a few pivots against the rest, and merge
-   what links. Repeat for the buckets that still span several groups.
-
-Documents that are already connected are never compared, so a group of a million near copies
-costs about a million comparisons, and yet no link that could join two groups is missed.
+Words are split at ASCII white space, with A to Z lowered. Two documents link if the Jaccard
+similarity of their shingle sets reaches the threshold, compared in whole numbers. A text with fewer
+words than a shingle is one shingle.
 """
 
-from collections.abc import Iterator
-from fractions import Fraction
-from functools import partial
-from math import ceil
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from tillhouse.llm.arrays import binary_rows, bounds_of, flat_bytes, starts_run
 from tillhouse.llm.components import smallest_connected
-from tillhouse.llm.corpus import one_row_per_id, split_by_ids, without_ids
-from tillhouse.llm.shingles import FREQUENT_CLASSES, PrefixScheme, TokenClass, shingle_sets
-from tillhouse.llm.tasks import (
-    BATCH_BYTES,
-    Columns,
-    Keep,
-    map_partitions,
-    map_texts,
-    text_batches,
-    workspace,
-)
+from tillhouse.llm.corpus import one_row_per_id, without_ids
+from tillhouse.llm.jaccard import JaccardJoin
+from tillhouse.llm.shingles import FREQUENT_CLASSES, TokenClass
+from tillhouse.llm.tasks import Keep, workspace
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.scratch import materialize
 
-# Classes are broadcast as one byte for each of this many slots of shingles. A slot has the highest
-# class in it, so no frequent shingle passes for rare. Any classing gives the same groups.
-_SLOT_BITS = 24
-# The text whose shingles one task counts at a time.
-_SHARD_BYTES = 4 << 20
 # Pivots per bucket in the first passes. The last figure holds until no bucket is left.
 _PIVOTS = (2, 64, 1000)
 
 
+class SimilarPairs(NamedTuple):
+    """``links`` joins the ids that ``documents`` names in ``copy_of``."""
+
+    documents: DataFrame
+    links: DataFrame
+
+
 def group_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -55,41 +38,19 @@ def group_near_duplicates(
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links lead to.
 
-    Words are split at ASCII white space, with A to Z lowered. Two documents link if the Jaccard
-    similarity of their shingle sets is ``threshold`` or more, compared in whole numbers. A text
-    with fewer words than a shingle is one shingle. A null or blank text has none and links with
+    Documents that are already connected are never compared. So a million near copies cost a few
+    million comparisons, and yet no link that could join two groups is missed.
+
+    A similarity equal to ``threshold`` links. A null or blank text has no shingles and links with
     nothing. Rows without ``doc_id`` are left out, and a repeated id counts once, with its greatest
     text. Other columns are ignored. ``classes`` affects only the cost.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("threshold must lie in (0, 1], and shingle_words be at least 1")
-    spark = docs.sparkSession
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    scheme = PrefixScheme(Fraction(threshold).limit_denominator(1_000_000), classes)
-    with workspace(spark) as keep:
-        class_of_slot = spark.sparkContext.broadcast(_classify(texts, shingle_words, classes, keep))
-        signed = keep(
-            map_texts(
-                texts,
-                partial(_sign, shingle_words, scheme, class_of_slot),
-                "doc_id long, size long, rare long, digest binary, "
-                "signatures array<long>, misses array<int>",
-            )
-        )
-        distinct = signed.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
-        distinct = keep(distinct)
-        originals = signed.join(distinct.select(F.col("node").alias("doc_id")), "doc_id", "semi")
-        roots = _connect(_buckets(originals, keep), texts, shingle_words, scheme.threshold, keep)
-        return materialize(
-            signed.join(distinct, "digest", "left")
-            .withColumn("node", F.coalesce("node", "doc_id"))
-            .join(roots, "node", "left")
-            .select(
-                "doc_id",
-                F.col("size").alias("n_shingles"),
-                F.coalesce("root", "node").alias("component_id"),
-            )
-        )
+    with workspace(docs.sparkSession) as keep:
+        join = JaccardJoin(docs, shingle_words, threshold, classes, keep)
+        roots = _connect(join, keep).withColumnRenamed("node", "copy_of")
+        component = F.coalesce("root", "copy_of").alias("component_id")
+        rooted = join.documents().join(roots, "copy_of", "left")
+        return materialize(rooted.select("doc_id", "n_shingles", component))
 
 
 def drop_near_duplicates(
@@ -98,160 +59,55 @@ def drop_near_duplicates(
     """The row with the smallest ``doc_id`` of each group, with all its columns."""
     docs = one_row_per_id(docs)
     groups = group_near_duplicates(docs, shingle_words, threshold)
-    copies = materialize(groups.where("doc_id != component_id").select("doc_id"))
-    return without_ids(docs, copies)
-
-
-def _classify(
-    texts: DataFrame, shingle_words: int, classes: tuple[TokenClass, ...], keep: Keep
-) -> np.ndarray:
-    """The class of every slot, from exact document counts of all shingles."""
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    shards = min(ceil(total_bytes / _SHARD_BYTES), 1 << _SLOT_BITS)
-    counted = map_texts(
-        texts, partial(_count, shingle_words, shards), "shard long, keys binary, counts binary"
-    )
-    limits = [token_class.min_documents for token_class in classes]
-    frequent = counted.groupBy("shard").applyInArrow(
-        lambda shard: _frequent_slots(shard, limits), "slot int, class byte"
-    )
-    slots = keep(frequent).toArrow()
-    class_of_slot = np.zeros(1 << _SLOT_BITS, np.int8)
-    class_of_slot[slots["slot"].to_numpy()] = slots["class"].to_numpy()
-    return class_of_slot
-
-
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return (keys >> (64 - _SLOT_BITS)) + (1 << (_SLOT_BITS - 1))
-
-
-def _count(shingle_words: int, shards: int, batch: pa.RecordBatch) -> Columns:
-    keys = np.concatenate(list(shingle_sets(batch["text"], shingle_words)))
-    keys, counts = np.unique(keys, return_counts=True)
-    shard = _slots(keys) * shards >> _SLOT_BITS
-    bounds = np.append(np.flatnonzero(starts_run(shard)), len(keys))
-    return shard[bounds[:-1]], binary_rows(keys, bounds), binary_rows(counts.astype("i4"), bounds)
-
-
-def _frequent_slots(shard: pa.Table, limits: list[int]) -> pa.Table:
-    keys = np.frombuffer(flat_bytes(shard["keys"].combine_chunks())[0], np.int64)
-    counts = np.frombuffer(flat_bytes(shard["counts"].combine_chunks())[0], np.int32)
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(starts_run(keys[order]))
-    totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
-    classes = np.searchsorted(limits, totals, side="right").astype(np.int8)
-    slots = _slots(keys[order[firsts[classes > 0]]]).astype(np.int32)
-    frequent = pa.table({"slot": slots, "class": classes[classes > 0]})
-    highest = frequent.group_by("slot", use_threads=False).aggregate([("class", "max")])
-    return highest.rename_columns({"class_max": "class"})
+    return without_ids(docs, materialize(groups.where("doc_id != component_id").select("doc_id")))
 
 
-def _sign(
-    shingle_words: int, scheme: PrefixScheme, class_of_slot: Broadcast, batch: pa.RecordBatch
-) -> Columns:
-    rows = []
-    for tokens in shingle_sets(batch["text"], shingle_words):
-        classes = class_of_slot.value[_slots(tokens)]
-        rare = len(tokens) - np.count_nonzero(classes)
-        digest = xxh3_128_digest(tokens)
-        rows.append((len(tokens), rare, digest, *scheme.signatures(tokens, classes)))
-    *scalars, signatures, misses = map(list, zip(*rows))
-    bounds = bounds_of([len(own) for own in signatures])
-    lists = [pa.ListArray.from_arrays(bounds, np.concatenate(own)) for own in (signatures, misses)]
-    return batch["doc_id"], *scalars, *lists
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> SimilarPairs:
+    """Every link between distinct sets, and each document with its set's id and its ``n_links``.
 
-
-def _buckets(signed: DataFrame, keep: Keep) -> DataFrame:
-    """One row per document and signature that it shares, each document in a group of its own."""
-    postings = signed.select(
-        "doc_id", "size", "rare", F.inline(F.arrays_zip("signatures", "misses"))
-    ).withColumnRenamed("signatures", "signature")
-    shared = keep(postings.groupBy("signature").count().where("count > 1").select("signature"))
-    return keep(postings.join(shared, "signature", "semi")).withColumn("group", F.col("doc_id"))
-
-
-def _connect(
-    members: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction, keep: Keep
-) -> DataFrame:
+    Copies are counted without being paired. Near copies that all differ do have a link for each
+    pair of them, so prefer ``group_near_duplicates``, whose rules for odd rows hold here too.
+    """
+    with workspace(docs.sparkSession) as keep:
+        join = JaccardJoin(docs, shingle_words, threshold, FREQUENT_CLASSES, keep)
+        documents, members = keep(join.documents()), join.bucket_members()
+        links = materialize(join.links(members, members))
+        sizes = documents.groupBy("copy_of").count()
+        ends = links.selectExpr("stack(2, low, high, high, low) AS (own, copy_of)")
+        linked = join_lookup(ends, sizes, "copy_of").select("own", "count")
+        reached = sizes.union(linked).groupBy("copy_of").agg((F.sum("count") - 1).alias("n_links"))
+        counted = join_lookup(documents, reached, "copy_of").select(*documents.columns, "n_links")
+        return SimilarPairs(materialize(counted), links)
+
+
+def _connect(join: JaccardJoin, keep: Keep) -> DataFrame:
     """``node`` and ``root`` for each document that is linked to a smaller one, however indirectly.
 
-    A pivot leaves its bucket once it has met all other members. Pivots come from outside a bucket's
-    largest group, and are the documents with the least text of their own, so that the same few
-    serve in all their buckets.
+    In each pass, a few pivots of a bucket meet its other members and then leave it, until no
+    bucket spans several groups. Pivots come from outside a bucket's largest group, and are the
+    documents with the least text of their own, so that the same few serve in all their buckets.
     """
-    roots = members.select(F.col("doc_id").alias("node"), F.col("group").alias("root")).limit(0)
-    outsiders, passes = members, 0
+    outsiders = members = join.bucket_members()
+    roots, passes = members.selectExpr("doc_id AS node", "doc_id AS root").limit(0), 0
     while not outsiders.isEmpty():
         count = _PIVOTS[min(passes, len(_PIVOTS) - 1)]
         order = [F.col("rare"), F.col("doc_id")]
         pivots = keep(top_per_group(outsiders, ["signature"], count, order, "turn"))
-        pairs = keep(_candidate_pairs(pivots, members, threshold))
-        links = _verified(pairs, texts, shingle_words, threshold)
-        roots = smallest_connected(links.union(roots), keep)
-        members = keep(
+        roots = smallest_connected(join.links(pivots, members)[["low", "high"]].union(roots), keep)
+        regrouped = keep(
             members.join(pivots, ["signature", "doc_id"], "anti")
             .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("group", F.coalesce("root", "doc_id"))
-            .drop("root")
+            .drop("root", "largest")
         )
-        outsiders, passes = keep(_outside_largest_group(members)), passes + 1
+        members, passes = keep(_in_mixed_buckets(regrouped)), passes + 1
+        outsiders = members.where("group != largest")
     return roots
 
 
-def _outside_largest_group(members: DataFrame) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that span several groups, with the ``largest`` of those groups."""
+    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
     sizes = members.groupBy("signature", "group").count()
-    mixed = (
-        sizes.groupBy("signature")
-        .agg(F.max(F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1")
-    )
-    others = join_lookup(members, mixed, "signature").where("group != largest.group")
-    return others.select(members.columns)
-
-
-def _reaches(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
-    return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
-
-
-def _candidate_pairs(pivots: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pivots with the members of other groups whose sizes and sure misses still allow a link."""
-    best_overlap = F.expr("least(pivots.size - pivots.misses, members.size - members.misses)")
-    ids = ("pivots.doc_id", "members.doc_id")
-    return (
-        members.alias("members")
-        .join(pivots.alias("pivots"), "signature")
-        .where("pivots.group != members.group")
-        .where(_reaches(best_overlap, F.expr("pivots.size + members.size"), threshold))
-        .select(F.least(*ids).alias("low"), F.greatest(*ids).alias("high"))
-        .distinct()
-    )
-
-
-def _verified(
-    pairs: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction
-) -> DataFrame:
-    sides = pairs.withColumn("doc_id", F.explode(F.array("low", "high")))
-    needed, _ = split_by_ids(texts, sides)
-    compared = map_partitions(
-        sides.join(needed, "doc_id").repartition("low", "high").sortWithinPartitions("low", "high"),
-        partial(_compare, shingle_words),
-        "low long, high long, overlap long, sizes long",
-    )
-    linked = compared.where(_reaches(F.col("overlap"), F.col("sizes"), threshold))
-    return linked.select("low", "high")
-
-
-def _compare(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The two texts of a pair arrive as consecutive rows."""
-    first = None
-    for batch in text_batches(batches, BATCH_BYTES):
-        results = []
-        for row, tokens in enumerate(shingle_sets(batch["text"], shingle_words)):
-            if first is None:
-                first = tokens
-            else:
-                overlap = len(np.intersect1d(first, tokens, assume_unique=True))
-                results.append((row, overlap, len(first) + len(tokens)))
-                first = None
-        rows, overlaps, sizes = np.array(results, np.int64).reshape(-1, 3).T
-        yield batch["low"].take(rows), batch["high"].take(rows), overlaps, sizes
+    buckets = sizes.groupBy("signature").agg(largest, F.count("*").alias("groups"))
+    return join_lookup(members, buckets.where("groups > 1").drop("groups"), "signature")

@@ -42,6 +42,17 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
             yield own[starts_run(own)]
 
 
+def parity_sketch(tokens: np.ndarray) -> np.ndarray:
+    """For a power of two of hash buckets, no fewer than the tokens: is each one's count odd?
+
+    Two sets differ in at least as many tokens as their sketches do in bits (Sandes, Teodoro and
+    Melo, "Bitmap Filter", 2017). A sketch shrinks to half its size by an XOR of its halves.
+    """
+    buckets = max(64, 1 << (len(tokens) - 1).bit_length())
+    is_odd = np.bincount(tokens & (buckets - 1), minlength=buckets).astype(np.uint8) & 1
+    return np.packbits(is_odd).view(np.int64)
+
+
 @dataclass(frozen=True)
 class PrefixScheme:
     """Signatures of which any two sets with at least this Jaccard similarity share one.
