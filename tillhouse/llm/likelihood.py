@@ -165,6 +165,9 @@ def _trained(
     modelled = _FrequentWords(frequent.words.take(known), frequent.counts[known], len(known))
     cuts = bounds_of([share for share, _ in settings.stages]).tolist()
     lot = F.pmod(F.xxhash64("text"), cuts[-1])
+    # The copies are added up in a tree, of which at most eight branches are collected.
+    tasks = training.rdd.getNumPartitions()
+    levels = [branches for branches in (512, 8) if branches < tasks]
     for first, (share, rate) in zip(cuts, settings.stages):
         shared = training.sparkSession.sparkContext.broadcast((network, modelled))
         texts = training.where(lot.between(first, first + share - 1))
@@ -173,11 +176,9 @@ def _trained(
             partial(_train_copy, shared, settings.window, rate),
             _WEIGHTED_SUMS,
         )
-        # The copies are added up in a tree, of which at most eight branches are collected.
-        for branches in (512, 8):
-            if texts.rdd.getNumPartitions() > branches:
-                dealt = sums.repartition(F.col("part") % branches)
-                sums = map_partitions(dealt, _add_copies, _WEIGHTED_SUMS)
+        for branches in levels:
+            dealt = sums.repartition(F.col("part") % branches)
+            sums = map_partitions(dealt, _add_copies, _WEIGHTED_SUMS)
         for _, (tokens,), (weights,) in _add_copies(iter(sums.toArrow().to_batches())):
             network = network.with_vector((np.frombuffer(weights) / tokens).astype(np.float32))
     return network
@@ -198,13 +199,15 @@ def _train_copy(
 
 
 def _add_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    tokens, weights = 0, 0.0
+    """The sum bears its lowest ``part``, so a task that is run again sends it the same way."""
+    parts, tokens, weights = [], 0, 0.0
     for batch in batches:
         for part, count, weighted in zip(*batch.columns):
+            parts.append(part.as_py())
             tokens += count.as_py()
             weights += np.frombuffer(weighted.as_buffer())
     if tokens:
-        yield [part.as_py()], [tokens], [weights.tobytes()]
+        yield [min(parts)], [tokens], [weights.tobytes()]
 
 
 def _score(shared: Broadcast, batch: pa.RecordBatch) -> Columns:
