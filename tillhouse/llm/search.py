@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of
 from tillhouse.llm.corpus import one_row_per_id
-from tillhouse.llm.tasks import ship_library
+from tillhouse.llm.tasks import prepare_tasks
 
 # Scores computed at a time, which take 8 MB.
 _TILE_SCORES = 1 << 20
@@ -55,7 +55,7 @@ def top_inner_products(
     """
     if k < 1 or fan_in < 2:
         raise ValueError("k must be at least 1, and fan_in at least 2")
-    ship_library(queries.sparkSession)
+    prepare_tasks(queries.sparkSession)
     queries, candidates = _usable(queries), _usable(candidates)
     blocks, shards = (max(ceil(side.count() / block_rows), 1) for side in (queries, candidates))
     lists = (

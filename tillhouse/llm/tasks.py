@@ -28,6 +28,7 @@ BATCH_BYTES = 4 << 20
 # What a row counts for besides its text, so that empty texts fill a batch too.
 _ROW_BYTES = 32
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped_to: set[str] = set()
 
 
@@ -48,7 +49,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +90,7 @@ def text_function(
     spark: SparkSession, work: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column], Column]:
     """A column function that hands ``work`` about ``BATCH_BYTES`` of whole texts at a time."""
-    ship_library(spark)
+    prepare_tasks(spark)
 
     def run(texts: pa.Array) -> pa.Array:
         parts = slices_by_weight(_row_bytes(texts), BATCH_BYTES)
@@ -98,8 +99,13 @@ def text_function(
     return F.arrow_udf(run, result_type)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in tasks, on executors where it is not installed."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make this package importable on executors, and unless the session sizes them, batches small.
+
+    An executor holds several copies of each Arrow batch outside its heap, 64 MB each by default.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES)
     context, package = spark.sparkContext, Path(__file__).parents[1]
     # A package that runs from a zip file was handed to the executors by whoever submitted it.
     if context.applicationId in _shipped_to or not package.is_dir():
