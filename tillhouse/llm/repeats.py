@@ -40,15 +40,18 @@ _CLEANED = pa.struct(
 )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_group: int = 4096) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 200, max_group: int = 4096, whole_characters: bool = False
+) -> DataFrame:
     """Cut out each byte within ``min_bytes`` bytes of UTF-8 that also start somewhere else.
 
     Adds ``removed``, the maximal runs as byte offsets ``start`` and ``stop``, and ``kept``, the
-    remaining bytes. A run may end inside a character. All occurrences go, also overlapping ones and
-    those within one document, but no match crosses documents. A null text is empty. Rows without
-    ``doc_id`` are left out, and a repeated id counts once, with its greatest text. Other columns
-    are kept, unless they have one of the two new names.
+    remaining bytes. A run may end inside a character, whose rest is kept unless only
+    ``whole_characters`` are asked for. All occurrences go, also overlapping ones and those within
+    one document, but no match crosses documents.
 
+    A null text is empty. Rows without ``doc_id`` are left out, and a repeated id counts once, with
+    its greatest text. Other columns are kept, unless they have one of the two new names.
     ``max_group`` bounds the distinct stretches of one anchor in a task, and never the result.
     """
     if min_bytes < 1:
@@ -61,10 +64,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_group: int = 4096)
         span = F.struct("start", (F.col("start") + F.col("windows") + min_bytes - 1).alias("stop"))
         spans = materialize(runs.groupBy("id").agg(F.collect_list(span).alias("spans")))
     whole = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    cut_out = F.arrow_udf(_cut_out, "kept binary, removed array<struct<start: long, stop: long>>")
-    cleaned = cut_out(F.col("row.text").cast("binary"), "spans")
-    row = F.col("row").withField("removed", cleaned["removed"]).withField("kept", cleaned["kept"])
-    return whole.join(spans, "id", "left").select(row.alias("row")).select("row.*")
+    # This keeps the optimizer from copying the call into filters, each with a Python process.
+    cut_out = F.arrow_udf(
+        lambda text, own_spans: _cut_out(text, own_spans, whole_characters),
+        "kept binary, removed array<struct<start: long, stop: long>>",
+    ).asNondeterministic()
+    cleaned = whole.join(spans, "id", "left").select(
+        "row", cut_out(F.col("row.text").cast("binary"), "spans").alias("cut")
+    )
+    row = F.col("row").withField("removed", F.col("cut.removed"))
+    return cleaned.select(row.withField("kept", F.col("cut.kept")).alias("row")).select("row.*")
 
 
 def without_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
@@ -72,9 +81,10 @@ def without_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
 
     A character that is cut in two goes whole, and so does a document of which all is cut.
     """
-    cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("doc")), min_bytes)
+    texts = docs.select("doc_id", "text", F.struct("*").alias("doc"))
+    cleaned = remove_repeats(texts, min_bytes, whole_characters=True)
     untouched = F.size("removed") == 0
-    text = F.when(untouched, F.col("text")).otherwise(F.arrow_udf(_decode, "string")("kept"))
+    text = F.when(untouched, F.col("text")).otherwise(F.col("kept").cast("string"))
     left = cleaned.select(F.col("doc").withField("text", text).alias("doc"), untouched.alias("all"))
     return left.where(F.col("all") | (F.col("doc.text") != "")).select("doc.*")
 
@@ -243,7 +253,7 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from held
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_out(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
     starts, stops = (column.to_numpy() for column in spans.values.flatten())
     bounds = spans.offsets.to_pylist()
     cleaned = []
@@ -255,9 +265,7 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
             begins, ends = begins[np.append(True, gaps)], ends[np.append(gaps, True)]
             removed = list(zip(begins.tolist(), ends.tolist()))
             data = b"".join(_pieces(data, np.append(0, ends), np.append(begins, len(data))))
+            if whole_characters:
+                data = data.decode(errors="ignore").encode()
         cleaned.append((data, removed))
     return pa.array(cleaned, _CLEANED)
-
-
-def _decode(kept: pa.Array) -> pa.Array:
-    return pa.array([text.as_py().decode(errors="ignore") for text in kept], pa.string())

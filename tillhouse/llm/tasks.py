@@ -27,7 +27,11 @@ Keep = Callable[[DataFrame], DataFrame]
 BATCH_BYTES = 4 << 20
 # What a row counts for besides its text, so that empty texts fill a batch too.
 _ROW_BYTES = 32
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKSPACE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Parquet buffers a hundred rows before it looks at their size, and a row may hold megabytes.
+    "parquet.page.size.row.check.min": "1",
+}
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped_to: set[str] = set()
 
@@ -40,8 +44,10 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
     Rows that are needed after the block must go through ``materialize`` instead.
     """
     with ExitStack() as stack:
-        stack.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, True)
+        for name, value in _WORKSPACE_SETTINGS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                stack.callback(spark.conf.unset, name)
         yield lambda rows: stack.enter_context(materialized(rows))
 
 
@@ -55,6 +61,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

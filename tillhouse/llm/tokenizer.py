@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import bounds_of, flat_bytes, ranges
+from tillhouse.llm.arrays import bounds_of, flat_bytes, ranges, slices_by_weight
 
 # How the ByteLevel pre-tokenizer splits text, and the bytes that its vocabularies spell as is.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -17,6 +17,7 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # A space, then characters of up to two bytes that end in a visible one.
 _PLAIN_WORD = r"^ [\x00-\x{7FF}]*[!-~\x{C0}-\x{7FF}]$"
 _MAX_PLAIN_BYTES = 256
+_BYTES_AT_ONCE = 3 << 20
 
 
 class BatchTokenizer:
@@ -55,6 +56,12 @@ class BatchTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and their bounds. Null has no ids."""
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+        parts = slices_by_weight(sizes, _BYTES_AT_ONCE) or [slice(0)]
+        ids, counts = zip(*[self._encode_texts(texts[part]) for part in parts])
+        return np.concatenate(ids), bounds_of(np.concatenate(counts))
+
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_bytes(texts)
         cuts = _word_bounds(np.frombuffer(data, np.uint8), text_bounds)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -62,7 +69,7 @@ class BatchTokenizer:
         ids, starts, counts = self._encode_each(words.dictionary)
         uses = words.indices.to_numpy()
         bounds = bounds_of(counts[uses])[np.searchsorted(cuts, text_bounds)]
-        return ids[ranges(starts[uses], counts[uses])], bounds
+        return ids[ranges(starts[uses], counts[uses])], np.diff(bounds)
 
     def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of these words, and where and how many those of each word are."""
