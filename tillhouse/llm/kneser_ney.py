@@ -121,29 +121,29 @@ def perplexities(docs: DataFrame, model: NgramModel, broadcast_ngrams: int = 1 <
     """
     spark = docs.sparkSession
     local = spark.sparkContext.broadcast(_local_part(model.weights, broadcast_ngrams))
-    with workspace(spark) as keep:
-        scored = keep(
-            map_texts(
-                one_row_per_id(docs.select("doc_id", "text")),
-                partial(_score_locally, model.order, local),
-                "doc_id long, n_tokens long, frequent double, rare array<long>",
-            )
-        )
-        joined = (
-            scored.select("doc_id", F.explode("rare").alias("key"))
-            .join(model.weights, "key")
-            .groupBy("doc_id")
-            .agg(F.sum("weight").alias("joined"))
-        )
-        total = F.col("n_tokens") * model.unknown + F.col("frequent") + F.zeroifnull("joined")
-        return materialize(
-            scored.join(joined, "doc_id", "left").select(
-                "doc_id",
-                "n_tokens",
-                total.alias("log10_probability"),
-                F.pow(10.0, -total / F.col("n_tokens")).alias("perplexity"),
-            )
+    scored = map_texts(
+        one_row_per_id(docs.select("doc_id", "text")),
+        partial(_score_locally, model.order, local),
+        "doc_id long, n_tokens long, frequent double, rare array<long>",
+    )
+    # A document's own figures travel with its first key. One without any has its id for a key.
+    is_first = F.zeroifnull("pos") == 0
+    lookups = scored.select("*", F.posexplode_outer("rare")).select(
+        "doc_id",
+        F.coalesce("col", "doc_id").alias("key"),
+        F.when(is_first, F.struct("n_tokens", "frequent")).alias("own"),
+    )
+    n_tokens = F.max("own.n_tokens")
+    total = n_tokens * model.unknown + F.max("own.frequent") + F.zeroifnull(F.sum("weight"))
+    return materialize(
+        lookups.join(model.weights, "key", "left")
+        .groupBy("doc_id")
+        .agg(
+            n_tokens.alias("n_tokens"),
+            total.alias("log10_probability"),
+            F.pow(10.0, -total / n_tokens).alias("perplexity"),
         )
+    )
 
 
 def _discount(grams: DataFrame) -> Column:
