@@ -9,10 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.builders import write_files
 from tests.compare import assert_same_frames, by_key, rows_of
 from tillhouse.operators.frames import literal_rows
 from tillhouse.sources import store as store_module
 from tillhouse.sources.backup import read_backup, write_backup
+from tillhouse.sources.paths import SharedPath
 from tillhouse.sources.scratch import CHECKPOINT_DIR, materialized, scratch_folder
 from tillhouse.sources.store import Store
 
@@ -149,3 +151,14 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_changing_suffixes_spares_other_files_and_overwrites_none(spark, tmp_path):
+    folder = SharedPath(spark, write_files(tmp_path, {"a.txt": "first", "_SUCCESS": ""}))
+    folder.change_suffixes(".txt", ".log")
+    assert folder.child_names() == ["_SUCCESS", "a.log"]
+
+    write_files(tmp_path, {"a.txt": "second"})
+    with pytest.raises(FileExistsError):
+        folder.change_suffixes(".txt", ".log")
+    assert (tmp_path / "a.log").read_text() == "first"

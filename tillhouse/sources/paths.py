@@ -51,6 +51,18 @@ class SharedPath:
         finally:
             stream.close()
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Give the files just written to this folder another ending than Spark's writer chose."""
+        children = self._file_system.listStatusIterator(self._path)
+        while children.hasNext():
+            child = children.next().getPath()
+            if (name := child.getName()).endswith(old):
+                renamed = self._hadoop_path(self._path, name.removesuffix(old) + new)
+                if self._file_system.exists(renamed):
+                    raise FileExistsError(renamed.toString())
+                if not self._file_system.rename(child, renamed):
+                    raise OSError(f"Could not rename {child.toString()}")
+
     def make_temporary_child(self, name: str) -> str:
         """Create a new folder in this one, which is removed when the application ends."""
         child = self._hadoop_path(self._path, name)
