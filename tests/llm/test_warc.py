@@ -2,6 +2,7 @@
 
 import gzip
 import uuid
+import zlib
 from base64 import b32encode
 from hashlib import sha1
 
@@ -119,6 +120,30 @@ def test_damage_is_recorded_and_loses_no_sound_record(spark, convert, tmp_path):
     assert by_key(problems, "problem", "count")[None] == 3
 
 
+def gzip_members(stored: bytes) -> list[bytes]:
+    members = []
+    while stored:
+        unpacker = zlib.decompressobj(wbits=31)
+        members.append(unpacker.decompress(stored))
+        assert unpacker.eof
+        stored = unpacker.unused_data
+    return members
+
+
+def test_every_record_is_a_gzip_member_of_a_warc_gz_file(convert, tmp_path):
+    payloads = [b"", AWKWARD, b"x" * (17 << 20), b"\0", b"last"]
+    arc = b"".join(arc_record(1, "http://example.org/", HEAD + payload) for payload in payloads)
+    records = convert({"a.arc": arc}, records_per_file=2)
+    assert sorted(record["payload"] for record in records) == sorted(payloads)
+
+    files = sorted((tmp_path / "warc").glob("part-*"))
+    assert [file.suffixes for file in files] == [[".warc", ".gz"]] * 3
+    members = [member for file in files for member in gzip_members(file.read_bytes())]
+    assert members.pop(3) == b""
+    for member, payload in zip(members, payloads, strict=True):
+        assert member.startswith(b"WARC/1.1\r\n") and member.endswith(HEAD + payload + b"\r\n\r\n")
+
+
 def test_an_empty_folder_converts_to_nothing(convert):
     assert convert({}) == []
 

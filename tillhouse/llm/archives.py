@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import BATCH_BYTES, Columns, map_partitions
+from tillhouse.llm.tasks import BATCH_BYTES, Columns, map_partitions, map_texts
+from tillhouse.sources.paths import SharedPath
 
 # The header line of an ARC record in each version. Old crawlers left spaces in URLs and types.
 _ARC_START = rb"(?P<url>\S.*?) (?P<ip>\S+) (?P<date>\d{12,17}) (?P<type>.*?)"
@@ -53,14 +54,32 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, _warc_records, _WARC_RECORDS)
 
 
-def write_records(records: DataFrame, path: str, terminator: str, records_per_file: int) -> None:
-    """Write the binary column ``record``, each value with ``terminator``, to a new gzip folder.
+def write_records(
+    records: DataFrame, path: str, suffix: str, terminator: bytes, records_per_file: int
+) -> None:
+    """Write the binary column ``record`` to a new folder of files whose names end in ``suffix``.
 
+    Each record and its ``terminator`` are one gzip member, so replay tools can seek to any record.
     Spark's text writer passes bytes on as they are, commits atomically and reaches any file system.
     """
-    writer = records.select(F.col("record").cast("string")).write
-    writer.option("maxRecordsPerFile", records_per_file).option("zlib.compress.level", "BEST_SPEED")
-    writer.text(path, compression="gzip", lineSep=terminator)
+    rows = records.select(F.col("record").alias("text"))
+    members = map_texts(rows, partial(_gzip_members, terminator), "member binary")
+    writer = members.select(F.col("member").cast("string")).write
+    writer.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
+    SharedPath(records.sparkSession, path).change_suffixes(".txt", suffix)
+
+
+def _gzip_members(terminator: bytes, batch: pa.RecordBatch) -> Columns:
+    """Each member without its last byte, a zero, which the text writer adds as its separator.
+
+    That byte is the highest of the unpacked size. Where it is not zero, from 16 MiB on, an empty
+    member follows.
+    """
+    compress, members = partial(gzip.compress, compresslevel=1, mtime=0), []
+    for record in batch["text"].to_numpy(zero_copy_only=False):
+        member = compress(record + terminator)
+        members.append((member + compress(b"") if member[-1] else member)[:-1])
+    return (members,)
 
 
 def _read(spark: SparkSession, path: str, parse: Callable, schema: str) -> DataFrame:

@@ -27,9 +27,9 @@ def convert_arc(
     precedence: Column | None = None,
     records_per_file: int = 10_000,
 ) -> None:
-    """Write one WARC record for every ARC record at ``arc_path``, to a folder that must be new."""
+    """Write a record for every ARC record at ``arc_path`` to a new folder of .warc.gz files."""
     records = warc_records(read_arc(spark, arc_path), min_revisit_bytes, precedence)
-    write_records(records, warc_path, "\r\n\r\n", records_per_file)
+    write_records(records, warc_path, ".warc.gz", b"\r\n\r\n", records_per_file)
 
 
 def warc_records(
