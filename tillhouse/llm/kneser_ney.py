@@ -53,12 +53,13 @@ class _LocalPart(NamedTuple):
     cells: np.ndarray
 
 
-def fit_kneser_ney(texts: DataFrame, order: int = 3) -> NgramModel:
+def fit_kneser_ney(texts: DataFrame, order: int = 3, min_vocabulary: int = 0) -> NgramModel:
     """Estimate a model from every ``text``, each as one sentence. Repeated rows count each time.
 
     Words are split at ASCII white space, with A to Z lowered. A null text is empty. Unigrams are
     interpolated with an even share for each word and one for all unknown ones, so a model without
-    any text gives everything probability 1.
+    any text gives everything probability 1. The perplexities of two models compare only if those
+    shares are equal: pass the ``vocabulary_size`` of all their texts as ``min_vocabulary``.
     """
     # gram_n is the key of a position's last n tokens, and context_n that of the n - 1 before it.
     levels = [[f"gram_{n}", f"context_{n}"] for n in range(1, order + 1)]
@@ -75,7 +76,7 @@ def fit_kneser_ney(texts: DataFrame, order: int = 3) -> NgramModel:
                     F.count("*").alias("adjusted"), F.sum("count").alias("count")
                 )
             )
-        even_share = 1 / (counted[1].count() + 1)
+        even_share = 1 / (max(counted[1].count(), min_vocabulary) + 1)
         parts, shorter, unknown = [], None, 0.0
         for n, (gram, context) in enumerate(levels, start=1):
             discount = _discount(counted[n])
@@ -110,6 +111,12 @@ def fit_kneser_ney(texts: DataFrame, order: int = 3) -> NgramModel:
         return NgramModel(order, materialize(weights), unknown)
 
 
+def vocabulary_size(texts: DataFrame) -> int:
+    """The number of distinct words in every ``text``, the end of a text being one of them."""
+    unigrams = partial(_training_ngrams, 1)
+    return map_texts(texts.select("text"), unigrams, "word long, context long").distinct().count()
+
+
 def perplexities(docs: DataFrame, model: NgramModel, broadcast_ngrams: int = 1 << 20) -> DataFrame:
     """``doc_id``, ``n_tokens`` (words and one end), ``log10_probability`` and ``perplexity``.
 
