@@ -9,12 +9,18 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from tests.compare import assert_same_frames, by_key, records_of, rows_of
 from tests.llm.corpora import documents, odd_texts, prose, with_odd_ids
 from tillhouse.llm import queries
-from tillhouse.llm.packing import DEFAULT_TOKENIZER, SequenceLayout, pack_documents
+from tillhouse.llm.packing import (
+    DEFAULT_TOKENIZER,
+    SequenceLayout,
+    pack_documents,
+    padded_sequences,
+)
 from tillhouse.llm.tokenizer import BatchTokenizer, batch_tokenizer
 
 TRICKY = [*" \n\t\x1c\x85\xa0\u2003\u3000aZ7é×ж漢😀.\u0301", "  ", "'s", "'LL", "<|endoftext|>"]
@@ -105,3 +111,22 @@ def test_every_row_is_packed_the_same_in_whatever_order_it_arrives(spark):
     assert packed.count() == 6
     assert_same_frames(pack_documents(docs.sortWithinPartitions(docs.text.desc())), packed)
     assert rows_of(pack_documents(docs.limit(0))) == []
+
+
+def test_padded_sequences_hold_their_pieces_in_order(spark, ids_of):
+    texts, layout = [*odd_texts()[:-1], prose(Random(1), 90)], SequenceLayout(capacity=32)
+    pieces = pack_documents(documents(spark, texts), layout=layout)
+    expected = defaultdict(lambda: {"input_ids": [], "doc_ids": [], "lengths": []})
+    for piece in sorted(records_of(pieces), key=lambda piece: piece["offset"]):
+        sequence, whole = expected[piece["sequence_id"]], [*ids_of(texts[piece["doc_id"]]), 1]
+        sequence["input_ids"] += whole[piece["start"] :][: piece["length"]]
+        sequence["doc_ids"].append(piece["doc_id"])
+        sequence["lengths"].append(piece["length"])
+    for sequence in expected.values():
+        sequence["input_ids"] += [7] * (32 - len(sequence["input_ids"]))
+
+    found = records_of(padded_sequences(pieces, layout, pad_id=7))
+    assert {row.pop("sequence_id"): row for row in found} == expected
+    assert rows_of(padded_sequences(pieces.limit(0), layout)) == []
+    with pytest.raises(PySparkException, match="exceeds the capacity"):
+        padded_sequences(pieces, SequenceLayout(capacity=16)).collect()

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import binary_rows, bounds_of
-from tillhouse.llm.tasks import BATCH_BYTES, Columns, map_partitions, text_batches
+from tillhouse.llm.arrays import binary_rows, bounds_of, flat_bytes
+from tillhouse.llm.tasks import BATCH_BYTES, Columns, map_partitions, map_texts, text_batches
 from tillhouse.llm.tokenizer import batch_tokenizer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -113,3 +113,33 @@ def pack_documents(
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     ordered = texts.sortWithinPartitions("doc_id", "text")
     return map_partitions(ordered.withColumn("partition", F.spark_partition_id()), pack, _PIECES)
+
+
+def padded_sequences(
+    pieces: DataFrame, layout: SequenceLayout = SequenceLayout(), pad_id: int = 0
+) -> DataFrame:
+    """The pieces of ``pack_documents`` as one row per sequence, which is what a trainer reads.
+
+    ``input_ids`` is filled up to the capacity with ``pad_id``. ``doc_ids`` and ``lengths`` list
+    the pieces in order, to mask attention between them and the loss beyond them. A sequence that
+    is longer than the capacity raises. Other columns are ignored.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda held, ids: F.concat(held, ids))
+
+    def pad(batch: pa.RecordBatch) -> Columns:
+        data, bounds = flat_bytes(batch["text"])
+        tokens = np.diff(bounds) // 4
+        if tokens.max() > layout.capacity:
+            raise ValueError(f"A sequence of {tokens.max()} tokens exceeds the capacity")
+        ids = np.full((len(tokens), layout.capacity), pad_id, np.int32)
+        ids[np.arange(layout.capacity) < tokens[:, None]] = np.frombuffer(data, "<u4")
+        rows = pa.FixedSizeListArray.from_arrays(ids.ravel(), layout.capacity)
+        return batch["sequence_id"], rows, batch["doc_id"], batch["length"]
+
+    return map_texts(
+        sequences.select("sequence_id", joined.alias("text"), "pieces.doc_id", "pieces.length"),
+        pad,
+        "sequence_id long, input_ids array<int>, doc_ids array<long>, lengths array<long>",
+    )
