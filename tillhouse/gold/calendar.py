@@ -32,13 +32,28 @@ def dim_time(
 
     "Today" is the day of the latest order load, so month-to-date reports end where the data does.
     """
-    latest_load = raw_orders.agg(F.to_date(F.max("ingestion_timestamp"))).scalar()
     days = raw_orders.sparkSession.range((last_day - first_day).days + 1, numPartitions=1).select(
-        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("date_key"),
-        latest_load.alias("today"),
+        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("date_key")
     )
+    return _described(days, raw_orders, holidays)
+
+
+def trading_calendar(
+    fact_orders: DataFrame, raw_orders: DataFrame, holidays: Collection[date] = HOLIDAYS
+) -> DataFrame:
+    """The rows of ``dim_time`` for every whole year that has an order, whichever years those are.
+
+    Years without orders are left out, so one stray date adds a year and not the centuries between.
+    """
+    years = fact_orders.select(F.year("order_date_key").alias("year")).dropna().distinct()
+    days = F.expr("sequence(make_date(year, 1, 1), make_date(year, 12, 31))")
+    return _described(years.select(F.explode(days).alias("date_key")), raw_orders, holidays)
+
+
+def _described(days: DataFrame, raw_orders: DataFrame, holidays: Collection[date]) -> DataFrame:
+    latest_load = raw_orders.agg(F.to_date(F.max("ingestion_timestamp"))).scalar()
     day, today = F.col("date_key"), F.col("today")
-    return days.select(
+    return days.withColumn("today", latest_load).select(
         day,
         F.dayofmonth(day).alias("day_of_month"),
         day_of_week(day).alias("day_of_week"),

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.gold.calendar import trading_calendar
 from tillhouse.measures import catalog
 from tillhouse.measures.api import evaluate
 from tillhouse.measures.context import Between
@@ -48,7 +49,8 @@ def monthly_time_measures(spark: SparkSession, data_dir: str, **settings) -> Dat
     """All to-date, prior-period, moving and seasonal measures for each month with orders."""
     warehouse = Warehouse(spark, data_dir, **settings)
     warehouse.keep("fact_orders", ["order_date_key", "payment_value"])
-    warehouse.keep("dim_time")
+    calendar = trading_calendar(*warehouse.tables("fact_orders", "raw_orders"))
+    warehouse.substitute("dim_time", calendar)
     return evaluate(
         warehouse,
         ["total_orders", "total_revenue", *catalog.OVER_TIME],

@@ -93,7 +93,11 @@ class Warehouse:
         Naming the only ``columns`` that the job needs saves computing the others.
         """
         if not self._is_stored(name):
-            self._tables[name] = materialize(self.table(name).select(*columns))
+            self.substitute(name, self.table(name).select(*columns))
+
+    def substitute(self, name: str, rows: DataFrame) -> None:
+        """Compute ``rows`` once, and answer with them for this table. The store is unchanged."""
+        self._tables[name] = materialize(rows)
 
     def publish_models(self, names: Collection[str] = tuple(MODELS)) -> DataFrame:
         """Train these tables' models anew, overwrite the tables, and log and return the runs."""
