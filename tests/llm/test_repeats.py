@@ -5,13 +5,14 @@ from os.path import commonprefix
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import by_key, rows_of
 from tests.llm.corpora import documents, odd_texts, prose, with_odd_ids
-from tillhouse.llm import bwt, queries
+from tillhouse.llm import bwt, queries, repeats
 from tillhouse.llm.arrays import bounds_of
 from tillhouse.llm.repeats import remove_repeats, without_repeats
 
@@ -62,6 +63,27 @@ def test_removal_equals_brute_force_also_where_anchors_are_crowded(spark, width,
     assert by_key(cleaned, "doc_id", "kept", "removed") == expected
 
 
+@pytest.mark.parametrize("width, max_group", [(200, 4096), (24, 1)])
+def test_periodic_passages_of_any_length_equal_brute_force(spark, width, max_group):
+    random, texts = Random(width), []
+    for unit in (" ", "=-", "ab ", "漢字", "a" * 30 + "b", prose(random, 12), prose(random, 50)):
+        period = len(unit.encode())
+        for size in (width - 1, width, width + period, width + 3 * period, 9 * width):
+            periodic = (unit * size).encode()[:size].decode(errors="ignore")
+            own = periodic.replace(unit[0], chr(0x100 + len(texts)))
+            texts += [periodic, prose(random, 40) + own + prose(random, 40)]
+    cleaned = remove_repeats(documents(spark, texts), width, max_group)
+    expected = by_brute_force(dict(enumerate(texts)), width)
+    assert by_key(cleaned, "doc_id", "kept", "removed") == expected
+
+
+@pytest.mark.parametrize("unit", [" ", "ab ", "漢字"])
+def test_a_periodic_text_costs_a_few_rows_however_long_it_is(unit):
+    batch = pa.record_batch({"id": [7], "copies": [1], "text": [unit * 100_000]})
+    ids, *_ = repeats._stretches(200, 66, batch)
+    assert len(ids) <= 3
+
+
 def test_the_sample_documents_equal_brute_force(spark, sample_dir):
     texts = by_key(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
     found = queries.repeated_passages(spark, sample_dir)

@@ -120,13 +120,15 @@ class _Search:
             )
         inside = found.select("id.*", F.col("start").alias("skipped"), "windows")
         return shared.join(inside, ["anchor", "content"]).select(
-            "id", (F.col("start") + F.col("skipped")).alias("start"), "windows"
+            "id",
+            (F.col("start") + F.col("skipped")).alias("start"),
+            (F.col("windows") + F.col("echoed")).alias("windows"),
         )
 
     def _shared_stretches(self, texts: DataFrame, anchor_length: int) -> DataFrame:
         schema = (
             f"id {texts.schema['id'].dataType.simpleString()}, copies long, "
-            "start int, length int, mark int, anchor long, content long"
+            "start int, length int, echoed int, mark int, anchor long, content long"
         )
         with workspace(texts.sparkSession) as keep:
             stretches = keep(
@@ -161,21 +163,31 @@ def _with_bytes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _stretches(width: int, anchor_length: int, batch: pa.RecordBatch) -> Columns:
+    """Equal stretches in a row, as in padding or any periodic text, make one row.
+
+    It counts them all as ``copies``, so each of its windows repeats, and so do the ``echoed``
+    windows that follow. Otherwise a run of one byte would cost a row for every byte.
+    """
     data, bounds = flat_bytes(batch["text"])
     changes, anchors = _anchor_changes(np.frombuffer(data, np.uint8), width, anchor_length)
     starts = np.sort(np.concatenate([changes, bounds[:-1]]))
     owners = np.searchsorted(bounds[:-1], starts, side="right") - 1
     ends = np.minimum(np.append(starts[1:], len(data)) + width - 1, bounds[owners + 1])
     starts, ends, owners = (column[ends - starts >= width] for column in (starts, ends, owners))
+    contents = _hashes(data, starts, ends)
+    firsts = np.flatnonzero(starts_run(contents) | starts_run(owners))
+    times = np.diff(firsts, append=len(starts))
+    starts, ends, owners = starts[firsts], ends[firsts], owners[firsts]
     anchors = anchors[np.searchsorted(changes, starts, side="right") - 1]
     return (
         batch["id"].take(owners),
-        batch["copies"].take(owners),
+        batch["copies"].to_numpy()[owners] * times,
         starts - bounds[owners],
         ends - starts,
+        (times - 1) * (ends - starts - width + 1),
         anchors - starts,
         _hashes(data, anchors, anchors + anchor_length),
-        _hashes(data, starts, ends),
+        contents[firsts],
     )
 
 
