@@ -1,3 +1,4 @@
+import pickle
 from collections import Counter
 from math import isfinite, log10
 from random import Random
@@ -100,6 +101,23 @@ def test_odd_rows_are_counted_exactly_when_most_words_are_joined(spark):
     assert all(isfinite(score) and score < 0 for (score,) in rows_of(scored.select("score")))
 
 
+def test_texts_without_spaces_are_counted_exactly_and_never_broadcast(spark, monkeypatch):
+    unspaced = [prose(Random(seed), 20_000).replace(" ", "") for seed in range(6)]
+    texts = [*unspaced, unspaced[0], f"ba {unspaced[1]} ba", "k" * 64, "k" * 65]
+    broadcast, sizes = spark.sparkContext.broadcast, []
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    docs = documents(spark, texts)
+    scored = score_likelihood(docs, docs.where("doc_id != 5"))
+    expected = counted_figures(dict(enumerate(texts)), texts[:5] + texts[6:])
+    assert_same_rows(rows_of(scored.drop("score")), expected)
+    assert max(sizes) < min(map(len, unspaced))
+
+
 def test_either_table_may_be_empty(spark):
     docs = documents(spark, ["two words"])
     assert rows_of(score_likelihood(docs, docs.limit(0)).drop("score")) == [(0, 3, 0, 0, 0.0)]

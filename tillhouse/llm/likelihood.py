@@ -30,6 +30,7 @@ from tillhouse.llm.tasks import (
     workspace,
 )
 from tillhouse.llm.words import Words, split_words
+from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.scratch import materialize
 
 SMOOTHING = 0.5
@@ -46,7 +47,9 @@ class ModelSettings:
     rate. In a stage, every task trains its own copy, and the copies are then averaged. The short
     first stages let the copies agree on what their units mean before they run long.
 
-    Counts of the ``broadcast_words`` most frequent words go to every task. The rest are joined.
+    Counts of the ``broadcast_words`` most frequent words of up to ``broadcast_word_bytes`` go to
+    every task, and the network's vocabulary is the head of that list. The rest are joined. Without
+    the second bound, texts written without spaces would be broadcast whole.
     """
 
     vocabulary: int = 4096
@@ -55,6 +58,7 @@ class ModelSettings:
     window: int = 16
     stages: tuple[tuple[int, float], ...] = ((1, 0.03), (3, 0.02), (12, 0.01))
     broadcast_words: int = 500_000
+    broadcast_word_bytes: int = 64
     seed: int = 7
 
 
@@ -117,8 +121,7 @@ def score_likelihood(
         )
         # Tasks count a rare word as unseen. This adds what its real count is worth beyond that.
         rare = (
-            scored.select("doc_id", F.explode("rare").alias("word"))
-            .join(counts, "word")
+            join_lookup(scored.select("doc_id", F.explode("rare").alias("word")), counts, "word")
             .groupBy("doc_id")
             .agg(
                 F.count("*").alias("rare_known"),
@@ -151,8 +154,9 @@ def _count_words(batch: pa.RecordBatch) -> Columns:
 
 
 def _frequent_words(counts: DataFrame, settings: ModelSettings) -> _FrequentWords:
-    least = cutoff_for(counts, F.col("count"), settings.broadcast_words)
-    table = counts.where(F.col("count") >= least).toArrow()
+    short = counts.where(F.octet_length("word") <= settings.broadcast_word_bytes)
+    least = cutoff_for(short, F.col("count"), settings.broadcast_words)
+    table = short.where(F.col("count") >= least).toArrow()
     table = table.sort_by([("count", "descending"), ("word", "ascending")])
     modelled = min(settings.vocabulary, table.num_rows)
     return _FrequentWords(table["word"].combine_chunks(), table["count"].to_numpy(), modelled)
