@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_follows_from, by_key, rows_of
 from tests.llm.corpora import documents, odd_texts, prose, table, with_odd_ids, words_of
-from tillhouse.llm import queries
+from tillhouse.llm import jaccard, queries
 from tillhouse.llm.components import smallest_connected
 from tillhouse.llm.expected_sql import NEAR_DUPLICATE_GROUPS_SQL
 from tillhouse.llm.jaccard import JaccardJoin
@@ -74,6 +74,22 @@ def test_groups_equal_brute_force_on_chains_crowds_and_odd_rows(spark, length, t
     assert by_key(found, *found.columns) == by_brute_force(texts, length, threshold)
 
 
+def test_a_shingle_in_every_batch_is_added_up_on_the_way(monkeypatch):
+    added, held = jaccard._added, []
+
+    def measured(parts):
+        held.append(sum(len(keys) for keys, _ in parts))
+        return added(parts)
+
+    monkeypatch.setattr(jaccard, "_added", measured)
+    monkeypatch.setattr(jaccard, "_PENDING_COUNTS", 10)
+    columns = jaccard._count(1, 1, pa.record_batch({"text": ["ba de", "ba ba", None]}))
+    batch = pa.record_batch(list(columns), names=["shard", "keys", "counts"])
+    _, totals = jaccard._totals(iter([batch] * 500))
+    assert sorted(totals) == [500, 1000]
+    assert max(held) < 20
+
+
 def test_the_sample_documents_match_sql(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents")
     found = queries.near_duplicate_groups(spark, sample_dir)

@@ -28,6 +28,8 @@ from tillhouse.llm.tasks import BATCH_BYTES, Columns, Keep, map_partitions, map_
 _SLOT_BITS = 24
 # The text whose shingles one task counts at a time.
 _SHARD_BYTES = 4 << 20
+# Partial counts that may wait in a task before they are added to its totals.
+_PENDING_COUNTS = 1 << 20
 # The pairs of one document are spread over this many copies of its text.
 _SALTS = 1024
 
@@ -146,9 +148,11 @@ def _classify(
         texts, partial(_count, shingle_words, shards), "shard long, keys binary, counts binary"
     )
     limits = [token_class.min_documents for token_class in classes]
-    frequent = counted.groupBy("shard").applyInArrow(
-        lambda shard: _frequent_slots(shard, limits), "slot int, class byte"
-    )
+
+    def of_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _frequent_slots(*_totals(batches), limits).to_batches()
+
+    frequent = counted.groupBy("shard").applyInArrow(of_shard, "slot int, class byte")
     slots = keep(frequent).toArrow()
     class_of_slot = np.zeros(1 << _SLOT_BITS, np.int8)
     class_of_slot[slots["slot"].to_numpy()] = slots["class"].to_numpy()
@@ -167,14 +171,32 @@ def _count(shingle_words: int, shards: int, batch: pa.RecordBatch) -> Columns:
     return shard[bounds[:-1]], binary_rows(keys, bounds), binary_rows(counts.astype("i4"), bounds)
 
 
-def _frequent_slots(shard: pa.Table, limits: list[int]) -> pa.Table:
-    keys = np.frombuffer(flat_bytes(shard["keys"].combine_chunks())[0], np.int64)
-    counts = np.frombuffer(flat_bytes(shard["counts"].combine_chunks())[0], np.int32)
+def _totals(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's distinct shingles and their counts.
+
+    A hot shingle arrives once from every batch of the corpus. Adding up on the way keeps the
+    memory in step with the distinct shingles, which the size of a shard bounds.
+    """
+    parts, pending = [], 0
+    for batch in batches:
+        keys = np.frombuffer(flat_bytes(batch["keys"])[0], np.int64)
+        parts.append((keys, np.frombuffer(flat_bytes(batch["counts"])[0], np.int32)))
+        pending += len(keys)
+        if pending > _PENDING_COUNTS:
+            parts, pending = [_added(parts)], 0
+    return _added(parts)
+
+
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(keys)
     firsts = np.flatnonzero(starts_run(keys[order]))
-    totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=np.int64)
+
+
+def _frequent_slots(keys: np.ndarray, totals: np.ndarray, limits: list[int]) -> pa.Table:
     classes = np.searchsorted(limits, totals, side="right").astype(np.int8)
-    slots = _slots(keys[order[firsts[classes > 0]]]).astype(np.int32)
+    slots = _slots(keys[classes > 0]).astype(np.int32)
     frequent = pa.table({"slot": slots, "class": classes[classes > 0]})
     highest = frequent.group_by("slot", use_threads=False).aggregate([("class", "max")])
     return highest.rename_columns({"class_max": "class"})
