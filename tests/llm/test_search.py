@@ -5,7 +5,7 @@ import pytest
 
 from tests.compare import assert_follows_from, assert_same_rows, by_key, rows_of
 from tests.llm.corpora import table
-from tillhouse.llm import queries
+from tillhouse.llm import queries, search
 from tillhouse.llm.expected_sql import NEAREST_EMBEDDINGS_SQL
 from tillhouse.llm.search import quantize, top_inner_products
 
@@ -46,6 +46,20 @@ def test_scores_stay_exact_beyond_doubles_and_for_unequal_lengths(spark):
     assert_same_rows(rows_of(top_inner_products(rows, rows)), by_brute_force(vectors, 5))
 
 
+def test_outliers_rank_exactly_and_leave_the_others_in_narrow_doubles(spark):
+    random = Random(2)
+    vectors = {key: random.choices(range(-3, 4), k=4) for key in range(30)}
+    vectors |= {30: [1] * 100_000, 31: [2**55 + 1, 0, 1, -1], 32: []}
+    rows = vectors_of(spark, vectors)
+    assert_same_rows(rows_of(top_inner_products(rows, rows)), by_brute_force(vectors, 5))
+
+    kinds = search._by_kind(rows.toArrow())
+    ordinary = max(kinds, key=len)["vector"]
+    matrices = [search._exact_matrices(ordinary, kind["vector"])[0] for kind in kinds]
+    assert max(matrix.size for matrix in matrices) == 30 * 4
+    assert [len(kind) for kind, matrix in zip(kinds, matrices) if matrix.dtype == object] == [1]
+
+
 def test_only_finite_embeddings_are_quantized_and_huge_scores_saturate(spark):
     odd = [[0.5, -0.001], [1e30, 0], None, [None, 1], [float("nan"), 1], [-float("inf"), 1]]
     rows = table(spark, vec_id=pa.array(range(6)), embedding=pa.array(odd, pa.list_(pa.float32())))

@@ -4,6 +4,7 @@ Neither side is broadcast or collected. Queries are hashed into blocks and candi
 and each pair of a block and a shard is one bounded unit of work.
 """
 
+from itertools import product
 from math import ceil
 
 import numpy as np
@@ -12,13 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of
+from tillhouse.llm.arrays import bounds_of, row_sums
 from tillhouse.llm.corpus import one_row_per_id
 from tillhouse.llm.tasks import prepare_tasks
 
 # Scores computed at a time, which take 8 MB.
 _TILE_SCORES = 1 << 20
 _LONG = np.iinfo(np.int64)
+# Doubles hold whole numbers up to twice this exactly.
+_EXACT_SUM = 2.0**52
 # Scores are negated in these lists, so that ascending order puts the best first.
 _TOP_LISTS = "query_id long, shard long, best array<struct<negated: long, vec_id: long>>"
 
@@ -64,9 +67,11 @@ def top_inner_products(
         .cogroup(_dealt(candidates, "shard", shards, "block", blocks).groupBy("block", "shard"))
         .applyInArrow(lambda block, shard: _search(block, shard, k, exclude_own_id), _TOP_LISTS)
     )
-    while shards > 1:
-        shards = ceil(shards / fan_in)
-        lists = lists.groupBy("query_id", (F.col("shard") % shards).alias("shard")).agg(
+    levels = [ceil(shards / fan_in)]
+    while levels[-1] > 1:
+        levels.append(ceil(levels[-1] / fan_in))
+    for branches in levels:
+        lists = lists.groupBy("query_id", (F.col("shard") % branches).alias("shard")).agg(
             F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
         )
     return lists.select("query_id", F.posexplode("best").alias("place", "hit")).select(
@@ -92,6 +97,22 @@ def _dealt(vectors: DataFrame, own: str, parts: int, other: str, other_parts: in
 def _search(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
     if not block.num_rows or not shard.num_rows:
         return pa.table({})
+    meetings = product(_by_kind(block), _by_kind(shard))
+    return pa.concat_tables(_top_lists(*sides, k, exclude_own_id) for sides in meetings)
+
+
+def _by_kind(vectors: pa.Table) -> list[pa.Table]:
+    """Vectors of like length and size together, so that an outlier's cost stays its own.
+
+    A very long vector would widen the matrix of all others, and a huge one rule out doubles.
+    """
+    components, lengths = _components(vectors["vector"])
+    is_huge = row_sums(components.astype(float) ** 2, bounds_of(lengths)) >= _EXACT_SUM
+    kinds = 2 * np.frexp(lengths)[1] + is_huge
+    return [vectors.filter(kinds == kind) for kind in np.unique(kinds)]
+
+
+def _top_lists(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
     shard = shard.sort_by("vec_id")
     query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
     queries, candidates = _exact_matrices(block["vector"], shard["vector"])
@@ -110,17 +131,26 @@ def _search(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> p
     return pa.table({"query_id": query_ids, "shard": block["shard"], "best": best})
 
 
+def _components(vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The components of all vectors, and how many each has."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    return pc.list_flatten(vectors).fill_null(0).to_numpy(), lengths
+
+
 def _exact_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """Doubles where no sum of products can be rounded in them, and Python's integers otherwise."""
-    lengths = [pc.list_value_length(side).to_numpy() for side in sides]
-    width = max(length.max() for length in lengths)
-    matrices, largest_sum = [], float(width)
-    for side, length in zip(sides, lengths):
-        matrix = np.zeros((len(side), width), np.int64)
-        matrix[np.arange(width) < length[:, None]] = pc.list_flatten(side).fill_null(0).to_numpy()
+    """Doubles where no sum of products can be rounded in them, and Python's integers otherwise.
+
+    No such sum exceeds the product of the two vectors' norms.
+    """
+    matrices, largest_sum = [], 1.0
+    for components, lengths in map(_components, sides):
+        matrix = np.zeros((len(lengths), lengths.max()), np.int64)
+        matrix[np.arange(lengths.max()) < lengths[:, None]] = components
         matrices.append(matrix)
-        largest_sum *= np.abs(matrix.astype(float)).max(initial=0)
-    return [matrix.astype(float if largest_sum < 2**53 else object) for matrix in matrices]
+        largest_sum *= np.linalg.norm(matrix, axis=1).max()
+    width = min(matrix.shape[1] for matrix in matrices)
+    numbers = float if largest_sum <= _EXACT_SUM else object
+    return [matrix[:, :width].astype(numbers) for matrix in matrices]
 
 
 def _highest(tile: np.ndarray, k: int) -> np.ndarray:
