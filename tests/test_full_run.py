@@ -1,6 +1,7 @@
 """The whole job and the other commands, driven through the command line."""
 
 import re
+import time
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -21,6 +22,7 @@ from tillhouse.plans.incremental_run import run_increment
 from tillhouse.reports.rankings import top_sellers
 from tillhouse.silver.history import customer_history
 from tillhouse.silver.queries import business_columns
+from tillhouse.sources.scratch import CHECKPOINT_DIR
 from tillhouse.usage.ledger import COST_LOG
 
 ITEMS = "order_items/order_items_export.csv"
@@ -123,6 +125,24 @@ def test_updates_take_only_what_is_new_and_survive_a_stop(store, data_dir, capsy
     assert stored_documents(store).where("table_name = 'bronze_order_items'").count() == 3
 
 
+def test_an_update_leaves_only_its_compressed_tables_on_disk(spark, store, data_dir):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in blocks.localDirsString()]
+
+    def working_files() -> set[Path]:
+        copies = Path(spark.conf.get(CHECKPOINT_DIR)).rglob("*.parquet")
+        return {*copies, *(file for folder in folders for file in folder.rglob("shuffle_*.data"))}
+
+    before = working_files()
+    run_increment(store, data_dir, f"{data_dir}/landing", datetime(2018, 11, 1))
+    # Spark removes shuffle files in the background.
+    deadline = time.monotonic() + 10
+    while working_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert working_files() - before == set()
+    assert all(".zstd." in file for file in stored_documents(store).inputFiles())
+
+
 def test_reports_queries_and_measures_read_the_store(spark, odd_warehouse, empty_dir, tmp_path):
     def answer(*arguments: str):
         output = str(tmp_path / arguments[0])
