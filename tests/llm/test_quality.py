@@ -111,3 +111,12 @@ def test_without_trusted_text_everything_is_kept(spark):
     models = learn_trusted_text(docs, labelled(spark, "quality", {}))
     assert rows_of(grade_quality(docs, models).select("perplexity", "keep")) == [(1.0, True)] * 2
     assert rows_of(grade_quality(docs.limit(0), models)) == []
+
+
+def test_every_trusted_document_is_learnt_however_much_text_there_is(spark):
+    one_long_word = "repeat(string(1000 + id), 250000) AS text"
+    docs = spark.range(0, 30, 1, 2).selectExpr("id AS doc_id", one_long_word)
+    labels = labelled(spark, "quality", {**dict.fromkeys(range(24), 1), 24: 0})
+    models = learn_trusted_text(docs, labels, order=1)
+    counts = [count for model in models for (count,) in rows_of(model.weights.select("count"))]
+    assert counts.count(1) == 24 and sum(counts) == 48

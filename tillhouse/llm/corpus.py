@@ -40,6 +40,12 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     return marked.where(is_set).select("doc.*"), marked.where(~is_set).select("doc.*")
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is among ``ids``, with their columns in order."""
+    suspects, _ = split_by_ids(docs, ids)
+    return suspects.join(ids, suspects["doc_id"] == ids["doc_id"], "semi")
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among ``ids``, with their columns in order."""
     suspects, others = split_by_ids(docs, ids)

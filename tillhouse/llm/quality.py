@@ -9,18 +9,16 @@ texts are hashed into folds, and each fold is graded by a model of the trusted t
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import labelled_sample, one_row_per_id
+from tillhouse.llm.corpus import one_row_per_id, with_ids
 from tillhouse.llm.kneser_ney import NgramModel, fit_kneser_ney, perplexities, vocabulary_size
 from tillhouse.llm.tasks import workspace
 from tillhouse.operators.distribution import exact_quantiles
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 
 # Perplexities are compared to two places, and those beyond this figure count as equal.
@@ -28,16 +26,12 @@ _MAX_PERPLEXITY = 1e15
 
 
 def learn_trusted_text(
-    docs: DataFrame,
-    labels: DataFrame,
-    order: int = 3,
-    max_trusted_bytes: int = 16 << 20,
-    folds: int = 2,
+    docs: DataFrame, labels: DataFrame, order: int = 3, folds: int = 2
 ) -> list[NgramModel]:
     """For each fold, a model of the other folds' documents that ``labels`` gives ``quality`` 1.
 
-    They are fitted on one uniform draw of whole documents of at most ``max_trusted_bytes``. The
-    bound only limits cost: a model is a table, and may be of any size. If all trusted text lies in
+    Every trusted document is counted whole: a model is a table, and may be of any size. The models
+    are fitted in turn, so that only one needs working space at a time. If all trusted text lies in
     one fold, nothing is left to grade that fold by, and its one model grades everything.
     """
     if folds < 2:
@@ -45,12 +39,14 @@ def learn_trusted_text(
     trusted = labels.where(F.col("quality") == 1).select("doc_id").distinct()
     with workspace(docs.sparkSession) as keep:
         texts = one_row_per_id(docs.select("doc_id", "text"))
-        drawn = keep(labelled_sample(texts, trusted, max_trusted_bytes, keep))
-        if drawn.select(_fold(folds)).distinct().count() < 2:
-            return [fit_kneser_ney(drawn, order)]
-        fit = partial(fit_kneser_ney, order=order, min_vocabulary=vocabulary_size(drawn))
-        others = [drawn.where(_fold(folds) != fold) for fold in range(folds)]
-        return concurrently(docs.sparkSession, fit, others)
+        taught = keep(with_ids(texts, trusted).select("text"))
+        if taught.select(_fold(folds)).distinct().count() < 2:
+            return [fit_kneser_ney(taught, order)]
+        vocabulary = vocabulary_size(taught)
+        return [
+            fit_kneser_ney(taught.where(_fold(folds) != fold), order, vocabulary)
+            for fold in range(folds)
+        ]
 
 
 def grade_quality(
