@@ -6,16 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import raw
+from tests.compare import assert_same_frames
 from tillhouse.bronze.files import describe_files, read_documents
 from tillhouse.measures.api import evaluate
 from tillhouse.measures.periods import YTD
 from tillhouse.operators.joins import join_lookup
+from tillhouse.plans.catalog import GOLD_TABLES
 from tillhouse.plans.jobs import JOBS
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.reports import queries as reports
 from tillhouse.silver import tables
 from tillhouse.silver.incremental import merge_batch
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.store import Store
 
 
 @pytest.fixture
@@ -106,3 +109,22 @@ def test_customers_are_counted_before_they_meet_the_days_of_a_year(odd_warehouse
     plan = plan_of(evaluate(odd_warehouse, ["active_customers"], ["date_key"], period=YTD))
     after_join, _ = plan.split("BroadcastHashJoin")
     assert "customer_key" not in after_join and "member" not in after_join
+
+
+def test_gold_tables_share_their_order_lines_and_equal_those_built_alone(
+    spark, store, odd_warehouse, plan_of, monkeypatch
+):
+    silver, plans = Store(spark, odd_warehouse.store.root), {}
+
+    def write_elsewhere(name: str, rows):
+        plans[name] = plan_of(rows)
+        return store.overwrite(name, rows)
+
+    monkeypatch.setattr(silver, "overwrite", write_elsewhere)
+    monkeypatch.setattr("tillhouse.session.MAX_CONCURRENT_JOBS", 1)
+    warehouse = Warehouse(spark, odd_warehouse.data_dir, silver)
+    warehouse.publish_gold()
+    for name in GOLD_TABLES:
+        assert not re.search(r"silver_order_items|Expand|count\(distinct", plans[name]), name
+    for name in [*GOLD_TABLES, "silver_order_items"]:
+        assert_same_frames(warehouse.table(name), odd_warehouse.table(name))

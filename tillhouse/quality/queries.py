@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.periods import in_month_and_overall
-from tillhouse.plans.catalog import GOLD_TABLES, SILVER_TABLES
+from tillhouse.plans.catalog import SILVER_TABLES
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import anomalies, repair
 from tillhouse.quality.column_tests import run_suite
@@ -35,7 +35,7 @@ def gold_test_suite(spark: SparkSession, data_dir: str, **settings) -> DataFrame
     """Build the Gold tables, run their key, range and foreign key tests, and keep the failures."""
     warehouse = Warehouse(spark, data_dir, **settings)
     warehouse.publish_all(SILVER_TABLES)
-    warehouse.publish_all(GOLD_TABLES)
+    warehouse.publish_gold()
     return run_suite(warehouse, "gold", GOLD_SUITE)
 
 
