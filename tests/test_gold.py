@@ -2,6 +2,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import raw, stamped, write_inputs
 from tests.compare import assert_same_frames, by_key, records_of
@@ -9,6 +10,7 @@ from tillhouse.gold.backup import export_gold, restore_gold
 from tillhouse.gold.calendar import dim_time
 from tillhouse.plans.catalog import GOLD_TABLES
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.sources.backup import write_backup
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +86,12 @@ def test_a_restore_replaces_every_backed_up_table(odd_warehouse, store, tmp_path
     assert "No backup of customer_clv" in caplog.text
     for name in GOLD_TABLES:
         assert_same_frames(store.read(name), odd_warehouse.table(name))
+
+
+def test_a_restore_keeps_keys_that_do_not_follow_from_their_ids(odd_warehouse, store, tmp_path):
+    # The damaged keys are made up for the test.
+    damage = {"order_key": F.lit(None).cast("string"), "seller_key": F.lit("")}
+    items = odd_warehouse.table("fact_order_items").withColumns(damage)
+    write_backup(items, str(tmp_path / "backup" / "fact_order_items"))
+    restore_gold(store, str(tmp_path / "backup"))
+    assert_same_frames(store.read("fact_order_items"), items)

@@ -1,3 +1,4 @@
+import gzip
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import pairwise
@@ -139,6 +140,15 @@ def test_a_backup_keeps_every_value_and_type(spark, tmp_path):
     assert read_backup(spark, str(tmp_path / "none")) is None
 
 
+def test_a_backup_is_compressed_csv_and_plain_files_are_still_read(spark, rows, tmp_path):
+    folder = tmp_path / "backup"
+    write_backup(rows({"a": 1}), str(folder))
+    [file] = folder.glob("part-*")
+    assert gzip.decompress(file.read_bytes()) == b'"id","value"\n"a","1"\n'
+    write_files(folder, {"plain.csv": '"id","value"\n"b","2"\n'})
+    assert by_key(read_backup(spark, str(folder)), "id", "value") == {"a": 1, "b": 2}
+
+
 def test_a_short_lived_copy_lies_in_the_shared_folder_and_goes_afterwards(spark, rows):
     shared = Path(spark.conf.get(CHECKPOINT_DIR))
     with materialized(rows({"a": 1})) as copy:
