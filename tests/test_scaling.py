@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import raw
-from tests.compare import assert_same_frames
+from tests.compare import assert_same_frames, rows_of
 from tillhouse.bronze.files import describe_files, read_documents
 from tillhouse.measures.api import evaluate
 from tillhouse.measures.periods import YTD
@@ -14,6 +14,7 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.catalog import GOLD_TABLES
 from tillhouse.plans.jobs import JOBS
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.quality.column_tests import unique
 from tillhouse.reports import queries as reports
 from tillhouse.silver import tables
 from tillhouse.silver.incremental import merge_batch
@@ -128,3 +129,15 @@ def test_gold_tables_share_their_order_lines_and_equal_those_built_alone(
         assert not re.search(r"silver_order_items|Expand|count\(distinct", plans[name]), name
     for name in [*GOLD_TABLES, "silver_order_items"]:
         assert_same_frames(warehouse.table(name), odd_warehouse.table(name))
+
+
+@pytest.mark.parametrize("cells", [1, 1 << 19])
+def test_uniqueness_is_exact_and_filters_values_before_their_shuffle(
+    spark, store, empty_dir, plan_of, monkeypatch, cells
+):
+    monkeypatch.setattr("tillhouse.operators.repeats._FILTER_CELLS", cells)
+    store.overwrite("t", spark.range(0, 1200, 1, 2).selectExpr("string(id % 1000) AS name"))
+    failing = unique("t", "name").failing_rows(Warehouse(spark, empty_dir, store))
+    _, before_shuffle = plan_of(failing).split("Exchange hashpartitioning(name")
+    assert re.search("BroadcastHashJoin.*LeftSemi", before_shuffle)
+    assert dict(rows_of(failing)) == {str(number): 2 for number in range(200)}
