@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import raw
+from tests.builders import FEBRUARY, JANUARY, landed, raw
 from tests.compare import assert_same_frames, rows_of
+from tillhouse.bronze import ingest
 from tillhouse.bronze.files import describe_files, read_documents
 from tillhouse.measures.api import evaluate
 from tillhouse.measures.periods import YTD
@@ -19,6 +20,7 @@ from tillhouse.reports import queries as reports
 from tillhouse.silver import tables
 from tillhouse.silver.incremental import merge_batch
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.paths import SharedPath
 from tillhouse.sources.store import Store
 
 
@@ -141,3 +143,28 @@ def test_uniqueness_is_exact_and_filters_values_before_their_shuffle(
     _, before_shuffle = plan_of(failing).split("Exchange hashpartitioning(name")
     assert re.search("BroadcastHashJoin.*LeftSemi", before_shuffle)
     assert dict(rows_of(failing)) == {str(number): 2 for number in range(200)}
+
+
+def test_a_load_of_new_files_does_not_open_earlier_loads(spark, store, monkeypatch):
+    lines = ["order_id,payment_type,payment_value", "o,boleto,1"]
+    ingest.load_files(landed(spark, {"payments/payments_export_1.csv": lines}), store, JANUARY)
+    monkeypatch.setattr(ingest, "stored_documents", lambda _: pytest.fail("Bronze was opened"))
+    arrivals = landed(spark, {"payments/payments_export_2.csv": lines})
+    lineage = ingest.load_files(arrivals, store, FEBRUARY)
+    assert rows_of(lineage.select("status", "rows_total")) == [("SUCCESS", 1)]
+
+
+def test_listing_a_folder_takes_no_round_trip_per_entry(spark, tmp_path, monkeypatch):
+    names = [f"write={number:03d} 100% é" for number in range(100)]
+    for name in names:
+        (tmp_path / name).mkdir()
+    folder, client = SharedPath(spark, str(tmp_path)), spark.sparkContext._gateway._gateway_client
+    send, commands = client.send_command, []
+
+    def record(command: str, *arguments, **options):
+        commands.append(command)
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", record)
+    assert folder.child_names() == names
+    assert 0 < sum(command.startswith("c\n") for command in commands) < 20
