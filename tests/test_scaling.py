@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import FEBRUARY, JANUARY, landed, raw
+from tests.builders import FEBRUARY, JANUARY, MARCH, landed, raw
 from tests.compare import assert_same_frames, rows_of
 from tillhouse.bronze import ingest
 from tillhouse.bronze.files import describe_files, read_documents
@@ -168,3 +168,28 @@ def test_listing_a_folder_takes_no_round_trip_per_entry(spark, tmp_path, monkeyp
     monkeypatch.setattr(client, "send_command", record)
     assert folder.child_names() == names
     assert 0 < sum(command.startswith("c\n") for command in commands) < 20
+
+
+@pytest.mark.parametrize("cells", [1, 1 << 19])
+def test_large_merges_equal_a_rebuild_and_pass_new_keys_by_the_shuffle(
+    spark, store, plan_of, monkeypatch, cells
+):
+    monkeypatch.setattr("tillhouse.operators.repeats._FILTER_CELLS", cells)
+    monkeypatch.setattr("tillhouse.silver.incremental.SMALL_BATCH_ROWS", 0)
+    monkeypatch.setattr("tillhouse.sources.store.SMALL_UPSERT_BYTES", 0)
+    loads = {JANUARY: range(90), MARCH: range(60, 150), FEBRUARY: range(170)}
+    first, second, late = (
+        raw(spark, "payments", *[{"order_id": f"o{key}"} for key in keys], loaded_at=loaded_at)
+        for loaded_at, keys in loads.items()
+    )
+    merge_batch(store, "silver_payments", tables.payments(first))
+    for batch, inserted, updated in [(second, 60, 30), (late, 20, 60)]:
+        changes = merge_batch(store, "silver_payments", tables.payments(batch))
+        actions = dict(rows_of(changes.groupBy("merge_action").count()))
+        assert actions == {"inserted": inserted, "updated": updated}
+    merged = store.read("silver_payments").drop("merge_action")
+    monkeypatch.setattr(store, "upsert", lambda _, changes, *__: changes)
+    for rows in (merged, merge_batch(store, "silver_payments", tables.payments(late))):
+        *_, last_branch = plan_of(rows).split("\n   +- ")
+        assert re.search("LeftAnti.*_bits.*Scan", last_branch.split("Exchange")[0], re.DOTALL)
+    assert_same_frames(merged, tables.payments(first.union(second).union(late)))
