@@ -9,6 +9,7 @@ from tests.compare import by_key, records_of, rows_of
 from tests.llm.corpora import documents, labelled, odd_texts, prose, with_odd_ids, words_of
 from tillhouse.llm.kneser_ney import fit_kneser_ney, perplexities
 from tillhouse.llm.quality import grade_quality, learn_trusted_text
+from tillhouse.sources.paths import SharedPath
 
 
 class PlainKneserNey:
@@ -120,3 +121,31 @@ def test_every_trusted_document_is_learnt_however_much_text_there_is(spark):
     models = learn_trusted_text(docs, labels, order=1)
     counts = [count for model in models for (count,) in rows_of(model.weights.select("count"))]
     assert counts.count(1) == 24 and sum(counts) == 48
+
+
+def test_a_stored_model_takes_less_room_than_its_bare_keys(spark):
+    random = Random(5)
+    texts = [prose(random, 500) for _ in range(100)]
+    tokens = [[*words_of(text), "END"] for text in texts]
+    ngrams = {tuple(row[at : at + n]) for row in tokens for at in range(500) for n in (1, 2, 3)}
+    weights = fit_kneser_ney(documents(spark, texts)).weights
+    assert weights.count() >= len(ngrams)
+    stored = sum(SharedPath(spark, path).size() for path in weights.inputFiles())
+    assert 0 < stored < 8 * len(ngrams)
+
+
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_shards_and_passes_leave_every_probability_as_defined(spark, monkeypatch, order):
+    monkeypatch.setattr("tillhouse.llm.ngram_counts._SHARD_TOKENS", 400)
+    monkeypatch.setattr("tillhouse.llm.kneser_ney._PASS_BYTES", 4000)
+    random = Random(order)
+    training = [None, "w1 " * 300, *[zipf_text(random, 60) for _ in range(60)]]
+    training += training[-3:]
+    texts = [*training[:5], "never seen", *[zipf_text(random, 200) for _ in range(5)]]
+    model, docs = fit_kneser_ney(documents(spark, training), order), documents(spark, texts)
+    plain = PlainKneserNey(training, order)
+    expected = [sum(map(log10, map(plain.probability, plain.ngrams(text)))) for text in texts]
+    found = by_key(perplexities(docs, model, 5), "doc_id", "log10_probability")
+    assert model.shards > 8
+    assert found == pytest.approx(dict(enumerate(expected)), rel=1e-12)
+    assert rows_of(perplexities(docs.where("doc_id < 0"), model)) == []

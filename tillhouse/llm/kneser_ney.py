@@ -1,56 +1,70 @@
-"""An interpolated modified Kneser-Ney n-gram model, estimated and applied by joins.
+"""An interpolated modified Kneser-Ney n-gram model, estimated by grouping and applied by a join.
 
 The smoothing is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
-Modeling" (1998). The model is a table with one *weight* per n-gram: what seeing it adds to the log
-probability of its last word beyond the shorter n-gram, plus its own backoff as a context. The log
-probability of a text is then a plain sum over its n-grams of all lengths, in any order.
+Modeling" (1998). The model is a table of counts, which compress where probabilities do not. A
+word's probability is worked out when it is scored, from the n-grams that end at it and before it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from math import log10
-from typing import NamedTuple
+from math import ceil
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, ranges, row_sums
+from tillhouse.llm.arrays import bounds_of, row_sums, starts_run
+from tillhouse.llm.blocks import deal, finder, pack, sort_keys, unpack, unpack_all
 from tillhouse.llm.corpus import cutoff_for, one_row_per_id
-from tillhouse.llm.tasks import Columns, map_texts, workspace
-from tillhouse.llm.words import ngram_keys, split_words, word_keys
+from tillhouse.llm.ngram_counts import (
+    ENTRY,
+    count_ngrams,
+    count_words,
+    encode,
+    encode_texts,
+    entries_of,
+    padded,
+    shards_for,
+)
+from tillhouse.llm.tasks import Columns, Keep, map_groups, map_texts, workspace
+from tillhouse.llm.words import ngram_keys
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.scratch import materialize
 
-# The symbols before and after the words of a text.
-_START, _END = 1, 2
 # Discounts for counts of 1, 2 and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# The Bloom filter over a model's n-grams has this many 64-bit cells, 16 MB in all. An n-gram sets
-# the three bits of one cell that these shifts of its key name.
-_FILTER_CELLS = 1 << 21
-_FILTER_SHIFTS = (32, 38, 44)
+_ENTRY_SCHEMA = ", ".join(f"{name} long" for name in ENTRY)
+# Documents are scored in passes, each of which frees its shuffle files for the next. Every pass
+# reads the whole model, so there are few, and only one for little text.
+_MAX_PASSES = 6
+_PASS_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``weights`` has ``key``, ``weight`` and ``count``. ``unknown`` is a new word's weight."""
+    """``counts`` is the table of ``count_ngrams``, and ``root`` the entry of the empty context.
 
-    order: int
-    weights: DataFrame
-    unknown: float
+    ``discounts[n - 1]`` is what an n-gram loses for an adjusted count of 0, 1, 2 and more.
+    ``even_share`` is the probability that unigrams back off to.
+    """
 
+    order: int
+    counts: DataFrame
+    shards: int
+    discounts: np.ndarray
+    root: np.ndarray
+    even_share: float
 
-class _LocalPart(NamedTuple):
-    """What every task holds: the most frequent n-grams, and a Bloom filter over all of them."""
+    @property
+    def weights(self) -> DataFrame:
+        """One row per n-gram: ``key``, ``count``, and the other ``ENTRY`` figures that weigh it."""
+        return self.seen_at_least(0)
 
-    keys: pd.Index
-    weights: np.ndarray
-    cells: np.ndarray
+    def seen_at_least(self, times: int) -> DataFrame:
+        return map_groups(self.counts, "shard", partial(_seen, self.order, times), _ENTRY_SCHEMA)
 
 
 def fit_kneser_ney(texts: DataFrame, order: int = 3, min_vocabulary: int = 0) -> NgramModel:
@@ -60,159 +74,206 @@ def fit_kneser_ney(texts: DataFrame, order: int = 3, min_vocabulary: int = 0) ->
     interpolated with an even share for each word and one for all unknown ones, so a model without
     any text gives everything probability 1. The perplexities of two models compare only if those
     shares are equal: pass the ``vocabulary_size`` of all their texts as ``min_vocabulary``.
+
+    To split texts only once for several calls, pass a stored result of ``encode_texts``.
     """
-    # gram_n is the key of a position's last n tokens, and context_n that of the n - 1 before it.
-    levels = [[f"gram_{n}", f"context_{n}"] for n in range(1, order + 1)]
-    names = [name for level in levels for name in level]
-    schema = ", ".join(f"{name} long" for name in names)
-    longer = map_texts(texts.select("text"), partial(_training_ngrams, order), schema)
-    longer = longer.withColumn("count", F.lit(1))
     with workspace(texts.sparkSession) as keep:
-        # Below the highest order, "adjusted" counts the distinct words that precede an n-gram.
-        counted = {}
-        for n in range(order, 0, -1):
-            longer = counted[n] = keep(
-                longer.groupBy(names[: 2 * n]).agg(
-                    F.count("*").alias("adjusted"), F.sum("count").alias("count")
-                )
-            )
-        even_share = 1 / (max(counted[1].count(), min_vocabulary) + 1)
-        parts, shorter, unknown = [], None, 0.0
-        for n, (gram, context) in enumerate(levels, start=1):
-            discount = _discount(counted[n])
-            contexts = keep(
-                counted[n]
-                .groupBy(context)
-                .agg(
-                    F.sum("adjusted").alias("total"),
-                    (F.sum(discount) / F.sum("adjusted")).alias("backoff"),
-                    F.sum("count").alias("followers"),
-                )
-            )
-            grams = counted[n].join(contexts.drop("followers"), context)
-            if n == 1:
-                grams = grams.withColumn("shorter", F.lit(even_share))
-                unknown = sum(log10(row.backoff * even_share) for row in contexts.collect())
-            else:
-                grams = grams.join(shorter, f"gram_{n - 1}")
-            inherited = F.col("backoff") * F.col("shorter")
-            probability = (F.col("adjusted") - discount) / F.col("total") + inherited
-            gain = F.log10(probability / inherited).alias("gain")
-            grams = keep(grams.select(gram, gain, "count", probability.alias("shorter")))
-            shorter = grams.select(gram, "shorter")
-            parts.append(grams.select(gram, "gain", "count"))
-            if n > 1:
-                parts.append(contexts.select(context, F.log10("backoff"), "followers"))
-        weights = (
-            union_all(part.toDF("key", "weight", "count") for part in parts)
-            .groupBy("key")
-            .agg(F.sum("weight").alias("weight"), F.max("count").alias("count"))
-        )
-        return NgramModel(order, materialize(weights), unknown)
+        encoded = _encoded(texts, keep)
+        shards = shards_for(encoded)
+        counts = count_ngrams(encoded, order, shards)
+    tallies = map_groups(
+        counts, "shard", partial(_tally, order), "length long, level long, grams long, total long"
+    )
+    having, totals = np.zeros((2, order, 6), np.int64)
+    summed = tallies.groupBy("length", "level").sum("grams", "total")
+    for length, level, grams, total in summed.collect():
+        having[length - 1, level], totals[length - 1, level] = grams, total
+    root = np.array([totals[0].sum(), *having[0, 1:3], having[0, 3:].sum()])
+    words = int(root[1:].sum())
+    even_share = 1 / (max(words, min_vocabulary) + 1) if words else 1.0
+    discounts = np.array([[0.0, *_discounts(row[1:5].tolist())] for row in having])
+    return NgramModel(order, counts, shards, discounts, root, even_share)
 
 
 def vocabulary_size(texts: DataFrame) -> int:
     """The number of distinct words in every ``text``, the end of a text being one of them."""
-    unigrams = partial(_training_ngrams, 1)
-    return map_texts(texts.select("text"), unigrams, "word long, context long").distinct().count()
+    with workspace(texts.sparkSession) as keep:
+        return count_words(_encoded(texts, keep))
 
 
 def perplexities(docs: DataFrame, model: NgramModel, broadcast_ngrams: int = 1 << 20) -> DataFrame:
     """``doc_id``, ``n_tokens`` (words and one end), ``log10_probability`` and ``perplexity``.
 
-    Up to ``broadcast_ngrams`` of the most frequent n-grams, which would be the hot keys, are looked
-    up in the tasks. The others are joined to the model, unless a Bloom filter rules them out.
+    Up to ``broadcast_ngrams`` n-grams that most batches of documents hold are looked up in the
+    tasks. A batch asks the model's shards once for each of the others.
 
     A null text is empty. Rows without ``doc_id`` are left out, and a repeated id counts once, with
     its greatest text. Other columns are ignored.
     """
     spark = docs.sparkSession
-    local = spark.sparkContext.broadcast(_local_part(model.weights, broadcast_ngrams))
-    scored = map_texts(
-        one_row_per_id(docs.select("doc_id", "text")),
-        partial(_score_locally, model.order, local),
-        "doc_id long, n_tokens long, frequent double, rare array<long>",
-    )
-    # A document's own figures travel with its first key. One without any has its id for a key.
-    is_first = F.zeroifnull("pos") == 0
-    lookups = scored.select("*", F.posexplode_outer("rare")).select(
-        "doc_id",
-        F.coalesce("col", "doc_id").alias("key"),
-        F.when(is_first, F.struct("n_tokens", "frequent")).alias("own"),
-    )
-    n_tokens = F.max("own.n_tokens")
-    total = n_tokens * model.unknown + F.max("own.frequent") + F.zeroifnull(F.sum("weight"))
-    return materialize(
-        lookups.join(model.weights, "key", "left")
-        .groupBy("doc_id")
-        .agg(
-            n_tokens.alias("n_tokens"),
-            total.alias("log10_probability"),
-            F.pow(10.0, -total / n_tokens).alias("perplexity"),
-        )
-    )
+    schema = "batch long, shard long, is_text boolean, block binary"
+    with workspace(spark) as keep:
+        frequent = spark.sparkContext.broadcast(_frequent_part(model, broadcast_ngrams, keep))
+        ask = partial(_ask, model.order, model.shards, frequent)
+        answer = partial(_answer, model.order)
+        score = partial(_score, model.discounts, model.root, model.even_share, frequent)
+        parts = []
+        for texts in _in_passes(docs):
+            # The order makes a task that is run again form the same batches.
+            asked = map_texts(texts.sortWithinPartitions("doc_id"), ask, schema).groupBy("shard")
+            answered = asked.cogroup(model.counts.groupBy("shard")).applyInArrow(answer, schema)
+            scored = map_groups(
+                answered, "batch", score, "doc_id long, n_tokens long, log10_probability double"
+            )
+            parts.append(materialize(scored))
+    perplexity = F.pow(10.0, -F.col("log10_probability") / F.col("n_tokens"))
+    return union_all(parts).withColumn("perplexity", perplexity)
+
+
+def _encoded(texts: DataFrame, keep: Keep) -> DataFrame:
+    return texts if texts.columns == ["tokens", "words"] else keep(encode_texts(texts))
 
 
-def _discount(grams: DataFrame) -> Column:
+def _tally(order: int, shard: pa.Table) -> Columns:
+    """The n-grams and the sum of their adjusted counts, by length and by that count up to 5."""
+    rows = []
+    for length in range(1, order + 1):
+        adjusted = entries_of(shard, length)[ENTRY.index("adjusted")]
+        having = np.bincount(np.minimum(adjusted, 5), minlength=6)
+        rows += [(length, level, having[level], level * having[level]) for level in range(5)]
+        rows.append((length, 5, having[5], adjusted[adjusted >= 5].sum()))
+    return list(map(list, zip(*rows)))
+
+
+def _discounts(having: Sequence[int]) -> Sequence[float]:
     """What to take off an adjusted count, estimated from how many n-grams have 1, 2, 3 and 4."""
-    having = grams.agg(*[F.count_if(F.col("adjusted") == count) for count in range(1, 5)]).first()
-    discounts = _FALLBACK_DISCOUNTS
-    if all(having):
-        scale = having[0] / (having[0] + 2 * having[1])
-        estimates = [k - (k + 1) * scale * having[k] / having[k - 1] for k in (1, 2, 3)]
-        discounts = estimates if min(estimates) > 0 else discounts
-    once, twice, more = discounts
-    return F.when(F.col("adjusted") == 1, once).when(F.col("adjusted") == 2, twice).otherwise(more)
-
-
-def _padded(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts as symbols, each after ``order`` starts: with its first place and its tokens."""
-    words = split_words(texts)
-    bounds = bounds_of(order + words.per_text + 1)
-    firsts = bounds[:-1] + order
-    symbols = np.full(bounds[-1], _START, np.int64)
-    symbols[ranges(firsts, words.per_text)] = word_keys(words.vocabulary)[words.ids]
-    symbols[bounds[1:] - 1] = _END
-    return symbols, firsts, words.per_text + 1
-
-
-def _training_ngrams(order: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    symbols, firsts, tokens = _padded(batch["text"], order)
-    places = ranges(firsts, tokens)
-    for n in range(1, order + 1):
-        yield ngram_keys(symbols, n)[places - n + 1]
-        yield ngram_keys(symbols, n - 1)[places - n + 1]
-
-
-def _local_part(weights: DataFrame, max_ngrams: int) -> _LocalPart:
-    least = cutoff_for(weights, F.col("count"), max_ngrams)
-    frequent = weights.where(F.col("count") >= least).select("key", "weight").toArrow()
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {by}) & 63))" for by in _FILTER_SHIFTS)
-    cell = F.col("key").bitwiseAND(_FILTER_CELLS - 1).cast("int").alias("cell")
-    with workspace(weights.sparkSession) as keep:
-        filled = keep(weights.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits"))).toArrow()
-    cells = np.zeros(_FILTER_CELLS, np.int64)
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return _LocalPart(pd.Index(frequent["key"].to_numpy()), frequent["weight"].to_numpy(), cells)
-
-
-def _score_locally(order: int, shared: Broadcast, batch: pa.RecordBatch) -> Columns:
-    local = shared.value
-    symbols, firsts, tokens = _padded(batch["text"], order)
-    # The n-grams that end just before a text carry the backoffs for its first word.
-    places = ranges(firsts - 1, tokens + 1)
-    keys = np.column_stack(
-        [ngram_keys(symbols, n)[places - n + 1] for n in range(1, order + 1)]
-    ).ravel()
-    cells, possible = local.cells[keys & (_FILTER_CELLS - 1)], 1
-    for shift in _FILTER_SHIFTS:
-        possible &= cells >> (keys >> shift & 63)
-    passed = np.flatnonzero(possible.astype(bool))
-    keys, bounds = keys[passed], np.searchsorted(passed, bounds_of((tokens + 1) * order))
-    found = local.keys.get_indexer(keys)
+    if not all(having):
+        return _FALLBACK_DISCOUNTS
+    scale = having[0] / (having[0] + 2 * having[1])
+    estimates = [k - (k + 1) * scale * having[k] / having[k - 1] for k in (1, 2, 3)]
+    return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
+
+
+def _seen(order: int, times: int, shard: pa.Table) -> Columns:
+    parts = []
+    for length in range(1, order + 1):
+        entries = entries_of(shard, length)
+        rows = np.flatnonzero(entries[ENTRY.index("count")] >= times)
+        parts.append([column.take(rows) for column in entries])
+    return list(map(np.concatenate, zip(*parts)))
+
+
+def _frequent_part(model: NgramModel, max_ngrams: int, keep: Keep) -> list[np.ndarray]:
+    """Keys in ascending order, and their figures from ``adjusted`` on."""
+    # A shard stands for about half a batch of training text.
+    common = keep(model.seen_at_least(model.shards))
+    least = cutoff_for(common, F.col("count"), max_ngrams)
+    frequent = common.where(F.col("count") >= least).drop("count").toArrow().sort_by("key")
+    return [column.to_numpy() for column in frequent.columns]
+
+
+def _in_passes(docs: DataFrame) -> list[DataFrame]:
+    """One text per id, in ranges of ids, so that a pass can skip files that hold none of them."""
+    doc_id = F.col("doc_id")
+    texts = docs.select("doc_id", "text").where(doc_id.isNotNull())
+    sizes = texts.groupBy(doc_id).agg(
+        F.count("*").alias("rows"), F.max(F.octet_length("text")).alias("bytes")
+    )
+    hundredths = F.percentile_approx(doc_id, [step / 100 for step in range(100)])
+    rows, size, ids = sizes.agg(F.max("rows"), F.sum("bytes"), hundredths).first()
+    rest, parts = texts if rows == 1 else one_row_per_id(texts), []
+    passes = min(ceil((size or 1) / _PASS_BYTES), _MAX_PASSES)
+    for cut in sorted({ids[100 * part // passes] for part in range(1, passes)}):
+        parts.append(rest.where(doc_id < cut))
+        rest = rest.where(doc_id >= cut)
+    return [*parts, rest]
+
+
+def _all_keys(vocabulary: np.ndarray, ids: np.ndarray, order: int) -> list[np.ndarray]:
+    """The keys of the distinct words, of all bigrams in the order of the texts, and so on."""
+    symbols = vocabulary.take(ids)
+    return [ngram_keys(symbols if n > 1 else vocabulary, n) for n in range(1, order + 1)]
+
+
+def _split_frequent(keys: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the distinct, ascending ``keys`` are frequent, and which frequent ones occur."""
+    places = np.searchsorted(keys, frequent)
+    occurs = keys.take(places, mode="clip") == frequent
+    is_frequent = np.zeros(len(keys), bool)
+    is_frequent[places[occurs]] = True
+    return is_frequent, occurs
+
+
+def _ask(order: int, shards: int, frequent: Broadcast, batch: pa.RecordBatch) -> Columns:
+    """A block of keys for each shard, and one with the words, which the answers will join."""
+    doc_ids = batch["doc_id"].cast(pa.int64()).to_numpy()
+    vocabulary, ids, per_text = words = encode(batch["text"])
+    keys = np.concatenate(_all_keys(vocabulary, padded(ids, per_text, order), order))
+    keys.sort()
+    keys = keys[starts_run(keys)]
+    keys = keys[~_split_frequent(keys, frequent.value[0])[0]]
+    owners, blocks = deal(keys, [keys], shards)
+    name = int(doc_ids[0])
     return (
-        batch["doc_id"],
-        tokens,
-        row_sums(np.append(local.weights, 0.0)[found], bounds),
-        pa.ListArray.from_arrays(bounds_of(row_sums(found < 0, bounds)), keys[found < 0]),
+        [name] * (len(blocks) + 1),
+        [*owners, int(ngram_keys(doc_ids[:1], 1)[0]) % shards],
+        [False] * len(blocks) + [True],
+        [*blocks, pack([doc_ids, *words])],
     )
+
+
+def _answer(order: int, asked: pa.Table, shard: pa.Table) -> pa.Table:
+    """Replace each block of keys by one that says which were seen, and has the figures of those."""
+    entries = zip(*[entries_of(shard, length) for length in range(1, order + 1)])
+    keys, _, *figures = map(np.concatenate, entries)
+    find, blocks = finder(keys), []
+    for is_text, block in zip(asked["is_text"].to_pylist(), asked["block"].to_pylist()):
+        if not is_text:
+            seen, places = find(*unpack(block))
+            block = pack([seen, *[figure.take(places) for figure in figures]])
+        blocks.append(block)
+    field = asked.field("block")
+    return asked.drop_columns("block").append_column(field, pa.array(blocks, field.type))
+
+
+def _looked_up(
+    keys: np.ndarray, frequent: Sequence[np.ndarray], answers: Sequence[bytes]
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each key's row in the figures from ``adjusted`` on, and those. Row 0 is for unseen keys."""
+    keys, by_key = sort_keys(keys)
+    is_first = starts_run(keys)
+    is_frequent, occurs = _split_frequent(keys[is_first], frequent[0])
+    seen, *answered = unpack_all(answers) or [np.empty(0, np.int64)] * len(frequent)
+    found = np.append(np.flatnonzero(is_frequent), np.flatnonzero(~is_frequent).compress(seen > 0))
+    distinct_rows = np.zeros(len(is_frequent) + 1, np.int32)
+    distinct_rows[found + 1] = np.arange(1, len(found) + 1)
+    rows = np.empty(len(keys), np.int32)
+    rows[by_key] = distinct_rows.take(np.cumsum(is_first))
+    figures = zip(frequent[1:], answered)
+    return rows, [np.concatenate([[0], local[occurs], others]) for local, others in figures]
+
+
+def _score(
+    discounts: np.ndarray, root: np.ndarray, even_share: float, frequent: Broadcast, batch: pa.Table
+) -> Columns:
+    in_order = batch.sort_by([("is_text", "ascending"), ("shard", "ascending")])
+    *answers, text = in_order["block"].to_pylist()
+    doc_ids, vocabulary, ids, per_text = unpack(text)
+    order = len(discounts)
+    ids = padded(ids, per_text, order)
+    keys = _all_keys(vocabulary, ids, order)
+    rows, (adjusted, *contexts) = _looked_up(np.concatenate(keys), frequent.value, answers)
+    words, *longer = np.split(rows, np.cumsum([len(each) for each in keys[:-1]]))
+    tokens = np.flatnonzero(ids)
+    probability, before = np.full(len(tokens), even_share), 0
+    for length, grams in enumerate([words.take(ids), *longer], start=1):
+        discount = discounts[length - 1]
+        total, once, twice, more = contexts if length > 1 else root[:, None]
+        # An unseen context has no followers, and leaves the shorter n-gram's probability as it is.
+        freed = discount[1] * once + discount[2] * twice + discount[3] * more + (total == 0)
+        discounted = adjusted - discount.take(np.minimum(adjusted, 3))
+        probability *= freed.take(before)
+        probability += discounted.take(grams.take(tokens - (length - 1)))
+        probability /= np.maximum(total, 1.0).take(before)
+        before = grams.take(tokens - length)
+    return doc_ids, per_text + 1, row_sums(np.log10(probability), bounds_of(per_text + 1))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import one_row_per_id, with_ids
 from tillhouse.llm.kneser_ney import NgramModel, fit_kneser_ney, perplexities, vocabulary_size
+from tillhouse.llm.ngram_counts import encode_texts
 from tillhouse.llm.tasks import workspace
 from tillhouse.operators.distribution import exact_quantiles
 from tillhouse.operators.frames import union_all
@@ -39,12 +40,13 @@ def learn_trusted_text(
     trusted = labels.where(F.col("quality") == 1).select("doc_id").distinct()
     with workspace(docs.sparkSession) as keep:
         texts = one_row_per_id(docs.select("doc_id", "text"))
-        taught = keep(with_ids(texts, trusted).select("text"))
-        if taught.select(_fold(folds)).distinct().count() < 2:
-            return [fit_kneser_ney(taught, order)]
-        vocabulary = vocabulary_size(taught)
+        taught = with_ids(texts, trusted).select("text")
+        parts = [keep(encode_texts(taught.where(_fold(folds) == fold))) for fold in range(folds)]
+        if sum(part.count() > 0 for part in parts) < 2:
+            return [fit_kneser_ney(union_all(parts), order)]
+        vocabulary = vocabulary_size(union_all(parts))
         return [
-            fit_kneser_ney(taught.where(_fold(folds) != fold), order, vocabulary)
+            fit_kneser_ney(union_all(parts[:fold] + parts[fold + 1 :]), order, vocabulary)
             for fold in range(folds)
         ]
 

@@ -1,6 +1,7 @@
 """Splitting a batch of texts into words, and 64-bit keys for words and their n-grams."""
 
 import string
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -73,6 +74,16 @@ def ngram_keys(symbols: np.ndarray, length: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def tuple_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """``ngram_keys`` for n-grams that are given as one array of symbols per position."""
+    keys = np.full(len(columns[0]), len(columns) << 32, np.uint64)
+    for symbols in columns:
+        keys ^= symbols.view(np.uint64)
+        keys *= _MULTIPLIER
+        keys ^= keys >> np.uint64(29)
+    return keys.view(np.int64)
+
+
 def character_ngrams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys of the words' character n-grams, and the index of the word that each is from.
 
