@@ -31,3 +31,27 @@ def test_exactly_the_known_keys_are_found(known, others):
     found, places = finder(np.array(known, np.int64))(np.array(keys, np.int64))
     assert found.tolist() == [key in known for key in keys]
     assert [known[at] for at in places] == [key for key in keys if key in known]
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(integers, st.integers(0, 63), st.booleans()), min_size=1))
+def test_blocks_of_unlike_widths_and_orders_are_joined(shapes):
+    columns = [
+        [value >> shift for value in (sorted(values) if ascending else values)]
+        for values, shift, ascending in shapes
+    ]
+    (joined,) = unpack_all(pack([np.array(column, np.int64)]) for column in columns)
+    assert joined.dtype == np.int64 and joined.tolist() == sum(columns, [])
+
+
+def test_finding_a_few_keys_leaves_most_known_ones_unsorted(monkeypatch):
+    known, sorted_counts = np.random.default_rng(1).integers(-(2**63), 2**63, 100_000), []
+
+    def counting(keys):
+        sorted_counts.append(len(keys))
+        return sort_keys(keys)
+
+    monkeypatch.setattr("tillhouse.llm.blocks.sort_keys", counting)
+    found, places = finder(known)(known[:600])
+    assert found.all() and places.tolist() == list(range(600))
+    assert sum(sorted_counts) < len(known) / 4

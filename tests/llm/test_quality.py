@@ -1,13 +1,17 @@
+import tracemalloc
 from collections import Counter, defaultdict
 from math import log10
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import by_key, records_of, rows_of
 from tests.llm.corpora import documents, labelled, odd_texts, prose, with_odd_ids, words_of
-from tillhouse.llm.kneser_ney import fit_kneser_ney, perplexities
+from tillhouse.llm.blocks import pack, unpack
+from tillhouse.llm.kneser_ney import _answer, fit_kneser_ney, perplexities
+from tillhouse.llm.ngram_counts import ENTRY, encode
 from tillhouse.llm.quality import grade_quality, learn_trusted_text
 from tillhouse.sources.paths import SharedPath
 
@@ -149,3 +153,41 @@ def test_shards_and_passes_leave_every_probability_as_defined(spark, monkeypatch
     assert model.shards > 8
     assert found == pytest.approx(dict(enumerate(expected)), rel=1e-12)
     assert rows_of(perplexities(docs.where("doc_id < 0"), model)) == []
+
+
+def test_a_shard_answers_without_widening_all_its_counts():
+    random = np.random.default_rng(3)
+    keys = np.sort(random.integers(-(2**63), 2**63, 200_000))
+    figures = random.integers(0, 9, (len(ENTRY) - 1, len(keys)))
+    shard = pa.table({"length": [2], "block": [pack([keys, *figures])]})
+    asked = pa.table({"is_text": [False] * 2, "block": [pack([keys[:9] + 1]), pack([keys[::50]])]})
+    tracemalloc.start()
+    try:
+        answered = _answer(2, asked, shard)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    unseen, seen = map(unpack, answered["block"].to_pylist())
+    assert [column.tolist() for column in unseen] == [[0] * 9, [], [], [], [], []]
+    assert seen[0].all() and np.array_equal(seen[1:], figures[1:, ::50])
+    assert peak < 8 * len(ENTRY) * len(keys)
+
+
+def test_words_share_a_symbol_exactly_if_they_are_spelt_alike():
+    # Made-up words that differ only in length, in one byte, or in the order of their parts.
+    alike = [f"{'a' * size}{end}" for size in range(34) for end in ("", "\0", "b", "B", "é")]
+    alike += ["12345678abcdefgh", "abcdefgh12345678", "\0a", "x" * 200_000]
+    texts = [None, "", "ab", "c", "abc", *alike, *odd_texts(), "\t".join(alike), None]
+    _, ids, per_text = encode(pa.array(texts, pa.string()))
+    words = [word for text in texts for word in words_of(text)]
+    assert per_text.tolist() == [len(words_of(text)) for text in texts]
+    assert len(set(zip(words, ids.tolist(), strict=True))) == len(set(words)) == len(set(ids))
+
+
+def test_lengths_and_counts_that_just_fit_a_byte_do_not_overflow(spark):
+    training = ["a " * 255, "a " * 254, "b a " * 127]
+    texts = [*training, "a b b " * 6000]
+    model, plain = fit_kneser_ney(documents(spark, training)), PlainKneserNey(training, 3)
+    expected = [sum(map(log10, map(plain.probability, plain.ngrams(text)))) for text in texts]
+    found = by_key(perplexities(documents(spark, texts), model, 0), "doc_id", "log10_probability")
+    assert found == pytest.approx(dict(enumerate(expected)), rel=1e-12)

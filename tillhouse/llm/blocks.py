@@ -1,65 +1,86 @@
 """Columns of integers as compressed binary blocks, which Spark deals to shards by key range.
 
 A Spark row costs some twenty bytes in a shuffle. A sorted key with a few small counts takes about
-six in a block.
+six in a block. Blocks get smaller as shards multiply, so many are packed and unpacked together: the
+arithmetic is done once per column, and a single block is only copied and compressed.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from itertools import pairwise
+import struct
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from tillhouse.llm.arrays import slices_by_weight
+
+# A block begins with the length of its first column, the number of columns, the bytes of noise that
+# follow as they are, and the bytes that the rest decompresses to.
+_HEADER = struct.Struct("<4I")
+_LAYOUT = struct.Struct("<IBB?q")
+_CODEC = pa.Codec("zstd")
+
+
+class _Piece(NamedTuple):
+    """One column of one block: ``length`` values of ``width`` bytes, or their differences.
+
+    ``noise`` has the ``noisy`` lowest bytes of each, which would not compress, ``data`` the rest.
+    """
+
+    length: int
+    width: int
+    noisy: int
+    ascending: bool
+    first: int
+    noise: memoryview
+    data: memoryview
+
 
 def pack(columns: Iterable[np.ndarray]) -> bytes:
-    """Compress columns of any lengths without loss. An ascending one is kept as differences."""
-    layout, parts = [], []
-    for column in columns:
-        values = np.ascontiguousarray(column, np.int64)
-        ascending = len(values) > 0 and (values[1:] >= values[:-1]).all()
-        first = values[0] if ascending else 0
-        if ascending:
-            values = np.concatenate([[0], values[1:] - values[:-1]])
-        width = (int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
-        # Small numbers compress best with like bytes together; hashes only by recurring whole.
-        if width == 8:
-            parts.append(values)
-        else:
-            parts.extend((values >> 8 * place).astype(np.uint8) for place in range(width))
-        layout.append((len(values), width, ascending, first))
-    body = b"".join([np.array(layout, np.int64), *parts])
-    sizes = np.array([len(body), len(layout)], np.int64)
-    return sizes.tobytes() + pa.compress(body, "zstd", asbytes=True)
+    """Compress columns of any lengths without loss. Ascending keys are kept as differences."""
+    return pack_slices((column, [0, len(column)]) for column in columns)[0]
+
+
+def pack_slices(columns: Iterable[tuple[np.ndarray, Sequence[int]]]) -> list[bytes]:
+    """One block per slice. Each column comes with the bounds of its slices, from 0 to its end."""
+    blocks = []
+    for pieces in zip(*[_cut(column, np.asarray(bounds)) for column, bounds in columns]):
+        layout = [_LAYOUT.pack(*piece[:-2]) for piece in pieces]
+        noise = b"".join([piece.noise for piece in pieces])
+        body = b"".join(layout + [piece.data for piece in pieces])
+        header = _HEADER.pack(pieces[0].length, len(pieces), len(noise), len(body))
+        blocks.append(b"".join([header, noise, _CODEC.compress(body, asbytes=True)]))
+    return blocks
 
 
 def unpack(block: bytes) -> list[np.ndarray]:
-    size, n_columns = np.frombuffer(block, np.int64, 2).tolist()
-    body = pa.decompress(memoryview(block)[16:], size, "zstd", asbytes=True)
-    layout = np.frombuffer(body, np.int64, 4 * n_columns)
-    columns, offset = [], layout.nbytes
-    for length, width, ascending, first in layout.reshape(-1, 4).tolist():
-        stored = np.frombuffer(body, np.uint8, length * width, offset)
-        offset += len(stored)
-        if width == 8:
-            digits = stored.copy()
-        else:
-            digits = np.zeros(8 * length, np.uint8)
-            for place, plane in enumerate(stored.reshape(width, length)):
-                digits[place::8] = plane
-        values = digits.view(np.int64)
-        if ascending and width:
-            np.cumsum(values, out=values)
-        columns.append(values + first if first else values)
-    return columns
+    return unpack_all([block])
 
 
 def unpack_all(blocks: Iterable[bytes]) -> list[np.ndarray]:
     """The columns of several blocks, end to end."""
-    return [np.concatenate(parts) for parts in zip(*map(unpack, blocks))]
+    return [column.astype(np.int64, copy=False) for column in unpack_narrow(blocks)]
+
 
+def unpack_narrow(blocks: Iterable[bytes]) -> list[np.ndarray]:
+    """``unpack_all`` with small numbers in small unsigned types, which sums could overflow."""
+    return [_joined(pieces) for pieces in zip(*map(_pieces_of, blocks))]
 
-def unpacked_bytes(block: bytes) -> int:
-    return int(np.frombuffer(block, np.int64, 1)[0])
+
+def type_for(largest: int) -> np.dtype:
+    """The narrowest type for numbers from 0 to ``largest``."""
+    return np.min_scalar_type(largest) if largest < 1 << 32 else np.dtype(np.int64)
+
+
+def first_length(block: bytes) -> int:
+    return _HEADER.unpack_from(block)[0]
+
+
+def in_portions(blocks: list[bytes], limit: int) -> list[list[bytes]]:
+    """Runs of blocks that take about ``limit`` bytes each when they are decompressed."""
+    sizes = np.array([sum(_HEADER.unpack_from(block)[2:]) for block in blocks], np.int64)
+    return [blocks[some] for some in slices_by_weight(sizes, limit)]
 
 
 def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,14 +102,12 @@ def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def finder(known: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
     """A function that tells which of some hashes are among ``known``, and where those lie."""
-    ascending, origins = sort_keys(known)
-    # The lowest bits rule out most other hashes without a search.
-    low = (8 << len(known).bit_length()) - 1
-    possible = np.zeros(low + 1, bool)
-    possible[known & low] = True
 
     def find(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found = possible.take(keys & low)
+        # Most hashes of either side are not on the other, and need no sorting or searching.
+        wanted = np.flatnonzero(_may_be_among(known, keys))
+        ascending, by_key = sort_keys(known.take(wanted))
+        found, origins = _may_be_among(keys, ascending), wanted.take(by_key)
         suspects = np.flatnonzero(found)
         keys = keys.take(suspects)
         places = np.searchsorted(ascending, keys)
@@ -103,10 +122,73 @@ def deal(
 ) -> tuple[list[int], list[bytes]]:
     """The shards that the ascending 64-bit ``keys`` fall in, and each one's part of ``columns``."""
     lowest = ((np.arange(shards) << 32) // shards - (1 << 31)) << 32
-    bounds = [*np.searchsorted(keys, lowest).tolist(), len(keys)]
-    blocks = {
-        shard: pack(column[start:stop] for column in columns)
-        for shard, (start, stop) in enumerate(pairwise(bounds))
-        if start < stop
-    }
-    return list(blocks), list(blocks.values())
+    bounds = np.append(np.searchsorted(keys, lowest), len(keys))
+    owners = np.flatnonzero(np.diff(bounds))
+    bounds = np.append(bounds[owners], len(keys))
+    return owners.tolist(), pack_slices((column, bounds) for column in columns)
+
+
+def _may_be_among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each hash has the same lowest bits as one of the ``others``."""
+    low = (4 << len(others).bit_length()) - 1
+    possible = np.zeros(low + 1, bool)
+    possible[others & low] = True
+    return possible.take(keys & low)
+
+
+def _width(values: np.ndarray) -> int:
+    return (int(values.view(f"u{values.itemsize}").max(initial=0)).bit_length() + 7) // 8
+
+
+def _cut(column: np.ndarray, bounds: np.ndarray) -> Iterator[_Piece]:
+    values = np.ascontiguousarray(column, None if column.dtype.kind in "bu" else np.int64)
+    width, noisy, firsts = _width(values), 0, np.zeros(len(bounds), np.int64)
+    ascending = width > 2 and bool((values[1:] >= values[:-1]).all())
+    if ascending:
+        keys, values = values.astype(np.int64, copy=False), np.empty(len(values), np.int64)
+        np.subtract(keys[1:], keys[:-1], out=values[1:])
+        values[bounds[bounds < len(keys)]] = 0
+        width, firsts = _width(values), keys.take(bounds, mode="clip")
+        mean_gap = int(values.view(np.uint64).sum()) // len(values)
+        noisy = (mean_gap >> 1).bit_length() // 8 if width < 8 else 0
+    # Small numbers compress best with like bytes together; hashes only by recurring whole.
+    if width == 8:
+        planes = values[None]
+    else:
+        planes = values.view(np.uint8).reshape(-1, values.itemsize).T[:width].copy()
+    for first, (start, stop) in zip(firsts.tolist(), pairwise(bounds.tolist())):
+        stored, low = planes[:, start:stop].ravel().data, noisy * (stop - start)
+        yield _Piece(stop - start, width, noisy, ascending, first, stored[:low], stored[low:])
+
+
+def _pieces_of(block: bytes) -> Iterator[_Piece]:
+    _, n_columns, noise_bytes, size = _HEADER.unpack_from(block)
+    noise = memoryview(block)[_HEADER.size :]
+    body = memoryview(_CODEC.decompress(noise[noise_bytes:], size, asbytes=True))
+    data = body[n_columns * _LAYOUT.size :]
+    for length, width, noisy, *rest in _LAYOUT.iter_unpack(body[: n_columns * _LAYOUT.size]):
+        low, high = length * noisy, length * (width - noisy)
+        yield _Piece(length, width, noisy, *rest, noise[:low], data[:high])
+        noise, data = noise[low:], data[high:]
+
+
+def _joined(pieces: Sequence[_Piece]) -> np.ndarray:
+    bounds = [0, *accumulate(piece.length for piece in pieces)]
+    slices = (slice(start, stop) for start, stop in pairwise(bounds))
+    placed = [(piece, rows) for piece, rows in zip(pieces, slices) if piece.length]
+    planes = np.zeros((max(piece.width % 8 for piece in pieces), bounds[-1]), np.uint8)
+    for piece, rows in placed:
+        if piece.width % 8:
+            stored = np.frombuffer(b"".join([piece.noise, piece.data]), np.uint8)
+            planes[: piece.width, rows] = stored.reshape(piece.width, -1)
+    width = max(8 if piece.ascending else piece.width for piece in pieces)
+    values = np.zeros(bounds[-1], type_for(256**width - 1))
+    for place, plane in enumerate(planes):
+        values.view(np.uint8)[place :: values.itemsize] = plane
+    for piece, rows in placed:
+        if piece.width == 8:
+            values[rows] = np.frombuffer(piece.data, np.int64)
+        if piece.ascending:
+            values[rows.start] = piece.first
+            np.add.accumulate(values[rows], out=values[rows])
+    return values

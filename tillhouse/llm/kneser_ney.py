@@ -17,7 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, row_sums, starts_run
-from tillhouse.llm.blocks import deal, finder, pack, sort_keys, unpack, unpack_all
+from tillhouse.llm.blocks import (
+    deal,
+    finder,
+    first_length,
+    in_portions,
+    pack,
+    pack_slices,
+    sort_keys,
+    type_for,
+    unpack,
+    unpack_all,
+    unpack_narrow,
+)
 from tillhouse.llm.corpus import cutoff_for, one_row_per_id
 from tillhouse.llm.ngram_counts import (
     ENTRY,
@@ -29,7 +41,7 @@ from tillhouse.llm.ngram_counts import (
     padded,
     shards_for,
 )
-from tillhouse.llm.tasks import Columns, Keep, map_groups, map_texts, workspace
+from tillhouse.llm.tasks import BATCH_BYTES, Columns, Keep, map_groups, map_texts, workspace
 from tillhouse.llm.words import ngram_keys
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.scratch import materialize
@@ -41,6 +53,8 @@ _ENTRY_SCHEMA = ", ".join(f"{name} long" for name in ENTRY)
 # reads the whole model, so there are few, and only one for little text.
 _MAX_PASSES = 6
 _PASS_BYTES = 64 << 20
+# Hashing sweeps over its arrays many times, so it takes as many words as stay in the CPU's cache.
+_CACHED_WORDS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -141,7 +155,7 @@ def _tally(order: int, shard: pa.Table) -> Columns:
         adjusted = entries_of(shard, length)[ENTRY.index("adjusted")]
         having = np.bincount(np.minimum(adjusted, 5), minlength=6)
         rows += [(length, level, having[level], level * having[level]) for level in range(5)]
-        rows.append((length, 5, having[5], adjusted[adjusted >= 5].sum()))
+        rows.append((length, 5, having[5], adjusted[adjusted >= 5].sum(dtype=np.int64)))
     return list(map(list, zip(*rows)))
 
 
@@ -159,7 +173,7 @@ def _seen(order: int, times: int, shard: pa.Table) -> Columns:
     for length in range(1, order + 1):
         entries = entries_of(shard, length)
         rows = np.flatnonzero(entries[ENTRY.index("count")] >= times)
-        parts.append([column.take(rows) for column in entries])
+        parts.append([column.take(rows).astype(np.int64) for column in entries])
     return list(map(np.concatenate, zip(*parts)))
 
 
@@ -189,14 +203,21 @@ def _in_passes(docs: DataFrame) -> list[DataFrame]:
     return [*parts, rest]
 
 
-def _all_keys(vocabulary: np.ndarray, ids: np.ndarray, order: int) -> list[np.ndarray]:
-    """The keys of the distinct words, of all bigrams in the order of the texts, and so on."""
-    symbols = vocabulary.take(ids)
-    return [ngram_keys(symbols if n > 1 else vocabulary, n) for n in range(1, order + 1)]
+def _all_keys(vocabulary: np.ndarray, ids: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the distinct words, of all bigrams in text order, and so on, and their bounds."""
+    bounds = bounds_of([len(vocabulary), *[len(ids) - extra for extra in range(1, order)]])
+    keys = np.empty(bounds[-1], np.int64)
+    words, *longer = np.split(keys, bounds[1:-1])
+    words[:] = ngram_keys(vocabulary, 1)
+    for start in range(0, len(ids), _CACHED_WORDS):
+        symbols = vocabulary.take(ids[start : start + _CACHED_WORDS + order])
+        for length, grams in enumerate(longer, start=2):
+            grams[start : start + _CACHED_WORDS] = ngram_keys(symbols, length)[:_CACHED_WORDS]
+    return keys, bounds
 
 
 def _split_frequent(keys: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the distinct, ascending ``keys`` are frequent, and which frequent ones occur."""
+    """Which of the ascending ``keys`` are the first of a frequent one, and which of those occur."""
     places = np.searchsorted(keys, frequent)
     occurs = keys.take(places, mode="clip") == frequent
     is_frequent = np.zeros(len(keys), bool)
@@ -208,10 +229,9 @@ def _ask(order: int, shards: int, frequent: Broadcast, batch: pa.RecordBatch) ->
     """A block of keys for each shard, and one with the words, which the answers will join."""
     doc_ids = batch["doc_id"].cast(pa.int64()).to_numpy()
     vocabulary, ids, per_text = words = encode(batch["text"])
-    keys = np.concatenate(_all_keys(vocabulary, padded(ids, per_text, order), order))
+    keys, _ = _all_keys(vocabulary, padded(ids, per_text, order), order)
     keys.sort()
-    keys = keys[starts_run(keys)]
-    keys = keys[~_split_frequent(keys, frequent.value[0])[0]]
+    keys = keys.compress(starts_run(keys) & ~_split_frequent(keys, frequent.value[0])[0])
     owners, blocks = deal(keys, [keys], shards)
     name = int(doc_ids[0])
     return (
@@ -224,33 +244,44 @@ def _ask(order: int, shards: int, frequent: Broadcast, batch: pa.RecordBatch) ->
 
 def _answer(order: int, asked: pa.Table, shard: pa.Table) -> pa.Table:
     """Replace each block of keys by one that says which were seen, and has the figures of those."""
-    entries = zip(*[entries_of(shard, length) for length in range(1, order + 1)])
-    keys, _, *figures = map(np.concatenate, entries)
-    find, blocks = finder(keys), []
-    for is_text, block in zip(asked["is_text"].to_pylist(), asked["block"].to_pylist()):
-        if not is_text:
-            seen, places = find(*unpack(block))
-            block = pack([seen, *[figure.take(places) for figure in figures]])
-        blocks.append(block)
+    entries = [entries_of(shard, length) for length in range(1, order + 1)]
+    keys, _, *figures = zip(*entries)
+    find, figures = finder(np.concatenate(keys)), list(map(_narrowed, figures))
+    rows, answers = list(zip(asked["is_text"].to_pylist(), asked["block"].to_pylist())), []
+    for some in in_portions([block for is_text, block in rows if not is_text], BATCH_BYTES):
+        seen, places = find(*unpack_all(some))
+        bounds = bounds_of(list(map(first_length, some)))
+        hits = np.searchsorted(np.flatnonzero(seen), bounds)
+        answers += pack_slices([(seen, bounds), *[(each.take(places), hits) for each in figures]])
+    answers = iter(answers)
+    blocks = [block if is_text else next(answers) for is_text, block in rows]
     field = asked.field("block")
     return asked.drop_columns("block").append_column(field, pa.array(blocks, field.type))
 
 
+def _narrowed(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Counts end to end, in the smallest type that holds them."""
+    dtype = type_for(max(int(part.max(initial=0)) for part in parts))
+    return np.concatenate(parts, dtype=dtype, casting="unsafe")
+
+
 def _looked_up(
     keys: np.ndarray, frequent: Sequence[np.ndarray], answers: Sequence[bytes]
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each key's row in the figures from ``adjusted`` on, and those. Row 0 is for unseen keys."""
     keys, by_key = sort_keys(keys)
     is_first = starts_run(keys)
-    is_frequent, occurs = _split_frequent(keys[is_first], frequent[0])
-    seen, *answered = unpack_all(answers) or [np.empty(0, np.int64)] * len(frequent)
-    found = np.append(np.flatnonzero(is_frequent), np.flatnonzero(~is_frequent).compress(seen > 0))
-    distinct_rows = np.zeros(len(is_frequent) + 1, np.int32)
-    distinct_rows[found + 1] = np.arange(1, len(found) + 1)
+    is_frequent, occurs = _split_frequent(keys, frequent[0])
+    seen, *answered = unpack_narrow(answers) or [np.empty(0, np.int64)] * len(frequent)
+    asked = np.flatnonzero(is_first & ~is_frequent)
+    found = np.append(np.flatnonzero(is_frequent), asked.compress(seen > 0))
+    runs = np.cumsum(is_first, dtype=np.int32)
+    distinct_rows = np.zeros(runs[-1] + 1, np.int32)
+    distinct_rows[runs.take(found)] = np.arange(1, len(found) + 1)
     rows = np.empty(len(keys), np.int32)
-    rows[by_key] = distinct_rows.take(np.cumsum(is_first))
-    figures = zip(frequent[1:], answered)
-    return rows, [np.concatenate([[0], local[occurs], others]) for local, others in figures]
+    rows[by_key] = distinct_rows[runs]
+    figures, unseen = zip(frequent[1:], answered), np.zeros(1, np.uint8)
+    return rows, [_narrowed([unseen, local.compress(occurs), others]) for local, others in figures]
 
 
 def _score(
@@ -261,11 +292,11 @@ def _score(
     doc_ids, vocabulary, ids, per_text = unpack(text)
     order = len(discounts)
     ids = padded(ids, per_text, order)
-    keys = _all_keys(vocabulary, ids, order)
-    rows, (adjusted, *contexts) = _looked_up(np.concatenate(keys), frequent.value, answers)
-    words, *longer = np.split(rows, np.cumsum([len(each) for each in keys[:-1]]))
-    tokens = np.flatnonzero(ids)
-    probability, before = np.full(len(tokens), even_share), 0
+    keys, bounds = _all_keys(vocabulary, ids, order)
+    rows, (adjusted, *contexts) = _looked_up(keys, frequent.value, answers)
+    words, *longer = np.split(rows.astype(np.int64), bounds[1:-1])
+    # Starts between texts are scored along with the words, and left out at the end.
+    probability, before = np.full(len(ids) - order, even_share), 0
     for length, grams in enumerate([words.take(ids), *longer], start=1):
         discount = discounts[length - 1]
         total, once, twice, more = contexts if length > 1 else root[:, None]
@@ -273,7 +304,8 @@ def _score(
         freed = discount[1] * once + discount[2] * twice + discount[3] * more + (total == 0)
         discounted = adjusted - discount.take(np.minimum(adjusted, 3))
         probability *= freed.take(before)
-        probability += discounted.take(grams.take(tokens - (length - 1)))
+        probability += discounted.take(grams[order - length + 1 :])
         probability /= np.maximum(total, 1.0).take(before)
-        before = grams.take(tokens - length)
-    return doc_ids, per_text + 1, row_sums(np.log10(probability), bounds_of(per_text + 1))
+        before = grams[order - length : -1]
+    scores = np.log10(probability[ids[order:] > 0])
+    return doc_ids, per_text + 1, row_sums(scores, bounds_of(per_text + 1))

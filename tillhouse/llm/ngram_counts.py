@@ -16,10 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, ranges, slices_by_weight, starts_run
-from tillhouse.llm.blocks import deal, pack, sort_keys, unpack, unpack_all, unpacked_bytes
+from tillhouse.llm.arrays import bounds_of, starts_run
+from tillhouse.llm.blocks import (
+    deal,
+    in_portions,
+    pack,
+    sort_keys,
+    type_for,
+    unpack_all,
+    unpack_narrow,
+)
 from tillhouse.llm.tasks import BATCH_BYTES, Columns, map_groups, map_partitions, map_texts
-from tillhouse.llm.words import ngram_keys, split_words, tuple_keys, word_keys
+from tillhouse.llm.words import hash_words, tuple_keys
 from tillhouse.sources.scratch import materialize_in_buckets, releasing_shuffles
 
 # "adjusted" is an n-gram's count or, below the highest order, the distinct words that precede it.
@@ -83,35 +91,45 @@ def count_ngrams(encoded: DataFrame, order: int, shards: int) -> DataFrame:
 
 
 def entries_of(shard: pa.Table, length: int) -> list[np.ndarray]:
-    """The ``ENTRY`` columns of a shard's n-grams of one length, each once."""
+    """The ``ENTRY`` columns of a shard's n-grams of one length, each once, in narrow types."""
     blocks = shard["block"].filter(pc.equal(shard["length"], length)).to_pylist()
-    entries = unpack_all(blocks) or [np.empty(0, np.int64)] * len(ENTRY)
+    keys, *figures = _keyed(blocks) if blocks else [np.empty(0, np.int64)] * len(ENTRY)
     # Only single words are counted in more than one pass.
-    return _summed(entries[0], entries[1:])[1] if length == 1 else entries
+    return _summed(keys, figures)[1] if length == 1 else [keys, *figures]
 
 
 def encode(texts: pa.Array) -> list[np.ndarray]:
     """The keys of the distinct symbols, each word's place among them, and the words per text."""
-    words = split_words(texts)
-    return [np.append([_START, _END], word_keys(words.vocabulary)), words.ids + 2, words.per_text]
+    keys, per_text = hash_words(texts)
+    words = pa.array(keys).dictionary_encode()
+    vocabulary = np.append([_START, _END], words.dictionary.to_numpy())
+    return [vocabulary, words.indices.to_numpy().view(np.uint32) + 2, per_text]
 
 
 def padded(ids: np.ndarray, per_text: np.ndarray, order: int) -> np.ndarray:
     """The places of the words, with an end after each text and ``order`` starts, 0, around it."""
-    bounds = bounds_of(order + per_text + 1)
-    places = np.zeros(bounds[-1] + order, np.int64)
-    places[ranges(bounds[:-1] + order, per_text)] = ids
+    bounds = bounds_of(order + per_text.astype(np.int64) + 1)
+    is_word = np.ones(bounds[-1] + order, bool)
+    is_word[bounds[:, None] + np.arange(-1, order)] = False
+    places = np.zeros(len(is_word), np.int64)
+    places[is_word] = ids
     places[bounds[1:] - 1] = 1
     return places
 
 
+def _keyed(blocks: Sequence[bytes]) -> list[np.ndarray]:
+    """A first column of 64-bit keys, and the others as narrow as they are stored."""
+    keys, *others = unpack_narrow(blocks)
+    return [keys.astype(np.int64, copy=False), *others]
+
+
 def _encoded_batch(batch: pa.RecordBatch) -> Columns:
     _, ids, per_text = words = encode(batch["text"])
     return [len(ids) + len(per_text)], [pack(words)]
 
 
 def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    return (unpack(words.as_py()) for batch in batches for words in batch["words"])
+    return (_keyed([words.as_py()]) for batch in batches for words in batch["words"])
 
 
 def _vocabularies(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -131,12 +149,14 @@ def _windows(
     """A pass's longest n-grams, each with the symbol after it, dealt by their last two words."""
     pair = min(order, 2)
     for vocabulary, ids, per_text in _decoded(batches):
-        symbols = vocabulary.take(padded(ids, per_text, order))
-        pairs = ngram_keys(symbols[order - pair : -1], pair)
-        starts = np.flatnonzero((pairs & 0xFFFF) * passes >> 16 == part)
-        columns = [symbols[offset:].take(starts) for offset in range(order + 1)]
-        firsts, (_, counts) = _summed(tuple_keys(columns), [np.ones_like(starts)])
-        pairs, by_pair = sort_keys(pairs.take(starts.take(firsts)))
+        ids = padded(ids, per_text, order)
+        # One byte of each word decides a pair's pass, so that a pass hashes only its own n-grams.
+        lots = vocabulary.astype(np.uint8).take(ids)
+        lots = lots[order - pair : -pair] * 2 + lots[order - 1 : -1]
+        starts = np.flatnonzero(lots.astype(np.uint16) * passes >> 8 == part)
+        columns = [vocabulary.take(ids[offset:].take(starts)) for offset in range(order + 1)]
+        firsts, (_, counts) = _summed(tuple_keys(columns), [np.ones(len(starts), bool)])
+        pairs, by_pair = sort_keys(tuple_keys(columns[order - pair : -1]).take(firsts))
         rows = firsts.take(by_pair)
         windows = [counts.take(by_pair), *[column.take(rows) for column in columns]]
         yield deal(pairs, windows, groups)
@@ -145,32 +165,29 @@ def _windows(
 def _count_windows(order: int, shards: int, group: pa.Table) -> Columns:
     blocks, ending, following = group["block"].to_pylist(), None, None
     # Some blocks at a time, so that a frequent pair needs room only for its distinct neighbours.
-    for some in slices_by_weight(np.array(list(map(unpacked_bytes, blocks))), 4 * BATCH_BYTES):
-        counts, *symbols = unpack_all(blocks[some])
+    for some in in_portions(blocks, 4 * BATCH_BYTES):
+        counts, *symbols = unpack_all(some)
         ending = _extended(ending, symbols[:-1], counts)
         following = _extended(following, symbols[1:], counts)
-    parts = []
+    ngrams, followers = [], []
     for length in range(order, 0, -1):
-        parts.append(_as_ngrams(ending))
+        ngrams.append(ending)
         if length > 1:
-            parts.append(_as_contexts(following if length > 2 else ending))
+            followers.append(following if length > 2 else ending)
             ending = _distinct(ending.symbols[1:], ending.counts)
         if length > 3:
             following = _distinct(following.symbols[1:], following.counts)
-    columns = map(np.concatenate, zip(*parts))
-    lengths = next(columns)
-    firsts, entries = _summed(next(columns), columns)
-    return deal(entries[0], [lengths.take(firsts), *entries], shards)
+    entries = _entries(ngrams, followers)
+    return deal(entries[0], entries, shards)
 
 
 def _merged(shard: pa.Table) -> Columns:
     """One block per length, with one entry per key."""
-    lengths, keys, *figures = unpack_all(shard["block"].to_pylist())
-    firsts, entries = _summed(keys, figures)
-    lengths, blocks = lengths.take(firsts), {}
+    keys, lengths, *figures = _keyed(shard["block"].to_pylist())
+    blocks = {}
     for length in np.flatnonzero(np.bincount(lengths)).tolist():
         rows = np.flatnonzero(lengths == length)
-        blocks[length] = pack(column.take(rows) for column in entries)
+        blocks[length] = pack(_summed(keys.take(rows), (each.take(rows) for each in figures))[1])
     return [shard["shard"][0].as_py()] * len(blocks), list(blocks), list(blocks.values())
 
 
@@ -204,12 +221,25 @@ def _extended(grams: _Grams | None, symbols: Sequence[np.ndarray], counts: np.nd
     return grams._replace(adjusted=grams.counts)
 
 
-def _as_ngrams(grams: _Grams) -> list[np.ndarray]:
-    zero = np.zeros(len(grams.keys), np.uint8)
-    return [zero + len(grams.symbols), grams.keys, grams.counts, grams.adjusted, *[zero] * 4]
-
-
-def _as_contexts(grams: _Grams) -> list[np.ndarray]:
-    zero, contexts = np.zeros(len(grams.keys), np.uint8), grams.symbols[:-1]
-    followers = [grams.adjusted, grams.adjusted == 1, grams.adjusted == 2, grams.adjusted > 2]
-    return [zero + len(contexts), tuple_keys(contexts), zero, zero, *followers]
+def _entries(ngrams: Sequence[_Grams], followers: Sequence[_Grams]) -> list[np.ndarray]:
+    """Ascending keys, lengths and figures of ``ngrams`` and of the contexts of ``followers``."""
+    parts = [grams.keys for grams in ngrams] + [tuple_keys(each.symbols[:-1]) for each in followers]
+    keys, by_key = sort_keys(np.concatenate(parts))
+    is_first = starts_run(keys)
+    keys, places = keys.compress(is_first), np.empty(len(keys), np.int32)
+    places[by_key] = np.cumsum(is_first, dtype=np.int32) - 1
+    places = np.split(places.astype(np.int64), np.cumsum([len(part) for part in parts[:-1]]))
+    lengths = np.empty(len(keys), np.uint8)
+    # No figure exceeds the sum of all counts.
+    most = sum(int(grams.counts.sum()) for grams in (*ngrams, *followers))
+    counts, adjusted, totals = np.zeros((3, len(keys)), type_for(most))
+    having = np.zeros(3 * len(keys), totals.dtype)
+    for grams, rows in zip(ngrams, places):
+        lengths[rows] = len(grams.symbols)
+        counts[rows], adjusted[rows] = grams.counts, grams.adjusted
+    for grams, rows in zip(followers, places[len(ngrams) :]):
+        lengths[rows] = len(grams.symbols) - 1
+        np.add.at(totals, rows, grams.adjusted.astype(totals.dtype))
+        levels = np.minimum(grams.adjusted, 3) - 1
+        np.add.at(having, levels * len(keys) + rows, having.dtype.type(1))
+    return [keys, lengths, counts, adjusted, totals, *np.split(having, 3)]

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from tillhouse.llm.arrays import flat_bytes, owners_of
+from tillhouse.llm.arrays import flat_bytes, owners_of, ranges, slices_by_weight
 
 
 def _ascii_except(kept: str) -> bytes:
@@ -23,6 +23,8 @@ NOT_LETTERS = _ascii_except(string.ascii_letters)
 
 # The odd number nearest to 2**64 over the golden ratio, which spreads bits well.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Text whose arrays stay in the CPU's cache while its words are hashed.
+_CACHED_BYTES = 1 << 17
 
 
 class Words(NamedTuple):
@@ -47,8 +49,7 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array, separators: bytes = WHITESPACE) -> Words:
     """The runs of bytes between separators, with A to Z in lower case. Null has no words."""
     data, bounds = flat_bytes(texts)
-    folded = data.translate(bytes.maketrans(separators, b" " * len(separators)).lower())
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(folded)]
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(_folded(data, separators))]
     spaced = pc.ascii_trim_whitespace(pa.Array.from_buffers(pa.large_string(), len(texts), buffers))
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(spaced, ""), None, spaced))
     encoded = lists.values.dictionary_encode()
@@ -64,6 +65,17 @@ def word_keys(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(words)).view(np.int64)
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A key for every word that ``split_words`` would find, and the number of words per text.
+
+    This is faster where no spellings are needed. The keys are not those of ``word_keys``.
+    """
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    parts = slices_by_weight(sizes, _CACHED_BYTES) or [slice(0)]
+    keys, per_text = zip(*[_hashed_words(*flat_bytes(texts[part])) for part in parts])
+    return np.concatenate(keys).view(np.int64), np.concatenate(per_text)
+
+
 def ngram_keys(symbols: np.ndarray, length: int) -> np.ndarray:
     """One key for every ``length`` consecutive 64-bit symbols, by where they start."""
     keys = np.full(max(len(symbols) - length + 1, 0), length << 32, np.uint64)
@@ -97,3 +109,36 @@ def character_ngrams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarr
     last_owners = owners[length - 1 :]
     inside = owners[: len(keys)] == last_owners
     return keys[inside], last_owners[inside]
+
+
+def _folded(data: bytes, separators: bytes) -> bytes:
+    return data.translate(bytes.maketrans(separators, b" " * len(separators)).lower())
+
+
+def _hashed_words(data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A word's key is the sum of one hash for every eight of its bytes."""
+    folded = _folded(data, WHITESPACE) + bytes(8)
+    in_word = np.frombuffer(folded, np.uint8, len(data)) != ord(" ")
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = in_word[:-1] & in_word[1:]
+    goes_on[bounds] = False
+    starts = np.flatnonzero(in_word & ~goes_on[:-1])
+    lengths = np.flatnonzero(in_word & ~goes_on[1:]) + 1 - starts
+    keys = _hashed_eights(folded, starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    more = (lengths[longer] - 1) // 8
+    owners, skipped = np.repeat(longer, more), 8 * ranges(np.ones_like(more), more)
+    rests = _hashed_eights(folded, starts[owners] + skipped, lengths[owners] - skipped)
+    np.add.at(keys, owners, rests)
+    return keys, np.diff(np.searchsorted(starts, bounds))
+
+
+def _hashed_eights(data: bytes, starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """A hash of the bytes ``left`` of a word at each start: of their number and the first eight."""
+    keys = np.ndarray(len(data) - 7, "<u8", data, strides=1)[starts]
+    keys <<= (8 * np.maximum(8 - left, 0)).view(np.uint64)
+    keys += left.view(np.uint64) * _MULTIPLIER
+    for shift in (32, 29):
+        keys ^= keys >> np.uint64(shift)
+        keys *= _MULTIPLIER
+    return keys ^ (keys >> np.uint64(32))
